@@ -15,15 +15,21 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def matches(text: Column | str, pattern: str) -> Column:
+    """Whether the whole of `text` matches `pattern`."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
 def if_matches(text: Column | str, pattern: str) -> Column:
-    """`text` if the whole of it matches `pattern`, else null."""
+    """`text` if it `matches`, else null."""
     value = F.col(text) if isinstance(text, str) else text
-    return F.when(F.rlike(value, F.lit(rf"\A(?:{pattern})\z")), value)
+    return F.when(matches(value, pattern), value)
 
 
 def parse_integer(text: Column | str) -> Column:
     """An optional sign and ASCII digits within 64 bits, possibly padded: `+3` and `007`, but not `3.0`."""
-    return if_matches(strip(text), "[+-]?[0-9]+").try_cast("bigint")
+    padding = f"[{WHITE_SPACE}]*+"
+    return F.when(matches(text, f"{padding}[+-]?[0-9]++{padding}"), strip(text)).try_cast("bigint")
 
 
 def title_collation(title: Column | str) -> Column:

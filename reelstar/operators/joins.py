@@ -36,7 +36,8 @@ def lookup(
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), list(key), how)
     salting = Salting(rows, key)
-    return salting.deal(rows).join(salting.copy(table), salting.join_key, how).drop("_shard")
+    # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
+    return salting.deal(rows).join(salting.copy(table).hint("merge"), salting.join_key, how).drop("_shard")
 
 
 def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelstar.plans import staging
 from reelstar.plans.load import check_rows
-from reelstar.schema import DIM_PELICULA, FACT_RATING
+from reelstar.plans.star import customer_dimension, days_of_facts
+from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
 from reelstar.scratch import materialize, scratch_scope
 from reelstar.sources.titles import parse_title_lines
 from reelstar.warehouse.layout import RATING_YEAR, laid_out, rating_year
 from reelstar.warehouse.parquet import ParquetWarehouse
-from reelstar.warehouse.versions import Snapshot
+from reelstar.warehouse.versions import Draft, Snapshot
 
 INVALID_RATINGS = "invalid_ratings"
 REJECTED_TITLES = "rejected_titles"
@@ -34,7 +35,7 @@ def merge_ratings(warehouse: ParquetWarehouse, staged: DataFrame) -> Snapshot:
         incoming = materialize(FACT_RATING.typed(staging.facts(staged)))
         years = incoming.agg(F.collect_set(rating_year())).first()[0]
         new = incoming.join(draft.read(FACT_RATING.name, years), list(FACT_RATING.key), "left_anti")
-        draft.append(FACT_RATING.name, laid_out(FACT_RATING, new), RATING_YEAR)
+        _add_facts(draft, new)
     draft.replace(INVALID_RATINGS, staging.invalid_rows(staged))
     return draft.commit()
 
@@ -44,7 +45,7 @@ def reload_year(warehouse: ParquetWarehouse, staged: DataFrame, year: int) -> Sn
     restated = staging.facts(staged.where(F.col("rating_date").startswith(f"{year:04d}-")))
     draft = warehouse.snapshot().edit()
     draft.drop_partition(FACT_RATING.name, year)
-    draft.append(FACT_RATING.name, laid_out(FACT_RATING, restated), RATING_YEAR)
+    _add_facts(draft, restated)
     return draft.commit()
 
 
@@ -65,3 +66,12 @@ def upsert_movies(warehouse: ParquetWarehouse, title_lines: DataFrame) -> Snapsh
         draft.replace(MOVIE_OUTCOMES, outcomes)
         draft.replace(REJECTED_TITLES, rejected)
     return draft.commit()
+
+
+def _add_facts(draft: Draft, facts: DataFrame) -> None:
+    """Append facts, and their new customers and days where the warehouse keeps those dimensions."""
+    added = draft.append(FACT_RATING.name, laid_out(FACT_RATING, facts), RATING_YEAR)
+    for table, members in ((DIM_USUARIO, customer_dimension), (DIM_FECHA, days_of_facts)):
+        if table.name in draft:
+            new = members(added).join(draft.read(table.name), list(table.key), "left_anti")
+            draft.append(table.name, laid_out(table, new))

@@ -31,8 +31,10 @@ def valid_rows(staged: DataFrame) -> DataFrame:
 
     Adds `full_date`, `date_key` and `rating_value`.
     """
+    # Past the filter a plain cast gives the same day, and spares checking the spelling a second time.
     valid = _dated(staged).where(" AND ".join(_RULES.values()))
-    return valid.withColumns({"date_key": date_key("full_date"), "rating_value": F.expr("tinyint(rating)")})
+    dated = valid.withColumn("full_date", F.expr("try_cast(rating_date AS date)"))
+    return dated.withColumns({"date_key": date_key("full_date"), "rating_value": F.expr("tinyint(rating)")})
 
 
 def facts(staged: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def facts(staged: DataFrame) -> DataFrame:
 
 def latest_ratings(staged: DataFrame) -> DataFrame:
     """Each customer's current `rating_value` of each movie: that of the fact with the latest day."""
-    newest = F.expr("min(struct(-unix_date(full_date), seq, rating_value)).rating_value")
+    # Day and seq are packed into one decimal, since ordering by a struct would force a sort.
+    newest = F.expr(f"max_by(rating_value, unix_date(full_date) * {2**64}BD - seq)")
     return valid_rows(staged).groupBy("customer_id", "movie_id").agg(newest.alias("rating_value"))
 
 

@@ -46,10 +46,14 @@ def on_real_days(facts: DataFrame) -> DataFrame:
     return dated.withColumns(calendar_columns("full_date"))
 
 
+def days_of_facts(facts: DataFrame) -> DataFrame:
+    """The rows of the date dimension for the date keys of `facts` that are real days."""
+    return on_real_days(facts.select("date_key").distinct())
+
+
 def star_from_facts(movies: DataFrame, facts: DataFrame) -> Star:
     """A whole star around an existing fact table."""
-    days = facts.select("date_key").distinct().select(date_from_key("date_key").alias("full_date")).dropna()
-    return Star(movies, customer_dimension(facts), with_calendar(days), facts)
+    return Star(movies, customer_dimension(facts), days_of_facts(facts), facts)
 
 
 def star_from_staging(movies: DataFrame, staged: DataFrame) -> Star:

@@ -5,30 +5,25 @@ and those that it needs are put in front of it as common table expressions.
 """
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
+_SQL_FOLDER = Path(__file__).with_name("sql")
 
-def equivalent_sql() -> dict[str, str]:
-    """A self-contained statement for each query that has one, by query name."""
-    folder = files("reelstar.queries") / "sql"
-    shared = _statements(folder / "shared")
-    return {name: _self_contained(sql, shared) for name, sql in _statements(folder).items()}
 
-
-def with_shared_relations(sql: str) -> str:
-    """Make any statement that uses the shared relations self-contained."""
-    return _self_contained(sql, _statements(files("reelstar.queries") / "sql" / "shared"))
+def queries_with_sql() -> list[str]:
+    return sorted(path.stem for path in _SQL_FOLDER.glob("*.sql"))
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    entries = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=str)
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8").strip() for entry in entries}
+def equivalent_sql(query: str) -> str:
+    """The self-contained statement for one of `queries_with_sql`."""
+    return with_shared_relations((_SQL_FOLDER / f"{query}.sql").read_text("utf-8"))
 
 
-def _self_contained(sql: str, shared: dict[str, str]) -> str:
-    definitions = [f"{name} AS (\n{shared[name]}\n)" for name in dict.fromkeys(_needed(sql, shared))]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{sql}\n)" if definitions else sql
+def with_shared_relations(sql: str) -> str:
+    """Put the shared relations that a statement uses in front of it."""
+    shared = {path.stem: path.read_text("utf-8") for path in _SQL_FOLDER.glob("shared/*.sql")}
+    definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(sql, shared)))
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)" if definitions else sql
 
 
 def _needed(sql: str, shared: dict[str, str]) -> list[str]:

@@ -8,7 +8,7 @@ from reelstar.plans.load import check_lines, load_export, load_warehouse
 from reelstar.plans.staging import check_staging
 from reelstar.schema import DIM_PELICULA, FACT_RATING, STAR_TABLES, Checked, Star, Table
 from reelstar.scratch import scratch_path, scratch_scope, write_and_read
-from reelstar.sources.csv_exports import without_headers
+from reelstar.sources.csv_exports import parse_export_lines
 from reelstar.sources.dataset import Dataset
 from reelstar.warehouse.parquet import ParquetWarehouse
 
@@ -70,6 +70,6 @@ def _load_one(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def _check_exports(spark: SparkSession, data_dir: str) -> list[Checked]:
     def check(table: Table) -> Checked:
-        return check_lines(without_headers(Dataset(spark, data_dir).export_lines(table)), table)
+        return check_lines(parse_export_lines(Dataset(spark, data_dir).export_lines(table), table), table)
 
     return concurrently(spark, check, STAR_TABLES)

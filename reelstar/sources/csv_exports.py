@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.dates import parse_date
 from reelstar.functions.text import UTF_8, if_matches
+from reelstar.operators.joins import lookup
 from reelstar.operators.ordering import join_summary, with_offsets
 from reelstar.schema import Table
-from reelstar.sources.text_files import POSITION, read_folder
+from reelstar.scratch import materialize
+from reelstar.sources.text_files import POSITION, number_folder_lines, scan
 
 # Possessive quantifiers keep the regex engine from recursing on titles of any length.
 _QUOTED_OR_PLAIN_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -40,16 +42,28 @@ def write_export(rows: DataFrame, table: Table, folder: str, order: Sequence[str
 
 
 def read_export_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The data lines of a table's export: every line but the first of each file."""
-    return read_folder(spark, export_path(folder, table), UTF_8).where("line_no > 1")
+    """The data lines of a table's export, which are all but the first of each file, parsed and stored.
+
+    Besides its position and text, a line has the table's columns and says whether it was `readable` as
+    declared. An empty field is null. Numbers come as `bigint`; whether they fit is a rule of the load.
+    """
+    path = export_path(folder, table)
+    return number_folder_lines(_parse_lines(scan(spark, [path], UTF_8), table), path).where("line_no > 1")
+
+
+def parse_export_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Like `read_export_lines`, for CSV files that are already in a line table."""
+    headers = lines.groupBy("file_no").agg(F.min("line_no").alias("line_no"))
+    return materialize(_parse_lines(lookup(lines, headers, POSITION, "left_anti"), table))
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """An export's rows as written, before any load rule. Numbers come as `bigint`."""
     types = {field.name: field.type if field.type in ("string", "date") else "bigint" for field in table.fields}
     schema = ", ".join(f"{name} {types[name]}" for name in table.export_columns)
-    # No field can hold a line feed, so with it as the null marker an empty title stays empty.
-    return spark.read.csv(export_path(folder, table), schema, header=True, escape='"', nullValue="\n")
+    # No field can hold a line feed. The defaults it replaces would turn empty titles to null and drop NULs.
+    reader = spark.read.options(nullValue="\n", charToEscapeQuoteEscaping="\n")
+    return reader.csv(export_path(folder, table), schema, header=True, escape='"')
 
 
 def read_numbered_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -57,20 +71,10 @@ def read_numbered_export(spark: SparkSession, folder: str, table: Table) -> Data
     lines = read_export_lines(spark, folder, table)
     files = with_offsets(lines.groupBy("file_no").agg(F.count("*").alias("_rows")), ["file_no"])
     numbered = join_summary(lines, files, ["file_no"]).withColumn("row_no", F.expr("_offset + line_no - 1"))
-    return parse_export_lines(numbered, table).select("row_no", *table.export_columns)
+    return numbered.select("row_no", *table.export_columns)
 
 
-def without_headers(lines: DataFrame) -> DataFrame:
-    """The data lines of a line table of CSV files, in which each file's lowest `line_no` is its header."""
-    headers = lines.groupBy("file_no").agg(F.min("line_no").alias("line_no"))
-    return lines.join(headers, list(POSITION), "left_anti")
-
-
-def parse_export_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Add the table's columns to data lines, and whether the line is `readable` as declared.
-
-    An empty field is null. Numbers come as `bigint`; whether they fit their column is a load rule.
-    """
+def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     names = table.export_columns
     text = F.expr("IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)")
     cut = _cut_quoted(len(names)) if table.quoted else F.split("_text", ",")

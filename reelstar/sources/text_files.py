@@ -7,12 +7,12 @@ read in the order of their names, as one file.
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstar.functions.text import UTF_8, natural_order
+from reelstar.functions.text import UTF_8, natural_order, parse_integer
 from reelstar.operators.ordering import number_runs, store_runs, with_offsets
 from reelstar.operators.tables import literal_table
 from reelstar.sources import filesystem
@@ -24,7 +24,8 @@ POSITION = ("file_no", "line_no")
 Paths = Sequence[str] | Mapping[int, str]
 
 _SPLIT = ("_part", "_split_start")
-_URI_SCHEME = r"^[A-Za-z0-9+.-]+:/+"
+_URI_SCHEME = "^[A-Za-z0-9+.-]+:/+"
+_PART_ADDRESS = f"regexp_replace(_part, '{_URI_SCHEME}', '')"
 
 
 def numbered_paths(paths: Paths) -> dict[int, str]:
@@ -39,39 +40,47 @@ def read_lines(spark: SparkSession, paths: Paths, encoding: str) -> DataFrame:
     files = numbered_paths(paths)
     addresses = [(file_no, _address(spark, path)) for file_no, path in files.items()]
     listed = literal_table(spark, addresses, "file_no bigint, _address string")
+    depths = f"sequence(1, size(split({_PART_ADDRESS}, '/')))"
+    itself_or_folder = F.expr(f"explode(transform({depths}, n -> substring_index({_PART_ADDRESS}, '/', n)))")
 
     def identify(splits: DataFrame) -> DataFrame:
-        itself_or_folder = F.explode(F.array("_part", F.regexp_replace("_part", "/[^/]*$", "")))
-        return splits.withColumn("_address", itself_or_folder).transform(_without_scheme).join(listed, "_address")
+        return splits.withColumn("_address", itself_or_folder).join(listed, "_address").drop("_address")
 
-    text = spark.read.option("recursiveFileLookup", True).text(sorted(set(files.values())))
-    return _number_lines(with_origin(text), identify, encoding)
+    return _number_lines(scan(spark, files.values(), encoding), identify)
 
 
 def read_folder(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
     """Read every file of a folder, in the order of their names, as a line table with a `file_name`."""
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
-    return number_folder_lines(with_origin(text), folder, encoding)
+    return number_folder_lines(scan(spark, [folder], encoding), folder)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note on each line of a batch or streaming text scan which piece of which file it came from."""
-    return text.selectExpr("value", "_metadata.file_path AS _part", "_metadata.file_block_start AS _split_start")
+def scan(spark: SparkSession, paths: Iterable[str], encoding: str) -> DataFrame:
+    """The `line_text` of files, not yet numbered. Paths are not patterns, as those would not fix an order."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _with_origin(reader.text(sorted({_as_pattern(path) for path in paths})), encoding)
 
 
-def number_folder_lines(scanned: DataFrame, folder: str, encoding: str) -> DataFrame:
-    """Turn whole files of `folder`, scanned `with_origin`, into a line table with a `file_name`."""
+def scan_stream(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
+    """A `scan` of the files that land in a folder."""
+    return _with_origin(spark.readStream.option("recursiveFileLookup", True).text(folder), encoding)
+
+
+def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Turn a `scan` of whole files of `folder` into a line table with a `file_name`.
+
+    The lines are stored on the way, so any columns that were added to the scan are computed only once.
+    """
     name_start = len(_address(scanned.sparkSession, folder)) + 2
-    encoded_name = f"substring_index(substr(_address, {name_start}), '/', 1)"
+    encoded_name = f"substring_index(substr({_PART_ADDRESS}, {name_start}), '/', 1)"
     # Paths keep a plus sign as it is, while `url_decode` would read it as a space.
     name = F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))")
-    rank = F.dense_rank().over(Window.orderBy(natural_order("file_name"), "file_name"))
+    partition_number = parse_integer(F.substring_index("file_name", "=", -1))
+    rank = F.dense_rank().over(Window.orderBy(partition_number, natural_order("file_name"), "file_name"))
 
     def identify(splits: DataFrame) -> DataFrame:
-        named = splits.withColumn("_address", F.col("_part")).transform(_without_scheme)
-        return named.withColumn("file_name", name).withColumn("file_no", rank.cast("bigint"))
+        return splits.withColumn("file_name", name).withColumn("file_no", rank.cast("bigint"))
 
-    return _number_lines(scanned, identify, encoding)
+    return _number_lines(scanned, identify)
 
 
 def write_parts(lines: DataFrame, folder: str, encoding: str) -> dict[int, str]:
@@ -99,22 +108,26 @@ def write_files(
     return paths
 
 
-def _number_lines(scanned: DataFrame, identify: Callable[[DataFrame], DataFrame], encoding: str) -> DataFrame:
+def _with_origin(text: DataFrame, encoding: str) -> DataFrame:
+    """Decode lines, and note which split of which file each one came from."""
+    decoded = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode(F.expr("binary(value)"), encoding)
+    origin = F.expr("_metadata.file_path AS _part"), F.expr("_metadata.file_block_start AS _split_start")
+    return text.select(*origin, decoded.alias("line_text"))
+
+
+def _number_lines(scanned: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number lines within their files. `identify` tells the `file_no` of each split."""
-    stored, splits = store_runs(scanned.withColumn("value", F.expr("binary(value)")), _SPLIT)
-    in_file_order = [natural_order("_part"), *_SPLIT]
-    splits = with_offsets(identify(splits).drop("_address"), in_file_order, ["file_no"])
-    lines = number_runs(stored, splits, _SPLIT, "line_no")
-    text = F.expr("make_valid_utf8(string(value))") if encoding == UTF_8 else F.decode("value", encoding)
-    return lines.withColumn("line_text", text).drop("value", *_SPLIT)
+    stored, splits = store_runs(scanned, _SPLIT)
+    splits = with_offsets(identify(splits), [natural_order("_part"), *_SPLIT], ["file_no"])
+    return number_runs(stored, splits, _SPLIT, "line_no").drop(*_SPLIT)
 
 
 def _address(spark: SparkSession, path: str) -> str:
     return re.sub(_URI_SCHEME, "", filesystem.uri(spark, path))
 
 
-def _without_scheme(splits: DataFrame) -> DataFrame:
-    return splits.withColumn("_address", F.regexp_replace("_address", _URI_SCHEME, ""))
+def _as_pattern(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _write_ranges(

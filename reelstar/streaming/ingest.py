@@ -13,7 +13,7 @@ from reelstar.plans.star import with_calendar
 from reelstar.schema import DIM_FECHA, DIM_USUARIO, FACT_RATING, Table
 from reelstar.scratch import materialize
 from reelstar.sources.block_files import malformed_lines, parse_rating_lines, records, without_parsed_text
-from reelstar.sources.text_files import number_folder_lines, with_origin
+from reelstar.sources.text_files import number_folder_lines, scan_stream
 from reelstar.streaming.changelog import merge
 from reelstar.streaming.runner import StreamJob
 from reelstar.warehouse.versions import Draft, Snapshot
@@ -35,12 +35,12 @@ def rating_files_job(spark: SparkSession, landing: str) -> StreamJob:
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        lines = number_folder_lines(batch, landing, LATIN_1)
+        lines = number_folder_lines(batch, landing)
         parsed = materialize(without_parsed_text(parse_rating_lines(lines)))
         draft.append(RECORDS, records(parsed, "file_name").drop("file_no"))
         draft.append(MALFORMED_LINES, malformed_lines(parsed, "file_name").drop("file_no"))
 
-    return StreamJob(with_origin(spark.readStream.option("recursiveFileLookup", True).text(landing)), update)
+    return StreamJob(scan_stream(spark, landing, LATIN_1), update)
 
 
 def read_records(tables: Snapshot) -> DataFrame:

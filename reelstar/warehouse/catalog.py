@@ -25,8 +25,9 @@ class CatalogWarehouse:
         write_dimensions_first(star, self.create)
 
     def create(self, table: Table, rows: DataFrame) -> None:
-        writer = laid_out(table, rows).select(*table.columns).writeTo(self.table_name(table))
-        writer.using("parquet").tableProperty("comment", table.comment).create()
+        name = self.table_name(table)
+        laid_out(table, rows).select(*table.columns).write.format("parquet").saveAsTable(name)
+        self._spark.sql(f"COMMENT ON TABLE {name} IS '{table.comment}'")
 
     def read(self) -> Star:
         return Star(*(self._spark.table(self.table_name(table)) for table in STAR_TABLES))

@@ -73,8 +73,8 @@ class Snapshot:
 class Draft(Snapshot):
     """A version under construction. It reads its own writes, which nobody else sees before `commit`."""
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table, creating it if needed. The column `partition_by` is not stored."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, new or not, and return them as written, without the column `partition_by`."""
         folder = f"data/v{self.version}-{name}-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if partition_by is None:
@@ -88,6 +88,7 @@ class Draft(Snapshot):
         table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "folders": {}})
         for partition, location in written.items():
             table["folders"].setdefault(partition, []).append(location)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Give a table new contents, which may be computed from its old ones."""
