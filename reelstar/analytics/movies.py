@@ -25,7 +25,8 @@ def movie_stats(facts: DataFrame, movies: DataFrame) -> DataFrame:
 
 def weighted_ranking(facts: DataFrame, movies: DataFrame, k: int = 100, prior_ratings: int = 25) -> DataFrame:
     """The best listed movies when each also gets `prior_ratings` votes at the overall mean."""
-    totals = rating_totals(facts, ["movie_id"])
+    # The join would add this filter to its side alone, and the two sides could no longer share one scan.
+    totals = rating_totals(facts.where("movie_id IS NOT NULL"), ["movie_id"])
     overall_mean = totals.selectExpr("sum(rating_sum) / sum(total_ratings)").scalar()
     score = (F.col("rating_sum") + prior_ratings * overall_mean) / (F.col("total_ratings") + prior_ratings)
     scored = totals.join(movies, "movie_id").select("movie_id", "title", "total_ratings", score.alias("score"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.cooccurrence import both_directions, cooccurrences
-from reelstar.operators.joins import lookup, lookup_both
+from reelstar.operators.joins import lookup, lookup_both, measured
+from reelstar.operators.keys import split_repeats
 from reelstar.operators.ranking import top_per_group
-from reelstar.scratch import materialize
+from reelstar.scratch import checkpoint, materialize
 
 LIKED = "rating_value >= 4"
 
@@ -78,27 +79,53 @@ def similar_customers(pairs: DataFrame, min_movies: int = 20, min_jaccard: float
     """Accounts whose sets of movies are nearly the same, from distinct `customer_id`, `movie_id` pairs.
 
     MinHash bands propose candidates, whose overlap is then counted exactly. So every figure is exact, but
-    about one pair in a hundred is missed at an index of 0.6; fewer above it, and more below.
+    about one pair in a hundred is missed at an index of 0.6; fewer above it, and more below. Of accounts
+    with the very same set only one takes part in the search, and the others inherit its results.
     """
-    sets = materialize(pairs)
-    sizes = sets.groupBy("customer_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_movies)
-    sets = lookup(sets, sizes.select("customer_id"), ["customer_id"], "left_semi")
-
-    agreeing = cooccurrences(materialize(_minhash_buckets(sets)), "bucket", "customer_id", MIN_AGREEING_BANDS)
-    sized = lookup_both(agreeing.drop("shared"), "member", sizes)
-    threshold = f"{min_jaccard:.10f}"
-    candidates = sized.where(f"least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)").selectExpr(
+    pairs = materialize(pairs)
+    fingerprint = [F.expr(f"bit_xor(xxhash64({seed}, movie_id)) AS fingerprint_{seed}") for seed in range(2)]
+    accounts = pairs.groupBy("customer_id").agg(F.count("*").alias("size"), *fingerprint)
+    accounts = checkpoint(accounts.where(F.col("size") >= min_movies))
+    originals, copies = split_repeats(accounts, accounts.columns[1:], ["customer_id"], ["customer_id", "size"])
+
+    sets = lookup(pairs, originals.select("customer_id"), ["customer_id"], "left_semi")
+    overlaps = _with_copies(_close_overlaps(sets, originals, min_jaccard), copies)
+    return overlaps.selectExpr(
         "least(member_a, member_b) AS customer_a",
         "greatest(member_a, member_b) AS customer_b",
-        "size_a + size_b AS sizes",
+        "common_movies",
+        "common_movies / (size_a + size_b - common_movies) AS jaccard",
     )
 
-    probes = materialize(candidates).join(sets.withColumnRenamed("customer_id", "customer_a"), "customer_a")
-    hits = probes.join(sets.withColumnRenamed("customer_id", "customer_b"), ["customer_b", "movie_id"], "left_semi")
-    overlaps = hits.groupBy("customer_a", "customer_b", "sizes").agg(F.count("*").alias("common_movies"))
-    return overlaps.where(f"common_movies >= {threshold} * (sizes - common_movies)").selectExpr(
-        "customer_a", "customer_b", "common_movies", "common_movies / (sizes - common_movies) AS jaccard"
+
+def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+    """The candidate pairs that reach `min_jaccard`, with both sizes and their `common_movies`."""
+    threshold = f"{min_jaccard:.10f}BD"
+    agreeing = cooccurrences(materialize(_minhash_buckets(sets)), "bucket", "customer_id", MIN_AGREEING_BANDS)
+    candidates = lookup_both(agreeing.drop("shared"), "member", sizes)
+    candidates = materialize(candidates.where(f"least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)"))
+
+    probes = candidates.join(sets.withColumnRenamed("customer_id", "member_a"), "member_a")
+    hits = probes.join(sets.withColumnRenamed("customer_id", "member_b"), ["member_b", "movie_id"], "left_semi")
+    overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("common_movies"))
+    return overlaps.where(f"common_movies >= {threshold} * (size_a + size_b - common_movies)")
+
+
+def _with_copies(overlaps: DataFrame, copies: DataFrame) -> DataFrame:
+    """Extend the overlaps of original accounts to their exact copies, which also overlap each other."""
+    families = copies.selectExpr("kept_customer_id", "explode(array(customer_id, kept_customer_id))").distinct()
+    families, size = measured(families)
+    with_itself = copies.selectExpr(
+        *(f"kept_customer_id AS member_{side}" for side in "ab"),
+        *(f"size AS {name}" for name in ("size_a", "size_b", "common_movies")),
     )
+    pairs = overlaps.unionByName(with_itself.distinct()).withColumn("one_family", F.expr("member_a = member_b"))
+    for member in ("member_a", "member_b"):
+        # Spread first, so that the members of a large family are paired up by many tasks.
+        spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "member_a", "member_b")
+        joined = lookup(spread, families.toDF(member, "copy"), [member], "left", size)
+        pairs = joined.withColumn(member, F.coalesce("copy", member)).drop("copy")
+    return pairs.where("NOT one_family OR member_a < member_b")
 
 
 def _minhash_buckets(sets: DataFrame) -> DataFrame:

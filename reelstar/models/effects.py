@@ -35,6 +35,6 @@ def adjusted_means(
             movies = checkpoint(matrix.per_movie(matrix.per_customer(movies, *refit_customers), *refit_movies))
         customers = checkpoint(matrix.per_customer(movies, *refit_customers))
 
-    sides = {"customer": customers, "movie": movies}
-    effects = union_labelled("subject", {name: side.toDF("subject_id", "ratings", "effect") for name, side in sides.items()})
+    columns = ("subject_id", "ratings", "effect")
+    effects = union_labelled("subject", {"customer": customers.toDF(*columns), "movie": movies.toDF(*columns)})
     return effects.select("subject", "subject_id", "ratings", (F.col("effect") + mean).alias("adjusted_mean"))

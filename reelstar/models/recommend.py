@@ -45,7 +45,8 @@ def recommend(
     first = materialize(search(tastes.withColumn("shelf", F.lit(0)), shelved.where("shelf = 0")))
     bars = first.groupBy("customer_id").agg(F.expr(f"IF(count(*) = {k:d}, min(score), NULL) AS bar"))
     reaches = shelves.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("reach"))
-    hopeful = tastes.join(bars, "customer_id", "left").withColumn("reaches", reaches.agg(F.collect_list("reach")).scalar())
+    hopeful = tastes.join(bars, "customer_id", "left")
+    hopeful = hopeful.withColumn("reaches", reaches.agg(F.collect_list("reach")).scalar())
     last_shelf = F.expr("size(filter(reaches, reach -> bar IS NULL OR reach * length >= bar - 1e-9))")
     visits = hopeful.withColumn("last_shelf", last_shelf).where("last_shelf > 0")
     later = search(visits.withColumn("shelf", F.expr("explode(sequence(1, last_shelf))")), shelved.where("shelf > 0"))

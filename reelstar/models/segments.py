@@ -21,6 +21,7 @@ def rating_styles(facts: DataFrame, segments: int = 5, min_ratings: int = 20, se
     if count == 0:
         return regulars.selectExpr("customer_id", "total_ratings", "1 AS segment")
 
-    profiles = regulars.coalesce(task_count(facts.sparkSession, count)).withColumn("features", array_to_vector("shares"))
+    partitions = task_count(facts.sparkSession, count)
+    profiles = regulars.coalesce(partitions).withColumn("features", array_to_vector("shares"))
     model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(profiles)
     return model.transform(profiles).selectExpr("customer_id", "total_ratings", "prediction + 1 AS segment")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, task_count
 from reelstar.operators.tile_products import multiply_tile, output_columns
 from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
 
@@ -25,6 +25,9 @@ MIN_BLOCKS = 4
 TASK_ENTRIES = 4_000_000
 MIN_GIANT_SIZE = 2000
 
+# Tiles are few and heavy. Spare partitions keep two of them from being hashed into the same one.
+PARTITIONS_PER_TASK = 4
+
 
 def cooccurrences(
     rows: DataFrame, group: str, member: str, min_shared: int, value: str | None = None
@@ -40,12 +43,15 @@ def cooccurrences(
     entries = lookup(entries, _blocks(entries, min_shared), ["member"])
 
     groups = entries.groupBy("group").agg(F.count("*").alias("size"), F.collect_set("block").alias("blocks"))
-    groups, totals = checkpoint_measured(groups.where("size > 1"), work=F.expr("sum(double(size) * size)"))
+    groups, totals = checkpoint_measured(
+        groups.where("size > 1"), work=F.expr("sum(double(size) * size)"), copies=F.expr("sum(size * size(blocks))")
+    )
     giants = _giants(groups, totals["work"] or 0, min_shared - 1)
 
     is_giant = F.col("group").isin(giants)
     routed = lookup(entries, groups.where(~is_giant).drop("size"), ["group"])
-    pairs = _multiply(routed, min_shared - len(giants))
+    partitions = PARTITIONS_PER_TASK * task_count(rows.sparkSession, totals["copies"] or 0)
+    pairs = _multiply(routed, min_shared - len(giants), partitions)
     if giants:
         pairs = _add_giants(pairs, entries.where(is_giant).drop("block"))
     return pairs.where(F.col("shared") >= min_shared)
@@ -81,7 +87,7 @@ def _giants(groups: DataFrame, work: float, limit: int) -> list[int]:
     return [group for group, _ in largest[:giant_count]]
 
 
-def _multiply(entries: DataFrame, min_shared: int) -> DataFrame:
+def _multiply(entries: DataFrame, min_shared: int, partitions: int) -> DataFrame:
     """Send each entry to the tiles of the `blocks` that its group reaches, and multiply tile by tile."""
     with_values = "value" in entries.columns
     shards = "greatest(block.shards, other.shards)"
@@ -100,7 +106,8 @@ def _multiply(entries: DataFrame, min_shared: int) -> DataFrame:
         yield from multiply_tile(pa.Table.from_batches(batches), row_block == column_block, threshold)
 
     schema = ", ".join(f"{name} bigint" for name in output_columns(with_values))
-    return _add_up(tiled.groupBy("row_block", "column_block", "shard").applyInArrow(multiply, schema))
+    tile = ["row_block", "column_block", "shard"]
+    return _add_up(tiled.repartition(partitions, *tile).groupBy(*tile).applyInArrow(multiply, schema))
 
 
 def _add_giants(pairs: DataFrame, entries: DataFrame) -> DataFrame:

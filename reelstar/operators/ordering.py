@@ -15,45 +15,47 @@ from reelstar.scratch import materialize
 LINE_CHUNK_BITS = 16
 MAX_SUMMARY_BROADCAST_BYTES = 256 * 1024**2
 
+_LINE_CHUNK = ["file_no", "_chunk"]
 
-def carry_forward(lines: DataFrame, marker: str, columns: Sequence[str]) -> DataFrame:
-    """Give every line the `columns` of the nearest line at or above it, in its file, where `marker` holds.
 
-    They are null above a file's first marked line.
+def carry_forward(lines: DataFrame, mark: str, value: str) -> DataFrame:
+    """Give every line the `mark` and `value` of the nearest marked line at or above it in its file.
+
+    `mark` holds a marked line's own `line_no` and is null elsewhere. A null `value` is carried like any other.
     """
-    chunked = lines.withColumns({"_chunk": _line_chunk(), "_mark": F.expr(f"IF({marker}, line_no, NULL)")})
-    latest = {name: F.max_by(name, "_mark") for name in columns}
+    chunked = lines.withColumn("_chunk", _line_chunk())
+    last_mark, last_value = F.max(mark), F.max_by(value, mark)
 
-    chunk_ends = chunked.groupBy("file_no", "_chunk").agg(
-        F.max("_mark").alias("_mark"), *(value.alias(name) for name, value in latest.items())
-    )
+    chunk_ends = chunked.groupBy(*_LINE_CHUNK).agg(last_mark.alias(mark), last_value.alias(value))
     earlier = Window.partitionBy("file_no").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     inherited = chunk_ends.select(
-        "file_no", "_chunk", *(value.over(earlier).alias(f"_from_{name}") for name, value in latest.items())
+        *_LINE_CHUNK, last_mark.over(earlier).alias("_mark"), last_value.over(earlier).alias("_value")
     )
 
-    in_chunk = Window.partitionBy("file_no", "_chunk").orderBy("line_no")
-    above = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumns(
-        {"_mark": F.max("_mark").over(above)} | {name: value.over(above) for name, value in latest.items()}
-    )
-    filled = {name: F.expr(f"IF(_mark IS NULL, _from_{name}, {name})") for name in columns}
-    return local.join(inherited, ["file_no", "_chunk"]).withColumns(filled).select(*lines.columns)
+    above = Window.partitionBy(*_LINE_CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    local = chunked.withColumns({mark: last_mark.over(above), value: last_value.over(above)})
+    filled = {mark: F.coalesce(mark, "_mark"), value: F.expr(f"IF({mark} IS NULL, _value, {value})")}
+    return local.join(inherited, _LINE_CHUNK).withColumns(filled).select(*lines.columns)
 
 
-def number_in_line_order(lines: DataFrame, name: str, up_to: int | None = None) -> DataFrame:
-    """Number lines 1, 2, 3 by `file_no` and `line_no`. The input is read twice, so pass a stored table.
+def leading_lines(lines: DataFrame, at_least: int) -> DataFrame | None:
+    """A prefix of a line table that has `at_least` lines, or None if that takes the whole table."""
+    beyond = _line_chunk_offsets(lines).where(F.col("_offset") >= at_least).orderBy("_offset").first()
+    if beyond is None:
+        return None
+    return up_to_line(lines, beyond["file_no"], (beyond["_chunk"] << LINE_CHUNK_BITS) - 1)
 
-    With `up_to`, only that many lines are returned and later chunks are never sorted.
-    """
-    chunk = ["file_no", "_chunk"]
-    chunked = lines.withColumn("_chunk", _line_chunk())
-    offsets = with_offsets(chunked.groupBy(*chunk).agg(F.count("*").alias("_rows")), chunk)
-    if up_to is not None:
-        offsets = offsets.where(F.col("_offset") < up_to)
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*chunk).orderBy("line_no"))
-    numbered = join_summary(chunked, offsets, chunk).select(*lines.columns, number.alias(name))
-    return numbered if up_to is None else numbered.where(F.col(name) <= up_to)
+
+def up_to_line(lines: DataFrame, file_no: int, line_no: int) -> DataFrame:
+    """The lines up to and including a position. The filter reaches the scan of a stored table."""
+    return lines.where(f"file_no < {file_no:d} OR file_no = {file_no:d} AND line_no <= {line_no:d}")
+
+
+def number_in_line_order(lines: DataFrame, name: str) -> DataFrame:
+    """Number lines 1, 2, 3 by `file_no` and `line_no`. The input is read twice, so pass a stored table."""
+    chunked = join_summary(lines.withColumn("_chunk", _line_chunk()), _line_chunk_offsets(lines), _LINE_CHUNK)
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*_LINE_CHUNK).orderBy("line_no"))
+    return chunked.select(*lines.columns, number.alias(name))
 
 
 def number_sorted(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -95,3 +97,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, chunk: Sequence[str]) -> D
 
 def _line_chunk() -> Column:
     return F.shiftright("line_no", LINE_CHUNK_BITS)
+
+
+def _line_chunk_offsets(lines: DataFrame) -> DataFrame:
+    chunks = lines.groupBy("file_no", _line_chunk().alias("_chunk")).agg(F.count("*").alias("_rows"))
+    return with_offsets(chunks, _LINE_CHUNK)

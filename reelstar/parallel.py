@@ -1,8 +1,9 @@
 """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,13 +15,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run `job` on every item and return the results in order.
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs and return their results in order.
 
-    The jobs keep the caller's job group and scratch scope. A failure is raised once all have ended.
+    They keep the caller's job group and scratch scope. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
-        ]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run `job` on every item, `side_by_side`."""
+    return side_by_side(spark, *(partial(job, item) for item in items))

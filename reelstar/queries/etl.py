@@ -78,6 +78,11 @@ def etl_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.line_fates(Dataset(spark, data_dir).rating_lines)
 
 
+def title_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of the title file, to explain why the movie dimension has fewer rows."""
+    return audits.title_fates(Dataset(spark, data_dir).title_lines)
+
+
 def read_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the rating files into numbered staging rows, each with the movie of the header above it."""
     paths = write_parts(Dataset(spark, data_dir).rating_lines, scratch_path(spark, "raw"), LATIN_1)
@@ -94,7 +99,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first records across the ordered rating files, under the default cap and under a trial cap."""
     caps = [block_files.DEFAULT_RECORD_CAP, TRIAL_CAP]
-    first = block_files.numbered_records(Dataset(spark, data_dir).rating_lines, max(caps))
+    first = block_files.first_records(Dataset(spark, data_dir).rating_lines, max(caps))
     row_cap = F.explode(F.lit(caps).cast("array<bigint>")).alias("row_cap")
     return first.select(row_cap, "seq", *block_files.RECORD_FIELDS).where("seq <= row_cap")
 

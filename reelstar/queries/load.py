@@ -40,6 +40,11 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_facts(Star(*(load.kept for load in _check_exports(spark, data_dir))))
 
 
+def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded movies, customers and days that no loaded fact points to: the other side of the key audit."""
+    return audits.unused_members(Star(*(load.kept for load in _check_exports(spark, data_dir))))
+
+
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staging out as kept and rejected rows; the rejected ones with their reasons."""
     folder = scratch_path(spark, "staging")

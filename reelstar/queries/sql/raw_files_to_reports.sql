@@ -8,7 +8,8 @@ WITH facts AS (
  FROM facts SEMI JOIN usable_titles USING (movie_id)
  GROUP BY ALL ORDER BY figure DESC, total_ratings DESC, item LIMIT 10)
 UNION ALL
-(SELECT 'distribution', rating, count(*), (20000 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()) / 100
+(SELECT 'distribution', rating, count(*),
+        (20000 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()) / 100
  FROM facts GROUP BY rating)
 UNION ALL
 (SELECT 'yearly', year(full_date), count(*), (20000 * sum(rating) + count(*)) // (2 * count(*)) / 10000

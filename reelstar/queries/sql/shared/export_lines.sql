@@ -13,7 +13,8 @@ WITH every_line AS (
     SELECT *,
            CASE WHEN table_name <> 'dim_pelicula' THEN [nullif(field, '') FOR field IN string_split(body, ',')]
                 WHEN array_to_string(quoted_fields, ',') = body
-                THEN [IF(field LIKE '"%', replace(field[2:-2], '""', '"'), nullif(field, '')) FOR field IN quoted_fields]
+                THEN [IF(field LIKE '"%', replace(field[2:-2], '""', '"'), nullif(field, ''))
+                      FOR field IN quoted_fields]
            END AS texts
     FROM data_lines
 ), numbered AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelstar.sources.filesystem import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 30
 
 _application_folders: dict[str, OwnedFolder] = {}
 _application_lock = threading.Lock()
@@ -44,8 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Suits large tables, which are then read compressed and pruned."""
-    path = scratch_path(rows.sparkSession, "table")
-    return write_and_read(rows, path)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -62,9 +62,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and compute the given aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return checkpoint(observed), observation.get
+    observation, observed = Observation(), {}
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    saved = checkpoint(rows.observe(observation, *aggregates))
+    # Observed values come as an event, and a busy cluster may drop events. Then a second pass has to do.
+    waiting = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_WAIT_SECONDS)
+    return saved, observed or saved.agg(*aggregates).first().asDict()
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:

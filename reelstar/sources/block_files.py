@@ -4,16 +4,16 @@ Ratings, probe pairs, qualifying pairs and predictions all use this layout. Line
 of white space, blank lines do not end a block, and a header never reaches into the next file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import date_from_key, is_real_day
 from reelstar.functions.text import LATIN_1, parse_integer, strip
 from reelstar.operators.joins import task_count
-from reelstar.operators.ordering import carry_forward, number_in_line_order
+from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, up_to_line
 from reelstar.operators.tables import union_all
 from reelstar.scratch import materialize
-from reelstar.sources.text_files import POSITION, write_files
+from reelstar.sources.text_files import POSITION, Paths, numbered_paths, read_lines, write_files
 
 RECORD_FIELDS = ("movie_id", "customer_id", "rating", "rating_date")
 DEFAULT_RECORD_CAP = 1_000_000
@@ -48,12 +48,12 @@ def parse_blocks(lines: DataFrame, **fields: Column) -> DataFrame:
         {
             "is_blank": F.expr("_text = ''"),
             "field_count": F.size("_fields"),
-            "header_line_no": F.col("line_no"),
+            "header_line_no": F.expr("IF(is_header, line_no, NULL)"),
             "movie_id": header_movie,
             **fields,
         }
     )
-    return carry_forward(described.drop("_text", "_fields"), "is_header", ["header_line_no", "movie_id"])
+    return carry_forward(described.drop("_text", "_fields"), "header_line_no", "movie_id")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -85,9 +85,44 @@ def without_parsed_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line_text", F.expr("IF(kind = 'malformed', line_text, NULL)"))
 
 
-def numbered_records(lines: DataFrame, cap: int | None = None) -> DataFrame:
-    """Flatten rating files into records numbered by `seq`, or into just the first `cap` of them."""
-    return number_in_line_order(materialize(records(parse_rating_lines(lines))), "seq", cap)
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """Flatten rating files into records, numbered by `seq` from 1."""
+    return number_in_line_order(_stored_records(lines), "seq")
+
+
+def first_records(lines: DataFrame, cap: int = DEFAULT_RECORD_CAP) -> DataFrame:
+    """The first `cap` of the `numbered_records`, parsing little more than the lines that hold them."""
+    wanted_lines = cap + cap // 4
+    while True:
+        head = leading_lines(lines, wanted_lines)
+        found = _stored_records(lines if head is None else head)
+        if head is None or found.count() >= cap:
+            return number_in_line_order(found, "seq").where(F.col("seq") <= cap)
+        wanted_lines *= 8
+
+
+def lines_up_to_record(lines: DataFrame, cap: int) -> tuple[DataFrame, int]:
+    """The lines through the `cap`-th record, or all if there are fewer, and how many records they hold."""
+    last = first_records(lines, cap).orderBy(F.desc("seq")).select("seq", *POSITION).first()
+    count = last.seq if last else 0
+    return (up_to_line(lines, last.file_no, last.line_no) if count == cap else lines), count
+
+
+def read_rating_lines(spark: SparkSession, paths: Paths, cap: int | None = None) -> DataFrame:
+    """Rating files as a line table, through the `cap`-th record if a cap is given.
+
+    Files are then opened in groups of doubling size, only until they have yielded enough records.
+    """
+    if cap is None:
+        return read_lines(spark, paths, LATIN_1)
+    waiting, taken, missing = sorted(numbered_paths(paths).items()), [], cap
+    while True:
+        group, waiting = waiting[: 2 ** len(taken)], waiting[2 ** len(taken) :]
+        lines, found = lines_up_to_record(read_lines(spark, dict(group), LATIN_1), missing)
+        taken.append(lines)
+        missing -= found
+        if not (missing and waiting):
+            return union_all(taken)
 
 
 def probe_entries(lines: DataFrame) -> DataFrame:
@@ -122,5 +157,9 @@ def write_prediction_files(predictions: DataFrame, folder: str) -> dict[int, str
     return write_files(predictions.withColumn("line_text", text), folder, "predictions_{}.txt", LATIN_1)
 
 
+def _stored_records(lines: DataFrame) -> DataFrame:
+    return materialize(records(parse_rating_lines(lines)))
+
+
 def _field(index: int) -> Column:
     return F.get("_fields", index)

@@ -1,4 +1,7 @@
-"""The CSV exports that pass from the ETL to the load: one folder of UTF-8 files per table.
+"""The CSV exports that pass from the ETL to the load.
+
+The export `<table>.csv` is written as a folder of UTF-8 files that each have a header. A plain file of
+that name, as other tools write it, is read just as well.
 
 Spark's CSV reader forgives padding, stray quotes and blank lines, and cannot say where a line stood.
 The load has to account for every line, so exports are read as text and parsed against the declared
@@ -25,7 +28,7 @@ _NUMBER = r"[+-]?[0-9]+(?:\.0)?"
 
 
 def export_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}"
+    return f"{folder}/{table.name}.csv"
 
 
 def write_export(rows: DataFrame, table: Table, folder: str, order: Sequence[str]) -> None:

@@ -21,6 +21,9 @@ from reelstar.sources.filesystem import OwnedFolder
 LINE_SCHEMA = "file_no bigint, line_no bigint, line_text string"
 POSITION = ("file_no", "line_no")
 
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+TAKE_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 Paths = Sequence[str] | Mapping[int, str]
 
 _SPLIT = ("_part", "_split_start")
@@ -56,13 +59,14 @@ def read_folder(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
 
 def scan(spark: SparkSession, paths: Iterable[str], encoding: str) -> DataFrame:
     """The `line_text` of files, not yet numbered. Paths are not patterns, as those would not fix an order."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    return _with_origin(reader.text(sorted({_as_pattern(path) for path in paths})), encoding)
+    patterns = sorted({_as_pattern(path) for path in paths})
+    return _with_origin(spark.read.option("recursiveFileLookup", True).text(patterns), encoding)
 
 
 def scan_stream(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
     """A `scan` of the files that land in a folder."""
-    return _with_origin(spark.readStream.option("recursiveFileLookup", True).text(folder), encoding)
+    reader = spark.readStream.options(recursiveFileLookup=True, **TAKE_FILES_OF_ANY_AGE)
+    return _with_origin(reader.text(folder), encoding)
 
 
 def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
@@ -70,8 +74,8 @@ def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
 
     The lines are stored on the way, so any columns that were added to the scan are computed only once.
     """
-    name_start = len(_address(scanned.sparkSession, folder)) + 2
-    encoded_name = f"substring_index(substr({_PART_ADDRESS}, {name_start}), '/', 1)"
+    depth = len(_address(scanned.sparkSession, folder).split("/")) + 1
+    encoded_name = f"substring_index(substring_index({_PART_ADDRESS}, '/', {depth}), '/', -1)"
     # Paths keep a plus sign as it is, while `url_decode` would read it as a space.
     name = F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))")
     partition_number = parse_integer(F.substring_index("file_name", "=", -1))
@@ -127,6 +131,8 @@ def _address(spark: SparkSession, path: str) -> str:
 
 
 def _as_pattern(path: str) -> str:
+    if path.rstrip("/").rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"Spark would skip {path} without a word, because of how its name begins")
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 

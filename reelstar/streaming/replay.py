@@ -3,9 +3,7 @@
 The job is stopped after every wave and resumed for the next, as a scheduled job would be.
 """
 
-import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +21,12 @@ def replay_deliveries(
     staged: DataFrame, job: Callable[[DataFrame], StreamJob], folder: str, waves: int = WAVES
 ) -> Snapshot:
     """Land staged ratings under a new `folder` in `delivered_on` order, and return the job's final tables."""
-    day = F.unix_date("delivered_on")
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = staged.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
-    landing = f"{folder}/landing"
-    for after, up_to in pairwise([-math.inf, *sorted(set(ends))[:-1], math.inf]):
-        staged.where((day > after) & (day <= up_to)).write.mode("append").parquet(landing)
+    cuts = F.percentile_approx("delivered_on", [wave / waves for wave in range(1, waves + 1)], 100)
+    *ends, _ = sorted(set(staged.agg(cuts).first()[0] or [None]))
+    landing, waiting = f"{folder}/landing", staged
+    for is_due in [*(F.col("delivered_on") <= end for end in ends), F.lit(True)]:
+        waiting.where(is_due).write.mode("append").parquet(landing)
+        waiting = staged.where(~is_due)
         tables = job(staged_stream(staged.sparkSession, landing)).catch_up(f"{folder}/tables")
     return tables
 

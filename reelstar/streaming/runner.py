@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstar.schema import STAGED_SCHEMA
 from reelstar.scratch import materialize, scratch_scope
-from reelstar.sources.dataset import STAGED_SCHEMA
+from reelstar.sources.text_files import TAKE_FILES_OF_ANY_AGE
 from reelstar.warehouse.versions import Draft, Snapshot
 
 
@@ -57,4 +58,4 @@ class StreamJob:
 
 def staged_stream(spark: SparkSession, landing: str, **options: str | int) -> DataFrame:
     """The staged ratings of the Parquet files that land in a folder, with options like `maxFilesPerTrigger`."""
-    return spark.readStream.schema(STAGED_SCHEMA).options(**options).parquet(landing)
+    return spark.readStream.schema(STAGED_SCHEMA).options(**TAKE_FILES_OF_ANY_AGE | options).parquet(landing)

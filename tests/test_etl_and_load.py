@@ -8,6 +8,7 @@ import pytest
 
 from reelstar import cli
 from reelstar.functions.text import LATIN_1
+from reelstar.operators import ordering
 from reelstar.operators.tables import literal_table
 from reelstar.plans import audits
 from reelstar.plans.end_to_end import run_end_to_end
@@ -15,9 +16,9 @@ from reelstar.plans.etl import STAGING, EtlOptions, EtlRun, MalformedInputError,
 from reelstar.plans.load import UnfinishedExportsError, load_export, load_warehouse
 from reelstar.plans.star import fact_rows
 from reelstar.schema import DIM_PELICULA, FACT_RATING, STAR_TABLES
-from reelstar.sources.block_files import numbered_records, write_rating_files
+from reelstar.sources.block_files import first_records, numbered_records, write_rating_files
 from reelstar.sources.csv_exports import read_export, write_export
-from reelstar.sources.text_files import read_lines
+from reelstar.sources.text_files import LINE_SCHEMA, read_lines
 from reelstar.warehouse.parquet import ParquetWarehouse
 from tests.support import rows_of, visible_files, write_text
 
@@ -37,7 +38,7 @@ def raw_files(folder: Path, first=FIRST_FILE, second=SECOND_FILE, titles=TITLES)
 def exported(folder: Path, table) -> list[list[str]]:
     """The data rows of an export as another CSV reader sees them, checking each file's header."""
     rows = []
-    for path in visible_files(folder / table.name):
+    for path in visible_files(folder / f"{table.name}.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *data = csv.reader(file)
         assert header == table.export_columns
@@ -76,7 +77,7 @@ def test_exports_keep_their_order_across_files(spread_spark, tmp_path):
     titles = [f"{movie},2000,Title" for movie in customers]
     run_etl(spread_spark, *raw_files(tmp_path, first, [], titles), str(tmp_path / "out"))
     movies, users, days, facts = ([int(row[0]) for row in exported(tmp_path / "out", t)] for t in STAR_TABLES)
-    assert len(visible_files(tmp_path / "out" / "fact_rating")) > 1
+    assert len(visible_files(tmp_path / "out" / "fact_rating.csv")) > 1
     assert movies == facts == customers and users == sorted(customers) and days == sorted(set(days))
 
 
@@ -87,6 +88,30 @@ def test_the_cap_cuts_a_block_and_hides_what_follows(spark, tmp_path):
     assert len(exported(tmp_path / "out", DIM_PELICULA)) == 5
 
 
+@pytest.mark.parametrize("cap, staged", [(5, 5), (7, 7), (12, 11)])
+def test_the_cap_reaches_across_files_and_opens_no_more_than_it_needs(spark, tmp_path, cap, staged):
+    ratings, titles = raw_files(tmp_path)
+    ratings = ratings if cap > 5 else [ratings[0], str(tmp_path / "missing.txt")]
+    totals = run_etl(spark, ratings, titles, str(tmp_path / "out"), EtlOptions(cap=cap))
+    assert totals.where("output_name = 'staging'").first().row_count == staged
+
+
+def test_the_cap_looks_further_when_the_first_lines_hold_few_records(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 2)
+    texts = ["1:", *(text for customer in range(30) for text in [f"{customer},3,x", *[""] * 11])]
+    lines = literal_table(spark, [(1, number, text) for number, text in enumerate(texts)], LINE_SCHEMA)
+    first = first_records(lines, 4).select("seq", "movie_id", "customer_id")
+    assert rows_of(first) == [(customer + 1, 1, customer) for customer in range(4)]
+
+
+def test_exports_may_be_plain_files_from_another_tool(spark, tmp_path):
+    lines = [",".join(FACT_RATING.columns), "1,2.0,20050906.0,3\r", "\r"]
+    write_text(tmp_path / "fact_rating.csv", lines)
+    kept, rejected = load_export(spark, str(tmp_path), FACT_RATING)
+    assert rows_of(kept) == [(1, 2, 20050906, 3)]
+    assert rows_of(rejected.select("file_name", "line_no", "reason")) == [("fact_rating.csv", 3, "schema")]
+
+
 def test_options_widen_dates_and_set_the_default_year(spark, tmp_path):
     inputs = raw_files(tmp_path, ["1:", "5,3,01/02/2005", "broken"], [], ["1,,Title", "x,,Title"])
     options = EtlOptions(strict=False, default_year=1900, date_spellings=["MM/dd/yyyy"])
@@ -119,7 +144,7 @@ def test_a_stopped_run_blocks_the_load_until_it_is_run_again(spark, tmp_path, mo
 
     def stop_at_the_facts(run, table):
         if table is FACT_RATING:
-            write_text(output / table.name / "part-99999.csv", ["customer_id,movie_id,date_key,rating_value", "1,"])
+            write_text(output / "fact_rating.csv" / "part-99999.csv", [",".join(table.columns), "1,"])
             raise InterruptedError
         export(run, table)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelstar.operators import joins, ordering
 from reelstar.operators.joins import PartitionedRows, Salting, fits_broadcast, lookup, measured
 from reelstar.operators.keys import split_repeats
-from reelstar.operators.ordering import carry_forward, number_in_line_order, number_sorted
+from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, number_sorted
 from reelstar.operators.ranking import top_per_group
 from reelstar.operators.tables import literal_table
 from tests.support import in_order, physical_plan, rows_of
@@ -73,15 +73,22 @@ def test_values_carry_across_chunks_but_not_across_files(spread_spark, lines):
     latest, expected = {}, []
     for file_no, line_no, marked, value in lines:
         if marked:
-            latest[file_no] = value
-        expected.append((file_no, line_no, marked, latest.get(file_no)))
-    assert rows_of(carry_forward(as_table(spread_spark, lines), "marked", ["value"])) == expected
+            latest[file_no] = line_no, value
+        expected.append((file_no, line_no, *latest.get(file_no, (None, None))))
+    marked_lines = as_table(spread_spark, lines).withColumn("marked", F.expr("IF(marked, line_no, NULL)"))
+    assert rows_of(carry_forward(marked_lines, "marked", "value")) == expected
 
 
-@pytest.mark.parametrize("up_to", [None, 1, 211, 10_000])
-def test_numbering_is_an_exact_prefix(spread_spark, lines, up_to):
-    expected = [(*line, number) for number, line in enumerate(lines, start=1)][:up_to]
-    assert rows_of(number_in_line_order(as_table(spread_spark, lines), "seq", up_to)) == expected
+def test_numbering_runs_on_across_chunks_and_files(spread_spark, lines):
+    expected = [(*line, number) for number, line in enumerate(lines, start=1)]
+    assert rows_of(number_in_line_order(as_table(spread_spark, lines), "seq")) == expected
+
+
+@pytest.mark.parametrize("at_least", [1, 211])
+def test_leading_lines_are_an_exact_prefix(spread_spark, lines, at_least):
+    head = rows_of(leading_lines(as_table(spread_spark, lines), at_least))
+    assert at_least <= len(head) < at_least + 8 and head == lines[: len(head)]
+    assert leading_lines(as_table(spread_spark, lines), len(lines)) is None
 
 
 def test_sorted_numbering_spans_tasks(spread_spark):

@@ -1,10 +1,13 @@
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 
+from reelstar import scratch
 from reelstar.parallel import concurrently
-from reelstar.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from reelstar.scratch import CHECKPOINT_SETTING, checkpoint_counted, materialize, scratch_path, scratch_scope
 
 
 def folder_of(table):
@@ -30,6 +33,14 @@ def test_a_scope_frees_its_own_tables_only(spark):
     assert outer.count() == 3
 
 
+def test_measures_survive_a_lost_observation(spark, monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: released.wait() and {}))
+    assert checkpoint_counted(spark.range(7))[1] == 7
+    released.set()
+
+
 def test_a_failed_concurrent_job_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda divisor: 1 / divisor, [1, 0, 2])

@@ -89,6 +89,15 @@ def test_similar_customers_are_found_right_at_the_threshold(spark):
     assert sum(jaccard == 0.6 for *_, jaccard in found) >= 95
 
 
+def test_exact_copies_pair_with_each_other_and_with_their_near_copies(unbroadcast_spark):
+    families = {range(0, 90, 3): range(20), range(1, 12, 3): range(1, 21), range(2, 3): range(22)}
+    pairs = [(customer, movie) for members, movies in families.items() for customer in members for movie in movies]
+    table = literal_table(unbroadcast_spark, pairs, "customer_id bigint, movie_id bigint")
+    found = rows_of(similar_customers(table))
+    assert_finds_similar_customers(found, pairs)
+    assert len(found) == 35 * 34 / 2
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_similar_customers_query(request, spark, data):
     data_dir = request.getfixturevalue(data)

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from reelstar.analytics import customers, sketches
+from reelstar.operators.tables import union_labelled
 from reelstar.queries import estimates
 from reelstar.queries.reports import sample_customer_histories
 from tests.support import rows_of, select
@@ -47,8 +48,8 @@ def test_audience_overlap(spark, data_dir):
 
 def test_audience_overlap_beyond_the_sketch_size(spark):
     audiences = {2001: range(400_000), 2002: range(300_000, 900_000), 2009: range(900_000, 900_010)}
-    years = [spark.range(ids.start, ids.stop).selectExpr(f"{y} AS year", "id AS customer_id") for y, ids in audiences.items()]
-    found = rows_of(sketches.audience_overlap(years[0].union(years[1]).union(years[2])))
+    years = {year: spark.range(ids.start, ids.stop).toDF("customer_id") for year, ids in audiences.items()}
+    found = rows_of(sketches.audience_overlap(union_labelled("year", years)))
     assert_overlaps_are_close(found, {year: set(ids) for year, ids in audiences.items()})
 
 

@@ -1,5 +1,6 @@
 """Arrival order, batching and stops must not change what the streaming jobs end up with."""
 
+import os
 from datetime import date
 
 import pytest
@@ -98,7 +99,7 @@ def test_late_and_invalid_rows_are_kept_aside(spark, tmp_path, job, side_output,
     assert rows_of(landing.catch_up().read(side_output).select("seq")) == [(seq,)]
 
 
-def test_rating_files_are_taken_once_however_they_are_split(spread_spark, tmp_path):
+def test_rating_files_are_taken_once_whatever_their_splits_and_age(spread_spark, tmp_path):
     def catch_up():
         return ingest.rating_files_job(spread_spark, str(tmp_path / "landing")).catch_up(str(tmp_path / "tables"))
 
@@ -106,6 +107,7 @@ def test_rating_files_are_taken_once_however_they_are_split(spread_spark, tmp_pa
     catch_up()
     # The second line is corrupted on purpose.
     write_text(tmp_path / "landing" / "week 1.txt", ["9,3,2005-01-01", "déjà vu"])
+    os.utime(tmp_path / "landing" / "week 1.txt", (1e9, 1e9))
     catch_up()
     tables = catch_up()
 

@@ -67,6 +67,11 @@ def test_paths_are_taken_literally(spark, tmp_path):
         read_lines(spark, [f"{tmp_path}/*.txt"], UTF_8)
 
 
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="skip"):
+        read_lines(spark, [write_text(tmp_path / "_ratings.txt", ["line"])], UTF_8)
+
+
 def test_a_single_string_is_not_a_list_of_paths(spark):
     with pytest.raises(TypeError):
         read_lines(spark, "ratings.txt", LATIN_1)

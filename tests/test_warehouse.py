@@ -118,9 +118,10 @@ def test_reloading_a_year_leaves_the_files_of_other_years(spark, filled, ratings
 def test_upserting_twice_changes_nothing_more(spark, filled):
     lines = ["1,,", "2,NULL,Spaces  ", "3,40000,Too late", "3,2000,New", "x,2000,Bad"]
     titles = literal_table(spark, [(0, number, text) for number, text in enumerate(lines)], LINE_SCHEMA)
+    movies = [(1, "", 1800), (2, "Spaces", 1800), (3, "New", 2000), MOVIES[2]]
     for outcomes in (["updated", "updated", "inserted"], ["unchanged"] * 3):
         upserted = maintenance.upsert_movies(filled, titles)
-        assert rows_of(upserted.read(DIM_PELICULA.name)) == [(1, "", 1800), (2, "Spaces", 1800), (3, "New", 2000), MOVIES[2]]
+        assert rows_of(upserted.read(DIM_PELICULA.name)) == movies
         assert [outcome for _, outcome in rows_of(upserted.read(maintenance.MOVIE_OUTCOMES))] == outcomes
     assert rows_of(upserted.read(maintenance.REJECTED_TITLES).select("line_no")) == [(2,), (4,)]
 
