@@ -21,6 +21,9 @@ MINHASH_BANDS = 48
 MINHASH_BAND_WIDTH = 4
 MIN_AGREEING_BANDS = 2
 
+# All bands in one aggregation would be too wide for Spark's code generation.
+_BANDS_PER_BATCH = 8
+
 
 def similar_movies(votes: DataFrame, k: int = 10, min_customers: int = 10) -> DataFrame:
     """For each movie, the `k` movies whose ratings by their common customers correlate best, above zero."""
@@ -130,8 +133,12 @@ def _with_copies(overlaps: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _minhash_buckets(sets: DataFrame) -> DataFrame:
     """One `bucket` per customer and band. Customers share it if all that band's minimum hashes agree."""
-    hashes = range(MINHASH_BAND_WIDTH)
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
-    minima = ", ".join(f"min(xxhash64(band, {number}, movie_id))" for number in hashes)
-    buckets = banded.groupBy("customer_id", "band").agg(F.expr(f"xxhash64(band, {minima}) AS bucket"))
-    return buckets.drop("band")
+
+    def bucket(band: int) -> str:
+        numbers = range(band * MINHASH_BAND_WIDTH, (band + 1) * MINHASH_BAND_WIDTH)
+        return f"xxhash64({', '.join(f'min(xxhash64(token ^ {number}))' for number in numbers)})"
+
+    batches = sets.withColumn("batch", F.expr(f"explode(sequence(1, {MINHASH_BANDS // _BANDS_PER_BATCH}))"))
+    tokens = batches.withColumn("token", F.xxhash64("batch", "movie_id")).groupBy("customer_id", "batch")
+    buckets = tokens.agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_BATCH)))}) AS buckets"))
+    return buckets.select("customer_id", F.explode("buckets").alias("bucket"))

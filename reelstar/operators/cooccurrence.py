@@ -4,13 +4,14 @@ A self-join would put every pair of every group through a shuffle. Instead the c
 sparse matrix product. Members are hashed into blocks, each task multiplies one block by another (a
 tile), and only the pairs that reach the threshold leave the task. Two kinds of skew get their own care:
 
-- A block with a very popular member is cut into shards by group, and its partial counts are added up.
-- A group whose pairs outnumber those of all smaller groups together stays out of the product, and is
-  counted afterwards for just the pairs that the other groups support.
+- The tiles of a very popular member are cut into shards by group, and their partial counts are added up.
+- A giant group, whose pairs outnumber those of all smaller groups together, stays out of the product.
+  It is counted afterwards, for just the pairs that the other groups bring within reach of the threshold.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,18 +21,27 @@ from reelstar.operators.joins import lookup, task_count
 from reelstar.operators.tile_products import multiply_tile, output_columns
 from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
 
-BLOCK_MEMBERS = 4096
-MIN_BLOCKS = 4
 TASK_ENTRIES = 4_000_000
+TASK_PRODUCTS = 200_000_000
+MIN_BLOCKS = 4
+MIN_BLOCK_MEMBERS = 4096
 MIN_GIANT_SIZE = 2000
 
 # Tiles are few and heavy. Spare partitions keep two of them from being hashed into the same one.
 PARTITIONS_PER_TASK = 4
 
+_TILE = ["row_block", "column_block", "shard"]
+
+
+class _Work(NamedTuple):
+    """The giant groups, and the entries and products of all other groups."""
 
-def cooccurrences(
-    rows: DataFrame, group: str, member: str, min_shared: int, value: str | None = None
-) -> DataFrame:
+    giants: list[int]
+    entries: int
+    products: float
+
+
+def cooccurrences(rows: DataFrame, group: str, member: str, min_shared: int, value: str | None = None) -> DataFrame:
     """Every pair `member_a`, `member_b` with at least `min_shared` groups in common, in one direction.
 
     `rows` is a stored table with one row per group and member, both integers. The result has the number
@@ -40,20 +50,19 @@ def cooccurrences(
     """
     values = [f"{value} AS value"] if value else []
     entries = rows.selectExpr(f"{group} AS group", f"{member} AS member", *values)
-    entries = lookup(entries, _blocks(entries, min_shared), ["member"])
-
-    groups = entries.groupBy("group").agg(F.count("*").alias("size"), F.collect_set("block").alias("blocks"))
-    groups, totals = checkpoint_measured(
-        groups.where("size > 1"), work=F.expr("sum(double(size) * size)"), copies=F.expr("sum(size * size(blocks))")
-    )
-    giants = _giants(groups, totals["work"] or 0, min_shared - 1)
-
-    is_giant = F.col("group").isin(giants)
-    routed = lookup(entries, groups.where(~is_giant).drop("size"), ["group"])
-    partitions = PARTITIONS_PER_TASK * task_count(rows.sparkSession, totals["copies"] or 0)
-    pairs = _multiply(routed, min_shared - len(giants), partitions)
-    if giants:
-        pairs = _add_giants(pairs, entries.where(is_giant).drop("block"))
+    members = entries.groupBy("member").agg(F.count("*").alias("entries")).where(F.col("entries") >= min_shared)
+    members, member_count = checkpoint_counted(members)
+    groups = lookup(entries, members, ["member"], "left_semi").groupBy("group").agg(F.count("*").alias("size"))
+    groups, work = _measure_work(groups.where("size > 1"), max_giants=min_shared - 1)
+
+    block_count = _block_count(member_count, work)
+    is_giant = F.col("group").isin(work.giants)
+    ordinary = lookup(entries, groups.where(~is_giant).select("group"), ["group"], "left_semi")
+    baskets = _baskets_by_tile(lookup(ordinary, _blocks(members, block_count), ["member"]))
+    partitions = PARTITIONS_PER_TASK * task_count(rows.sparkSession, min(work.entries * block_count, work.products))
+    pairs = _multiply(baskets.repartition(partitions, *_TILE), min_shared - len(work.giants))
+    if work.giants:
+        pairs = _add_giants(pairs, entries.where(is_giant))
     return pairs.where(F.col("shared") >= min_shared)
 
 
@@ -63,63 +72,74 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(ends, "*").drop("member_a", "member_b")
 
 
-def _blocks(entries: DataFrame, min_shared: int) -> DataFrame:
-    """The members that are in enough groups to matter, each with its `block`: a number and a shard count."""
-    frequent = entries.groupBy("member").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
-    frequent, members = checkpoint_counted(frequent)
-    block_count = max(MIN_BLOCKS, math.ceil(members / BLOCK_MEMBERS))
-    placed = frequent.withColumn("number", F.pmod(F.hash("member"), block_count))
-    shards = F.ceil(2 * F.sum("groups").over(Window.partitionBy("number")) / TASK_ENTRIES).cast("int")
-    return placed.select("member", F.struct("number", shards.alias("shards")).alias("block"))
+def _measure_work(groups: DataFrame, max_giants: int) -> tuple[DataFrame, _Work]:
+    """Checkpoint the group sizes. Giants are the largest groups, down to the last that outweighs all smaller ones."""
+    groups, totals = checkpoint_measured(groups, entries=F.sum("size"), products=F.sum(F.pow("size", 2)))
+    work = remaining = _Work([], totals["entries"] or 0, totals["products"] or 0)
+    large = groups.where(F.col("size") >= MIN_GIANT_SIZE).orderBy(F.desc("size"), "group")
+    for group, size in large.take(max_giants):
+        remaining = _Work([*remaining.giants, group], remaining.entries - size, max(0, remaining.products - size**2))
+        if size**2 >= remaining.products:
+            work = remaining
+    return groups, work
+
 
+def _block_count(members: int, work: _Work) -> int:
+    """Every further block copies the entries once more, so take just enough for an average tile to fit a task."""
+    for_memory = min(4 * work.entries / TASK_ENTRIES, members / MIN_BLOCK_MEMBERS)
+    for_time = math.sqrt(work.products / TASK_PRODUCTS)
+    return math.ceil(max(MIN_BLOCKS, for_memory, for_time))
 
-def _giants(groups: DataFrame, work: float, limit: int) -> list[int]:
-    """The largest groups, at most `limit`, down to the last one that outweighs all the smaller ones."""
-    if work < MIN_GIANT_SIZE**2:
-        return []
-    large = groups.where(F.col("size") >= MIN_GIANT_SIZE).select("group", "size")
-    largest = large.orderBy(F.desc("size"), "group").take(limit)
-    giant_count = 0
-    for rank, (_, size) in enumerate(largest, start=1):
-        work -= size**2
-        if size**2 >= work:
-            giant_count = rank
-    return [group for group, _ in largest[:giant_count]]
+
+def _blocks(members: DataFrame, block_count: int) -> DataFrame:
+    """Each member's `block`: its `number`, and the count of `shards` that its tiles need."""
+    placed = members.withColumn("number", F.pmod(F.hash("member"), block_count))
+    shards = F.ceil(2 * F.sum("entries").over(Window.partitionBy("number")) / TASK_ENTRIES).cast("int")
+    return placed.select("member", F.struct("number", shards.alias("shards")).alias("block"))
 
 
-def _multiply(entries: DataFrame, min_shared: int, partitions: int) -> DataFrame:
-    """Send each entry to the tiles of the `blocks` that its group reaches, and multiply tile by tile."""
-    with_values = "value" in entries.columns
+def _baskets_by_tile(entries: DataFrame) -> DataFrame:
+    """Pack a group's entries of one block into a basket, and copy it to the tiles that the group reaches."""
+    contents = F.struct(*(name for name in entries.columns if name not in ("group", "block")))
+    baskets = entries.groupBy("group", "block").agg(F.sort_array(F.collect_list(contents)).alias("basket"))
+    # The window holds one row per block at most, however large the group is.
+    reaching = baskets.withColumn("blocks", F.collect_list("block").over(Window.partitionBy("group")))
+    copies = reaching.withColumn("other", F.explode("blocks")).where("other != block OR size(basket) > 1")
     shards = "greatest(block.shards, other.shards)"
-    tiled = entries.withColumn("other", F.explode("blocks")).selectExpr(
+    return copies.selectExpr(
         "least(block.number, other.number) AS row_block",
         "greatest(block.number, other.number) AS column_block",
         f"IF({shards} > 1, pmod(xxhash64(group), {shards}), NULL) AS shard",
+        "group",
         "block.number <= other.number AS is_row",
-        *(name for name in entries.columns if name not in ("block", "blocks")),
+        "basket",
     )
 
+
+def _multiply(baskets: DataFrame, min_shared: int) -> DataFrame:
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_block, column_block, shard = (part.as_py() for part in key)
         # A shard sees only some of the groups, so it cannot tell yet which pairs fall short.
         threshold = min_shared if shard is None else 1
         yield from multiply_tile(pa.Table.from_batches(batches), row_block == column_block, threshold)
 
+    with_values = "value" in baskets.schema["basket"].dataType.elementType.names
     schema = ", ".join(f"{name} bigint" for name in output_columns(with_values))
-    tile = ["row_block", "column_block", "shard"]
-    return _add_up(tiled.repartition(partitions, *tile).groupBy(*tile).applyInArrow(multiply, schema))
+    return _add_up(baskets.groupBy(*_TILE).applyInArrow(multiply, schema))
 
 
 def _add_giants(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to each pair what the giant groups' `entries` contribute."""
     pairs = materialize(pairs)
-    shared = pairs.select("member_a", "member_b")
-    for side, key in (("a", ["member_a"]), ("b", ["member_b", "group"])):
-        shared = lookup(shared, entries.withColumnsRenamed({"member": f"member_{side}", "value": f"sum_{side}"}), key)
+    first, second = (entries.withColumnsRenamed({"member": f"member_{s}", "value": f"sum_{s}"}) for s in "ab")
+    shared = lookup(lookup(pairs.select("member_a", "member_b"), first, ["member_a"]), second, ["member_b", "group"])
     terms = ["1 AS shared"]
     if "value" in entries.columns:
-        terms += ["bigint(sum_a) * sum_a AS squares_a", "bigint(sum_b) * sum_b AS squares_b"]
-        terms += ["bigint(sum_a) * sum_b AS products"]
+        terms += [
+            "bigint(sum_a) * sum_a AS squares_a",
+            "bigint(sum_b) * sum_b AS squares_b",
+            "bigint(sum_a) * sum_b AS products",
+        ]
     return _add_up(pairs.unionByName(shared.selectExpr("*", *terms).drop("group")))
 
 

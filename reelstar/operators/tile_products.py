@@ -18,16 +18,20 @@ def output_columns(with_values: bool) -> list[str]:
     return ["member_a", "member_b", "shared", *(VALUE_SUMS if with_values else ())]
 
 
-def multiply_tile(entries: pa.Table, on_diagonal: bool, min_shared: int) -> Iterator[pa.RecordBatch]:
+def multiply_tile(baskets: pa.Table, on_diagonal: bool, min_shared: int) -> Iterator[pa.RecordBatch]:
     """Count the groups shared by each row member and column member of a tile, keeping `min_shared` or more.
 
-    `entries` has `group`, `member`, `is_row` and optionally `value`. On the diagonal every member is both
-    a row and a column, and each pair is produced once. Rows are taken in strips of bounded work.
+    `baskets` has `group`, `is_row` and `basket`, a list of entries ascending by `member`, with or without a
+    `value`. On the diagonal every member is both a row and a column, and each pair is produced once.
+    Rows are taken in strips of bounded work.
     """
-    entries = entries.sort_by([("group", "ascending"), ("is_row", "descending"), ("member", "ascending")])
-    groups, is_row = entries["group"].to_numpy(), entries["is_row"].to_numpy()
+    baskets = baskets.sort_by([("group", "ascending"), ("is_row", "descending")])
+    lists = baskets["basket"].combine_chunks()
+    groups, is_row = (np.repeat(baskets[name].to_numpy(), lists.value_lengths()) for name in ("group", "is_row"))
+    entries = pa.RecordBatch.from_struct_array(lists.flatten())
     values = entries["value"].to_numpy() if "value" in entries.column_names else None
-    members, codes = np.unique(entries["member"].to_numpy(), return_inverse=True)
+    encoded = entries["member"].dictionary_encode()
+    members, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
     # In this order a row entry's partners are one stretch of entries, which runs to the end of its group.
     rows = np.flatnonzero(is_row)

@@ -40,7 +40,10 @@ def lower_member_first(pairs):
 )
 def test_a_tile_equals_brute_force(cells, on_diagonal, min_shared, strip_products):
     entries = [(group, member, value) for (group, member), value in cells.items()]
-    rows = [{"group": g, "member": m, "value": v, "is_row": on_diagonal or m % 2 == 0} for g, m, v in entries]
+    baskets = defaultdict(list)
+    for group, member, value in sorted(entries, key=lambda entry: entry[1]):
+        baskets[group, on_diagonal or member % 2 == 0].append({"member": member, "value": value})
+    rows = [{"group": group, "is_row": is_row, "basket": basket} for (group, is_row), basket in baskets.items()]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tile_products, "STRIP_PRODUCTS", strip_products)
         batches = list(tile_products.multiply_tile(pa.Table.from_pylist(rows), on_diagonal, min_shared))
@@ -51,7 +54,7 @@ def test_a_tile_equals_brute_force(cells, on_diagonal, min_shared, strip_product
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"BLOCK_MEMBERS": 20, "TASK_ENTRIES": 300}, {"MIN_GIANT_SIZE": 50, "TASK_ENTRIES": 700}],
+    [{}, {"MIN_BLOCK_MEMBERS": 20, "TASK_ENTRIES": 300}, {"MIN_GIANT_SIZE": 50, "TASK_ENTRIES": 700}],
     ids=["plain", "sharded", "giants"],
 )
 def test_cooccurrences_equal_brute_force_under_skew(unbroadcast_spark, monkeypatch, limits):
