@@ -21,6 +21,7 @@ MAX_SHARDS = 16_384
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
 MAX_TASK_ROWS = 4_000_000
+MAX_PRUNING_VALUES = 1000
 
 
 def lookup(
@@ -49,6 +50,17 @@ def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
     return pairs
 
 
+def pruned_to(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, let the scan of `stored` skip the values of an integer column that `incoming` lacks.
+
+    Only literal values reach a scan. With too many of them the table stays whole, and the join does the work.
+    """
+    values = incoming.select(column).distinct().take(MAX_PRUNING_VALUES + 1)
+    if len(values) > MAX_PRUNING_VALUES:
+        return stored
+    return stored.where(f"{column} IN ({', '.join(f'{value:d}' for (value,) in values)})" if values else "false")
+
+
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `table` and return it with its uncompressed size in bytes."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)

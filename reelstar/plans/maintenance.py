@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.joins import pruned_to
 from reelstar.plans import staging
-from reelstar.plans.load import check_rows
+from reelstar.plans.load import check_lines
 from reelstar.plans.star import customer_dimension, days_of_facts
 from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
 from reelstar.scratch import materialize, scratch_scope
@@ -27,15 +28,15 @@ _UPSERT_OUTCOME = """
 def merge_ratings(warehouse: ParquetWarehouse, staged: DataFrame) -> Snapshot:
     """Add the staged facts whose key the fact table lacks; the row loaded first wins.
 
-    Only the keys of the years that staging touches are read, and no stored file is rewritten.
+    Only the keys of the period that staging touches are read, and no stored file is rewritten.
     `invalid_ratings` holds the rows that this merge could not use.
     """
     draft = warehouse.snapshot().edit()
     with scratch_scope(staged.sparkSession):
         incoming = materialize(FACT_RATING.typed(staging.facts(staged)))
         years = incoming.agg(F.collect_set(rating_year())).first()[0]
-        new = incoming.join(draft.read(FACT_RATING.name, years), list(FACT_RATING.key), "left_anti")
-        _add_facts(draft, new)
+        stored = pruned_to(draft.read(FACT_RATING.name, years), incoming, "date_key")
+        _add_facts(draft, incoming.join(stored, list(FACT_RATING.key), "left_anti"))
     draft.replace(INVALID_RATINGS, staging.invalid_rows(staged))
     return draft.commit()
 
@@ -58,7 +59,8 @@ def upsert_movies(warehouse: ParquetWarehouse, title_lines: DataFrame) -> Snapsh
     draft = warehouse.snapshot().edit()
     stored = draft.read(DIM_PELICULA.name)
     with scratch_scope(title_lines.sparkSession):
-        incoming, rejected = check_rows(parse_title_lines(title_lines), DIM_PELICULA, title_lines.columns)
+        parsed = parse_title_lines(title_lines).withColumn("readable", F.expr("kind = 'record'"))
+        incoming, rejected = check_lines(parsed, DIM_PELICULA)
         before = stored.selectExpr("movie_id", "title AS stored_title", "year_of_release AS stored_year")
         outcomes = incoming.join(before, "movie_id", "left").selectExpr("movie_id", _UPSERT_OUTCOME)
         movies = stored.join(incoming, "movie_id", "left_anti").unionByName(incoming)

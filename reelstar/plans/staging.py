@@ -4,6 +4,8 @@ A staged row has `seq` (its unique place in load order), `delivered_on`, `movie_
 `rating` and `rating_date`, the day as it was spelled in the delivery.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ _RULES = {
 }
 
 
+def with_day(staged: DataFrame, other_spellings: Sequence[str] = ()) -> DataFrame:
+    """Add `full_date`, the day that `rating_date` spells, or null."""
+    return staged.withColumn("full_date", parse_date("rating_date", other_spellings))
+
+
 def invalid_rows(staged: DataFrame) -> DataFrame:
     """The rows that break a rule, unchanged, with the first such rule as their `reason`."""
     first_broken = " ".join(f"WHEN NOT ({rule}) THEN '{reason}'" for reason, rule in _RULES.items())
-    judged = _dated(staged).selectExpr(*staged.columns, f"CASE {first_broken} END AS reason")
-    return judged.where("reason IS NOT NULL")
+    checked = with_day(staged).selectExpr(*staged.columns, f"CASE {first_broken} END AS reason")
+    return checked.where("reason IS NOT NULL")
 
 
 def valid_rows(staged: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def valid_rows(staged: DataFrame) -> DataFrame:
     Adds `full_date`, `date_key` and `rating_value`.
     """
     # Past the filter a plain cast gives the same day, and spares checking the spelling a second time.
-    valid = _dated(staged).where(" AND ".join(_RULES.values()))
+    valid = with_day(staged).where(" AND ".join(_RULES.values()))
     dated = valid.withColumn("full_date", F.expr("try_cast(rating_date AS date)"))
     return dated.withColumns({"date_key": date_key("full_date"), "rating_value": F.expr("tinyint(rating)")})
 
@@ -61,7 +68,3 @@ def check_staging(staged: DataFrame) -> Checked:
     kept, repeats = split_repeats(valid_rows(staged), FACT_RATING.key, ["seq"], [*FACT_RATING.columns, "seq"])
     duplicates = repeats.selectExpr(*staged.columns, "'duplicate' AS reason", "kept_seq")
     return Checked(kept, union_all([duplicates, invalid_rows(staged)]))
-
-
-def _dated(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("full_date", parse_date("rating_date"))

@@ -3,11 +3,9 @@
 Dimensions are taken from all staged rows, before any is dropped, so a member may have no facts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from reelstar.functions.dates import calendar_columns, date_from_key, date_key, is_real_day, parse_date
+from reelstar.functions.dates import calendar_columns, date_from_key, date_key, is_real_day
 from reelstar.plans import staging
 from reelstar.schema import FACT_RATING, Star
 
@@ -17,10 +15,9 @@ def customer_dimension(ratings: DataFrame) -> DataFrame:
     return ratings.select("customer_id").dropna().distinct()
 
 
-def date_dimension(staged: DataFrame, other_spellings: Sequence[str] = ()) -> DataFrame:
-    """Every distinct day that a `rating_date` spells, with its calendar attributes."""
-    days = staged.select(parse_date("rating_date", other_spellings).alias("full_date"))
-    return with_calendar(days.distinct().dropna())
+def date_dimension(dated: DataFrame) -> DataFrame:
+    """Every distinct day of staged rows `with_day`, with its calendar attributes."""
+    return with_calendar(dated.select("full_date").distinct().dropna())
 
 
 def with_calendar(days: DataFrame) -> DataFrame:
@@ -28,16 +25,14 @@ def with_calendar(days: DataFrame) -> DataFrame:
     return days.select(date_key("full_date").alias("date_key"), "*").withColumns(calendar_columns("full_date"))
 
 
-def fact_rows(staged: DataFrame, other_spellings: Sequence[str] = ()) -> DataFrame:
-    """Staged rows with a `date_key` and `rating_value`, without the incomplete ones.
+def fact_rows(dated: DataFrame) -> DataFrame:
+    """The complete ones among staged rows `with_day`, with a `date_key` and `rating_value`.
 
     The key is computed from the day, which gives what a lookup in the date dimension would. Repeats and
     ratings out of range stay; they are for the load to reject.
     """
-    dated = staged.withColumn("full_date", parse_date("rating_date", other_spellings))
     complete = dated.dropna(subset=["customer_id", "movie_id", "rating", "full_date"])
-    keyed = complete.withColumn("date_key", date_key("full_date")).withColumnRenamed("rating", "rating_value")
-    return keyed.drop("rating_date", "full_date")
+    return complete.withColumn("date_key", date_key("full_date")).withColumnRenamed("rating", "rating_value")
 
 
 def on_real_days(facts: DataFrame) -> DataFrame:
@@ -58,5 +53,5 @@ def star_from_facts(movies: DataFrame, facts: DataFrame) -> Star:
 
 def star_from_staging(movies: DataFrame, staged: DataFrame) -> Star:
     """A whole star from staged ratings, under the load rules."""
-    facts = FACT_RATING.typed(staging.facts(staged))
-    return Star(movies, customer_dimension(staged), date_dimension(staged), facts)
+    facts, spellings = FACT_RATING.typed(staging.facts(staged)), staged.select("rating_date").distinct()
+    return Star(movies, customer_dimension(staged), date_dimension(staging.with_day(spellings)), facts)

@@ -10,10 +10,11 @@ from reelstar.operators.tables import union_labelled
 from reelstar.plans import audits, star
 from reelstar.plans.end_to_end import run_end_to_end
 from reelstar.plans.etl import FIRST_FAULTS, EtlOptions, EtlRun, MalformedInputError, run_etl
+from reelstar.plans.staging import with_day
 from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
 from reelstar.scratch import scratch_path, scratch_scope, write_and_read
 from reelstar.sources import block_files
-from reelstar.sources.csv_exports import read_export, read_numbered_export, write_export
+from reelstar.sources.csv_exports import read_export, read_export_lines, write_export
 from reelstar.sources.dataset import Dataset
 from reelstar.sources.text_files import POSITION, read_folder, read_lines, write_parts
 from reelstar.sources.titles import malformed_titles, parse_title_lines, title_entries
@@ -115,8 +116,8 @@ def build_dim_pelicula(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = parse_title_lines(Dataset(spark, data_dir).title_lines)
     malformed_titles(titles).write.parquet(f"{folder}/malformed")
     write_export(title_entries(titles), DIM_PELICULA, folder, POSITION)
-    exported = read_numbered_export(spark, folder, DIM_PELICULA)
-    return exported.withColumn("year_of_release", F.col("year_of_release").cast("int"))
+    exported = read_export_lines(spark, folder, DIM_PELICULA)
+    return exported.selectExpr("row_no", "movie_id", "int(year_of_release)", "title")
 
 
 def build_dim_usuario(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,23 +125,23 @@ def build_dim_usuario(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "exports")
     customers = star.customer_dimension(Dataset(spark, data_dir).staged_ratings)
     write_export(customers, DIM_USUARIO, folder, DIM_USUARIO.key)
-    return read_numbered_export(spark, folder, DIM_USUARIO).select("customer_id", "row_no")
+    return read_export_lines(spark, folder, DIM_USUARIO).select("customer_id", "row_no")
 
 
 def build_dim_fecha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the calendar attributes of every day seen in staging; the rows as read back."""
     folder = scratch_path(spark, "exports")
-    days = star.date_dimension(Dataset(spark, data_dir).staged_ratings)
-    write_export(days, DIM_FECHA, folder, DIM_FECHA.key)
+    spellings = Dataset(spark, data_dir).staged_ratings.select("rating_date").distinct()
+    write_export(star.date_dimension(with_day(spellings)), DIM_FECHA, folder, DIM_FECHA.key)
     return DIM_FECHA.typed(read_export(spark, folder, DIM_FECHA))
 
 
 def build_fact_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete staged ratings with their date keys; the rows as read back, in order."""
     folder = scratch_path(spark, "exports")
-    write_export(star.fact_rows(Dataset(spark, data_dir).staged_ratings), FACT_RATING, folder, ["seq"])
-    exported = read_numbered_export(spark, folder, FACT_RATING)
-    return exported.withColumns({name: F.col(name).cast("int") for name in ("date_key", "rating_value")})
+    write_export(star.fact_rows(with_day(Dataset(spark, data_dir).staged_ratings)), FACT_RATING, folder, ["seq"])
+    exported = read_export_lines(spark, folder, FACT_RATING)
+    return exported.selectExpr("row_no", "customer_id", "movie_id", "int(date_key)", "int(rating_value)")
 
 
 def recover_date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

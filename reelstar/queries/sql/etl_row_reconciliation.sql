@@ -14,5 +14,5 @@ SELECT file_no, count(*) AS line_count, count(*) FILTER (body = '') AS blank, co
        count(*) FILTER (fate = 'no_movie') AS no_movie, count(*) FILTER (fate = 'bad_date') AS bad_date,
        count(*) FILTER (fate = 'out_of_range') AS out_of_range,
        count(*) FILTER (fate = 'duplicate') AS duplicates, count(*) FILTER (fate = 'loaded') AS loaded
-FROM judged_lines LEFT JOIN records USING (file_no, line_no)
+FROM classified_lines LEFT JOIN records USING (file_no, line_no)
 GROUP BY ALL

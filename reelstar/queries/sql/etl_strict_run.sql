@@ -1,5 +1,5 @@
 WITH lines AS (
-    SELECT 'ratings' AS source, file_no, line_no, reason IS NOT NULL AS is_bad, is_record FROM judged_lines
+    SELECT 'ratings' AS source, file_no, line_no, reason IS NOT NULL AS is_bad, is_record FROM classified_lines
     UNION ALL SELECT 'titles', 0, line_no, movie_id IS NULL, movie_id IS NOT NULL FROM cut_titles
     UNION ALL SELECT 'titles', 0, NULL, false, false
 ), files AS (

@@ -1,6 +1,6 @@
 """Block files: a header line `movie_id:` followed by the lines that belong to that movie.
 
-Ratings, probe pairs, qualifying pairs and predictions all use this layout. Lines are judged stripped
+Ratings, probe pairs, qualifying pairs and predictions all use this layout. Lines are read stripped
 of white space, blank lines do not end a block, and a header never reaches into the next file.
 """
 
@@ -65,8 +65,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_blocks(
         lines, customer_id=parse_integer(_field(0)), rating=parse_integer(_field(1)), rating_date=_field(2)
     )
-    judged = parsed.withColumn("reason", F.expr(_MALFORMED_REASON)).withColumn("kind", F.expr(_LINE_KIND))
-    return judged.select(*lines.columns, "kind", "reason", "header_line_no", *RECORD_FIELDS)
+    classified = parsed.withColumn("reason", F.expr(_MALFORMED_REASON)).withColumn("kind", F.expr(_LINE_KIND))
+    return classified.select(*lines.columns, "kind", "reason", "header_line_no", *RECORD_FIELDS)
 
 
 def records(parsed: DataFrame, *extra_columns: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from reelstar.functions.dates import parse_date
 from reelstar.functions.text import UTF_8, if_matches
 from reelstar.operators.joins import lookup
-from reelstar.operators.ordering import join_summary, with_offsets
 from reelstar.schema import Table
 from reelstar.scratch import materialize
 from reelstar.sources.text_files import POSITION, number_folder_lines, scan
@@ -47,15 +46,18 @@ def write_export(rows: DataFrame, table: Table, folder: str, order: Sequence[str
 def read_export_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The data lines of a table's export, which are all but the first of each file, parsed and stored.
 
-    Besides its position and text, a line has the table's columns and says whether it was `readable` as
-    declared. An empty field is null. Numbers come as `bigint`; whether they fit is a rule of the load.
+    Besides its position and text, a line has its `row_no` in the whole export and the table's columns,
+    and says whether it was `readable` as declared. An empty field is null. Numbers come as `bigint`;
+    whether they fit their columns is a rule of the load.
     """
     path = export_path(folder, table)
-    return number_folder_lines(_parse_lines(scan(spark, [path], UTF_8), table), path).where("line_no > 1")
+    lines = number_folder_lines(_parse_lines(scan(spark, [path], UTF_8), table), path)
+    row_no = F.expr("lines_in_earlier_files + line_no - file_no")
+    return lines.where("line_no > 1").withColumn("row_no", row_no).drop("lines_in_earlier_files")
 
 
 def parse_export_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Like `read_export_lines`, for CSV files that are already in a line table."""
+    """Like `read_export_lines`, but for CSV files that are in a line table, and without `row_no`."""
     headers = lines.groupBy("file_no").agg(F.min("line_no").alias("line_no"))
     return materialize(_parse_lines(lookup(lines, headers, POSITION, "left_anti"), table))
 
@@ -69,14 +71,6 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return reader.csv(export_path(folder, table), schema, header=True, escape='"')
 
 
-def read_numbered_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Like `read_export`, with each row's place in the whole export as `row_no`."""
-    lines = read_export_lines(spark, folder, table)
-    files = with_offsets(lines.groupBy("file_no").agg(F.count("*").alias("_rows")), ["file_no"])
-    numbered = join_summary(lines, files, ["file_no"]).withColumn("row_no", F.expr("_offset + line_no - 1"))
-    return numbered.select("row_no", *table.export_columns)
-
-
 def _parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     names = table.export_columns
     text = F.expr("IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)")

@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, paths: Paths, encoding: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    """Read every file of a folder, in the order of their names, as a line table with a `file_name`."""
+    """Read every file of a folder, in the order of their names, as `number_folder_lines` describes."""
     return number_folder_lines(scan(spark, [folder], encoding), folder)
 
 
@@ -70,7 +70,7 @@ def scan_stream(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
 
 
 def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Turn a `scan` of whole files of `folder` into a line table with a `file_name`.
+    """Turn a `scan` of whole files of `folder` into a line table with `file_name` and `lines_in_earlier_files`.
 
     The lines are stored on the way, so any columns that were added to the scan are computed only once.
     """
@@ -80,9 +80,11 @@ def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
     name = F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))")
     partition_number = parse_integer(F.substring_index("file_name", "=", -1))
     rank = F.dense_rank().over(Window.orderBy(partition_number, natural_order("file_name"), "file_name"))
+    earlier = F.sum("_rows").over(Window.orderBy("file_no").rangeBetween(Window.unboundedPreceding, -1))
 
     def identify(splits: DataFrame) -> DataFrame:
-        return splits.withColumn("file_name", name).withColumn("file_no", rank.cast("bigint"))
+        named = splits.withColumn("file_name", name).withColumn("file_no", rank.cast("bigint"))
+        return named.withColumn("lines_in_earlier_files", F.coalesce(earlier, F.lit(0)))
 
     return _number_lines(scanned, identify)
 
@@ -120,7 +122,7 @@ def _with_origin(text: DataFrame, encoding: str) -> DataFrame:
 
 
 def _number_lines(scanned: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number lines within their files. `identify` tells the `file_no` of each split."""
+    """Number lines within their files. `identify` adds the `file_no` to a table with one row per split."""
     stored, splits = store_runs(scanned, _SPLIT)
     splits = with_offsets(identify(splits), [natural_order("_part"), *_SPLIT], ["file_no"])
     return number_runs(stored, splits, _SPLIT, "line_no").drop(*_SPLIT)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.joins import pruned_to
 from reelstar.operators.tables import union_labelled
 from reelstar.scratch import materialize
 from reelstar.warehouse.versions import Draft, Snapshot
@@ -27,20 +28,37 @@ def read_current(snapshot: Snapshot, name: str) -> DataFrame:
 
 
 def merge(
-    draft: Draft, name: str, incoming: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    name: str,
+    incoming: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    cluster_by: str | None = None,
 ) -> None:
     """Replace the stored rows of the incoming keys with `combine` of them and the incoming rows.
 
     `combine` keeps the columns, none of which is null, and may be applied to its own results.
+    `cluster_by` is an integer key column with few values. Files are sorted by it, so that a batch reads
+    only the stored rows that have one of its own values there.
     """
+
+    def for_writing(changes: DataFrame) -> DataFrame:
+        return changes.sortWithinPartitions("change", cluster_by) if cluster_by else changes
+
+    def start_over(rows: DataFrame) -> None:
+        draft.replace(name, for_writing(rows.withColumn("change", F.lit(ADDED))), "change")
+
     if name not in draft:
-        draft.append(name, combine(incoming).withColumn("change", F.lit(ADDED)), "change")
+        start_over(combine(incoming))
         return
-    incoming = materialize(combine(incoming))
-    before = materialize(read_current(draft, name).join(incoming, list(key), "left_semi"))
+
+    incoming, stored = materialize(combine(incoming)), read_current(draft, name)
+    if cluster_by:
+        stored = pruned_to(stored, incoming, cluster_by)
+    before = materialize(stored.join(incoming, list(key), "left_semi"))
     signed = union_labelled("change", {ADDED: combine(before.unionByName(incoming)), RETIRED: before})
     changes = signed.groupBy(*incoming.columns).agg(F.sum("change").alias("change"))
-    draft.append(name, changes.where("change != 0"), "change")
+    draft.append(name, for_writing(changes.where("change != 0")), "change")
 
     if len(draft.folders(name, [RETIRED])) >= COMPACT_AFTER_BATCHES:
-        draft.replace(name, read_current(draft, name).withColumn("change", F.lit(ADDED)), "change")
+        start_over(read_current(draft, name))

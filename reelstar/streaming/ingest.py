@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.functions.dates import parse_date
 from reelstar.functions.text import LATIN_1
 from reelstar.operators.keys import first_per_key
 from reelstar.operators.tables import literal_table
@@ -59,7 +58,7 @@ def fact_load_job(staged: DataFrame) -> StreamJob:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         valid = staging.valid_rows(batch).select(*FACT_RATING.columns, "seq")
-        merge(draft, FACT_RATING.name, valid, FACT_RATING.key, first_of_each_key)
+        merge(draft, FACT_RATING.name, valid, FACT_RATING.key, first_of_each_key, cluster_by="date_key")
         draft.append(INVALID_RATINGS, staging.invalid_rows(batch))
 
     return StreamJob(staged, update)
@@ -74,7 +73,7 @@ def dimension_upkeep_job(staged: DataFrame) -> StreamJob:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         delivered = F.col("delivered_on").alias("first_delivered_on")
-        days = batch.select(parse_date("rating_date").alias("full_date"), delivered).dropna()
+        days = staging.with_day(batch).select("full_date", delivered).dropna()
         sightings = {DIM_USUARIO: batch.select("customer_id", delivered).dropna(), DIM_FECHA: with_calendar(days)}
 
         def add_members(table: Table) -> None:

@@ -14,6 +14,7 @@ from reelstar.plans import audits
 from reelstar.plans.end_to_end import run_end_to_end
 from reelstar.plans.etl import STAGING, EtlOptions, EtlRun, MalformedInputError, run_etl
 from reelstar.plans.load import UnfinishedExportsError, load_export, load_warehouse
+from reelstar.plans.staging import with_day
 from reelstar.plans.star import fact_rows
 from reelstar.schema import DIM_PELICULA, FACT_RATING, STAR_TABLES
 from reelstar.sources.block_files import first_records, numbered_records, write_rating_files
@@ -176,7 +177,7 @@ def test_written_rating_files_hold_whole_blocks_and_parse_back(spread_spark, tmp
     paths = write_rating_files(table, str(tmp_path), files=2)
     headers = [line for path in visible_files(tmp_path) for line in path.read_text().split() if ":" in line]
     assert sorted(headers) == sorted({f"{movie}:" for _, movie, *_ in facts})
-    parsed = fact_rows(numbered_records(read_lines(spread_spark, paths, LATIN_1)))
+    parsed = fact_rows(with_day(numbered_records(read_lines(spread_spark, paths, LATIN_1))))
     assert rows_of(FACT_RATING.typed(parsed)) == facts
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.operators import joins, ordering
-from reelstar.operators.joins import PartitionedRows, Salting, fits_broadcast, lookup, measured
+from reelstar.operators.joins import PartitionedRows, Salting, fits_broadcast, lookup, measured, pruned_to
 from reelstar.operators.keys import split_repeats
 from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, number_sorted
 from reelstar.operators.ranking import top_per_group
@@ -51,6 +51,12 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark):
         assert ("Broadcast" in physical_plan(lookup(rows, table, ["key"]))) == is_broadcast
 
 
+@pytest.mark.parametrize("days, rows", [(0, 0), (3, 30), (joins.MAX_PRUNING_VALUES + 1, 20_000)])
+def test_pruning_keeps_every_row_that_could_match(spark, days, rows):
+    stored = spark.range(20_000).selectExpr("id % 2000 AS day")
+    assert pruned_to(stored, spark.range(days).toDF("day"), "day").count() == rows
+
+
 def test_measuring_counts_nested_text(spark):
     _, size = measured(spark.range(10).selectExpr("struct(id, repeat('é', 500) AS text) AS nested"))
     assert 10_000 < size < 11_000

@@ -84,6 +84,12 @@ def test_parts_round_trip(spread_spark, tmp_path):
     assert rows_of(read_lines(spread_spark, paths, LATIN_1).select(COLUMNS)) == rows
 
 
+def test_a_constant_file_number_does_not_cost_the_order(spark, tmp_path):
+    shuffled = spark.range(500).selectExpr("0L AS file_no", "pmod(id * 7, 500) AS line_no")
+    paths = write_parts(shuffled.selectExpr("*", "string(line_no) AS line_text"), str(tmp_path), UTF_8)
+    assert rows_of(read_lines(spark, paths, UTF_8).select(COLUMNS)) == numbered({0: map(str, range(500))})
+
+
 def test_a_written_folder_is_read_back_in_file_order(spark, tmp_path):
     rows = [(file_no, 1, str(file_no)) for file_no in (-10, -2, 0, 9, 10)]
     write_parts(literal_table(spark, rows, LINE_SCHEMA), str(tmp_path), UTF_8)
