@@ -28,20 +28,25 @@ INITIAL_SPREAD = 0.5
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """`rank` factors per member, with ridge penalties on the factors and on the bias."""
+    """`rank` factors per member, with ridge penalties on the factors and on the bias.
+
+    The factors' penalty grows by `penalty_per_vote`. Without that, busy members fit each other's noise in
+    the first sweeps, and on large sparse data the fit stalls at a worse error than biases alone give.
+    """
 
     rank: int = 4
-    penalty: float = 6.0
+    penalty: float = 4.0
+    penalty_per_vote: float = 0.05
     bias_penalty: float = 3.0
     sweeps: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.sweeps) < 1 or min(self.penalty, self.bias_penalty) <= 0:
+        if min(self.rank, self.sweeps) < 1 or min(self.penalty, self.bias_penalty) <= 0 or self.penalty_per_vote < 0:
             raise ValueError(f"Rank, sweeps and penalties must be positive: {self}")
 
 
-DEFAULT_GRID = tuple(FactorSettings(rank, penalty) for rank in (2, 4) for penalty in (5.0, 15.0))
+DEFAULT_GRID = tuple(FactorSettings(rank, penalty) for rank in (2, 4) for penalty in (4.0, 12.0))
 
 
 @dataclass(frozen=True)
@@ -111,7 +116,7 @@ def tune(split: Split, folder: str, grid: Sequence[FactorSettings] = DEFAULT_GRI
 
 def _fit(matrix: RatingMatrix, mean: float, settings: FactorSettings) -> FactorModel:
     factors = [f"factor_{number}" for number in range(1, settings.rank + 1)]
-    sums = _normal_equations(mean, factors)
+    sums = _normal_equations(mean, factors, settings.penalty_per_vote)
     solved = _solver([settings.bias_penalty] + [settings.penalty] * settings.rank)
     weights = [f"weights[{index}] AS {name}" for index, name in enumerate(["bias", *factors])]
 
@@ -120,18 +125,19 @@ def _fit(matrix: RatingMatrix, mean: float, settings: FactorSettings) -> FactorM
         return equations.select(key, solved).selectExpr(key, *weights)
 
     # Hashes rather than random numbers, so that a retried task starts from the same point.
-    unit = "xxhash64({seed}, '{name}', movie_id) / power(2, 63)"
-    start = [f"{INITIAL_SPREAD}D * {unit.format(seed=settings.seed, name=name)} AS {name}" for name in factors]
+    scale = INITIAL_SPREAD / 2**63
+    start = [f"xxhash64({settings.seed}, '{name}', movie_id) * {scale!r}D AS {name}" for name in factors]
     movies = matrix.movies.selectExpr("movie_id", "0D AS bias", *start)
     for _ in range(settings.sweeps):
         movies = checkpoint(solve(matrix.per_movie(solve(matrix.per_customer(movies, sums)), sums)))
     return FactorModel(mean, checkpoint(solve(matrix.per_customer(movies, sums))), movies)
 
 
-def _normal_equations(mean: float, factors: list[str]) -> Column:
+def _normal_equations(mean: float, factors: list[str], penalty_per_vote: float) -> Column:
     """The sums that regress a member's ratings, less the other side's bias, on the other side's factors."""
     inputs = ["1D", *factors]
-    gram = [f"sum({a} * {b})" for a, b in combinations_with_replacement(inputs, 2)]
+    ridge = {(factor, factor): f" + {penalty_per_vote!r}D" for factor in factors}
+    gram = [f"sum({a} * {b}{ridge.get((a, b), '')})" for a, b in combinations_with_replacement(inputs, 2)]
     right_side = [f"sum({a} * (rating_value - {mean!r}D - bias))" for a in inputs]
     return F.expr(f"array({', '.join(gram + right_side)}) AS sums")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup, lookup_both, measured
-from reelstar.scratch import checkpoint_counted
+from reelstar.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is an arbitrary node of the component. Nodes that have only self-loops get no row.
     """
     contractions = []
-    edges, remaining = _simplified(edges)
-    while remaining:
+    edges = _simplified(edges)
+    while not edges.isEmpty():
         representatives = _representatives(edges, seed=len(contractions))
         contractions.append(representatives)
         moved = lookup_both(edges, "node", representatives)
-        edges, remaining = _simplified(moved.selectExpr("component_a AS node_a", "component_b AS node_b"))
+        edges = _simplified(moved.selectExpr("component_a AS node_a", "component_b AS node_b"))
 
     labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for representatives in reversed(contractions):
@@ -32,9 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b")
-    return checkpoint_counted(ordered.where("node_a < node_b").distinct())
+    # A checkpoint would keep its plan's size estimate, which the self-joins raise to a power in every pass
+    # until planning stalls on the arithmetic. A written table has its true size.
+    return materialize(ordered.where("node_a < node_b").distinct())
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

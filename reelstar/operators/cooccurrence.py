@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup, task_count
 from reelstar.operators.tile_products import multiply_tile, output_columns
-from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
+from reelstar.scratch import checkpoint_measured, materialize
 
 TASK_ENTRIES = 4_000_000
 TASK_PRODUCTS = 200_000_000
@@ -51,13 +51,16 @@ def cooccurrences(rows: DataFrame, group: str, member: str, min_shared: int, val
     values = [f"{value} AS value"] if value else []
     entries = rows.selectExpr(f"{group} AS group", f"{member} AS member", *values)
     members = entries.groupBy("member").agg(F.count("*").alias("entries")).where(F.col("entries") >= min_shared)
-    members, member_count = checkpoint_counted(members)
+    members, totals = checkpoint_measured(members, members=F.count("*"), entries=F.sum("entries"))
     groups = lookup(entries, members, ["member"], "left_semi").groupBy("group").agg(F.count("*").alias("size"))
     groups, work = _measure_work(groups.where("size > 1"), max_giants=min_shared - 1)
 
-    block_count = _block_count(member_count, work)
+    block_count = _block_count(totals["members"], work)
     is_giant = F.col("group").isin(work.giants)
-    ordinary = lookup(entries, groups.where(~is_giant).select("group"), ["group"], "left_semi")
+    ordinary = entries.where(~is_giant)
+    if 2 * work.entries < (totals["entries"] or 0):
+        # Most entries are alone in their group, so it pays to drop them before they are packed.
+        ordinary = lookup(ordinary, groups.select("group"), ["group"], "left_semi")
     baskets = _baskets_by_tile(lookup(ordinary, _blocks(members, block_count), ["member"]))
     partitions = PARTITIONS_PER_TASK * task_count(rows.sparkSession, min(work.entries * block_count, work.products))
     pairs = _multiply(baskets.repartition(partitions, *_TILE), min_shared - len(work.giants))

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelstar.scratch import checkpoint_counted, checkpoint_measured
+from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
 
 FIELD_BYTES = 8
 SHARD_ROWS = 50_000
@@ -29,25 +29,30 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, as an inner, left, semi or anti join.
 
-    `table` has at most a few rows per key. It is computed once and measured, unless `table_bytes`
-    from an earlier `measured` call is given. Rows of one key must differ in some column.
+    `table` is computed once and measured, unless `table_bytes` from an earlier `measured` call is given.
+    If it is too large to broadcast, `rows` are read one more time, to find their hot keys. Rows of one
+    key must differ in some column, or they cannot be dealt apart.
     """
     if table_bytes is None:
         table, table_bytes = measured(table)
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), list(key), how)
-    salting = Salting(rows, key)
-    # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
-    return salting.deal(rows).join(salting.copy(table).hint("merge"), salting.join_key, how).drop("_shard")
+    return Salting(rows, key).join(rows, table, how)
 
 
 def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
-    """Look up `<end>_a` and `<end>_b` in a table keyed by its first column, with the same suffixes."""
+    """Look up `<end>_a` and `<end>_b` in a table keyed by its first column; its others get those suffixes.
+
+    `pairs` is computed only once.
+    """
     table, size = measured(table)
-    for side in "ab":
-        renamed = table.toDF(*(f"{name}_{side}" for name in [end, *table.columns[1:]]))
-        pairs = lookup(pairs, renamed, [f"{end}_{side}"], table_bytes=size)
-    return pairs
+    sides = [table.toDF(*(f"{name}_{side}" for name in [end, *table.columns[1:]])) for side in "ab"]
+    if fits_broadcast(pairs.sparkSession, size):
+        return pairs.join(F.broadcast(sides[0]), f"{end}_a").join(F.broadcast(sides[1]), f"{end}_b")
+    joined = stored = materialize(pairs)
+    for side in sides:
+        joined = Salting(stored, side.columns[:1]).join(joined, side)
+    return joined
 
 
 def pruned_to(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
@@ -95,6 +100,10 @@ class Salting:
         self._hot, self._hot_count = checkpoint_counted(hot.orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
         self.join_key = [*key, "_shard"] if self._hot_count else self._key
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
+        return self.deal(rows).join(self.copy(table).hint("merge"), self.join_key, how).drop("_shard")
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one shard of its key, by content, so that a retried task deals the same way."""
         if not self._hot_count:
@@ -138,7 +147,6 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
         return f"{FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        item_bytes = _bytes_sql("item", data_type.elementType)
-        return f"coalesce(aggregate({value}, {FIELD_BYTES}L, (total, item) -> total + {item_bytes}), 0)"
+    if isinstance(data_type, ArrayType | MapType | BinaryType):
+        raise TypeError(f"Cannot measure the {data_type.simpleString()} column {value}")
     return str(FIELD_BYTES)

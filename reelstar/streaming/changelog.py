@@ -3,6 +3,7 @@
 Rewriting partitions would not do, since late rows reach nearly all of them in every batch. So a batch
 appends the rows that it adds and the rows that it retires, and readers subtract the one from the other.
 This needs rows that never return once retired, as when a count only grows or a minimum only falls.
+Once a table has gathered many folders it is written anew, as just its present rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from reelstar.scratch import materialize
 from reelstar.warehouse.versions import Draft, Snapshot
 
 ADDED, RETIRED = 1, -1
-COMPACT_AFTER_BATCHES = 16
+MAX_FOLDERS = 32
 
 
 def read_current(snapshot: Snapshot, name: str) -> DataFrame:
@@ -60,5 +61,5 @@ def merge(
     changes = signed.groupBy(*incoming.columns).agg(F.sum("change").alias("change"))
     draft.append(name, for_writing(changes.where("change != 0")), "change")
 
-    if len(draft.folders(name, [RETIRED])) >= COMPACT_AFTER_BATCHES:
+    if len(draft.folders(name)) > MAX_FOLDERS:
         start_over(read_current(draft, name))

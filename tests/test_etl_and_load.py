@@ -97,6 +97,15 @@ def test_the_cap_reaches_across_files_and_opens_no_more_than_it_needs(spark, tmp
     assert totals.where("output_name = 'staging'").first().row_count == staged
 
 
+def test_the_cap_applies_to_line_tables_too(spark, tmp_path):
+    ratings, titles = (
+        literal_table(spark, [(0, number, text) for number, text in enumerate(lines)], LINE_SCHEMA)
+        for lines in (FIRST_FILE, TITLES)
+    )
+    EtlRun(ratings, titles, str(tmp_path), EtlOptions(cap=2)).run()
+    assert exported(tmp_path, FACT_RATING) == [["10", "1", "20050101", "5"], ["20", "1", "20031229", "3"]]
+
+
 def test_the_cap_looks_further_when_the_first_lines_hold_few_records(spark, monkeypatch):
     monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 2)
     texts = ["1:", *(text for customer in range(30) for text in [f"{customer},3,x", *[""] * 11])]

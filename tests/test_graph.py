@@ -71,6 +71,12 @@ def test_components_follow_long_chains_and_keep_the_two_kinds_of_id_apart(unbroa
     assert_same_rows(rows_of(found), expected_components(votes))
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS customer_id", "explode(array(id, id + 1)) AS movie_id")
+    islands = graph.components(chain).drop("node_type", "node_id").distinct()
+    assert rows_of(islands) == [(0, 100_000, 100_001)]
+
+
 def test_peeling_cascades_along_a_tail(unbroadcast_spark):
     ring = [(number, (number + step) % 5, 3) for number in range(5) for step in (0, 1)]
     tail = [(number, number - step, 3) for number in range(5, 11) for step in (0, 1)]

@@ -72,14 +72,15 @@ def test_the_taste_model_beats_movie_means_on_the_probe(spark, medium_data):
 
 def test_fitted_customers_solve_their_ridge_regressions(unbroadcast_spark, awkward_data):
     votes = select(awkward_data, "SELECT * FROM votes")
-    settings = FactorSettings(rank=2, penalty=2.0, bias_penalty=0.5, sweeps=1)
+    settings = FactorSettings(rank=2, penalty=2.0, penalty_per_vote=0.1, bias_penalty=0.5, sweeps=1)
     model = factors.fit(literal_table(unbroadcast_spark, votes, VOTE_SCHEMA), settings)
     movies = {movie: weights for movie, *weights in rows_of(model.movies)}
     for customer, *weights in rows_of(model.customers):
         own = [(movies[movie], stars) for voter, movie, stars in votes if voter == customer]
         design = np.array([[1, *traits[1:]] for traits, _ in own])
         target = np.array([stars - model.mean - traits[0] for traits, stars in own])
-        assert weights == pytest.approx(np.linalg.solve(design.T @ design + np.diag([0.5, 2, 2]), design.T @ target))
+        penalties = np.diag([0.5, 2 + 0.1 * len(own), 2 + 0.1 * len(own)])
+        assert weights == pytest.approx(np.linalg.solve(design.T @ design + penalties, design.T @ target))
 
 
 def test_probe_votes_are_held_out_once(spark):

@@ -71,7 +71,7 @@ def test_shuffled_arrivals_and_crashes_give_the_batch_result(spark, awkward_data
 
 
 def test_a_late_rating_joins_two_spells_and_compaction_keeps_the_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 1)
+    monkeypatch.setattr(changelog, "MAX_FOLDERS", 1)
     landing, delivered = Landing(spark, tmp_path, activity.customer_spells_job), date(2009, 1, 1)
     tables = landing.land([(1, delivered, 1, 7, 3, "2005-01-01"), (2, delivered, 1, 7, 3, "2005-03-02")]).catch_up()
     assert read_current(tables, activity.SPELLS).count() == 2

@@ -2,6 +2,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelstar.operators.tables import literal_table
 from reelstar.plans import maintenance
@@ -52,6 +53,21 @@ def test_publishing_replaces_every_table_and_alters_no_value(spark, tmp_path, ki
     assert contents(warehouse.read()) == contents(star)
 
 
+def test_rows_that_reach_the_database_twice_are_delivered_anew(spark, monkeypatch):
+    save, doubled = DataFrameWriter.save, set()
+
+    def save_twice_at_first(writer):
+        save(writer.mode("overwrite"))
+        if writer not in doubled:
+            doubled.add(writer)
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    warehouse, star = JdbcWarehouse(spark, embedded_database_url(spark)), star_of(spark, MOVIES, FACTS)
+    warehouse.publish(star)
+    assert contents(warehouse.read()) == contents(star)
+
+
 def test_catalog_tables_carry_their_comments(spark):
     warehouse = CatalogWarehouse(spark, "commented")
     warehouse.publish(star_of(spark, [], []))
