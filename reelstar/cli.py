@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.analytics.reports import standard_reports
@@ -33,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelstar").setLevel(logging.INFO)
     try:
-        results = args.job(build_session(args.local_cores), args)
-    except (MalformedInputError, UnfinishedExportsError) as error:
+        results = args.job(build_session(args.local_cores, {"spark.log.level": args.log_level}), args)
+    except (AnalysisException, MalformedInputError, UnfinishedExportsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     for title, rows in results.items():
@@ -96,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="reelstar", description="A movie-ratings warehouse on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many threads")
+    parser.add_argument("--log-level", default="ERROR", help="for Spark's own log")
     commands = parser.add_subparsers(dest="command", required=True)
 
     commands.add_parser("etl", parents=[raw], help="turn raw files into CSV exports").set_defaults(job=_etl)

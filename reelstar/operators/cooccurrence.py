@@ -5,7 +5,7 @@ sparse matrix product. Members are hashed into blocks, each task multiplies one
 tile), and only the pairs that reach the threshold leave the task. Two kinds of skew get their own care:
 
 - The tiles of a very popular member are cut into shards by group, and their partial counts are added up.
-- A giant group, whose pairs outnumber those of all smaller groups together, stays out of the product.
+- A giant group, whose pairs outweigh those of all smaller groups together, stays out of the product.
   It is counted afterwards, for just the pairs that the other groups bring within reach of the threshold.
 """
 
@@ -27,6 +27,9 @@ MIN_BLOCKS = 4
 MIN_BLOCK_MEMBERS = 4096
 MIN_GIANT_SIZE = 2000
 
+# About this many products can be computed inside a task in the time it takes to shuffle one pair.
+PRODUCTS_PER_SHUFFLED_PAIR = 64
+
 # Tiles are few and heavy. Spare partitions keep two of them from being hashed into the same one.
 PARTITIONS_PER_TASK = 4
 
@@ -53,7 +56,7 @@ def cooccurrences(rows: DataFrame, group: str, member: str, min_shared: int, val
     members = entries.groupBy("member").agg(F.count("*").alias("entries")).where(F.col("entries") >= min_shared)
     members, totals = checkpoint_measured(members, members=F.count("*"), entries=F.sum("entries"))
     groups = lookup(entries, members, ["member"], "left_semi").groupBy("group").agg(F.count("*").alias("size"))
-    groups, work = _measure_work(groups.where("size > 1"), max_giants=min_shared - 1)
+    groups, work = _measure_work(groups.where("size > 1"), min_shared)
 
     block_count = _block_count(totals["members"], work)
     is_giant = F.col("group").isin(work.giants)
@@ -75,14 +78,19 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(ends, "*").drop("member_a", "member_b")
 
 
-def _measure_work(groups: DataFrame, max_giants: int) -> tuple[DataFrame, _Work]:
-    """Checkpoint the group sizes. Giants are the largest groups, down to the last that outweighs all smaller ones."""
+def _measure_work(groups: DataFrame, min_shared: int) -> tuple[DataFrame, _Work]:
+    """Checkpoint the group sizes and choose the giants.
+
+    Each giant lowers the threshold inside the tasks by one, so more of the other groups' pairs leave them:
+    roughly one in `threshold ** 2`. A group is a giant only if its own products would cost more than that.
+    """
     groups, totals = checkpoint_measured(groups, entries=F.sum("size"), products=F.sum(F.pow("size", 2)))
     work = remaining = _Work([], totals["entries"] or 0, totals["products"] or 0)
     large = groups.where(F.col("size") >= MIN_GIANT_SIZE).orderBy(F.desc("size"), "group")
-    for group, size in large.take(max_giants):
+    for group, size in large.take(min_shared - 1):
         remaining = _Work([*remaining.giants, group], remaining.entries - size, max(0, remaining.products - size**2))
-        if size**2 >= remaining.products:
+        threshold = min_shared - len(remaining.giants)
+        if size**2 >= PRODUCTS_PER_SHUFFLED_PAIR * remaining.products / threshold**2:
             work = remaining
     return groups, work
 

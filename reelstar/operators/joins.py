@@ -1,11 +1,10 @@
 """Joins of many rows to a table of facts about their keys, where one key may hold most of the rows.
 
-The table is broadcast if its measured size is within the session's broadcast threshold. Beyond that
+The table is broadcast if its measured size is within `spark.reelstar.broadcastBytes`. Beyond that
 the rows of each hot key are dealt over several shards, and only those keys' table rows are copied.
 """
 
 import math
-import re
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -15,11 +14,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
 
+BROADCAST_SETTING = "spark.reelstar.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 FIELD_BYTES = 8
+
 SHARD_ROWS = 50_000
 MAX_SHARDS = 16_384
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
+
 MAX_TASK_ROWS = 4_000_000
 MAX_PRUNING_VALUES = 1000
 
@@ -74,10 +77,8 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether `size` bytes are within `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return size <= int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    """Whether `size` bytes, measured rather than estimated, may be broadcast."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, None) or DEFAULT_BROADCAST_BYTES)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:

@@ -4,6 +4,7 @@ Dimensions are taken from all staged rows, before any is dropped, so a member ma
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelstar.functions.dates import calendar_columns, date_from_key, date_key, is_real_day
 from reelstar.plans import staging
@@ -17,7 +18,9 @@ def customer_dimension(ratings: DataFrame) -> DataFrame:
 
 def date_dimension(dated: DataFrame) -> DataFrame:
     """Every distinct day of staged rows `with_day`, with its calendar attributes."""
-    return with_calendar(dated.select("full_date").distinct().dropna())
+    # A plain null filter would be pushed down to the scan, and parse every row's date once more there.
+    days = dated.groupBy("full_date").agg(F.count("full_date").alias("dated_rows")).where("dated_rows > 0")
+    return with_calendar(days.select("full_date"))
 
 
 def with_calendar(days: DataFrame) -> DataFrame:

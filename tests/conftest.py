@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelstar.operators.joins import BROADCAST_SETTING
 from reelstar.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_dataset
+from tests.support import session_with, write_dataset
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: -1}
 
 
 @pytest.fixture(scope="session")
@@ -31,21 +34,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def spread_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny input like huge input: many splits, no merged partitions, no broadcasts."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "512")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+def unbroadcast_spark(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small enough to broadcast."""
+    return session_with(spark, NO_BROADCASTS)
 
 
 @pytest.fixture(scope="session")
-def unbroadcast_spark(spark: SparkSession) -> SparkSession:
-    """A session in which no table counts as small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+def spread_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny input like huge input: many splits, no merged partitions, no broadcasts."""
+    spread = {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    return session_with(spark, NO_BROADCASTS | spread)
 
 
 @pytest.fixture(scope="session")

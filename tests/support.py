@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.queries.equivalent_sql import with_shared_relations
 from reelstar.sources.dataset import SCHEMAS
@@ -25,6 +25,13 @@ ARROW_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write a dataset folder. Tables that are not given are empty."""
     for name, columns in SCHEMAS.items():

@@ -191,7 +191,7 @@ def test_written_rating_files_hold_whole_blocks_and_parse_back(spread_spark, tmp
 
 
 def test_the_command_line_runs_each_step(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
     ratings, titles = raw_files(tmp_path, second=["broken"])
     etl = ["etl", "--ratings", *ratings, "--titles", titles, "--output", f"{tmp_path}/out"]
     assert cli.main(etl) == 1

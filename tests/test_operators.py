@@ -9,7 +9,7 @@ from reelstar.operators.keys import split_repeats
 from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, number_sorted
 from reelstar.operators.ranking import top_per_group
 from reelstar.operators.tables import literal_table
-from tests.support import in_order, physical_plan, rows_of
+from tests.support import in_order, physical_plan, rows_of, session_with
 
 
 @pytest.fixture
@@ -42,8 +42,7 @@ def test_partitioned_rows_join_without_moving_again(skewed):
 
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    session = session_with(spark, {joins.BROADCAST_SETTING: 20 * 1024})
     assert fits_broadcast(session, 20 * 1024) and not fits_broadcast(session, 20 * 1024 + 1)
     rows = session.range(100_000).selectExpr("id", "id % 100 AS key")
     for width, is_broadcast in [(10, True), (1000, False)]:

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelstar.analytics.similarity import similar_customers
 from reelstar.operators import cooccurrence, tile_products
 from reelstar.operators.cooccurrence import cooccurrences
 from reelstar.operators.tables import literal_table
 from reelstar.queries.relations import approx_similar_customers
-from tests.support import rows_of, select
+from tests.support import physical_plan, rows_of, select
 
 
 def brute_force(entries, min_shared):
@@ -54,7 +55,11 @@ def test_a_tile_equals_brute_force(cells, on_diagonal, min_shared, strip_product
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"MIN_BLOCK_MEMBERS": 20, "TASK_ENTRIES": 300}, {"MIN_GIANT_SIZE": 50, "TASK_ENTRIES": 700}],
+    [
+        {},
+        {"MIN_BLOCK_MEMBERS": 20, "TASK_ENTRIES": 300},
+        {"MIN_GIANT_SIZE": 50, "PRODUCTS_PER_SHUFFLED_PAIR": 1, "TASK_ENTRIES": 700},
+    ],
     ids=["plain", "sharded", "giants"],
 )
 def test_cooccurrences_equal_brute_force_under_skew(unbroadcast_spark, monkeypatch, limits):
@@ -67,6 +72,15 @@ def test_cooccurrences_equal_brute_force_under_skew(unbroadcast_spark, monkeypat
     table = literal_table(unbroadcast_spark, entries, "customer bigint, movie bigint, stars tinyint")
     found = cooccurrences(table, "customer", "movie", 3, "stars")
     assert lower_member_first(rows_of(found)) == brute_force(entries, 3)
+    giants_were_added = "Union" in physical_plan(found)
+    assert giants_were_added == ("MIN_GIANT_SIZE" in limits)
+
+
+def test_a_customer_who_rated_a_whole_large_catalogue_costs_no_quadratic_work(spark):
+    everything = spark.range(1_000_000).selectExpr("-1L AS customer", "id AS movie")
+    couples = spark.range(1_000_000).selectExpr("id div 2 AS customer", "id AS movie")
+    found = cooccurrences(everything.union(couples), "customer", "movie", 2)
+    assert rows_of(found.groupBy(F.expr("member_a ^ member_b"), "shared").count()) == [(1, 2, 500_000)]
 
 
 def assert_finds_similar_customers(found, pairs):
