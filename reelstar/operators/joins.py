@@ -144,10 +144,13 @@ class PartitionedRows:
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"{FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType | MapType | BinaryType):
+    if isinstance(data_type, ArrayType):
+        element = _bytes_sql("element", data_type.elementType)
+        return f"{FIELD_BYTES} + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    if isinstance(data_type, MapType):
         raise TypeError(f"Cannot measure the {data_type.simpleString()} column {value}")
     return str(FIELD_BYTES)

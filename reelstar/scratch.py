@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelstar.sources.filesystem import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.reelstar.outputDir"
 OBSERVATION_WAIT_SECONDS = 30
 
 _application_folders: dict[str, OwnedFolder] = {}
@@ -31,6 +32,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, label: str, chosen: str | None = None) -> str:
+    """Where a named query leaves the files that it delivers.
+
+    That is the `chosen` path, or else `label` under `spark.reelstar.outputDir`; both outlive the session.
+    With neither, the caller wants only the query's rows, and the files go to a scratch path.
+    """
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return chosen or (f"{folder.rstrip('/')}/{label}" if folder else scratch_path(spark, label))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch paths taken inside the block when it ends, for jobs that write their results."""
