@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelstar.llm.batches import Ragged, ranges, scramble, stretches
+from reelstar.llm.batches import Ragged, scramble, stretches
 
 PROBE_SURPLUS = 16
 STRIP_PRODUCTS = 1 << 20
