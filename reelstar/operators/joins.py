@@ -4,27 +4,29 @@ The table is broadcast if its measured size is within `spark.reelstar.broadcastB
 the rows of each hot key are dealt over several shards, and only those keys' table rows are copied.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelstar.scratch import checkpoint_counted, checkpoint_measured, materialize
+from reelstar.scratch import checkpoint_measured, materialize
 
 BROADCAST_SETTING = "spark.reelstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 FIELD_BYTES = 8
 
 SHARD_ROWS = 50_000
-MAX_SHARDS = 16_384
-MAX_HOT_KEYS = 10_000
+MOST_SHARDS = 1_000_000
 HOT_KEY_SAMPLE = 0.01
 
 MAX_TASK_ROWS = 4_000_000
-MAX_PRUNING_VALUES = 1000
+PRUNING_BUCKETS = 10_000
+PRUNING_RANGES = 64
 
 
 def lookup(
@@ -61,19 +63,31 @@ def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
 def pruned_to(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     """Ahead of a join, let the scan of `stored` skip the values of an integer column that `incoming` lacks.
 
-    Only literal values reach a scan. With too many of them the table stays whole, and the join does the work.
+    Only literals reach a scan. So the incoming values, however many, are covered by `PRUNING_RANGES` ranges at
+    most, which leave out the widest gaps between them. Pass a stored table as `incoming`.
     """
-    values = incoming.select(column).distinct().take(MAX_PRUNING_VALUES + 1)
-    if len(values) > MAX_PRUNING_VALUES:
-        return stored
-    return stored.where(f"{column} IN ({', '.join(f'{value:d}' for (value,) in values)})" if values else "false")
+    for shift in range(0, 64, 8):
+        buckets = incoming.groupBy(F.shiftright(F.col(column).cast("bigint"), shift).alias("_bucket"))
+        spans = sorted(buckets.agg(F.min(column), F.max(column)).dropna().drop("_bucket").take(PRUNING_BUCKETS + 1))
+        if len(spans) <= PRUNING_BUCKETS:
+            break
+    if not spans:
+        return stored.where("false")
+    cuts = sorted(heapq.nlargest(PRUNING_RANGES - 1, range(1, len(spans)), lambda i: spans[i][0] - spans[i - 1][1]))
+    ranges = [(spans[first][0], spans[beyond - 1][1]) for first, beyond in pairwise([0, *cuts, len(spans)])]
+    return stored.where(" OR ".join(f"{column} >= {low:d} AND {column} <= {high:d}" for low, high in ranges))
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `table` and return it with its uncompressed size in bytes."""
+    saved, measures = checkpoint_measured(table, size=size_in_bytes(table))
+    return saved, measures["size"]
+
+
+def size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate over `table` that gives its uncompressed size."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    saved, measures = checkpoint_measured(table, size=F.expr(f"sum({FIELD_BYTES} + {row_bytes})"))
-    return saved, measures["size"] or 0
+    return F.expr(f"coalesce(sum({FIELD_BYTES} + {row_bytes}), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -90,15 +104,18 @@ def task_count(spark: SparkSession, rows: int) -> int:
 class Salting:
     """The keys of `rows` that are too frequent for one task, each with a number of shards.
 
-    A sample finds them. It only decides where rows go: every row is joined, whatever it finds.
+    A sample finds them. It only decides where rows go: every row is joined, whatever it finds. Shards grow with
+    the rows, so that these fill `MOST_SHARDS` at most. A hot key fills more than one, which bounds their number.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = list(key)
         sampled = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*key)
-        shards = F.expr(f"int(least(ceil(count(*) / {HOT_KEY_SAMPLE * SHARD_ROWS}), {MAX_SHARDS}))")
-        hot = sampled.agg(shards.alias("_shards")).where("_shards > 1")
-        self._hot, self._hot_count = checkpoint_counted(hot.orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
+        frequent = sampled.agg((F.count("*") / HOT_KEY_SAMPLE).alias("_rows")).where(F.col("_rows") > SHARD_ROWS)
+        frequent, totals = checkpoint_measured(frequent, keys=F.count("*"), rows_seen=F.sum("_rows"))
+        shard_rows = max(SHARD_ROWS, (totals["rows_seen"] or 0) / MOST_SHARDS)
+        shards = F.ceil(F.col("_rows") / shard_rows).cast("int").alias("_shards")
+        self._hot, self._hot_count = frequent.select(*key, shards).where("_shards > 1"), totals["keys"]
         self.join_key = [*key, "_shard"] if self._hot_count else self._key
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

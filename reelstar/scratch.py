@@ -7,7 +7,7 @@ outlives any executor. Only a local session without that setting gets a temporar
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -73,9 +73,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and compute the given aggregates over them in the same pass."""
+    return _save_measured(checkpoint, rows, measures)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows` and compute the given aggregates over them in the same pass."""
+    return _save_measured(materialize, rows, measures)
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and count them in the same pass."""
+    saved, measured = checkpoint_measured(rows, rows_seen=F.count("*"))
+    return saved, measured["rows_seen"]
+
+
+def _save_measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation, observed = Observation(), {}
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    saved = checkpoint(rows.observe(observation, *aggregates))
+    saved = save(rows.observe(observation, *aggregates))
     # Observed values come as an event, and a busy cluster may drop events. Then a second pass has to do.
     waiting = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
     waiting.start()
@@ -83,12 +100,6 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return saved, observed or saved.agg(*aggregates).first().asDict()
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and count them in the same pass."""
-    saved, measured = checkpoint_measured(rows, rows_seen=F.count("*"))
-    return saved, measured["rows_seen"]
-
-
 def _application_folder(spark: SparkSession) -> OwnedFolder:
     """This application's own folder in the shared space, made on first use and removed at exit."""
     context = spark.sparkContext
