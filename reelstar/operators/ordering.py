@@ -9,33 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import measured
+from reelstar.operators.joins import fits_broadcast, measured
 from reelstar.scratch import materialize
 
 LINE_CHUNK_BITS = 16
-MAX_SUMMARY_BROADCAST_BYTES = 256 * 1024**2
+SECTION_CHUNK_BITS = 12
 
 _LINE_CHUNK = ["file_no", "_chunk"]
+CHUNKED_POSITION = (*_LINE_CHUNK, "line_no")
 
 
-def carry_forward(lines: DataFrame, mark: str, value: str) -> DataFrame:
+def with_line_chunks(lines: DataFrame) -> DataFrame:
+    """Add `_chunk`. While lines keep it, this module's operators can work on them with one shuffle for all."""
+    return lines if "_chunk" in lines.columns else lines.withColumn("_chunk", F.shiftright("line_no", LINE_CHUNK_BITS))
+
+
+def carry_forward(lines: DataFrame, mark: str, value: str, in_order: bool = False) -> DataFrame:
     """Give every line the `mark` and `value` of the nearest marked line at or above it in its file.
 
     `mark` holds a marked line's own `line_no` and is null elsewhere. A null `value` is carried like any other.
+    With `in_order`, the one shuffle also sorts the lines by their `CHUNKED_POSITION`.
     """
-    chunked = lines.withColumn("_chunk", _line_chunk())
+    chunked = with_line_chunks(lines)
     last_mark, last_value = F.max(mark), F.max_by(value, mark)
 
     chunk_ends = chunked.groupBy(*_LINE_CHUNK).agg(last_mark.alias(mark), last_value.alias(value))
     earlier = Window.partitionBy("file_no").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = chunk_ends.select(
-        *_LINE_CHUNK, last_mark.over(earlier).alias("_mark"), last_value.over(earlier).alias("_value")
-    )
+    inherited = chunk_ends.withColumns({mark: last_mark.over(earlier), value: last_value.over(earlier)})
 
+    # What a chunk inherits joins it as a line without a number, which sorts first.
+    seeded = chunked.unionByName(inherited, allowMissingColumns=True)
+    seeded = seeded.repartitionByRange(*_LINE_CHUNK) if in_order else seeded
     above = Window.partitionBy(*_LINE_CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumns({mark: last_mark.over(above), value: last_value.over(above)})
-    filled = {mark: F.coalesce(mark, "_mark"), value: F.expr(f"IF({mark} IS NULL, _value, {value})")}
-    return local.join(inherited, _LINE_CHUNK).withColumns(filled).select(*lines.columns)
+    carried = seeded.withColumns({mark: last_mark.over(above), value: last_value.over(above)})
+    return carried.where("line_no IS NOT NULL").select(*lines.columns)
 
 
 def leading_lines(lines: DataFrame, at_least: int) -> DataFrame | None:
@@ -52,10 +59,11 @@ def up_to_line(lines: DataFrame, file_no: int, line_no: int) -> DataFrame:
 
 
 def number_in_line_order(lines: DataFrame, name: str) -> DataFrame:
-    """Number lines 1, 2, 3 by `file_no` and `line_no`. The input is read twice, so pass a stored table."""
-    chunked = join_summary(lines.withColumn("_chunk", _line_chunk()), _line_chunk_offsets(lines), _LINE_CHUNK)
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*_LINE_CHUNK).orderBy("line_no"))
-    return chunked.select(*lines.columns, number.alias(name))
+    """Number lines 1, 2, 3 by `file_no` and `line_no`. They are stored on the way, and so computed only once."""
+    place = F.row_number().over(Window.partitionBy(*_LINE_CHUNK).orderBy("line_no"))
+    stored = materialize(with_line_chunks(lines).withColumn("_place", place))
+    numbered = join_summary(stored, _line_chunk_offsets(stored), _LINE_CHUNK)
+    return numbered.select(*lines.columns, F.expr("_offset + _place").alias(name)).drop("_chunk")
 
 
 def number_sorted(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -66,14 +74,14 @@ def number_sorted(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return number_runs(stored, with_offsets(runs, ["_range"], group), run, name).select(*rows.columns, name)
 
 
-def store_runs(rows: DataFrame, run: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def store_runs(rows: DataFrame, run: Sequence[str], *measures: Column) -> tuple[DataFrame, DataFrame]:
     """Store rows with their physical order, and summarise each run of consecutive rows.
 
     Physical order exists only inside one evaluation of a plan: a second one may cut its input
     elsewhere, for instance after executors were lost. So it is written down before it is used.
     """
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    return stored, stored.groupBy(*run).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    return stored, stored.groupBy(*run).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"), *measures)
 
 
 def number_runs(stored: DataFrame, runs: DataFrame, run: Sequence[str], name: str) -> DataFrame:
@@ -92,13 +100,14 @@ def with_offsets(chunks: DataFrame, order: Sequence[Column | str], group: Sequen
 def join_summary(rows: DataFrame, summary: DataFrame, chunk: Sequence[str]) -> DataFrame:
     """Attach a chunk summary to its rows. Chunks are bounded, so the fallback shuffle has no hot key."""
     summary, size = measured(summary)
-    return rows.join(F.broadcast(summary) if size <= MAX_SUMMARY_BROADCAST_BYTES else summary, list(chunk))
-
-
-def _line_chunk() -> Column:
-    return F.shiftright("line_no", LINE_CHUNK_BITS)
+    return rows.join(summary.hint("broadcast" if fits_broadcast(rows.sparkSession, size) else "merge"), list(chunk))
 
 
 def _line_chunk_offsets(lines: DataFrame) -> DataFrame:
-    chunks = lines.groupBy("file_no", _line_chunk().alias("_chunk")).agg(F.count("*").alias("_rows"))
-    return with_offsets(chunks, _LINE_CHUNK)
+    """Even the chunks of a huge input are too many for one task, so their offsets are added up in sections."""
+    section = ["file_no", "_section"]
+    chunks = with_line_chunks(lines).groupBy(*_LINE_CHUNK).agg(F.count("*").alias("_rows"))
+    chunks = chunks.withColumn("_section", F.shiftright("_chunk", SECTION_CHUNK_BITS))
+    starts = with_offsets(chunks.groupBy(*section).agg(F.sum("_rows").alias("_rows")), section)
+    both = with_offsets(chunks, ["_chunk"], section).join(starts.selectExpr(*section, "_offset AS _start"), section)
+    return both.selectExpr(*_LINE_CHUNK, "_start + _offset AS _offset")

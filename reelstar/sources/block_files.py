@@ -4,15 +4,18 @@ Ratings, probe pairs, qualifying pairs and predictions all use this layout. Line
 of white space, blank lines do not end a block, and a header never reaches into the next file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import date_from_key, is_real_day
 from reelstar.functions.text import LATIN_1, parse_integer, strip
-from reelstar.operators.joins import task_count
-from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, up_to_line
+from reelstar.operators.joins import lookup, task_count
+from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, up_to_line, with_line_chunks
 from reelstar.operators.tables import union_all
-from reelstar.scratch import materialize
+from reelstar.scratch import checkpoint_measured
+from reelstar.sources import filesystem
 from reelstar.sources.text_files import POSITION, Paths, numbered_paths, read_lines, write_files
 
 RECORD_FIELDS = ("movie_id", "customer_id", "rating", "rating_date")
@@ -35,10 +38,11 @@ _LINE_KIND = """
     END"""
 
 
-def parse_blocks(lines: DataFrame, **fields: Column) -> DataFrame:
+def parse_blocks(lines: DataFrame, in_order: bool = False, **fields: Column) -> DataFrame:
     """Tell every line its block: `header_line_no` and `movie_id`, which is null under a bad header.
 
     Also adds `is_blank`, `is_header`, `field_count` and the given expressions over a line's fields.
+    `in_order` is as for `carry_forward`.
     """
     stripped = lines.withColumn("_text", strip("line_text")).withColumns(
         {"_fields": F.split("_text", ","), "is_header": F.expr("endswith(_text, ':')")}
@@ -53,17 +57,17 @@ def parse_blocks(lines: DataFrame, **fields: Column) -> DataFrame:
             **fields,
         }
     )
-    return carry_forward(described.drop("_text", "_fields"), "header_line_no", "movie_id")
+    return carry_forward(described.drop("_text", "_fields"), "header_line_no", "movie_id", in_order)
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, in_order: bool = False) -> DataFrame:
     """Classify the lines of rating files, whose records read `customer_id,rating,date`.
 
     `kind` is `blank`, `header`, `record` or `malformed`, and malformed lines get a `reason`. Bad dates,
     ratings out of range and a missing header are left for later steps, so those lines are records.
     """
     parsed = parse_blocks(
-        lines, customer_id=parse_integer(_field(0)), rating=parse_integer(_field(1)), rating_date=_field(2)
+        lines, in_order, customer_id=parse_integer(_field(0)), rating=parse_integer(_field(1)), rating_date=_field(2)
     )
     classified = parsed.withColumn("reason", F.expr(_MALFORMED_REASON)).withColumn("kind", F.expr(_LINE_KIND))
     return classified.select(*lines.columns, "kind", "reason", "header_line_no", *RECORD_FIELDS)
@@ -87,7 +91,7 @@ def without_parsed_text(parsed: DataFrame) -> DataFrame:
 
 def numbered_records(lines: DataFrame) -> DataFrame:
     """Flatten rating files into records, numbered by `seq` from 1."""
-    return number_in_line_order(_stored_records(lines), "seq")
+    return number_in_line_order(records(parse_rating_lines(with_line_chunks(lines)), "_chunk"), "seq")
 
 
 def first_records(lines: DataFrame, cap: int = DEFAULT_RECORD_CAP) -> DataFrame:
@@ -95,9 +99,9 @@ def first_records(lines: DataFrame, cap: int = DEFAULT_RECORD_CAP) -> DataFrame:
     wanted_lines = cap + cap // 4
     while True:
         head = leading_lines(lines, wanted_lines)
-        found = _stored_records(lines if head is None else head)
+        found = numbered_records(lines if head is None else head)
         if head is None or found.count() >= cap:
-            return number_in_line_order(found, "seq").where(F.col("seq") <= cap)
+            return found.where(F.col("seq") <= cap)
         wanted_lines *= 8
 
 
@@ -111,13 +115,16 @@ def lines_up_to_record(lines: DataFrame, cap: int) -> tuple[DataFrame, int]:
 def read_rating_lines(spark: SparkSession, paths: Paths, cap: int | None = None) -> DataFrame:
     """Rating files as a line table, through the `cap`-th record if a cap is given.
 
-    Files are then opened in groups of doubling size, only until they have yielded enough records.
+    Files are then opened in groups of doubling size, only until they have yielded enough records. A
+    missing file ends its group early, so that it fails the run only if the records before it do not suffice.
     """
     if cap is None:
         return read_lines(spark, paths, LATIN_1)
     waiting, taken, missing = sorted(numbered_paths(paths).items()), [], cap
     while True:
-        group, waiting = waiting[: 2 ** len(taken)], waiting[2 ** len(taken) :]
+        present = takewhile(lambda file: filesystem.exists(spark, file[1]), waiting[1 : 2 ** len(taken)])
+        group = [*waiting[:1], *present]
+        waiting = waiting[len(group) :]
         lines, found = lines_up_to_record(read_lines(spark, dict(group), LATIN_1), missing)
         taken.append(lines)
         missing -= found
@@ -125,11 +132,11 @@ def read_rating_lines(spark: SparkSession, paths: Paths, cap: int | None = None)
             return union_all(taken)
 
 
-def probe_entries(lines: DataFrame) -> DataFrame:
+def probe_entries(lines: DataFrame, *extra_columns: str) -> DataFrame:
     """The `movie_id`, `customer_id` pairs of probe files, whose entries are a customer alone."""
     parsed = parse_blocks(lines, customer_id=parse_integer(_field(0)))
     entries = parsed.where("field_count = 1 AND movie_id IS NOT NULL AND customer_id IS NOT NULL")
-    return entries.select("movie_id", "customer_id")
+    return entries.select(*extra_columns, "movie_id", "customer_id")
 
 
 def qualifying_entries(lines: DataFrame) -> DataFrame:
@@ -139,26 +146,30 @@ def qualifying_entries(lines: DataFrame) -> DataFrame:
     return usable.select(*POSITION, "movie_id", "customer_id")
 
 
-def write_rating_files(facts: DataFrame, folder: str, files: int | None = None) -> dict[int, str]:
-    """Write facts dated on real days as rating files: one block per movie, by date and then customer."""
-    files = files or task_count(facts.sparkSession, facts.count())
+def write_rating_files(facts: DataFrame, folder: str, files: int | None = None) -> None:
+    """Write facts dated on real days as rating files: one block per movie, by date and then customer.
+
+    Movies are dealt over `files` files, and each movie that would fill one by itself gets a further file.
+    """
     dated = facts.where(is_real_day("date_key"))
-    headers = dated.select("movie_id").distinct().withColumn("line_text", F.expr("movie_id || ':'"))
+    movies, totals = checkpoint_measured(dated.groupBy("movie_id").count(), facts=F.coalesce(F.sum("count"), F.lit(0)))
+    files = files or task_count(facts.sparkSession, totals["facts"])
+    # There are fewer such movies than files.
+    large = movies.where(F.col("count") * files > totals["facts"])
+    own_files = large.select("movie_id", (files + F.row_number().over(Window.orderBy("movie_id"))).alias("file_no"))
+
+    headers = movies.selectExpr("movie_id", "movie_id || ':' AS line_text")
     record_text = F.concat_ws(",", "customer_id", "rating_value", date_from_key("date_key").cast("string"))
-    lines = union_all([headers, dated.withColumn("line_text", record_text)])
-    placed = lines.withColumn("file_no", F.expr(f"pmod(xxhash64(movie_id), {files:d}) + 1"))
+    lines = lookup(union_all([headers, dated.withColumn("line_text", record_text)]), own_files, ["movie_id"], "left")
+    placed = lines.withColumn("file_no", F.expr(f"coalesce(file_no, pmod(xxhash64(movie_id), {files:d}) + 1)"))
     # A header has no date, and nulls sort first.
-    return write_files(placed, folder, "ratings_{}.txt", LATIN_1, ["movie_id", "date_key", "customer_id"])
+    write_files(placed, folder, "ratings_{}.txt", LATIN_1, ["movie_id", "date_key", "customer_id"])
 
 
-def write_prediction_files(predictions: DataFrame, folder: str) -> dict[int, str]:
+def write_prediction_files(predictions: DataFrame, folder: str) -> None:
     """Write `qualifying_entries` back in their own order, with a `predicted_rating` for each entry."""
     text = F.expr("IF(customer_id IS NULL, movie_id || ':', string(predicted_rating))")
-    return write_files(predictions.withColumn("line_text", text), folder, "predictions_{}.txt", LATIN_1)
-
-
-def _stored_records(lines: DataFrame) -> DataFrame:
-    return materialize(records(parse_rating_lines(lines)))
+    write_files(predictions.withColumn("line_text", text), folder, "predictions_{}.txt", LATIN_1)
 
 
 def _field(index: int) -> Column:

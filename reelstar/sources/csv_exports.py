@@ -43,15 +43,16 @@ def write_export(rows: DataFrame, table: Table, folder: str, order: Sequence[str
     )
 
 
-def read_export_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_export_lines(spark: SparkSession, folder: str, table: Table, with_text: bool = True) -> DataFrame:
     """The data lines of a table's export, which are all but the first of each file, parsed and stored.
 
-    Besides its position and text, a line has its `row_no` in the whole export and the table's columns,
-    and says whether it was `readable` as declared. An empty field is null. Numbers come as `bigint`;
+    Besides its position and, if asked, its text, a line has its `row_no` in the whole export and the table's
+    columns, and says whether it was `readable` as declared. An empty field is null. Numbers come as `bigint`;
     whether they fit their columns is a rule of the load.
     """
     path = export_path(folder, table)
-    lines = number_folder_lines(_parse_lines(scan(spark, [path], UTF_8), table), path)
+    parsed = _parse_lines(scan(spark, [path], UTF_8), table)
+    lines = number_folder_lines(parsed if with_text else parsed.drop("line_text"), path)
     row_no = F.expr("lines_in_earlier_files + line_no - file_no")
     return lines.where("line_no > 1").withColumn("row_no", row_no).drop("lines_in_earlier_files")
 

@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,16 @@ def uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The form of `path` by which a task opens it with PyArrow, which knows mounts, HDFS, S3 and GCS."""
+    return re.sub("^s3a:", "s3:", uri(spark, path))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    store, location = _resolve(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, never replacing anything."""
     store, location = _resolve(spark, target)
@@ -81,24 +92,6 @@ def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
     move(spark, unfinished, path)
 
 
-def can_concatenate(spark: SparkSession, path: str) -> bool:
-    """Whether the store joins files itself. HDFS does so without moving data; object stores cannot."""
-    store, location = _resolve(spark, path)
-    return _without_checksums(spark, store).hasPathCapability(location, "fs.capability.paths.concat")
-
-
-def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Have the store join `parts`, in order, into the new file `target` in the same folder."""
-    store, location = _resolve(spark, target)
-    store = _without_checksums(spark, store)
-    hadoop_path = _hadoop(spark, "Path")
-    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(parts))
-    for index, part in enumerate(parts):
-        sources[index] = hadoop_path(part)
-    store.create(location, False).close()
-    store.concat(location, sources)
-
-
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -106,9 +99,3 @@ def _hadoop(spark: SparkSession, name: str) -> JavaClass:
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _without_checksums(spark: SparkSession, store: JavaObject) -> JavaObject:
-    """Hadoop wraps local disks in a checksum layer, which hides their ability to concatenate."""
-    wrapped = is_instance_of(spark.sparkContext._gateway, store, _hadoop(spark, "ChecksumFileSystem"))
-    return store.getRawFileSystem() if wrapped else store

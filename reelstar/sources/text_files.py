@@ -6,17 +6,20 @@ read in the order of their names, as one file.
 """
 
 import re
+import shutil
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import UTF_8, natural_order, parse_integer
 from reelstar.operators.ordering import number_runs, store_runs, with_offsets
 from reelstar.operators.tables import literal_table
+from reelstar.scratch import scratch_path, scratch_scope
 from reelstar.sources import filesystem
-from reelstar.sources.filesystem import OwnedFolder
 
 LINE_SCHEMA = "file_no bigint, line_no bigint, line_text string"
 POSITION = ("file_no", "line_no")
@@ -26,6 +29,9 @@ TAKE_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 Paths = Sequence[str] | Mapping[int, str]
 
+_BYTE_ORDER_MARK = "ï»¿"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 _SPLIT = ("_part", "_split_start")
 _URI_SCHEME = "^[A-Za-z0-9+.-]+:/+"
 _PART_ADDRESS = f"regexp_replace(_part, '{_URI_SCHEME}', '')"
@@ -60,12 +66,12 @@ def read_folder(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
 def scan(spark: SparkSession, paths: Iterable[str], encoding: str) -> DataFrame:
     """The `line_text` of files, not yet numbered. Paths are not patterns, as those would not fix an order."""
     patterns = sorted({_as_pattern(path) for path in paths})
-    return _with_origin(spark.read.option("recursiveFileLookup", True).text(patterns), encoding)
+    return _with_origin(spark.read.options(**_reader_options(encoding)).text(patterns), encoding)
 
 
 def scan_stream(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
     """A `scan` of the files that land in a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **TAKE_FILES_OF_ANY_AGE)
+    reader = spark.readStream.options(**_reader_options(encoding), **TAKE_FILES_OF_ANY_AGE)
     return _with_origin(reader.text(folder), encoding)
 
 
@@ -91,41 +97,65 @@ def number_folder_lines(scanned: DataFrame, folder: str) -> DataFrame:
 
 def write_parts(lines: DataFrame, folder: str, encoding: str) -> dict[int, str]:
     """Replace `folder` with the files of a line table, each as a folder of parts, and return their paths."""
-    return _write_ranges(lines.repartitionByRange(*POSITION), folder, ["line_no"], encoding, "file_no")
+    _write_ranges(lines, folder, ["line_no"], encoding)
+    names = [name for name in filesystem.child_names(lines.sparkSession, folder) if name.startswith("file_no=")]
+    return dict(sorted((int(name.partition("=")[2]), f"{folder}/{name}") for name in names))
 
 
-def write_files(
-    lines: DataFrame, folder: str, name: str, encoding: str, order: Sequence[str] = ("line_no",)
-) -> dict[int, str]:
+def write_files(lines: DataFrame, folder: str, name: str, encoding: str, order: Sequence[str] = ("line_no",)) -> None:
     """Replace `folder` with one plain file per `file_no`, for tools that cannot read parts.
 
-    `name` is a template such as `ratings_{}.txt`. Many tasks sort and write the ranges of a large
-    file, which the store then joins. A store that cannot join files leaves one writer per file.
+    `name` is a template such as `ratings_{}.txt`. Many tasks sort and write the ranges of a large file. Then one
+    task per file streams those into it, and the file appears whole or not at all, however often that is retried.
     """
     spark = lines.sparkSession
-    if filesystem.can_concatenate(spark, folder):
-        spread = lines.repartitionByRange("file_no", *order)
-    else:
-        spread = lines.repartition("file_no")
-    written = _write_ranges(spread, folder, order, encoding, f"parts_{uuid.uuid4().hex}")
-    paths = {file_no: f"{folder}/{name.format(file_no)}" for file_no in written}
-    for file_no, parts in written.items():
-        _join_parts(OwnedFolder(spark, parts), paths[file_no])
-    return paths
+    with scratch_scope(spark):
+        parts = scratch_path(spark, "parts")
+        _write_ranges(lines, parts, order, encoding)
+        _write_ranges(lines.limit(0), folder, order, encoding)
+        _join_parts(spark, parts, folder, name)
 
 
 def _with_origin(text: DataFrame, encoding: str) -> DataFrame:
     """Decode lines, and note which split of which file each one came from."""
-    decoded = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode(F.expr("binary(value)"), encoding)
     origin = F.expr("_metadata.file_path AS _part"), F.expr("_metadata.file_block_start AS _split_start")
-    return text.select(*origin, decoded.alias("line_text"))
+    if encoding == UTF_8:
+        return text.select(*origin, F.make_valid_utf8("value").alias("line_text"))
+    decoded = text.select(*origin, "_metadata.file_size", F.decode(F.expr("binary(value)"), encoding).alias("value"))
+    unterminated = "IF(endswith(value, '\\r'), left(value, length(value) - 1), value)"
+    cut = decoded.selectExpr("*", f"posexplode(split({unterminated}, '\\r')) AS (place, line_text)")
+    sizes = "file_size AS _part_bytes", "IF(place = 0, length(value) + 1, 0) AS _bytes"
+    return cut.selectExpr(*_SPLIT, *sizes, "line_text")
+
+
+def _reader_options(encoding: str) -> dict[str, str]:
+    """Latin-1 is cut at line feeds only, so that its bytes can be counted. Carriage returns are cut afterwards."""
+    return {"recursiveFileLookup": "true"} | ({} if encoding == UTF_8 else {"lineSep": "\n"})
 
 
 def _number_lines(scanned: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number lines within their files. `identify` adds the `file_no` to a table with one row per split."""
-    stored, splits = store_runs(scanned, _SPLIT)
+    is_latin_1 = "_bytes" in scanned.columns
+    sizes = [F.sum("_bytes").alias("_read"), F.max("_part_bytes").alias("_size")] if is_latin_1 else []
+    stored, splits = store_runs(scanned, _SPLIT, *sizes)
     splits = with_offsets(identify(splits), [natural_order("_part"), *_SPLIT], ["file_no"])
-    return number_runs(stored, splits, _SPLIT, "line_no").drop(*_SPLIT)
+    if not is_latin_1:
+        return number_runs(stored, splits, _SPLIT, "line_no").drop(*_SPLIT)
+
+    splits = splits.withColumn("_marked_line", _line_that_lost_its_mark()).drop("_read", "_size")
+    lines = number_runs(stored, splits, _SPLIT, "line_no")
+    restored = F.expr(f"IF(line_no = _marked_line, '{_BYTE_ORDER_MARK}' || line_text, line_text)")
+    return lines.withColumn("line_text", restored).drop(*_SPLIT, "_part_bytes", "_bytes", "_marked_line")
+
+
+def _line_that_lost_its_mark() -> Column:
+    """Spark's reader drops a UTF-8 byte order mark at the start of a part, though in Latin-1 it is three characters.
+
+    It shows in the part's size, unless that is compressed: the lines, each with its ending, fall short of it.
+    """
+    part = Window.partitionBy("file_no", "_part")
+    falls_short = F.col("_size") > F.sum("_read").over(part)
+    return F.when(falls_short & ~F.col("_part").rlike(_COMPRESSED), F.min("_offset").over(part) + 1)
 
 
 def _address(spark: SparkSession, path: str) -> str:
@@ -138,15 +168,11 @@ def _as_pattern(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _write_ranges(
-    spread: DataFrame, folder: str, order: Sequence[str], encoding: str, prefix: str
-) -> dict[int, str]:
-    """Write each partition's lines in order into the subfolders `<prefix>=<file_no>`."""
-    ordered = spread.sortWithinPartitions("file_no", *order)
-    writer = ordered.select(F.col("file_no").alias(prefix), _encoded("line_text", encoding)).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(prefix).text(folder)
-    names = [name for name in filesystem.child_names(spread.sparkSession, folder) if name.startswith(prefix)]
-    return dict(sorted((int(name.partition("=")[2]), f"{folder}/{name}") for name in names))
+def _write_ranges(lines: DataFrame, folder: str, order: Sequence[str], encoding: str) -> None:
+    """Replace `folder` with the subfolders `file_no=<number>`, which hold the sorted ranges of each file."""
+    ordered = lines.repartitionByRange("file_no", *order).sortWithinPartitions("file_no", *order)
+    writer = ordered.select("file_no", _encoded("line_text", encoding)).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_no").text(folder)
 
 
 def _encoded(text: str, encoding: str) -> Column:
@@ -154,13 +180,29 @@ def _encoded(text: str, encoding: str) -> Column:
     return F.col(text) if encoding == UTF_8 else F.encode(text, encoding).cast("string")
 
 
-def _join_parts(folder: OwnedFolder, target: str) -> None:
-    names = [name for name in filesystem.child_names(folder.spark, folder.path) if name.startswith("part-")]
-    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
-    parts = [f"{folder.path}/{name}" for name in names]
-    whole = parts[0]
-    if len(parts) > 1:
-        whole = f"{folder.path}/whole"
-        filesystem.concatenate(folder.spark, parts, whole)
-    filesystem.move(folder.spark, whole, target)
-    folder.remove()
+def _join_parts(spark: SparkSession, parts: str, folder: str, name: str) -> None:
+    source, target = filesystem.arrow_uri(spark, parts), filesystem.arrow_uri(spark, folder)
+
+    def join(file_no: str, part_names: list[str]) -> None:
+        (scratch, scratch_root), (store, root) = FileSystem.from_uri(source), FileSystem.from_uri(target)
+        unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
+        with store.open_output_stream(unfinished) as whole:
+            for part_name in part_names:
+                with scratch.open_input_stream(f"{scratch_root}/file_no={file_no}/{part_name}") as piece:
+                    shutil.copyfileobj(piece, whole)
+        store.move(unfinished, f"{root}/{name.format(file_no)}")
+
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                join(**file)
+            yield batch
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(parts)
+    listing = listing.select(F.regexp_extract("path", ".*/file_no=(.+)/", 1).alias("file_no"), "path")
+    part_name = F.substring_index("path", "/", -1)
+    in_order = F.sort_array(F.collect_list(F.struct(natural_order(part_name), part_name.alias("name"))))["name"]
+    # The listing is tiny but the files are not, so its partitions must not be merged.
+    spread = listing.repartition(spark.sparkContext.defaultParallelism, "file_no")
+    files = spread.groupBy("file_no").agg(in_order.alias("part_names"))
+    files.mapInArrow(join_all, files.schema.toNullable()).write.format("noop").mode("overwrite").save()

@@ -1,7 +1,11 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from configparser import ConfigParser
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -75,6 +79,34 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_declared_shape(query: str, dtypes: Sequence[tuple[str, str]], rows: Sequence[tuple]) -> None:
+    """A result must have the column names, types and key that `result_columns.ini` gives its query."""
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    columns = declared["queries"][query].split()
+    assert [f"{name}:{kind}" for name, kind in dtypes] == [column.lstrip("*") for column in columns]
+    key = [place for place, column in enumerate(columns) if column.startswith("*")]
+    assert len({tuple(row[place] for place in key) for row in rows}) == len(rows), "a key occurs twice"
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the block's jobs have `read`, `shuffled` and `written`, once it has ended."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "counted")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Stages that were skipped are the first that Spark forgets.
+        if tracker.getStageInfo(stage):
+            done = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            totals.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+
+
 def write_text(path: Path, lines: Iterable[str], encoding: str = "latin-1") -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode(encoding))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelstar.operators import joins, ordering
 from reelstar.operators.joins import PartitionedRows, Salting, fits_broadcast, lookup, measured, pruned_to
 from reelstar.operators.keys import split_repeats
-from reelstar.operators.ordering import carry_forward, leading_lines, number_in_line_order, number_sorted
+from reelstar.operators.ordering import carry_forward, join_summary, leading_lines, number_in_line_order, number_sorted
 from reelstar.operators.ranking import top_per_group
 from reelstar.operators.tables import literal_table
+from reelstar.scratch import materialize
 from tests.support import in_order, physical_plan, rows_of, session_with
 
 
@@ -50,10 +51,39 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark):
         assert ("Broadcast" in physical_plan(lookup(rows, table, ["key"]))) == is_broadcast
 
 
-@pytest.mark.parametrize("days, rows", [(0, 0), (3, 30), (joins.MAX_PRUNING_VALUES + 1, 20_000)])
-def test_pruning_keeps_every_row_that_could_match(spark, days, rows):
-    stored = spark.range(20_000).selectExpr("id % 2000 AS day")
-    assert pruned_to(stored, spark.range(days).toDF("day"), "day").count() == rows
+@pytest.mark.parametrize("days", [0, 3, 2500, 30_000])
+def test_pruning_keeps_just_the_ranges_that_could_match_however_many_values_there_are(spark, days):
+    stored = spark.range(-100_000, 100_000).toDF("day")
+    incoming = spark.range(days).selectExpr("id div 3 + 50000 * (id % 3 - 1) AS day")
+    assert rows_of(pruned_to(stored, incoming, "day")) == rows_of(incoming)
+
+
+def test_scattered_values_share_ranges_that_reach_the_scan(spark):
+    stored, incoming = materialize(spark.range(1_000_000).toDF("day")), spark.range(500).selectExpr("id * id AS day")
+    pruned = pruned_to(stored, incoming, "day")
+    assert pruned.join(incoming, "day").count() == 500 and pruned.count() < 200_000
+    assert "PushedFilters: [Or(" in physical_plan(pruned)
+
+
+def test_shards_grow_with_the_rows_so_that_no_hot_key_is_left_out(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_SHARDS", 12)
+    rows = skewed.withColumn("key", F.col("id") % 3)
+    salting = Salting(rows, ["key"])
+    shards = salting.deal(rows).groupBy("key").agg(F.count_distinct("_shard"))
+    assert all(3 <= count <= 6 for _, count in rows_of(shards))
+
+
+def test_a_summary_obeys_the_broadcast_limit(spark, unbroadcast_spark):
+    for session, is_broadcast in [(spark, True), (unbroadcast_spark, False)]:
+        rows = session.range(20).selectExpr("id div 10 AS chunk")
+        joined = join_summary(rows, session.range(2).selectExpr("id AS chunk", "-id AS fact"), ["chunk"])
+        assert rows_of(joined) == [(0, 0)] * 10 + [(1, -1)] * 10
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
+def test_measuring_counts_the_elements_of_arrays(spark):
+    _, size = measured(spark.range(10).selectExpr("array_repeat(binary(repeat('x', 92)), 10) AS blobs"))
+    assert 10_000 < size < 11_000
 
 
 def test_measuring_counts_nested_text(spark):
@@ -63,8 +93,9 @@ def test_measuring_counts_nested_text(spark):
 
 @pytest.fixture
 def lines(monkeypatch):
-    """Lines of three files, with gaps, cut into chunks of eight line numbers."""
+    """Lines of three files, with gaps, cut into chunks of eight line numbers and sections of four chunks."""
     monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 3)
+    monkeypatch.setattr(ordering, "SECTION_CHUNK_BITS", 2)
     chance = random.Random(0)
     positions = sorted({(chance.choice([-1, 4, 9]), chance.randrange(-100, 300)) for _ in range(600)})
     return [(*position, chance.random() < 0.06, chance.choice([None, 1, 2, 3])) for position in positions]

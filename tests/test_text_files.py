@@ -97,12 +97,28 @@ def test_a_written_folder_is_read_back_in_file_order(spark, tmp_path):
     assert [text for _, text in rows_of(lines)] == ["-10", "-2", "0", "9", "10"]
 
 
-@pytest.mark.parametrize("store_joins_files", [True, False])
-def test_whole_files_replace_earlier_output(spread_spark, tmp_path, monkeypatch, store_joins_files):
-    assert filesystem.can_concatenate(spread_spark, str(tmp_path))
-    monkeypatch.setattr(filesystem, "can_concatenate", lambda spark, path: store_joins_files)
+def test_whole_files_replace_earlier_output(spread_spark, tmp_path):
     write_text(tmp_path / "out_9.txt", ["earlier"])
     files = {1: sample_lines("a", 100), 2: ["only"]}
     write_files(literal_table(spread_spark, numbered(files)[::-1], LINE_SCHEMA), str(tmp_path), "out_{}.txt", LATIN_1)
     written = {path.name: path.read_text("latin-1").split("\n")[:-1] for path in visible_files(tmp_path)}
     assert written == {"out_1.txt": files[1], "out_2.txt": files[2]}
+
+
+def test_executors_alone_handle_the_parts_of_whole_files(spread_spark, tmp_path, monkeypatch):
+    resolve, touched = filesystem._resolve, []
+    monkeypatch.setattr(filesystem, "_resolve", lambda spark, path: touched.append(path) or resolve(spark, path))
+    rows = numbered({file_no: sample_lines("a", 30) for file_no in (-(2**40), 7)})
+    write_files(literal_table(spread_spark, rows, LINE_SCHEMA), f"{tmp_path}/a b", "out_{}.txt", LATIN_1)
+    assert len(visible_files(tmp_path / "a b")) == 2
+    assert [path for path in touched if "file_no=" in path or "out_" in path] == []
+
+
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_bytes_like_a_byte_order_mark_are_latin_1_text(request, session, tmp_path):
+    mark, many = "ï»¿", sample_lines("a", 200)
+    texts = [f"{mark}1:\n2\n", f"{mark}1:\r\n2", "1:\r\n\r\n\r\n2\r\n", "a\rb\r\rc\r", mark + "\r\n".join(many)]
+    for file_no, text in enumerate(texts):
+        (tmp_path / str(file_no)).write_bytes(text.encode("latin-1"))
+    lines = read_folder(request.getfixturevalue(session), str(tmp_path), LATIN_1)
+    assert rows_of(lines.select(COLUMNS)) == numbered(dict(enumerate(map(str.splitlines, texts), start=1)))
