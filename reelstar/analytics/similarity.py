@@ -4,22 +4,29 @@
 active or popular.
 """
 
+import math
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.cooccurrence import both_directions, cooccurrences
-from reelstar.operators.joins import lookup, lookup_both, measured
+from reelstar.operators.cooccurrence import Screen, both_directions, cooccurrences
+from reelstar.operators.joins import SHARD_ROWS, lookup, lookup_both, measured, task_count
 from reelstar.operators.keys import split_repeats
+from reelstar.operators.ordering import number_sorted
 from reelstar.operators.ranking import top_per_group
-from reelstar.scratch import checkpoint, materialize
+from reelstar.scratch import checkpoint, materialize, materialize_measured
 
 LIKED = "rating_value >= 4"
 
-# Two accounts with a Jaccard index of 0.6 agree in at least two bands 99 times in 100. At 0.1 it is
-# one time in 90,000.
-MINHASH_BANDS = 48
-MINHASH_BAND_WIDTH = 4
 MIN_AGREEING_BANDS = 2
+MAX_MISSED_SHARE = 1 / 80
+USUAL_BANDS = 64
+WIDEST_BAND = 8
+
+# Tests inside tasks use floats. They let near misses pass, for the exact test that follows.
+_SLACK = 1 + 1e-9
 
 # All bands in one aggregation would be too wide for Spark's code generation.
 _BANDS_PER_BATCH = 8
@@ -27,7 +34,7 @@ _BANDS_PER_BATCH = 8
 
 def similar_movies(votes: DataFrame, k: int = 10, min_customers: int = 10) -> DataFrame:
     """For each movie, the `k` movies whose ratings by their common customers correlate best, above zero."""
-    pairs = cooccurrences(materialize(votes), "customer_id", "movie_id", min_customers, "rating_value")
+    pairs = cooccurrences(materialize(votes), "customer_id", "movie_id", min_customers, "rating_value", top=k)
     moments = pairs.selectExpr(
         "member_a",
         "member_b",
@@ -52,9 +59,11 @@ def similar_movies(votes: DataFrame, k: int = 10, min_customers: int = 10) -> Da
 def also_liked(votes: DataFrame, min_support: int = 5) -> DataFrame:
     """Association rules between two movies that are liked together more often than chance would have it."""
     likes = materialize(votes.where(LIKED).select("customer_id", "movie_id"))
-    fans = likes.groupBy("movie_id").agg(F.count("*").alias("fans"))
-    pairs = lookup_both(cooccurrences(likes, "customer_id", "movie_id", min_support), "member", fans)
-    pairs = pairs.withColumn("customers", likes.agg(F.count_distinct("customer_id")).scalar())
+    fans = checkpoint(likes.groupBy("movie_id").agg(F.count("*").alias("fans")))
+    customers = likes.select("customer_id").distinct().count()
+    lifted = Screen(fans, lambda shared, fans_a, fans_b: _SLACK * shared * customers > fans_a * fans_b)
+    pairs = lookup_both(cooccurrences(likes, "customer_id", "movie_id", min_support, screen=lifted), "member", fans)
+    pairs = pairs.withColumn("customers", F.lit(customers))
     above_chance = pairs.where("CAST(shared AS decimal(19)) * customers > CAST(fans_a AS decimal(19)) * fans_b")
     rules = above_chance.selectExpr(
         "stack(2, member_a, member_b, fans_a, member_b, member_a, fans_b) AS (movie_id, other_movie_id, fans)",
@@ -64,25 +73,43 @@ def also_liked(votes: DataFrame, min_support: int = 5) -> DataFrame:
     return rules.selectExpr("movie_id", "other_movie_id", "support", "support / fans AS confidence", "lift")
 
 
-def recommend_from_co_likes(votes: DataFrame, k: int = 5, neighbours: int = 10, min_weight: int = 2) -> DataFrame:
-    """For each customer, `k` unrated movies from among the `neighbours` of the movies they like.
+def recommend_from_co_likes(
+    votes: DataFrame, k: int = 5, neighbours: int = 10, min_weight: int = 2, customers: DataFrame | None = None
+) -> DataFrame:
+    """For each customer, or each of `customers`, `k` unrated movies from among the `neighbours` of those they like.
 
     A neighbour's weight is the number of customers who like both, and a candidate's weights are summed.
     """
     votes = materialize(votes)
     likes = votes.where(LIKED).selectExpr("customer_id", "movie_id AS liked_id")
-    weights = both_directions(cooccurrences(likes, "customer_id", "liked_id", min_weight), "liked_id", "movie_id")
+    pairs = cooccurrences(likes, "customer_id", "liked_id", min_weight, top=neighbours)
+    weights = both_directions(pairs, "liked_id", "movie_id")
     nearest = top_per_group(weights, "liked_id", neighbours, [F.desc("shared"), "movie_id"]).drop("place")
+    if customers is not None:
+        likes = lookup(likes, customers, ["customer_id"], "left_semi")
     suggested = lookup(likes, nearest, ["liked_id"]).groupBy("customer_id", "movie_id")
     unrated = suggested.agg(F.sum("shared").alias("score")).join(votes, ["customer_id", "movie_id"], "left_anti")
     return top_per_group(unrated, "customer_id", k, [F.desc("score"), "movie_id"])
 
 
+def recommend_most_liked(votes: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """For each of the distinct `customers`, the `k` most-liked movies that they have not rated.
+
+    Someone who has rated n movies finds them among the first n + k of the chart, so the work stays linear.
+    """
+    scores = votes.where(LIKED).groupBy("movie_id").agg(F.count("*").alias("score"))
+    chart = number_sorted(scores, [], [F.desc("score"), "movie_id"], "rank")
+    rated = customers.join(votes.groupBy("customer_id").count(), "customer_id", "left")
+    ranks = rated.selectExpr("customer_id", f"explode(sequence(1, coalesce(count, 0) + {k:d})) AS rank")
+    unrated = lookup(ranks, chart, ["rank"]).join(votes, ["customer_id", "movie_id"], "left_anti")
+    return top_per_group(unrated, "customer_id", k, ["rank"]).drop("rank")
+
+
 def similar_customers(pairs: DataFrame, min_movies: int = 20, min_jaccard: float = 0.6) -> DataFrame:
     """Accounts whose sets of movies are nearly the same, from distinct `customer_id`, `movie_id` pairs.
 
     MinHash bands propose candidates, whose overlap is then counted exactly. So every figure is exact, but
-    about one pair in a hundred is missed at an index of 0.6; fewer above it, and more below. Of accounts
+    up to `MAX_MISSED_SHARE` of the pairs right at `min_jaccard` are missed, and fewer above it. Of accounts
     with the very same set only one takes part in the search, and the others inherit its results.
     """
     pairs = materialize(pairs)
@@ -101,19 +128,59 @@ def similar_customers(pairs: DataFrame, min_movies: int = 20, min_jaccard: float
     )
 
 
+def minhash_bands(min_jaccard: float) -> tuple[int, int]:
+    """The number and width of bands that miss `MAX_MISSED_SHARE` at most of the pairs at `min_jaccard`.
+
+    Wider bands propose fewer wrong pairs, so these are the widest of which `USUAL_BANDS` suffice.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"Expected a Jaccard index in (0, 1], got {min_jaccard}")
+
+    def missed(bands: int, agreement: float) -> float:
+        too_few = range(MIN_AGREEING_BANDS)
+        return sum(math.comb(bands, n) * agreement**n * (1 - agreement) ** (bands - n) for n in too_few)
+
+    for width in range(WIDEST_BAND, 0, -1):
+        if missed(USUAL_BANDS, min_jaccard**width) <= MAX_MISSED_SHARE:
+            break
+    counts = count(_BANDS_PER_BATCH, _BANDS_PER_BATCH)
+    return next(bands for bands in counts if missed(bands, min_jaccard**width) <= MAX_MISSED_SHARE), width
+
+
 def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
     """The candidate pairs that reach `min_jaccard`, with both sizes and their `common_movies`."""
     threshold = f"{min_jaccard:.10f}BD"
-    agreeing = cooccurrences(materialize(_minhash_buckets(sets)), "bucket", "customer_id", MIN_AGREEING_BANDS)
-    candidates = lookup_both(agreeing.drop("shared"), "member", sizes)
-    candidates = materialize(candidates.where(f"least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)"))
-
-    probes = candidates.join(sets.withColumnRenamed("customer_id", "member_a"), "member_a")
+    buckets = materialize(_minhash_buckets(sets, *minhash_bands(min_jaccard)))
+    alike = Screen(sizes, lambda _, a, b: _SLACK * np.minimum(a, b) >= min_jaccard * np.maximum(a, b))
+    agreeing = cooccurrences(buckets, "bucket", "customer_id", MIN_AGREEING_BANDS, screen=alike)
+    smaller_first = lookup_both(agreeing.drop("shared"), "member", sizes).selectExpr(
+        "IF(size_a <= size_b, member_a, member_b) AS member_a",
+        "IF(size_a <= size_b, member_b, member_a) AS member_b",
+        "least(size_a, size_b) AS size_a",
+        "greatest(size_a, size_b) AS size_b",
+    )
+    candidates = smaller_first.where(f"size_a >= {threshold} * size_b")
+    probes = _with_first_members_movies(candidates, sets.withColumnRenamed("customer_id", "member_a"))
     hits = probes.join(sets.withColumnRenamed("customer_id", "member_b"), ["member_b", "movie_id"], "left_semi")
     overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("common_movies"))
     return overlaps.where(f"common_movies >= {threshold} * (size_a + size_b - common_movies)")
 
 
+def _with_first_members_movies(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """An account's candidates times its movies may be very many rows, so it is salted by that product."""
+    candidates, totals = materialize_measured(candidates, probes=F.coalesce(F.sum("size_a"), F.lit(0)))
+    shards = F.expr(f"int(least(count(*), ceil(sum(size_a) / {SHARD_ROWS}))) AS shards")
+    hot, size = measured(candidates.groupBy("member_a").agg(shards).where("shards > 1"))
+    tasks, key = task_count(sets.sparkSession, totals["probes"]), ["member_a", "shard"]
+
+    def sharded(rows: DataFrame, shard: str) -> DataFrame:
+        counted = lookup(rows, hot, ["member_a"], "left", size).fillna({"shards": 1})
+        return counted.withColumn("shard", F.expr(shard)).drop("shards")
+
+    dealt = sharded(candidates, "pmod(hash(member_b), shards)").repartition(tasks, *key)
+    return dealt.join(sharded(sets, "explode(sequence(0, shards - 1))").hint("merge"), key).drop("shard")
+
+
 def _with_copies(overlaps: DataFrame, copies: DataFrame) -> DataFrame:
     """Extend the overlaps of original accounts to their exact copies, which also overlap each other."""
     families = copies.selectExpr("kept_customer_id", "explode(array(customer_id, kept_customer_id))").distinct()
@@ -131,14 +198,14 @@ def _with_copies(overlaps: DataFrame, copies: DataFrame) -> DataFrame:
     return pairs.where("NOT one_family OR member_a < member_b")
 
 
-def _minhash_buckets(sets: DataFrame) -> DataFrame:
+def _minhash_buckets(sets: DataFrame, bands: int, width: int) -> DataFrame:
     """One `bucket` per customer and band. Customers share it if all that band's minimum hashes agree."""
 
     def bucket(band: int) -> str:
-        numbers = range(band * MINHASH_BAND_WIDTH, (band + 1) * MINHASH_BAND_WIDTH)
+        numbers = range(band * width, (band + 1) * width)
         return f"xxhash64({', '.join(f'min(xxhash64(token ^ {number}))' for number in numbers)})"
 
-    batches = sets.withColumn("batch", F.expr(f"explode(sequence(1, {MINHASH_BANDS // _BANDS_PER_BATCH}))"))
+    batches = sets.withColumn("batch", F.expr(f"explode(sequence(1, {bands // _BANDS_PER_BATCH}))"))
     tokens = batches.withColumn("token", F.xxhash64("batch", "movie_id")).groupBy("customer_id", "batch")
     buckets = tokens.agg(F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_BATCH)))}) AS buckets"))
     return buckets.select("customer_id", F.explode("buckets").alias("bucket"))

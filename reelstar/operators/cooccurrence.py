@@ -2,33 +2,35 @@
 
 A self-join would put every pair of every group through a shuffle. Instead the counts are computed as a
 sparse matrix product. Members are hashed into blocks, each task multiplies one block by another (a
-tile), and only the pairs that reach the threshold leave the task. Two kinds of skew get their own care:
+tile), and only the pairs that the caller can use leave the task. Two kinds of skew get their own care:
 
 - The tiles of a very popular member are cut into shards by group, and their partial counts are added up.
 - A giant group, whose pairs outweigh those of all smaller groups together, stays out of the product.
   It is counted afterwards, for just the pairs that the other groups bring within reach of the threshold.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import lookup, task_count
-from reelstar.operators.tile_products import multiply_tile, output_columns
+from reelstar.operators.joins import lookup, size_in_bytes, task_count
+from reelstar.operators.ranking import top_per_group
+from reelstar.operators.tile_products import PairTest, best_pairs, multiply_tile, output_columns
 from reelstar.scratch import checkpoint_measured, materialize
 
 TASK_ENTRIES = 4_000_000
 TASK_PRODUCTS = 200_000_000
-MIN_BLOCKS = 4
+BLOCK_COUNTS = [round(4 * 1.5**step) for step in range(30)]
 MIN_BLOCK_MEMBERS = 4096
-MIN_GIANT_SIZE = 2000
 
 # About this many products can be computed inside a task in the time it takes to shuffle one pair.
 PRODUCTS_PER_SHUFFLED_PAIR = 64
+# And about this many in the time it takes to start the further jobs that giant groups need.
+GIANT_PASS_PRODUCTS = 4_000_000
 
 # Tiles are few and heavy. Spare partitions keep two of them from being hashed into the same one.
 PARTITIONS_PER_TASK = 4
@@ -36,40 +38,74 @@ PARTITIONS_PER_TASK = 4
 _TILE = ["row_block", "column_block", "shard"]
 
 
+class Screen(NamedTuple):
+    """A `test` that every wanted pair passes, and a table of each member and the weight that it is given."""
+
+    weights: DataFrame
+    test: PairTest
+
+
 class _Work(NamedTuple):
-    """The giant groups, and the entries and products of all other groups."""
+    """The giant groups, and the entries and products of all other groups.
+
+    `copies` tells, for each of the `BLOCK_COUNTS`, about how many entries all tiles together would get. A group
+    reaches no more blocks than it has members.
+    """
 
     giants: list[int]
     entries: int
     products: float
-
-
-def cooccurrences(rows: DataFrame, group: str, member: str, min_shared: int, value: str | None = None) -> DataFrame:
+    copies: list[float]
+
+    def without(self, group: int, size: int) -> "_Work":
+        copies = [total - size * min(size, count) for total, count in zip(self.copies, BLOCK_COUNTS, strict=True)]
+        return _Work([*self.giants, group], self.entries - size, max(0, self.products - size**2), copies)
+
+
+def cooccurrences(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    min_shared: int,
+    value: str | None = None,
+    top: int | None = None,
+    screen: Screen | None = None,
+) -> DataFrame:
     """Every pair `member_a`, `member_b` with at least `min_shared` groups in common, in one direction.
 
     `rows` is a stored table with one row per group and member, both integers. The result has the number
     of `shared` groups. With a small integer `value` it also has, over those groups, each side's sum and
     sum of squares (`sum_a`, `squares_a`, and so on) and the sum of `products`.
+
+    A caller that wants only each member's `top` partners, as `best_pairs` ranks them, or only the pairs that
+    pass a `screen`, can say so. Most other pairs then never leave their task, but some may.
     """
     values = [f"{value} AS value"] if value else []
     entries = rows.selectExpr(f"{group} AS group", f"{member} AS member", *values)
     members = entries.groupBy("member").agg(F.count("*").alias("entries")).where(F.col("entries") >= min_shared)
     members, totals = checkpoint_measured(members, members=F.count("*"), entries=F.sum("entries"))
     groups = lookup(entries, members, ["member"], "left_semi").groupBy("group").agg(F.count("*").alias("size"))
-    groups, work = _measure_work(groups.where("size > 1"), min_shared)
+    groups, work = _measure_work(groups.where("size > 1"), min_shared, None if value else top)
 
-    block_count = _block_count(totals["members"], work)
+    block_count, copies = _block_count(totals["members"], work)
     is_giant = F.col("group").isin(work.giants)
     ordinary = entries.where(~is_giant)
     if 2 * work.entries < (totals["entries"] or 0):
         # Most entries are alone in their group, so it pays to drop them before they are packed.
         ordinary = lookup(ordinary, groups.select("group"), ["group"], "left_semi")
-    baskets = _baskets_by_tile(lookup(ordinary, _blocks(members, block_count), ["member"]))
-    partitions = PARTITIONS_PER_TASK * task_count(rows.sparkSession, min(work.entries * block_count, work.products))
-    pairs = _multiply(baskets.repartition(partitions, *_TILE), min_shared - len(work.giants))
-    if work.giants:
-        pairs = _add_giants(pairs, entries.where(is_giant))
-    return pairs.where(F.col("shared") >= min_shared)
+    if screen:
+        members = members.join(screen.weights.toDF("member", "weight"), "member")
+    blocks = _blocks(members, block_count, reach=copies / block_count / max(work.entries, 1))
+    blocks, placed = checkpoint_measured(blocks, sharded=F.expr("any(block.shards > 1)"), size=size_in_bytes(blocks))
+    baskets = _baskets_by_tile(lookup(ordinary, blocks, ["member"], table_bytes=placed["size"]))
+    baskets = baskets.repartition(PARTITIONS_PER_TASK * task_count(rows.sparkSession, copies), *_TILE)
+
+    if not work.giants:
+        return _multiply(baskets, placed["sharded"], min_shared, top, screen.test if screen else None)
+    pairs = _multiply(baskets, placed["sharded"], max(1, min_shared - len(work.giants)))
+    if len(work.giants) >= min_shared:
+        pairs = _with_stand_ins(pairs, entries.where(is_giant), min_shared, top)
+    return _add_giants(pairs, entries.where(is_giant)).where(F.col("shared") >= min_shared)
 
 
 def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -78,35 +114,44 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(ends, "*").drop("member_a", "member_b")
 
 
-def _measure_work(groups: DataFrame, min_shared: int) -> tuple[DataFrame, _Work]:
-    """Checkpoint the group sizes and choose the giants.
+def _measure_work(groups: DataFrame, min_shared: int, top: int | None) -> tuple[DataFrame, _Work]:
+    """Checkpoint the group sizes, and take as many of the largest groups for giants as makes the work cheapest.
 
     Each giant lowers the threshold inside the tasks by one, so more of the other groups' pairs leave them:
-    roughly one in `threshold ** 2`. A group is a giant only if its own products would cost more than that.
+    roughly one in `threshold ** 2`. Once there are `min_shared` giants, they alone make pairs qualify. If all
+    pairs are wanted, these are the result and nothing can be saved. For the `top` ones, `_with_stand_ins` can.
     """
-    groups, totals = checkpoint_measured(groups, entries=F.sum("size"), products=F.sum(F.pow("size", 2)))
-    work = remaining = _Work([], totals["entries"] or 0, totals["products"] or 0)
-    large = groups.where(F.col("size") >= MIN_GIANT_SIZE).orderBy(F.desc("size"), "group")
-    for group, size in large.take(min_shared - 1):
-        remaining = _Work([*remaining.giants, group], remaining.entries - size, max(0, remaining.products - size**2))
-        threshold = min_shared - len(remaining.giants)
-        if size**2 >= PRODUCTS_PER_SHUFFLED_PAIR * remaining.products / threshold**2:
-            work = remaining
-    return groups, work
-
-
-def _block_count(members: int, work: _Work) -> int:
-    """Every further block copies the entries once more, so take just enough for an average tile to fit a task."""
-    for_memory = min(4 * work.entries / TASK_ENTRIES, members / MIN_BLOCK_MEMBERS)
-    for_time = math.sqrt(work.products / TASK_PRODUCTS)
-    return math.ceil(max(MIN_BLOCKS, for_memory, for_time))
-
-
-def _blocks(members: DataFrame, block_count: int) -> DataFrame:
-    """Each member's `block`: its `number`, and the count of `shards` that its tiles need."""
+    copies = F.expr(f"array({', '.join(f'coalesce(sum(size * least(size, {n}D)), 0)' for n in BLOCK_COUNTS)})")
+    groups, totals = checkpoint_measured(groups, entries=F.sum("size"), products=F.sum(F.pow("size", 2)), copies=copies)
+    whole = _Work([], totals["entries"] or 0, totals["products"] or 0, totals["copies"])
+
+    def cost(work: _Work) -> float:
+        giants = len(work.giants)
+        shuffled = work.products / max(1, min_shared - giants) ** 2
+        if giants >= min_shared:
+            shuffled += (whole.entries - work.entries) * (top + 1) * 2 ** (giants - 1)
+        return work.products + (GIANT_PASS_PRODUCTS + PRODUCTS_PER_SHUFFLED_PAIR * shuffled if giants else 0)
+
+    # Stand-ins double with every giant, so more of them than this cannot be the cheapest choice.
+    worth_trying = min_shared - 1 + (int(whole.products).bit_length() if top else 0)
+    largest = groups.orderBy(F.desc("size"), "group").take(worth_trying)
+    return groups, min(accumulate(largest, lambda work, giant: work.without(*giant), initial=whole), key=cost)
+
+
+def _block_count(members: int, work: _Work) -> tuple[int, float]:
+    """The fewest blocks with which an average tile fits a task, and the entries of all tiles together."""
+    for count, copies in zip(BLOCK_COUNTS, work.copies, strict=True):
+        fits_memory = 4 * copies / count**2 <= TASK_ENTRIES or members / count <= MIN_BLOCK_MEMBERS
+        if fits_memory and work.products / count**2 <= TASK_PRODUCTS:
+            break
+    return count, copies
+
+
+def _blocks(members: DataFrame, block_count: int, reach: float) -> DataFrame:
+    """Each member's `block`: its `number`, and the `shards` needed by a tile with the share `reach` of its entries."""
     placed = members.withColumn("number", F.pmod(F.hash("member"), block_count))
-    shards = F.ceil(2 * F.sum("entries").over(Window.partitionBy("number")) / TASK_ENTRIES).cast("int")
-    return placed.select("member", F.struct("number", shards.alias("shards")).alias("block"))
+    shards = F.ceil(2 * reach * F.sum("entries").over(Window.partitionBy("number")) / TASK_ENTRIES).cast("int")
+    return placed.withColumn("block", F.struct("number", shards.alias("shards"))).drop("number", "entries")
 
 
 def _baskets_by_tile(entries: DataFrame) -> DataFrame:
@@ -127,16 +172,42 @@ def _baskets_by_tile(entries: DataFrame) -> DataFrame:
     )
 
 
-def _multiply(baskets: DataFrame, min_shared: int) -> DataFrame:
+def _multiply(
+    baskets: DataFrame, any_sharded: bool, min_shared: int, top: int | None = None, test: PairTest | None = None
+) -> DataFrame:
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_block, column_block, shard = (part.as_py() for part in key)
-        # A shard sees only some of the groups, so it cannot tell yet which pairs fall short.
-        threshold = min_shared if shard is None else 1
-        yield from multiply_tile(pa.Table.from_batches(batches), row_block == column_block, threshold)
+        tile = pa.Table.from_batches(batches)
+        if shard is None:
+            strips = multiply_tile(tile, row_block == column_block, min_shared, test)
+            strips = best_pairs(strips, top) if top else strips
+        else:
+            # A shard sees only some of the groups, so it cannot tell yet which pairs fall short.
+            strips = multiply_tile(tile, row_block == column_block, 1)
+        for strip in strips:
+            yield strip.append_column("is_partial", pa.repeat(shard is not None, len(strip)))
+
+    columns = output_columns("value" in baskets.schema["basket"].dataType.elementType.names)
+    schema = ", ".join([*(f"{name} bigint" for name in columns), "is_partial boolean"])
+    pairs = baskets.groupBy(*_TILE).applyInArrow(multiply, schema)
+    if not any_sharded:
+        return pairs.select(columns)
+    pairs = materialize(pairs)
+    added_up = _add_up(pairs.where("is_partial").select(columns)).where(F.col("shared") >= min_shared)
+    return pairs.where("NOT is_partial").select(columns).union(added_up)
 
-    with_values = "value" in baskets.schema["basket"].dataType.elementType.names
-    schema = ", ".join(f"{name} bigint" for name in output_columns(with_values))
-    return _add_up(baskets.groupBy(*_TILE).applyInArrow(multiply, schema))
+
+def _with_stand_ins(pairs: DataFrame, entries: DataFrame, min_shared: int, top: int) -> DataFrame:
+    """Add, with a count of 0, the pairs that the giant groups alone could bring among a member's `top` partners.
+
+    Members that are in the same giant groups tie, and ties go to the lowest. So the first few stand in for them all.
+    """
+    memberships = entries.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("giants"))
+    stand_ins = top_per_group(memberships.where(F.size("giants") >= min_shared), "giants", top + 1, ["member"])
+    met = lookup(entries, stand_ins.selectExpr("explode(giants) AS group", "member AS member_b"), ["group"])
+    both = pairs.union(met.selectExpr("member", "member_b", "0L").where("member != member_b"))
+    ends = "least(member_a, member_b) AS member_a", "greatest(member_a, member_b) AS member_b"
+    return _add_up(both.selectExpr(*ends, "shared"))
 
 
 def _add_giants(pairs: DataFrame, entries: DataFrame) -> DataFrame:

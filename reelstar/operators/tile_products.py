@@ -1,7 +1,7 @@
 """The work of one co-occurrence task: a sparse matrix product over one tile, in NumPy."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +13,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STRIP_PRODUCTS = 1 << 20
 VALUE_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
 
+# From the shared groups and the two weights of pairs, to whether each pair is wanted.
+PairTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def output_columns(with_values: bool) -> list[str]:
     return ["member_a", "member_b", "shared", *(VALUE_SUMS if with_values else ())]
 
 
-def multiply_tile(baskets: pa.Table, on_diagonal: bool, min_shared: int) -> Iterator[pa.RecordBatch]:
+def multiply_tile(
+    baskets: pa.Table, on_diagonal: bool, min_shared: int, test: PairTest | None = None
+) -> Iterator[pa.RecordBatch]:
     """Count the groups shared by each row member and column member of a tile, keeping `min_shared` or more.
 
     `baskets` has `group`, `is_row` and `basket`, a list of entries ascending by `member`, with or without a
     `value`. On the diagonal every member is both a row and a column, and each pair is produced once.
-    Rows are taken in strips of bounded work.
+    Rows are taken in strips of bounded work. With a `test`, entries also have their member's `weight`.
     """
     baskets = baskets.sort_by([("group", "ascending"), ("is_row", "descending")])
     lists = baskets["basket"].combine_chunks()
@@ -32,6 +37,9 @@ def multiply_tile(baskets: pa.Table, on_diagonal: bool, min_shared: int) -> Iter
     values = entries["value"].to_numpy() if "value" in entries.column_names else None
     encoded = entries["member"].dictionary_encode()
     members, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    weights = np.zeros(len(members))
+    if test:
+        weights[codes] = entries["weight"].to_numpy()
 
     # In this order a row entry's partners are one stretch of entries, which runs to the end of its group.
     rows = np.flatnonzero(is_row)
@@ -45,6 +53,8 @@ def multiply_tile(baskets: pa.Table, on_diagonal: bool, min_shared: int) -> Iter
             codes[left] * len(members) + codes[right], return_inverse=True, return_counts=True
         )
         kept = shared >= min_shared
+        if test:
+            kept &= test(shared, weights[cells // len(members)], weights[cells % len(members)])
         columns = [members[cells[kept] // len(members)], members[cells[kept] % len(members)], shared[kept]]
         if values is not None:
             a, b = values[left].astype(np.float64), values[right].astype(np.float64)
@@ -52,6 +62,37 @@ def multiply_tile(baskets: pa.Table, on_diagonal: bool, min_shared: int) -> Iter
         yield pa.record_batch(columns, names=output_columns(values is not None))
 
 
+def best_pairs(strips: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Of a tile's pairs, those that are among the `k` best of their first member or of their second.
+
+    Pairs rank by the correlation of their values to nine places, if they have values, then by shared groups,
+    then by the lowest partner.
+    """
+    held, limit = [], STRIP_PRODUCTS
+    for strip in strips:
+        held.append(strip)
+        if sum(map(len, held)) > limit:
+            held = [_trimmed(pa.concat_batches(held), k)]
+            limit = STRIP_PRODUCTS + 2 * len(held[0])
+    if held:
+        yield _trimmed(pa.concat_batches(held), k)
+
+
+def _trimmed(pairs: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    first, second, shared, *sums = (column.to_numpy() for column in pairs.columns)
+    merits = [-shared]
+    if sums:
+        a, b, squares_a, squares_b, products = (column.astype(np.float64) for column in sums)
+        spread = np.sqrt((shared * squares_a - a * a) * (shared * squares_b - b * b))
+        merits.append(-np.round((shared * products - a * b) / np.where(spread > 0, spread, np.inf), 9))
+    kept = np.zeros(len(pairs), bool)
+    for member, partner in ((first, second), (second, first)):
+        order = np.lexsort((partner, *merits, member))
+        places = np.arange(len(order)) - np.searchsorted(member[order], member[order])
+        kept[order[places < k]] = True
+    return pairs.filter(kept)
+
+
 def _strips(codes: np.ndarray, work: np.ndarray) -> list[np.ndarray]:
     """Cut entries into strips of about `STRIP_PRODUCTS` work, keeping each member's entries together."""
     busy = np.flatnonzero(work)

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelstar.analytics.similarity import similar_customers
+from reelstar.analytics.similarity import minhash_bands, recommend_from_co_likes, similar_customers, similar_movies
 from reelstar.operators import cooccurrence, tile_products
-from reelstar.operators.cooccurrence import cooccurrences
+from reelstar.operators.cooccurrence import both_directions, cooccurrences
+from reelstar.operators.ranking import top_per_group
 from reelstar.operators.tables import literal_table
 from reelstar.queries.relations import approx_similar_customers
-from tests.support import physical_plan, rows_of, select
+from tests.support import VOTE_SCHEMA, counting_rows, physical_plan, rows_of, select
 
 
 def brute_force(entries, min_shared):
@@ -58,7 +60,7 @@ def test_a_tile_equals_brute_force(cells, on_diagonal, min_shared, strip_product
     [
         {},
         {"MIN_BLOCK_MEMBERS": 20, "TASK_ENTRIES": 300},
-        {"MIN_GIANT_SIZE": 50, "PRODUCTS_PER_SHUFFLED_PAIR": 1, "TASK_ENTRIES": 700},
+        {"GIANT_PASS_PRODUCTS": 2500, "PRODUCTS_PER_SHUFFLED_PAIR": 1, "TASK_ENTRIES": 700},
     ],
     ids=["plain", "sharded", "giants"],
 )
@@ -70,10 +72,67 @@ def test_cooccurrences_equal_brute_force_under_skew(unbroadcast_spark, monkeypat
     cells |= {(group, 2**62) for group in range(200)} | {(giant, m) for giant in (-1, -2) for m in range(150)}
     entries = [(*cell, chance.randint(1, 5)) for cell in sorted(cells)]
     table = literal_table(unbroadcast_spark, entries, "customer bigint, movie bigint, stars tinyint")
+    add_giants = Mock(wraps=cooccurrence._add_giants)
+    monkeypatch.setattr(cooccurrence, "_add_giants", add_giants)
     found = cooccurrences(table, "customer", "movie", 3, "stars")
     assert lower_member_first(rows_of(found)) == brute_force(entries, 3)
-    giants_were_added = "Union" in physical_plan(found)
-    assert giants_were_added == ("MIN_GIANT_SIZE" in limits)
+    assert add_giants.called == ("GIANT_PASS_PRODUCTS" in limits)
+    pairs_were_added_up = "sum(shared" in physical_plan(found)
+    assert pairs_were_added_up == bool(limits)
+
+
+def top_partners(weights, k):
+    """For each row of a matrix, the place and number of the k other columns with the highest positive weights."""
+    np.fill_diagonal(weights, 0)
+    best = np.argsort(-weights, kind="stable")[:, :k]
+    return [(row, place + 1, column) for (row, place), column in np.ndenumerate(best) if weights[row, column] > 0]
+
+
+@pytest.mark.parametrize("customers", [2, 5, 20])
+def test_long_shared_histories_give_exact_charts_without_shuffling_every_pair(spark, customers):
+    movies = 4000
+    stars = np.random.default_rng(customers).integers(4, 6, (customers, movies))
+    everything = [(customer, movie, int(value)) for (customer, movie), value in np.ndenumerate(stars)]
+    votes = literal_table(spark, [*everything, (-1, 3000, 5), (-1, 3500, 5), (-2, 3000, 5)], VOTE_SCHEMA)
+    with counting_rows(spark) as rows:
+        recommended = rows_of(recommend_from_co_likes(votes))
+        similar = [row[:3] for row in rows_of(similar_movies(votes.where("customer_id >= 0")))]
+    assert 0 < rows["shuffled"] < movies**2 / 10
+
+    assert [row[2] for row in recommended] == [3500, 0, 1, 2, 3] + [0, 1, 2, 3, 4]
+    assert [row[3] for row in recommended] == [customers + 1] + [customers] * 4 + [2 * customers] * 5
+    assert similar == (top_partners(np.corrcoef(stars.T).round(9), 10) if customers >= 10 else [])
+
+
+def test_more_giants_than_the_threshold_still_give_the_top_partners(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "GIANT_PASS_PRODUCTS", 0)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHUFFLED_PAIR", 1)
+    stand_ins = Mock(wraps=cooccurrence._with_stand_ins)
+    monkeypatch.setattr(cooccurrence, "_with_stand_ins", stand_ins)
+    liked = np.random.default_rng(0).random((103, 300)) < np.r_[[0.7] * 3, [0.02] * 100][:, None]
+    table = literal_table(spark, np.argwhere(liked).tolist(), "customer bigint, movie bigint")
+    pairs = both_directions(cooccurrences(table, "customer", "movie", 2, top=3), "movie", "other")
+    shared = liked.T.astype(int) @ liked
+    found = top_per_group(pairs, "movie", 3, [F.desc("shared"), "other"]).drop("shared")
+    assert rows_of(found) == top_partners(shared * (shared >= 2), 3) and stand_ins.called
+
+
+def test_two_customers_who_like_a_whole_large_catalogue_cost_no_quadratic_work(spark):
+    everything = spark.range(400_000).selectExpr("id % 2 AS customer", "id div 2 AS movie")
+    assert cooccurrences(everything, "customer", "movie", 2, top=1).count() == 2 * 200_000 - 3
+
+
+@pytest.mark.parametrize("min_jaccard", [0.05, 0.4, 0.6, 0.9, 1])
+def test_bands_follow_the_threshold(min_jaccard):
+    bands, width = minhash_bands(min_jaccard)
+    agreeing = np.random.default_rng(0).binomial(bands, min_jaccard**width, 100_000)
+    assert np.mean(agreeing >= 2) > 0.98
+
+
+def test_similar_customers_are_found_at_a_low_threshold_too(spark):
+    pairs = [(n, 100 * (n // 2) + 9 * (n % 2) + movie) for n in range(200) for movie in range(21)]
+    found = similar_customers(literal_table(spark, pairs, "customer_id bigint, movie_id bigint"), min_jaccard=0.4)
+    assert found.where("jaccard = 0.4").count() >= 95
 
 
 def test_a_customer_who_rated_a_whole_large_catalogue_costs_no_quadratic_work(spark):
