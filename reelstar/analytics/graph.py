@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.components import connected_components
-from reelstar.operators.joins import lookup, measured
+from reelstar.operators.joins import FIELD_BYTES, lookup, measured
 from reelstar.operators.rating_matrix import RatingMatrix
 from reelstar.operators.tables import union_labelled
-from reelstar.scratch import checkpoint, checkpoint_counted, materialize
+from reelstar.scratch import checkpoint, materialize, materialize_measured
+
+_OTHER_END = {"customer_id": "movie_id", "movie_id": "customer_id"}
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,25 +38,31 @@ def components(links: DataFrame) -> DataFrame:
 def dense_core(links: DataFrame, min_links: int = 10) -> DataFrame:
     """The largest set of nodes that each have at least `min_links` links inside it.
 
-    Nodes with too few links are peeled off, customers and movies in turn, until no movie drops out.
+    Nodes with too few links are peeled off, customers and movies in turn, until none is left to peel. A pass
+    shuffles only the links of the nodes that it removes, to subtract them from the other ends. The table of
+    links is written anew whenever half of it has gone.
     """
-    count = F.count("*").alias("core_links")
-    enough = F.col("core_links") >= min_links
-    with RatingMatrix(links) as matrix:
-        movies, remaining = matrix.movies.where(F.col("links") >= min_links), None
-        while True:
-            customers = matrix.per_customer(movies.select("movie_id"), count).where(enough)
-            previous = remaining
-            movies, remaining = checkpoint_counted(matrix.per_movie(customers, count).where(enough))
-            if remaining == previous:
-                break
-        customers = checkpoint(customers)
-
-    def with_all_links(core: DataFrame, key: str) -> DataFrame:
-        degrees = matrix.links.groupBy(key).agg(F.count("*").alias("all_links"))
-        return core.join(degrees, key).withColumnRenamed(key, "node_id")
-
-    sides = {"customer": with_all_links(customers, "customer_id"), "movie": with_all_links(movies, "movie_id")}
+    is_weak = F.col("core_links") < min_links
+    measures = {"weak": F.count_if(is_weak), "links": F.coalesce(F.sum("core_links"), F.lit(0))}
+    links, nodes, totals = materialize(links), {}, {}
+    for key in _OTHER_END:
+        degrees = links.groupBy(key).agg(F.count("*").alias("core_links"), F.count("*").alias("all_links"))
+        nodes[key], totals[key] = materialize_measured(degrees, **measures)
+    stored_links = totals["movie_id"]["links"]
+
+    while key := next((key for key in _OTHER_END if totals[key]["weak"]), None):
+        other, weak = _OTHER_END[key], nodes[key].where(is_weak).select(key)
+        cut = lookup(links, weak, [key], "left_semi", 2 * FIELD_BYTES * totals[key]["weak"])
+        nodes[key], totals[key]["weak"] = nodes[key].where(~is_weak), 0
+        hit = lookup(nodes[other], cut.groupBy(other).agg(F.count("*").alias("lost")), [other], "left")
+        remaining = hit.withColumn("core_links", F.expr("core_links - coalesce(lost, 0)")).drop("lost")
+        nodes[other], totals[other] = materialize_measured(remaining, **measures)
+        if totals[other]["weak"] and 2 * totals[other]["links"] < stored_links:
+            for end, alive in nodes.items():
+                links = lookup(links, alive.select(end), [end], "left_semi")
+            links, stored_links = materialize(links), totals[other]["links"]
+
+    sides = {key.removesuffix("_id"): core.withColumnRenamed(key, "node_id") for key, core in nodes.items()}
     return union_labelled("node_type", sides)
 
 

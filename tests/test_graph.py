@@ -7,7 +7,7 @@ from reelstar.analytics import graph
 from reelstar.operators import joins
 from reelstar.operators.tables import literal_table
 from reelstar.queries import relations
-from tests.support import VOTE_SCHEMA, assert_same_rows, rows_of, select
+from tests.support import VOTE_SCHEMA, assert_same_rows, counting_rows, rows_of, select
 
 
 def adjacency(votes):
@@ -85,6 +85,19 @@ def test_peeling_cascades_along_a_tail(unbroadcast_spark):
     assert_same_rows(found, expected_core(ring + tail, 2))
 
 
+def test_later_passes_shuffle_only_the_links_that_they_remove(spark):
+    block = [(customer, movie, 3) for customer in range(-1000, 0) for movie in (customer, customer // 2, customer ^ 1)]
+
+    def shuffled(tail_length):
+        votes = block + [(number, number - step, 3) for number in range(tail_length) for step in (0, 1)]
+        with counting_rows(spark) as rows:
+            found = rows_of(graph.dense_core(literal_table(spark, sorted(set(votes)), VOTE_SCHEMA), min_links=2))
+        assert_same_rows(found, expected_core(votes, 2))
+        return rows["shuffled"]
+
+    assert 0 < shuffled(5) - shuffled(1) < 100
+
+
 def test_pagerank_with_a_hot_movie_and_a_hot_customer(unbroadcast_spark, monkeypatch):
     monkeypatch.setattr(joins, "SHARD_ROWS", 300)
     chance = random.Random(0)
