@@ -3,23 +3,32 @@
 None of them sets a watermark, because Spark would drop the rows behind it, and ratings come years late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.analytics.reports import CHART_SIZE, best_rated, rating_totals
+from reelstar.analytics.reports import CHART_SIZE, avg_rating, rating_totals, summed_totals
 from reelstar.functions.ratios import mean
-from reelstar.operators.ranking import top_per_group
+from reelstar.operators.joins import lookup
+from reelstar.operators.ranking import top, top_per_group
 from reelstar.plans.staging import valid_rows
-from reelstar.streaming.changelog import merge
+from reelstar.scratch import checkpoint_counted, materialize
+from reelstar.streaming.changelog import append, merge, read_current, read_keys
 from reelstar.streaming.runner import StreamJob
 from reelstar.warehouse.versions import Draft
 
 DAILY_ACTIVITY = "daily_activity"
 LATE_RATINGS = "late_ratings"
+MOVIE_TOTALS = "movie_totals"
+CHART_RESERVE = "chart_reserve"
 TOP_MOVIES = "top_movies"
+WEEKLY_COUNTS = "weekly_counts"
 TRENDING_MOVIES = "trending_movies"
 SPELLS = "spells"
 
+RESERVE_PER_PLACE = 100
+
 
 def daily_activity_job(staged: DataFrame, open_days: int = 30) -> StreamJob:
     """Keep `daily_activity`. Rows delivered more than `open_days` after their day go to `late_ratings`.
@@ -34,7 +43,7 @@ def daily_activity_job(staged: DataFrame, open_days: int = 30) -> StreamJob:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         ratings = valid_rows(batch).withColumn("is_late", F.datediff("delivered_on", "full_date") > open_days)
-        draft.append(LATE_RATINGS, ratings.where("is_late").select(*batch.columns))
+        append(draft, LATE_RATINGS, ratings.where("is_late").select(*batch.columns))
 
         terms = ratings.selectExpr("full_date", *(f"{term} AS {name}" for name, term in measures.items()))
         if DAILY_ACTIVITY in draft:
@@ -46,37 +55,72 @@ def daily_activity_job(staged: DataFrame, open_days: int = 30) -> StreamJob:
 
 
 def top_movies_job(staged: DataFrame, movies: DataFrame, k: int = CHART_SIZE, min_ratings: int = 20) -> StreamJob:
-    """Keep the chart `top_movies`. The stream's state is one count and one sum per movie."""
+    """Keep the chart `top_movies`, from the changelog table `movie_totals`.
+
+    A mean can fall, so the chart is drawn from a longer reserve, which holds every movie that ranks as high
+    as its last one. A batch looks only at the reserve and the movies that it changes. All totals are read again
+    only when so many have fallen out of the reserve that it no longer fills the chart.
+    """
+    capacity = RESERVE_PER_PLACE * k
 
-    def update(totals: DataFrame, draft: Draft) -> None:
-        draft.replace(TOP_MOVIES, best_rated(totals, movies, k))
+    def ranked(listed_totals: DataFrame) -> DataFrame:
+        eligible = listed_totals.where(F.col("total_ratings") >= min_ratings)
+        standing = F.expr("struct(avg_rating, total_ratings, ~movie_id AS seniority)")
+        return eligible.select(*movies.columns, "total_ratings", avg_rating()).withColumn("standing", standing)
 
-    eligible = rating_totals(valid_rows(staged), ["movie_id"]).where(F.col("total_ratings") >= min_ratings)
-    return StreamJob(eligible, update, "complete")
+    def best(contenders: DataFrame) -> tuple[DataFrame, int]:
+        return checkpoint_counted(contenders.orderBy(F.desc("standing")).limit(capacity))
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        incoming = rating_totals(valid_rows(batch), ["movie_id"])
+        changed = merge(draft, MOVIE_TOTALS, incoming, ["movie_id"], _summed_per_movie, "movie_id")
+        contenders, holds_all = ranked(lookup(movies, changed, ["movie_id"])), True
+        if CHART_RESERVE in draft:
+            before = draft.read(CHART_RESERVE)
+            holds_all = before.where("NOT holds_all").isEmpty()
+            contenders = contenders.unionByName(before.drop("holds_all").join(changed, "movie_id", "left_anti"))
+            if not holds_all:
+                contenders = contenders.where(F.col("standing") >= before.agg(F.min("standing")).scalar())
+        reserve, size = best(contenders)
+        if size < k and not holds_all:
+            (reserve, size), holds_all = best(ranked(read_current(draft, MOVIE_TOTALS).join(movies, "movie_id"))), True
+        draft.replace(CHART_RESERVE, reserve.withColumn("holds_all", F.lit(holds_all and size < capacity)))
+        draft.replace(TOP_MOVIES, top(reserve, k, [F.desc("standing")]).drop("standing"))
+
+    return StreamJob(staged, update)
 
 
 def trending_movies_job(staged: DataFrame, k: int = 5, weeks: int = 4) -> StreamJob:
     """Keep `trending_movies`: the most-rated movies of every window of `weeks` that starts on a Monday.
 
-    The stream's state counts each movie in each window. Counts only grow, so a window's new leaders are
-    among its old leaders and the leaders of the counts that the batch changed.
+    The changelog table `weekly_counts` has one count per movie and week, from which a batch adds up the windows
+    that it touches. Counts only grow, so a window's new leaders are among its old ones and those of the batch.
     """
+    # Weeks are the day numbers of their Mondays. The bounds of `F.window` are instants, and shift with the time zone.
+    key, span = ["week", "movie_id"], 7 * (weeks - 1)
+    windows = F.expr(f"explode(sequence(week - {span:d}, week, 7))")
+
+    def summed(counts: DataFrame, period: str = "week") -> DataFrame:
+        return counts.groupBy(period, "movie_id").agg(F.sum("total_ratings").alias("total_ratings"))
 
     def leaders(counts: DataFrame) -> DataFrame:
         return top_per_group(counts, "window_start", k, [F.desc("total_ratings"), "movie_id"])
 
-    def update(changed: DataFrame, draft: Draft) -> None:
-        chart = leaders(changed)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        week = "unix_date(trunc(full_date, 'week')) AS week"
+        incoming = valid_rows(batch).selectExpr(week, "movie_id", "1L AS total_ratings")
+        changed = merge(draft, WEEKLY_COUNTS, incoming, key, summed, "week")
+        around = changed.selectExpr(f"explode(sequence(week - {span:d}, week + {span:d}, 7)) AS week", "movie_id")
+        nearby = read_keys(draft, WEEKLY_COUNTS, materialize(around.distinct()), "week")
+        # Windows at the edges are counted only in part. A count that is too low cannot displace a true leader.
+        counts = summed(nearby.withColumn("first_week", windows), "first_week")
+        chart = leaders(counts.withColumn("window_start", F.date_from_unix_date("first_week")).drop("first_week"))
         if TRENDING_MOVIES in draft:
             contenders = chart.unionByName(draft.read(TRENDING_MOVIES)).groupBy("window_start", "movie_id")
             chart = leaders(contenders.agg(F.max("total_ratings").alias("total_ratings")))
         draft.replace(TRENDING_MOVIES, chart)
 
-    # Date arithmetic rather than `F.window`, whose boundaries are instants and shift with the time zone.
-    mondays = F.array(*(F.date_sub(F.trunc("full_date", "week"), 7 * week) for week in range(weeks)))
-    windowed = valid_rows(staged).select(F.explode(mondays).alias("window_start"), "movie_id")
-    counts = windowed.groupBy("window_start", "movie_id").agg(F.count("*").alias("total_ratings"))
-    return StreamJob(counts, update, "update")
+    return StreamJob(staged, update)
 
 
 def customer_spells_job(staged: DataFrame, quiet_days: int = 30) -> StreamJob:
@@ -88,7 +132,7 @@ def customer_spells_job(staged: DataFrame, quiet_days: int = 30) -> StreamJob:
     def update(batch: DataFrame, draft: Draft) -> None:
         days = valid_rows(batch).groupBy("customer_id", "full_date").agg(F.count("*").alias("total_ratings"))
         spells = days.selectExpr("customer_id", "full_date AS first_date", "full_date AS last_date", "total_ratings")
-        merge(draft, SPELLS, spells, ["customer_id"], lambda rows: join_spells(rows, quiet_days))
+        merge(draft, SPELLS, spells, ["customer_id"], partial(join_spells, quiet_days=quiet_days), "customer_id")
 
     return StreamJob(staged, update)
 
@@ -105,3 +149,7 @@ def join_spells(spells: DataFrame, quiet_days: int) -> DataFrame:
         F.sum("total_ratings").alias("total_ratings"),
     )
     return joined.drop("spell")
+
+
+def _summed_per_movie(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("movie_id").agg(*summed_totals())

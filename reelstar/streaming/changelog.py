@@ -1,9 +1,9 @@
-"""Large tables that a stream updates by key, at a write cost in proportion to the batch.
+"""Large tables that a stream extends or updates by key, at a cost in proportion to the batch.
 
 Rewriting partitions would not do, since late rows reach nearly all of them in every batch. So a batch
 appends the rows that it adds and the rows that it retires, and readers subtract the one from the other.
 This needs rows that never return once retired, as when a count only grows or a minimum only falls.
-Once a table has gathered many folders it is written anew, as just its present rows.
+Small folders are merged as they gather, and a large one only once the changes since are a good share of it.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,21 +11,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import pruned_to
+from reelstar.operators.joins import lookup, pruned_to
 from reelstar.operators.tables import union_labelled
 from reelstar.scratch import materialize
 from reelstar.warehouse.versions import Draft, Snapshot
 
 ADDED, RETIRED = 1, -1
-MAX_FOLDERS = 32
+MAX_FOLDERS = 16
+
+
+def append(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Add rows to a table that only grows, and which is read like any other."""
+    draft.append(name, rows)
+    draft.compact(name, MAX_FOLDERS, lambda gathered: gathered)
 
 
 def read_current(snapshot: Snapshot, name: str) -> DataFrame:
     """The present rows of a table kept by `merge`."""
-    added = snapshot.read(name, [ADDED])
-    if not snapshot.folders(name, [RETIRED]):
-        return added
-    return added.join(snapshot.read(name, [RETIRED]), added.columns, "left_anti")
+    added, retired = (snapshot.read(name).where(F.col("change") == sign).drop("change") for sign in (ADDED, RETIRED))
+    return added.join(retired, added.columns, "left_anti")
+
+
+def read_keys(snapshot: Snapshot, name: str, keys: DataFrame, cluster_by: str) -> DataFrame:
+    """The present rows with one of the stored `keys`. Other rows are skipped or dropped before any shuffle."""
+    near = pruned_to(snapshot.read(name), keys, cluster_by)
+    return _net(lookup(near, keys.distinct(), keys.columns, "left_semi")).drop("change")
 
 
 def merge(
@@ -34,32 +44,29 @@ def merge(
     incoming: DataFrame,
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    cluster_by: str | None = None,
-) -> None:
-    """Replace the stored rows of the incoming keys with `combine` of them and the incoming rows.
+    cluster_by: str,
+) -> DataFrame:
+    """Replace the stored rows of the incoming keys with `combine` of them and the incoming rows, and return those.
 
-    `combine` keeps the columns, none of which is null, and may be applied to its own results.
-    `cluster_by` is an integer key column with few values. Files are sorted by it, so that a batch reads
-    only the stored rows that have one of its own values there.
+    `combine` keeps the columns, none of which is null, and may be applied to its own results. Files hold
+    ranges of `cluster_by`, an integer key column, so that a batch reads only near its own values.
     """
 
-    def for_writing(changes: DataFrame) -> DataFrame:
-        return changes.sortWithinPartitions("change", cluster_by) if cluster_by else changes
-
-    def start_over(rows: DataFrame) -> None:
-        draft.replace(name, for_writing(rows.withColumn("change", F.lit(ADDED))), "change")
+    def clustered(changes: DataFrame) -> DataFrame:
+        return changes.repartitionByRange(cluster_by, *key).sortWithinPartitions("change", cluster_by)
 
     if name not in draft:
-        start_over(combine(incoming))
-        return
-
-    incoming, stored = materialize(combine(incoming)), read_current(draft, name)
-    if cluster_by:
-        stored = pruned_to(stored, incoming, cluster_by)
-    before = materialize(stored.join(incoming, list(key), "left_semi"))
-    signed = union_labelled("change", {ADDED: combine(before.unionByName(incoming)), RETIRED: before})
-    changes = signed.groupBy(*incoming.columns).agg(F.sum("change").alias("change"))
-    draft.append(name, for_writing(changes.where("change != 0")), "change")
-
-    if len(draft.folders(name)) > MAX_FOLDERS:
-        start_over(read_current(draft, name))
+        return draft.append(name, clustered(combine(incoming).withColumn("change", F.lit(ADDED)))).drop("change")
+
+    incoming = materialize(combine(incoming))
+    before = materialize(read_keys(draft, name, incoming.select(*key), cluster_by))
+    after = combine(before.unionByName(incoming))
+    draft.append(name, clustered(_net(union_labelled("change", {ADDED: after, RETIRED: before}))))
+    draft.compact(name, MAX_FOLDERS, lambda changes: clustered(_net(changes)))
+    return after
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """A row that was both added and retired cancels out."""
+    same_rows = changes.groupBy(*changes.drop("change").columns)
+    return same_rows.agg(F.sum("change").cast("int").alias("change")).where("change != 0")

@@ -13,7 +13,7 @@ from reelstar.schema import DIM_FECHA, DIM_USUARIO, FACT_RATING, Table
 from reelstar.scratch import materialize
 from reelstar.sources.block_files import malformed_lines, parse_rating_lines, records, without_parsed_text
 from reelstar.sources.text_files import number_folder_lines, scan_stream
-from reelstar.streaming.changelog import merge
+from reelstar.streaming.changelog import append, merge
 from reelstar.streaming.runner import StreamJob
 from reelstar.warehouse.versions import Draft, Snapshot
 
@@ -36,8 +36,8 @@ def rating_files_job(spark: SparkSession, landing: str) -> StreamJob:
     def update(batch: DataFrame, draft: Draft) -> None:
         lines = number_folder_lines(batch, landing)
         parsed = materialize(without_parsed_text(parse_rating_lines(lines)))
-        draft.append(RECORDS, records(parsed, "file_name").drop("file_no"))
-        draft.append(MALFORMED_LINES, malformed_lines(parsed, "file_name").drop("file_no"))
+        append(draft, RECORDS, records(parsed, "file_name").drop("file_no"))
+        append(draft, MALFORMED_LINES, malformed_lines(parsed, "file_name").drop("file_no"))
 
     return StreamJob(scan_stream(spark, landing, LATIN_1), update)
 
@@ -59,7 +59,7 @@ def fact_load_job(staged: DataFrame) -> StreamJob:
     def update(batch: DataFrame, draft: Draft) -> None:
         valid = staging.valid_rows(batch).select(*FACT_RATING.columns, "seq")
         merge(draft, FACT_RATING.name, valid, FACT_RATING.key, first_of_each_key, cluster_by="date_key")
-        draft.append(INVALID_RATINGS, staging.invalid_rows(batch))
+        append(draft, INVALID_RATINGS, staging.invalid_rows(batch))
 
     return StreamJob(staged, update)
 
@@ -77,7 +77,7 @@ def dimension_upkeep_job(staged: DataFrame) -> StreamJob:
         sightings = {DIM_USUARIO: batch.select("customer_id", delivered).dropna(), DIM_FECHA: with_calendar(days)}
 
         def add_members(table: Table) -> None:
-            merge(draft, table.name, sightings[table], table.key, earliest)
+            merge(draft, table.name, sightings[table], table.key, earliest, cluster_by=table.key[0])
 
         concurrently(batch.sparkSession, add_members, list(sightings))
 

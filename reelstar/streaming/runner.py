@@ -12,26 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstar.schema import STAGED_SCHEMA
-from reelstar.scratch import materialize, scratch_scope
+from reelstar.scratch import scratch_scope
 from reelstar.sources.text_files import TAKE_FILES_OF_ANY_AGE
 from reelstar.warehouse.versions import Draft, Snapshot
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what each of its batches does to the tables.
-
-    Streams that aggregate have an `output_mode` other than `append`.
-    """
+    """A stream and what each of its batches does to the tables. These are its only state, so none is on the heap."""
 
     stream: DataFrame
     update: Callable[[DataFrame, Draft], None]
-    output_mode: str = "append"
 
     def start(self, root: str, **trigger: str | bool) -> StreamingQuery:
         """Start or resume keeping the tables under `root`, with any of Spark's triggers."""
-        writer = self.stream.writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", f"{root}/stream_checkpoint")
+        writer = self.stream.writeStream.option("checkpointLocation", f"{root}/stream_checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(lambda batch, batch_id: self._commit(root, batch, batch_id)).start()
@@ -43,9 +38,6 @@ class StreamJob:
 
     def _commit(self, root: str, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            if self.output_mode != "append":
-                # Spark saves an aggregation's state as the batch is read: exactly once, even if it is skipped.
-                batch = materialize(batch)
             draft = Snapshot.open(batch.sparkSession, root).edit()
             if draft.batch_id == batch_id:
                 return

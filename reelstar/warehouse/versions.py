@@ -8,7 +8,7 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from reelstar.sources import filesystem
 
+# A folder is rewritten along with the newer ones once it is no more than this many times their size.
+MERGE_RATIO = 2
+
 _WHOLE_TABLE = ""
 
 
@@ -57,8 +60,7 @@ class Snapshot:
 
     def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
-        folders = self.folders(name, partitions)
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
+        return self._scan(name, self.folders(name, partitions))
 
     def read_with_versions(self, name: str) -> DataFrame:
         """The rows of a table, each with the `version` that wrote it."""
@@ -69,6 +71,21 @@ class Snapshot:
         """Start the next version."""
         return Draft(self.spark, self.root, self.version + 1, copy.deepcopy(self._tables), self.batch_id)
 
+    def expired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only abandoned drafts, or versions before the last `keep_versions`, have used.
+
+        Whoever owns the store may remove them, as this library deletes nothing that an earlier run wrote.
+        """
+        earlier = range(max(1, self.version - keep_versions + 1), self.version)
+        kept = [self, *(Snapshot.open(self.spark, self.root, version) for version in earlier)]
+        data = f"{self.root}/data/"
+        used = {path.removeprefix(data).split("/")[0] for v in kept for name in v._tables for path in v.folders(name)}
+        written = filesystem.child_names(self.spark, data) if filesystem.exists(self.spark, data) else []
+        return [data + name for name in written if name not in used and int(name[1:].split("-")[0]) <= self.version]
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
+
 
 class Draft(Snapshot):
     """A version under construction. It reads its own writes, which nobody else sees before `commit`."""
@@ -95,6 +112,20 @@ class Draft(Snapshot):
         self._tables.pop(name, None)
         self.append(name, rows, partition_by)
 
+    def compact(self, name: str, max_folders: int, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """If an unpartitioned table has more than `max_folders`, replace the newest with `rewrite` of their rows.
+
+        Folders are merged only with newer ones of comparable size. So a large base stays as it is while changes
+        are small, and a row is rewritten a logarithmic number of times.
+        """
+        paths = self.folders(name)
+        if len(paths) <= max_folders:
+            return
+        sizes = [filesystem.size_in_bytes(self.spark, path) for path in paths]
+        first = next((i for i in range(len(paths) - 2) if sizes[i] <= MERGE_RATIO * sum(sizes[i + 1 :])), -2)
+        del self._tables[name]["folders"][_WHOLE_TABLE][first:]
+        self.append(name, rewrite(self._scan(name, paths[first:])))
+
     def drop_partition(self, name: str, partition: object) -> None:
         self._tables[name]["folders"].pop(str(partition), None)
 

@@ -2,11 +2,14 @@
 
 import os
 from datetime import date
+from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from reelstar.operators.tables import literal_table
+from reelstar.operators.tables import literal_table, union_labelled
 from reelstar.queries.equivalent_sql import equivalent_sql
 from reelstar.schema import STAGED_SCHEMA
 from reelstar.sources.dataset import Dataset
@@ -14,7 +17,7 @@ from reelstar.streaming import activity, changelog, ingest
 from reelstar.streaming.changelog import read_current
 from reelstar.streaming.runner import staged_stream
 from reelstar.warehouse.versions import Draft, Snapshot
-from tests.support import assert_same_rows, rows_of, run_sql, write_text
+from tests.support import assert_same_rows, counting_rows, rows_of, run_sql, write_text
 
 
 class Landing:
@@ -30,18 +33,25 @@ class Landing:
     def catch_up(self):
         return self.job(staged_stream(self.spark, self.path, maxFilesPerTrigger=1)).catch_up(self.root)
 
-    def crash(self, after_commit):
-        """Run one batch and stop just before or just after its commit, ahead of Spark's own checkpoint."""
-        commit = Draft.commit
 
-        def stop(draft):
-            if after_commit:
-                commit(draft)
-            raise InterruptedError("stopped")
+def crash(catch_up, after_commit):
+    """Run one batch and stop just before or just after its commit, ahead of Spark's own checkpoint."""
+    commit = Draft.commit
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Draft, "commit", stop)
-            self.catch_up()
+    def stop(draft):
+        if after_commit:
+            commit(draft)
+        raise InterruptedError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Draft, "commit", stop)
+        catch_up()
+
+
+def read_members(tables, names):
+    members = {name: read_current(tables, name) for name in names}
+    keyed = {name: rows.withColumnRenamed(rows.columns[0], "member_key") for name, rows in members.items()}
+    return union_labelled("table_name", keyed)
 
 
 @pytest.mark.parametrize(
@@ -52,8 +62,9 @@ class Landing:
         ("stream_daily_activity", activity.daily_activity_job, activity.DAILY_ACTIVITY, Snapshot.read),
         ("stream_trending_movies", activity.trending_movies_job, activity.TRENDING_MOVIES, Snapshot.read),
         ("stream_top_movies", activity.top_movies_job, activity.TOP_MOVIES, Snapshot.read),
+        ("stream_dimension_upkeep", ingest.dimension_upkeep_job, ["dim_usuario", "dim_fecha"], read_members),
     ],
-    ids=["facts", "spells", "daily", "trending", "top"],
+    ids=["facts", "spells", "daily", "trending", "top", "dimensions"],
 )
 def test_shuffled_arrivals_and_crashes_give_the_batch_result(spark, awkward_data, tmp_path, query, job, table, read):
     data = Dataset(spark, awkward_data)
@@ -61,8 +72,8 @@ def test_shuffled_arrivals_and_crashes_give_the_batch_result(spark, awkward_data
     landing, rows = Landing(spark, tmp_path, lambda stream: job(stream, *extra)), rows_of(data.staged_ratings)
     landing.land(rows[2::3]).catch_up()
     landing.land(rows[1::3]).land(rows[0::3])
-    landing.crash(after_commit=False)
-    landing.crash(after_commit=True)
+    crash(landing.catch_up, after_commit=False)
+    crash(landing.catch_up, after_commit=True)
     tables = landing.catch_up()
 
     assert (tables.version, tables.batch_id) == (3, 2)
@@ -80,6 +91,49 @@ def test_a_late_rating_joins_two_spells_and_compaction_keeps_the_rows(spark, tmp
     assert len(tables.folders(activity.SPELLS)) == 1
 
 
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_base(spark, tmp_path):
+    draft = Snapshot.open(spark, str(tmp_path)).edit()
+
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def add(keys):
+        changelog.merge(draft, "counts", keys.selectExpr("xxhash64(id) AS key", "1L AS n"), ["key"], summed, "key")
+
+    add(spark.range(100_000))
+    (base,) = draft.folders("counts")
+    for batch in range(40):
+        with counting_rows(spark) as rows:
+            add(spark.range(batch, batch + 2, numPartitions=1))
+        assert rows["shuffled"] < 1000
+        assert draft.folders("counts")[0] == base and len(draft.folders("counts")) <= changelog.MAX_FOLDERS
+    assert rows_of(read_current(draft, "counts").groupBy("n").count()) == [(1, 99_959), (2, 2), (3, 39)]
+
+
+def test_a_table_that_only_grows_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "MAX_FOLDERS", 3)
+    draft = Snapshot.open(spark, str(tmp_path)).edit()
+    for batch in range(8):
+        changelog.append(draft, "log", spark.range(batch, batch + 1))
+    assert len(draft.folders("log")) <= 3 and rows_of(draft.read("log")) == rows_of(spark.range(8))
+
+
+def test_the_chart_is_rebuilt_only_when_its_reserve_runs_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "RESERVE_PER_PLACE", 2)
+    monkeypatch.setattr(activity, "read_current", rescans := Mock(wraps=read_current))
+    movies, seq = spark.range(1, 5).selectExpr("id AS movie_id", "'Title' AS title"), count()
+    landing = Landing(spark, tmp_path, lambda stream: activity.top_movies_job(stream, movies, k=1, min_ratings=1))
+
+    def leader(*votes):
+        landing.land([(next(seq), date(2005, 1, 3), movie, 7, stars, "2005-01-01") for movie, stars in votes])
+        return landing.catch_up().read(activity.TOP_MOVIES).first().movie_id, rescans.call_count
+
+    assert leader((1, 5), (2, 4), (3, 4), (4, 1), (99, 5)) == (1, 0)
+    assert leader((1, 1)) == (2, 0)
+    assert leader((2, 1)) == (3, 1)
+    assert leader(*[(4, 5)] * 9) == (4, 1)
+
+
 def test_an_earlier_delivery_corrects_a_dimension_member(spark, tmp_path):
     landing = Landing(spark, tmp_path, ingest.dimension_upkeep_job)
     landing.land([(2, date(2005, 2, 7), None, 7, None, "2005-01-01")]).catch_up()
@@ -99,7 +153,7 @@ def test_late_and_invalid_rows_are_kept_aside(spark, tmp_path, job, side_output,
     assert rows_of(landing.catch_up().read(side_output).select("seq")) == [(seq,)]
 
 
-def test_rating_files_are_taken_once_whatever_their_splits_and_age(spread_spark, tmp_path):
+def test_rating_files_are_taken_once_whatever_their_splits_their_age_and_crashes(spread_spark, tmp_path):
     def catch_up():
         return ingest.rating_files_job(spread_spark, str(tmp_path / "landing")).catch_up(str(tmp_path / "tables"))
 
@@ -108,6 +162,8 @@ def test_rating_files_are_taken_once_whatever_their_splits_and_age(spread_spark,
     # The second line is corrupted on purpose.
     write_text(tmp_path / "landing" / "week 1.txt", ["9,3,2005-01-01", "déjà vu"])
     os.utime(tmp_path / "landing" / "week 1.txt", (1e9, 1e9))
+    crash(catch_up, after_commit=False)
+    crash(catch_up, after_commit=True)
     catch_up()
     tables = catch_up()
 
