@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.functions.dates import date_key
+from reelstar.functions.text import LATIN_1
 from reelstar.operators.joins import pruned_to
+from reelstar.parallel import side_by_side
 from reelstar.plans import staging
 from reelstar.plans.load import check_lines
-from reelstar.plans.star import customer_dimension, days_of_facts
+from reelstar.plans.star import customer_dimension, date_dimension, days_of_facts
 from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
 from reelstar.scratch import materialize, scratch_scope
-from reelstar.sources.titles import parse_title_lines
+from reelstar.sources.block_files import (
+    RECORD_FIELDS,
+    malformed_lines,
+    parse_rating_lines,
+    records,
+    without_parsed_text,
+)
+from reelstar.sources.text_files import POSITION, Paths, read_lines
+from reelstar.sources.titles import TITLE_FILE_NO, parse_title_lines
 from reelstar.warehouse.layout import RATING_YEAR, laid_out, rating_year
 from reelstar.warehouse.parquet import ParquetWarehouse
 from reelstar.warehouse.versions import Draft, Snapshot
 
 INVALID_RATINGS = "invalid_ratings"
+MALFORMED_LINES = "malformed_lines"
+REJECTED_RATINGS = "rejected_ratings"
 REJECTED_TITLES = "rejected_titles"
 MOVIE_OUTCOMES = "movie_outcomes"
 
@@ -25,6 +38,36 @@ _UPSERT_OUTCOME = """
     END AS outcome"""
 
 
+def load_delivery(warehouse: ParquetWarehouse, rating_paths: Paths, title_path: str) -> Snapshot:
+    """Extend all four tables with a delivery of raw Latin-1 files, given in order, without rewriting a stored fact.
+
+    Per key, the delivery's first usable line counts. New keys are inserted, and a delivered movie replaces the
+    stored one. Any record brings its customer and day, even if it gives no fact. `malformed_lines`,
+    `rejected_ratings` and `rejected_titles` hold what this delivery could not use, each with its reason.
+    """
+    draft = warehouse.snapshot().edit()
+    spark = draft.spark
+
+    def load_ratings() -> None:
+        parsed = without_parsed_text(parse_rating_lines(read_lines(spark, rating_paths, LATIN_1)))
+        lines = materialize(staging.with_day(parsed))
+        offered = records(lines, "full_date")
+        _add_members(draft, customer_dimension(offered), date_dimension(offered))
+        evidence = *POSITION, F.struct(*RECORD_FIELDS).alias("record"), F.lit(True).alias("readable")
+        keyed = offered.withColumns({"date_key": date_key("full_date"), "rating_value": F.col("rating")})
+        facts, rejected = check_lines(keyed.select(*evidence, *FACT_RATING.columns), FACT_RATING)
+        draft.append(FACT_RATING.name, laid_out(FACT_RATING, _unknown_facts(draft, facts)), RATING_YEAR)
+        draft.replace(REJECTED_RATINGS, rejected)
+        draft.replace(MALFORMED_LINES, malformed_lines(lines))
+
+    def load_titles() -> None:
+        _upsert_movies(draft, read_lines(spark, {TITLE_FILE_NO: title_path}, LATIN_1))
+
+    with scratch_scope(spark):
+        side_by_side(spark, load_ratings, load_titles)
+    return draft.commit()
+
+
 def merge_ratings(warehouse: ParquetWarehouse, staged: DataFrame) -> Snapshot:
     """Add the staged facts whose key the fact table lacks; the row loaded first wins.
 
@@ -33,10 +76,7 @@ def merge_ratings(warehouse: ParquetWarehouse, staged: DataFrame) -> Snapshot:
     """
     draft = warehouse.snapshot().edit()
     with scratch_scope(staged.sparkSession):
-        incoming = materialize(FACT_RATING.typed(staging.facts(staged)))
-        years = incoming.agg(F.collect_set(rating_year())).first()[0]
-        stored = pruned_to(draft.read(FACT_RATING.name, years), incoming, "date_key")
-        _add_facts(draft, incoming.join(stored, list(FACT_RATING.key), "left_anti"))
+        _add_facts(draft, _unknown_facts(draft, materialize(FACT_RATING.typed(staging.facts(staged)))))
     draft.replace(INVALID_RATINGS, staging.invalid_rows(staged))
     return draft.commit()
 
@@ -57,23 +97,38 @@ def upsert_movies(warehouse: ParquetWarehouse, title_lines: DataFrame) -> Snapsh
     and `rejected_titles` holds the other lines.
     """
     draft = warehouse.snapshot().edit()
-    stored = draft.read(DIM_PELICULA.name)
     with scratch_scope(title_lines.sparkSession):
-        parsed = parse_title_lines(title_lines).withColumn("readable", F.expr("kind = 'record'"))
-        incoming, rejected = check_lines(parsed, DIM_PELICULA)
-        before = stored.selectExpr("movie_id", "title AS stored_title", "year_of_release AS stored_year")
-        outcomes = incoming.join(before, "movie_id", "left").selectExpr("movie_id", _UPSERT_OUTCOME)
-        movies = stored.join(incoming, "movie_id", "left_anti").unionByName(incoming)
-        draft.replace(DIM_PELICULA.name, laid_out(DIM_PELICULA, movies))
-        draft.replace(MOVIE_OUTCOMES, outcomes)
-        draft.replace(REJECTED_TITLES, rejected)
+        _upsert_movies(draft, title_lines)
     return draft.commit()
 
 
+def _upsert_movies(draft: Draft, title_lines: DataFrame) -> None:
+    stored = draft.read(DIM_PELICULA.name)
+    parsed = parse_title_lines(title_lines).withColumn("readable", F.expr("kind = 'record'"))
+    incoming, rejected = check_lines(parsed, DIM_PELICULA)
+    before = stored.selectExpr("movie_id", "title AS stored_title", "year_of_release AS stored_year")
+    outcomes = incoming.join(before, "movie_id", "left").selectExpr("movie_id", _UPSERT_OUTCOME)
+    movies = stored.join(incoming, "movie_id", "left_anti").unionByName(incoming)
+    draft.replace(DIM_PELICULA.name, laid_out(DIM_PELICULA, movies))
+    draft.replace(MOVIE_OUTCOMES, outcomes)
+    draft.replace(REJECTED_TITLES, rejected)
+
+
+def _unknown_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
+    """Those of the stored table `incoming` whose key the fact table lacks."""
+    years = incoming.agg(F.collect_set(rating_year())).first()[0]
+    stored = pruned_to(draft.read(FACT_RATING.name, years), incoming, "date_key")
+    return incoming.join(stored, list(FACT_RATING.key), "left_anti")
+
+
 def _add_facts(draft: Draft, facts: DataFrame) -> None:
-    """Append facts, and their new customers and days where the warehouse keeps those dimensions."""
     added = draft.append(FACT_RATING.name, laid_out(FACT_RATING, facts), RATING_YEAR)
-    for table, members in ((DIM_USUARIO, customer_dimension), (DIM_FECHA, days_of_facts)):
+    _add_members(draft, customer_dimension(added), days_of_facts(added))
+
+
+def _add_members(draft: Draft, customers: DataFrame, days: DataFrame) -> None:
+    """Append the new customers and days, where the warehouse keeps those dimensions."""
+    for table, members in ((DIM_USUARIO, customers), (DIM_FECHA, days)):
         if table.name in draft:
-            new = members(added).join(draft.read(table.name), list(table.key), "left_anti")
+            new = members.join(draft.read(table.name), list(table.key), "left_anti")
             draft.append(table.name, laid_out(table, new))

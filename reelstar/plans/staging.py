@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import date_key, parse_date
-from reelstar.operators.keys import first_per_key, split_repeats
-from reelstar.operators.tables import union_all
+from reelstar.operators.joins import lookup
+from reelstar.operators.keys import first_per_key
 from reelstar.schema import FACT_RATING, MAX_RATING, MIN_RATING, Checked
+from reelstar.scratch import write_and_read
 
 _RULES = {
     "missing_value": "movie_id IS NOT NULL AND customer_id IS NOT NULL AND rating IS NOT NULL",
     "bad_date": "full_date IS NOT NULL",
     "range": f"rating >= {MIN_RATING} AND rating <= {MAX_RATING}",
 }
+IS_VALID = " AND ".join(_RULES.values())
+_FIRST_BROKEN = " ".join(f"WHEN NOT ({rule}) THEN '{reason}'" for reason, rule in _RULES.items())
 
 
 def with_day(staged: DataFrame, other_spellings: Sequence[str] = ()) -> DataFrame:
@@ -28,8 +31,7 @@ def with_day(staged: DataFrame, other_spellings: Sequence[str] = ()) -> DataFram
 
 def invalid_rows(staged: DataFrame) -> DataFrame:
     """The rows that break a rule, unchanged, with the first such rule as their `reason`."""
-    first_broken = " ".join(f"WHEN NOT ({rule}) THEN '{reason}'" for reason, rule in _RULES.items())
-    checked = with_day(staged).selectExpr(*staged.columns, f"CASE {first_broken} END AS reason")
+    checked = with_day(staged).selectExpr(*staged.columns, f"CASE {_FIRST_BROKEN} END AS reason")
     return checked.where("reason IS NOT NULL")
 
 
@@ -39,7 +41,7 @@ def valid_rows(staged: DataFrame) -> DataFrame:
     Adds `full_date`, `date_key` and `rating_value`.
     """
     # Past the filter a plain cast gives the same day, and spares checking the spelling a second time.
-    valid = with_day(staged).where(" AND ".join(_RULES.values()))
+    valid = with_day(staged).where(IS_VALID)
     dated = valid.withColumn("full_date", F.expr("try_cast(rating_date AS date)"))
     return dated.withColumns({"date_key": date_key("full_date"), "rating_value": F.expr("tinyint(rating)")})
 
@@ -63,8 +65,17 @@ def rated_pairs(staged: DataFrame) -> DataFrame:
     return valid_rows(staged).select("customer_id", "movie_id").distinct()
 
 
-def check_staging(staged: DataFrame) -> Checked:
-    """Split staging into facts and rejected rows. A `duplicate` names its winner in `kept_seq`."""
-    kept, repeats = split_repeats(valid_rows(staged), FACT_RATING.key, ["seq"], [*FACT_RATING.columns, "seq"])
-    duplicates = repeats.selectExpr(*staged.columns, "'duplicate' AS reason", "kept_seq")
-    return Checked(kept, union_all([duplicates, invalid_rows(staged)]))
+def split_staging(staged: DataFrame, folder: str) -> Checked:
+    """Write staging out as `kept` and `rejected` in `folder`, reading it twice.
+
+    The kept rows are the facts, each with the number of `copies` of its key. A rejected row has its `reason`,
+    and a `duplicate` names its winner in `kept_seq`.
+    """
+    valid = valid_rows(staged).select(*FACT_RATING.columns, "seq")
+    kept = write_and_read(first_per_key(valid, FACT_RATING.key, ["seq"]), f"{folder}/kept")
+    repeated = kept.where("copies > 1").selectExpr(*FACT_RATING.key, "seq AS kept_seq")
+    marked = lookup(with_day(staged).withColumn("date_key", date_key("full_date")), repeated, FACT_RATING.key, "left")
+    reason = F.expr(f"CASE {_FIRST_BROKEN} WHEN seq != kept_seq THEN 'duplicate' END")
+    rejected = marked.withColumn("reason", reason).where("reason IS NOT NULL")
+    reported = rejected.selectExpr(*staged.columns, "reason", "IF(reason = 'duplicate', kept_seq, NULL) AS kept_seq")
+    return Checked(kept, write_and_read(reported, f"{folder}/rejected"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import calendar_columns, date_from_key, date_key, is_real_day
+from reelstar.operators.joins import lookup
 from reelstar.plans import staging
 from reelstar.schema import FACT_RATING, Star
 
@@ -49,6 +50,14 @@ def days_of_facts(facts: DataFrame) -> DataFrame:
     return on_real_days(facts.select("date_key").distinct())
 
 
+def flat_ratings(facts: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every fact with its movie, if that is `listed`, and with the calendar attributes of its key, if that is a day."""
+    catalogue = movies.selectExpr("movie_id", "true AS listed", "title", "year_of_release")
+    wide = lookup(facts, catalogue, ["movie_id"], "left").fillna({"listed": False})
+    dated = wide.select(*FACT_RATING.columns, *catalogue.columns[1:], date_from_key("date_key").alias("full_date"))
+    return dated.withColumns(calendar_columns("full_date"))
+
+
 def star_from_facts(movies: DataFrame, facts: DataFrame) -> Star:
     """A whole star around an existing fact table."""
     return Star(movies, customer_dimension(facts), days_of_facts(facts), facts)

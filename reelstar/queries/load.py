@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.parallel import concurrently
 from reelstar.plans import audits
+from reelstar.plans.acceptance import audit_dataset
 from reelstar.plans.load import check_lines, load_export, load_warehouse
-from reelstar.plans.staging import check_staging
+from reelstar.plans.staging import split_staging
 from reelstar.schema import DIM_PELICULA, FACT_RATING, STAR_TABLES, Checked, Star, Table
-from reelstar.scratch import scratch_path, scratch_scope, write_and_read
+from reelstar.scratch import output_path, scratch_path, scratch_scope
 from reelstar.sources.csv_exports import parse_export_lines
 from reelstar.sources.dataset import Dataset
 from reelstar.warehouse.parquet import ParquetWarehouse
@@ -45,13 +46,10 @@ def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unused_members(Star(*(load.kept for load in _check_exports(spark, data_dir))))
 
 
-def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write staging out as kept and rejected rows; the rejected ones with their reasons."""
-    folder = scratch_path(spark, "staging")
-    with scratch_scope(spark):
-        kept, rejected = check_staging(Dataset(spark, data_dir).staged_ratings)
-        kept.write.parquet(f"{folder}/kept")
-        return write_and_read(rejected, f"{folder}/rejected").drop("delivered_on")
+    split = split_staging(Dataset(spark, data_dir).staged_ratings, output_path(spark, "staging", output))
+    return split.rejected.drop("delivered_on")
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +63,12 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_quality(data.staged_ratings, data.stored_movies)
 
 
+def dataset_acceptance_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check ratings, catalogue, probe and qualifying files together before modelling, and write what fails."""
+    data, failures = Dataset(spark, data_dir), output_path(spark, "audit_failures", output)
+    return audit_dataset(data.staged_ratings, data.stored_movies, data.probe_lines, data.qualifying_lines, failures)
+
+
 def _load_one(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     folder = scratch_path(spark, "load")
     exports = Dataset(spark, data_dir).restore_exports(f"{folder}/exports", (table,))

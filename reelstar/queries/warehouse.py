@@ -1,22 +1,25 @@
 """Publishing, delivering and maintaining a filled warehouse."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.analytics.reports import facts_with_year, yearly_trend
-from reelstar.functions.checksums import control_totals
+from reelstar.functions.checksums import TOTALS_SCHEMA, control_totals
 from reelstar.operators.joins import lookup
-from reelstar.operators.tables import union_labelled
+from reelstar.operators.tables import literal_table, union_labelled
 from reelstar.plans import audits, maintenance
-from reelstar.plans.load import load_warehouse
-from reelstar.plans.star import star_from_facts, star_from_staging
-from reelstar.schema import DIM_PELICULA, FACT_RATING, STAR_TABLES, Table
-from reelstar.scratch import scratch_path
+from reelstar.plans.load import check_exports, load_warehouse
+from reelstar.plans.star import flat_ratings, star_from_facts, star_from_staging
+from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING, STAR_TABLES, Star, Table
+from reelstar.scratch import output_path, scratch_path, scratch_scope, write_and_read
 from reelstar.sources.dataset import Dataset
 from reelstar.warehouse.catalog import CatalogWarehouse
-from reelstar.warehouse.jdbc import JdbcWarehouse, embedded_database_url
+from reelstar.warehouse.connection import embedded_database
+from reelstar.warehouse.jdbc import JdbcWarehouse
 from reelstar.warehouse.parquet import ParquetWarehouse
 
 JDBC_URL_SETTING = "spark.reelstar.jdbc.url"
@@ -58,14 +61,68 @@ def warehouse_database_delivery(spark: SparkSession, data_dir: str) -> DataFrame
     The database is the one named in `spark.reelstar.jdbc.url`, or else one embedded in a local session.
     """
     data = Dataset(spark, data_dir)
-    warehouse = JdbcWarehouse(spark, spark.conf.get(JDBC_URL_SETTING, None) or embedded_database_url(spark))
+    with _database(spark) as warehouse:
+        warehouse.publish(star_from_facts(data.stored_movies, data.stored_ratings))
+        # Databases differ in how they measure text, so the titles are read back. The other sums are theirs to take.
+        titles = warehouse.read_table(DIM_PELICULA).agg(*control_totals("octet_length(title)")).first()
+        summed = {DIM_USUARIO: "customer_id", DIM_FECHA: "date_key", FACT_RATING: "rating_value"}
+        figures = [(table.name, *warehouse.control_totals(table, [column])) for table, column in summed.items()]
+    return literal_table(spark, [(DIM_PELICULA.name, *titles), *figures], f"table_name string, {TOTALS_SCHEMA}")
+
+
+def warehouse_database_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a filled SQL database: abandon one load, finish the next, then test the rules; its totals each time.
+
+    The rejected lines and the first warnings are written to `output`. The database is that of the delivery.
+    """
+    data, folder, figures = Dataset(spark, data_dir), output_path(spark, "database_load", output), []
+    with scratch_scope(spark), _database(spark) as warehouse:
+
+        def record(phase: int) -> None:
+            for table in STAR_TABLES:
+                summed = table.columns if table is FACT_RATING else table.key
+                figures.append((phase, table.name, *warehouse.control_totals(table, summed)))
+
+        exports, rejected = data.restore_exports(scratch_path(spark, "exports")), f"{folder}/rejected"
+        no_members = [literal_table(spark, [], table.schema) for table in (DIM_USUARIO, DIM_FECHA)]
+        warehouse.publish(Star(data.stored_movies, *no_members, data.stored_ratings))
+        warehouse.prepare(Star(*(load.kept for load in check_exports(spark, exports, rejected))))
+        record(1)
+        summary = load_warehouse(spark, exports, warehouse, rejected)
+        audits.warnings_after_load(summary, exports, rejected).write.mode("overwrite").parquet(f"{folder}/warnings")
+        record(2)
+        if unenforced := warehouse.unenforced_rules():
+            raise RuntimeError(f"The database does not enforce these rules: {', '.join(unenforced)}")
+        record(3)
+    return literal_table(spark, figures, f"phase int, table_name string, {TOTALS_SCHEMA}")
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw files into a warehouse that holds the stored star; each table's rows before and after."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "incremental")
+    warehouse = ParquetWarehouse(spark, f"{folder}/warehouse")
     warehouse.publish(star_from_facts(data.stored_movies, data.stored_ratings))
-    summed = ("octet_length(title)", "customer_id", "date_key", "rating_value")
-    figures = {
-        table.name: rows.agg(*control_totals(value))
-        for table, rows, value in zip(STAR_TABLES, warehouse.read(), summed, strict=True)
+    before = warehouse.read()
+    maintenance.load_delivery(warehouse, *data.restore_raw_files(f"{folder}/raw"))
+    summed = {
+        DIM_PELICULA: ["movie_id", "coalesce(year_of_release, 0)", "char_length(title)"],
+        FACT_RATING: FACT_RATING.columns,
     }
-    return union_labelled("table_name", figures)
+
+    def figures(table: Table, after: DataFrame) -> DataFrame:
+        rows_before = before.rows(table).agg(F.count("*")).scalar().alias("rows_before")
+        totals = after.agg(*control_totals(*summed.get(table, table.key)))
+        return totals.select(rows_before, F.col("row_count").alias("rows_after"), "check_sum")
+
+    loaded = zip(STAR_TABLES, warehouse.read(), strict=True)
+    return union_labelled("table_name", {table.name: figures(table, rows) for table, rows in loaded})
+
+
+def export_flat_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored star as one wide table, each rating with its movie and day; the rows as read back."""
+    data = Dataset(spark, data_dir)
+    flat = flat_ratings(data.stored_ratings, data.stored_movies)
+    return write_and_read(flat, output_path(spark, "flat_ratings", output))
 
 
 def fact_layout_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +186,13 @@ def reconcile_staging_with_warehouse(spark: SparkSession, data_dir: str) -> Data
     return audits.compare_with_stored(data.staged_ratings, data.stored_ratings)
 
 
+@contextmanager
+def _database(spark: SparkSession) -> Iterator[JdbcWarehouse]:
+    configured = spark.conf.get(JDBC_URL_SETTING, None)
+    with nullcontext(configured) if configured else embedded_database(spark) as url:
+        yield JdbcWarehouse(spark, url)
+
+
 def _filled_warehouse(spark: SparkSession, tables: dict[Table, DataFrame]) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(spark, scratch_path(spark, "warehouse"))
     warehouse.publish_tables(tables)

@@ -25,7 +25,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table and the shape of its CSV export."""
+    """A warehouse table, the shape of its CSV export, and the indexes that it gets in a SQL database."""
 
     name: str
     label: str
@@ -34,6 +34,7 @@ class Table:
     key: tuple[str, ...]
     export_order: tuple[str, ...] | None = None
     quoted: bool = False
+    indexes: tuple[tuple[str, ...], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +65,7 @@ DIM_PELICULA = Table(
     key=("movie_id",),
     export_order=("movie_id", "year_of_release", "title"),
     quoted=True,
+    indexes=(("year_of_release",),),
 )
 
 DIM_USUARIO = Table(
@@ -88,6 +90,7 @@ DIM_FECHA = Table(
         Field("week_of_year", "tinyint"),
     ),
     key=("date_key",),
+    indexes=(("year",), ("year", "month"), ("year", "quarter"), ("full_date",)),
 )
 
 FACT_RATING = Table(
@@ -101,6 +104,7 @@ FACT_RATING = Table(
         Field("rating_value", "tinyint", bounds=(MIN_RATING, MAX_RATING)),
     ),
     key=("customer_id", "movie_id", "date_key"),
+    indexes=(("movie_id",), ("date_key",), ("rating_value",)),
 )
 
 DIMENSIONS = (DIM_PELICULA, DIM_USUARIO, DIM_FECHA)

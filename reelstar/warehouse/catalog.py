@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.schema import STAR_TABLES, Star, Table
-from reelstar.warehouse.base import write_dimensions_first
+from reelstar.warehouse.base import Warehouse, write_dimensions_first
 from reelstar.warehouse.layout import laid_out
 
 
-class CatalogWarehouse:
+class CatalogWarehouse(Warehouse):
     """A warehouse in a catalog database. Tables are missing while a refresh is under way."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reelstar.parallel import concurrently
 from reelstar.schema import FACT_RATING, STAR_TABLES, Star, Table
-from reelstar.warehouse.base import write_dimensions_first
+from reelstar.warehouse.base import Warehouse, write_dimensions_first
 from reelstar.warehouse.layout import NO_YEAR, YEARS, laid_out, partition_column
 from reelstar.warehouse.versions import Draft, Snapshot
 
 
-class ParquetWarehouse:
+class ParquetWarehouse(Warehouse):
     """A warehouse in a folder. Readers see one version of all tables, and old versions stay readable."""
 
     def __init__(self, spark: SparkSession, root: str):

@@ -2,7 +2,9 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from reelstar.operators.tables import literal_table
 from reelstar.plans import maintenance
@@ -10,10 +12,11 @@ from reelstar.plans.star import star_from_facts
 from reelstar.schema import DIM_PELICULA, FACT_RATING, STAGED_SCHEMA, STAR_TABLES
 from reelstar.sources.text_files import LINE_SCHEMA
 from reelstar.warehouse.catalog import CatalogWarehouse
-from reelstar.warehouse.jdbc import JdbcWarehouse, embedded_database_url
+from reelstar.warehouse.connection import Connection, embedded_database
+from reelstar.warehouse.jdbc import JdbcWarehouse
 from reelstar.warehouse.parquet import ParquetWarehouse
 from reelstar.warehouse.versions import Snapshot
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, write_text
 
 MOVIES = [(1, "", None), (2, "Spaces  ", 1800), (2**40, "\U0001f3ac" * 255, 2005)]
 FACTS = [(-(2**63), 1, 20030101, 5), (1, 2, 20040230, 1), (2**63 - 1, 99, 20040101, 3), (3, 1, -7, 2)]
@@ -40,12 +43,18 @@ def filled(spark, tmp_path):
     return warehouse
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as url:
+        yield url
+
+
 @pytest.mark.parametrize("kind", ["parquet", "catalog", "jdbc"])
-def test_publishing_replaces_every_table_and_alters_no_value(spark, tmp_path, kind):
+def test_publishing_replaces_every_table_and_alters_no_value(spark, tmp_path, database, kind):
     warehouse = {
         "parquet": lambda: ParquetWarehouse(spark, str(tmp_path)),
         "catalog": lambda: CatalogWarehouse(spark, "replaced", str(tmp_path)),
-        "jdbc": lambda: JdbcWarehouse(spark, embedded_database_url(spark), connections=3),
+        "jdbc": lambda: JdbcWarehouse(spark, database, connections=3),
     }[kind]()
     warehouse.publish(star_of(spark, [(7, "Earlier", 1999)], [(7, 7, 19990101, 1)]))
     star = star_of(spark, MOVIES, FACTS)
@@ -53,21 +62,89 @@ def test_publishing_replaces_every_table_and_alters_no_value(spark, tmp_path, ki
     assert contents(warehouse.read()) == contents(star)
 
 
-def test_rows_that_reach_the_database_twice_are_delivered_anew(spark, monkeypatch):
+def test_rows_that_reach_the_database_twice_are_delivered_anew(spark, database, monkeypatch):
     save, doubled = DataFrameWriter.save, set()
 
     def save_twice_at_first(writer):
-        save(writer.mode("overwrite"))
+        save(writer)
         if writer not in doubled:
             doubled.add(writer)
-            save(writer.mode("append"))
+            save(writer)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
-    warehouse, star = JdbcWarehouse(spark, embedded_database_url(spark)), star_of(spark, MOVIES, FACTS)
+    warehouse, star = JdbcWarehouse(spark, database), star_of(spark, MOVIES, FACTS)
     warehouse.publish(star)
     assert contents(warehouse.read()) == contents(star)
 
 
+def test_the_database_holds_the_keys_rules_and_indexes(spark, database):
+    warehouse = JdbcWarehouse(spark, database)
+    warehouse.publish(star_of(spark, MOVIES, FACTS))
+    assert warehouse.unenforced_rules() == []
+    assert warehouse.control_totals(FACT_RATING, FACT_RATING.columns) == (4, sum(map(sum, FACTS)))
+    with Connection(spark, database, {}) as connection:
+        indexes = "SELECT COUNT(*) FROM sys.sysconglomerates WHERE conglomeratename LIKE 'IX%'"
+        assert connection.first_row(indexes) == ["8"]
+        connection.execute("ALTER TABLE dim_usuario DROP PRIMARY KEY")
+        connection.commit()
+    assert warehouse.unenforced_rules() == ["dim_usuario: unique key"]
+    assert warehouse.row_counts() == [3, 4, 2, 4]
+
+
+def test_a_swap_that_fails_at_its_last_table_leaves_all_the_earlier_ones(spark, database):
+    warehouse, later = JdbcWarehouse(spark, database), star_of(spark, [], [(7, 7, 19990101, 1)])
+    warehouse.publish(star_of(spark, MOVIES, FACTS))
+    warehouse.prepare(later)
+    with Connection(spark, database, {}) as connection:
+        connection.execute("DROP TABLE fact_rating_next")
+        connection.commit()
+    with pytest.raises(Py4JJavaError):
+        warehouse.commit()
+    assert warehouse.row_counts() == [3, 4, 2, 4]
+    warehouse.publish(later)
+    assert warehouse.row_counts() == [0, 1, 1, 1]
+
+
+def test_one_absurd_date_key_does_not_unbalance_a_database_read(spark, database):
+    facts = [(customer, 1, 20050101 + customer % 20, 3) for customer in range(400)] + [(1, 1, 2**31 - 1, 3)]
+    warehouse = JdbcWarehouse(spark, database, connections=4)
+    warehouse.publish(star_of(spark, [], facts))
+    sizes = [size for _, size in rows_of(warehouse.read_table(FACT_RATING).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 401 and max(sizes) <= 120
+
+
+def test_a_delivery_extends_all_four_tables_in_one_commit_and_only_once(spark, filled, tmp_path):
+    # Made up for the test, with a corrupted line in each file.
+    ratings = ["8,3,2006-01-02", "1:", "9,7,2006-01-01", "9,4,2006-01-01", "9,2,2006-01-01", "oops"]
+    ratings += [f"{-(2**63)},1,2003-01-01"]
+    titles = ["2,1999,Née", "5,,New", "x,,Bad"]
+    files = [write_text(tmp_path / "ratings.txt", ratings)], write_text(tmp_path / "titles.csv", titles)
+    stored_folders = filled.snapshot().folders(FACT_RATING.name)
+    for version in (2, 3):
+        loaded = maintenance.load_delivery(filled, *files)
+        assert loaded.version == version and filled.row_counts() == [4, 6, 4, 5]
+    assert set(stored_folders) < set(loaded.folders(FACT_RATING.name))
+    assert rows_of(loaded.read(FACT_RATING.name)) == sorted([*FACTS, (9, 1, 20060101, 4)])
+    assert rows_of(loaded.read(DIM_PELICULA.name))[1:3] == [(2, "Née", 1999), (5, "New", 1800)]
+    assert rows_of(loaded.read("dim_fecha"))[2] == (20060101, date(2006, 1, 1), 2006, 1, 1, 1, 52)
+    rejected = loaded.read(maintenance.REJECTED_RATINGS).select("line_no", "reason")
+    assert rows_of(rejected) == [(1, "schema"), (3, "range"), (5, "duplicate")]
+    assert rows_of(loaded.read(maintenance.MALFORMED_LINES).select("line_text")) == [("oops",)]
+
+
+def test_expired_folders_are_those_that_no_kept_version_or_open_draft_needs(spark, tmp_path):
+    def draft_with_new_numbers():
+        draft = Snapshot.open(spark, str(tmp_path)).edit()
+        draft.replace("numbers", spark.range(1))
+        return draft
+
+    first, abandoned = draft_with_new_numbers().commit(), draft_with_new_numbers()
+    latest = draft_with_new_numbers().commit()
+    draft_with_new_numbers()
+    assert latest.expired_folders(keep_versions=2) == abandoned.folders("numbers")
+    assert latest.expired_folders() == first.folders("numbers") + abandoned.folders("numbers")
+
+
 def test_catalog_tables_carry_their_comments(spark):
     warehouse = CatalogWarehouse(spark, "commented")
     warehouse.publish(star_of(spark, [], []))
