@@ -9,19 +9,23 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.analytics.reports import standard_reports
+from reelstar.analytics.reports import standard_reports, table_counts
+from reelstar.plans.audits import warnings_after_load
 from reelstar.plans.end_to_end import run_end_to_end
 from reelstar.plans.etl import EtlOptions, MalformedInputError, run_etl
 from reelstar.plans.load import UnfinishedExportsError, load_warehouse
+from reelstar.plans.maintenance import load_delivery
 from reelstar.queries.catalogue import named_queries
 from reelstar.schema import UNKNOWN_RELEASE_YEAR
+from reelstar.scratch import OUTPUT_SETTING, write_and_read
 from reelstar.session import build_session
 from reelstar.warehouse.base import Warehouse
 from reelstar.warehouse.catalog import CatalogWarehouse
 from reelstar.warehouse.jdbc import JdbcWarehouse
 from reelstar.warehouse.parquet import ParquetWarehouse
+from reelstar.warehouse.versions import Snapshot
 
-SHOWN_ROWS = 50
+SHOWN_ROWS = 500
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,11 +62,27 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    return {"tables": load_warehouse(spark, args.exports, open_warehouse(spark, args.warehouse), args.rejected)}
+    summary = load_warehouse(spark, args.exports, open_warehouse(spark, args.warehouse), args.rejected)
+    return {"tables": summary, "warnings": warnings_after_load(summary, args.exports, args.rejected)}
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    return standard_reports(open_warehouse(spark, args.warehouse).read())
+    reports = standard_reports(open_warehouse(spark, args.warehouse).read())
+    if args.output is None:
+        return reports
+    return {name: write_and_read(rows, f"{args.output}/{name}") for name, rows in reports.items()}
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    warehouse = ParquetWarehouse(spark, args.warehouse)
+    load_delivery(warehouse, args.ratings, args.titles)
+    return {"tables": table_counts(warehouse.read())}
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    for folder in Snapshot.open(spark, args.tables).expired_folders(args.keep):
+        print(folder)
+    return {}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -71,6 +91,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    if args.files is not None:
+        spark.conf.set(OUTPUT_SETTING, args.files)
     result = named_queries()[args.name](spark, args.data)
     if args.output is None:
         return {args.name: result}
@@ -83,9 +105,11 @@ def _etl_options(args: argparse.Namespace) -> EtlOptions:
 
 
 def _parser() -> argparse.ArgumentParser:
-    raw = argparse.ArgumentParser(add_help=False)
-    raw.add_argument("--ratings", nargs="+", required=True, help="rating block files, in order")
-    raw.add_argument("--titles", required=True, help="the title file")
+    delivery = argparse.ArgumentParser(add_help=False)
+    delivery.add_argument("--ratings", nargs="+", required=True, help="rating block files, in order")
+    delivery.add_argument("--titles", required=True, help="the title file")
+
+    raw = argparse.ArgumentParser(add_help=False, parents=[delivery])
     raw.add_argument("--output", required=True, help="folder for the exports")
     raw.add_argument("--cap", type=int, help="take only this many rating records from the start")
     raw.add_argument("--skip-malformed", action="store_true", help="set malformed lines aside and go on")
@@ -107,13 +131,26 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rejected", help="folder for rejected lines, if not beside the exports")
     load.set_defaults(job=_load)
 
-    commands.add_parser("report", parents=[target], help="show the five reports").set_defaults(job=_report)
+    report = commands.add_parser("report", parents=[target], help="show the five reports")
+    report.add_argument("--output", help="also write them, whole, as Parquet tables in this folder")
+    report.set_defaults(job=_report)
+
     commands.add_parser("run", parents=[raw, target], help="etl, load and report").set_defaults(job=_run)
 
+    extend = commands.add_parser("extend", parents=[delivery], help="add raw files to a filled warehouse")
+    extend.add_argument("--warehouse", required=True, help="its folder")
+    extend.set_defaults(job=_extend)
+
+    expired = commands.add_parser("expired", help="list the data folders that old versions alone still use")
+    expired.add_argument("tables", help="the folder of a warehouse or of a stream's tables")
+    expired.add_argument("--keep", type=int, default=1, help="so many of the latest versions stay readable")
+    expired.set_defaults(job=_expired)
+
     query = commands.add_parser("query", help="run a named query on a dataset folder")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that `list` shows")
     query.add_argument("--data", required=True, help="the dataset folder")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    query.add_argument("--files", help="keep the files that the query delivers, such as models, in this folder")
     query.set_defaults(job=_query)
 
     commands.add_parser("list", help="list the named queries")

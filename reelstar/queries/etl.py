@@ -1,18 +1,20 @@
 """Extraction and dimensional modelling."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.text import LATIN_1
-from reelstar.operators.tables import union_labelled
+from reelstar.operators.tables import literal_table, union_all, union_labelled
+from reelstar.parallel import concurrently
 from reelstar.plans import audits, star
 from reelstar.plans.end_to_end import run_end_to_end
-from reelstar.plans.etl import FIRST_FAULTS, EtlOptions, EtlRun, MalformedInputError, run_etl
+from reelstar.plans.etl import FIRST_FAULTS, MALFORMED_LINES, EtlOptions, EtlRun, MalformedInputError, run_etl
 from reelstar.plans.staging import with_day
 from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
-from reelstar.scratch import scratch_path, scratch_scope, write_and_read
+from reelstar.scratch import output_path, scratch_path, scratch_scope, write_and_read
 from reelstar.sources import block_files
 from reelstar.sources.csv_exports import read_export, read_export_lines, write_export
 from reelstar.sources.dataset import Dataset
@@ -25,11 +27,25 @@ TRIAL_CAP = 2000
 OTHER_DATE_SPELLINGS = ("yyyy/MM/dd", "yyyyMMdd", "MM/dd/yyyy")
 
 
-def etl_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_star_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole ETL on the raw files; the row count and check sum of staging and of each export."""
-    folder = scratch_path(spark, "etl")
-    rating_paths, title_path = Dataset(spark, data_dir).restore_raw_files(f"{folder}/raw")
-    return run_etl(spark, rating_paths, title_path, f"{folder}/exports", LENIENT)
+    rating_paths, title_path = Dataset(spark, data_dir).restore_raw_files(scratch_path(spark, "raw"))
+    return run_etl(spark, rating_paths, title_path, output_path(spark, "exports", output), LENIENT)
+
+
+def etl_capped_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole ETL without a cap, under the default cap and under a trial cap; the totals of each run."""
+    inputs = Dataset(spark, data_dir).restore_raw_files(scratch_path(spark, "raw"))
+    folder = output_path(spark, "capped_exports", output)
+
+    def run(cap: int | None) -> DataFrame:
+        exports = f"{folder}/first_{cap}" if cap else f"{folder}/all"
+        totals = run_etl(spark, *inputs, exports, replace(LENIENT, cap=cap))
+        malformed = spark.read.parquet(f"{exports}/{MALFORMED_LINES}").where("source = 'ratings'").count()
+        set_aside = literal_table(spark, [("malformed", malformed, 0)], totals.schema.toDDL())
+        return totals.union(set_aside).select(F.lit(cap).cast("bigint").alias("row_cap"), "*")
+
+    return union_all(concurrently(spark, run, [None, block_files.DEFAULT_RECORD_CAP, TRIAL_CAP]))
 
 
 def etl_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +107,10 @@ def read_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("seq", "file_no", *block_files.RECORD_FIELDS)
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write aside the rating lines that cannot be parsed, with position and reason."""
     parsed = block_files.parse_rating_lines(Dataset(spark, data_dir).rating_lines)
-    return write_and_read(block_files.malformed_lines(parsed), scratch_path(spark, "quarantine"))
+    return write_and_read(block_files.malformed_lines(parsed), output_path(spark, "quarantine", output))
 
 
 def cap_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +132,7 @@ def build_dim_pelicula(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = parse_title_lines(Dataset(spark, data_dir).title_lines)
     malformed_titles(titles).write.parquet(f"{folder}/malformed")
     write_export(title_entries(titles), DIM_PELICULA, folder, POSITION)
-    exported = read_export_lines(spark, folder, DIM_PELICULA)
+    exported = read_export_lines(spark, folder, DIM_PELICULA, with_text=False)
     return exported.selectExpr("row_no", "movie_id", "int(year_of_release)", "title")
 
 
@@ -125,7 +141,7 @@ def build_dim_usuario(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "exports")
     customers = star.customer_dimension(Dataset(spark, data_dir).staged_ratings)
     write_export(customers, DIM_USUARIO, folder, DIM_USUARIO.key)
-    return read_export_lines(spark, folder, DIM_USUARIO).select("customer_id", "row_no")
+    return read_export_lines(spark, folder, DIM_USUARIO, with_text=False).select("customer_id", "row_no")
 
 
 def build_dim_fecha(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +156,7 @@ def build_fact_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete staged ratings with their date keys; the rows as read back, in order."""
     folder = scratch_path(spark, "exports")
     write_export(star.fact_rows(with_day(Dataset(spark, data_dir).staged_ratings)), FACT_RATING, folder, ["seq"])
-    exported = read_export_lines(spark, folder, FACT_RATING)
+    exported = read_export_lines(spark, folder, FACT_RATING, with_text=False)
     return exported.selectExpr("row_no", "customer_id", "movie_id", "int(date_key)", "int(rating_value)")
 
 
@@ -149,9 +165,9 @@ def recover_date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_spellings(Dataset(spark, data_dir).staged_ratings, OTHER_DATE_SPELLINGS)
 
 
-def write_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_rating_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored facts out as rating files; every line as read back, with its place in its block."""
-    folder = scratch_path(spark, "blocks")
+    folder = output_path(spark, "blocks", output)
     block_files.write_rating_files(Dataset(spark, data_dir).stored_ratings, folder)
     lines = block_files.parse_blocks(read_folder(spark, folder, LATIN_1))
     return lines.selectExpr("movie_id", "line_no - header_line_no AS line_in_block", "line_text")

@@ -2,9 +2,11 @@
 
 import csv
 import random
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelstar import cli
 from reelstar.functions.text import LATIN_1
@@ -21,7 +23,7 @@ from reelstar.sources.block_files import first_records, numbered_records, write_
 from reelstar.sources.csv_exports import read_export, write_export
 from reelstar.sources.text_files import LINE_SCHEMA, read_lines
 from reelstar.warehouse.parquet import ParquetWarehouse
-from tests.support import rows_of, visible_files, write_text
+from tests.support import counting_rows, rows_of, visible_files, write_text
 
 FIRST_FILE = ["1:", "10,5,2005-01-01", "20,3,2003-12-29", "", "30,4,2004-02-29"]
 FIRST_FILE += ["2:", "10,4,2005-01-01", "20,4,2005-09-06", "3:"]
@@ -72,7 +74,8 @@ def test_raw_files_give_the_reports_worked_out_by_hand(spark, tmp_path):
     assert not (output / STAGING).exists()
 
 
-def test_exports_keep_their_order_across_files(spread_spark, tmp_path):
+def test_exports_keep_their_order_across_files(spread_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 3)
     customers = random.Random(0).sample(range(1000), 120)
     first = ["7:", *(f"{customer},3,2005-01-{customer % 28 + 1:02d}" for customer in customers)]
     titles = [f"{movie},2000,Title" for movie in customers]
@@ -97,6 +100,35 @@ def test_the_cap_reaches_across_files_and_opens_no_more_than_it_needs(spark, tmp
     assert totals.where("output_name = 'staging'").first().row_count == staged
 
 
+def test_a_missing_file_fails_the_run_only_if_extraction_reaches_it(spark, tmp_path):
+    ratings, titles = raw_files(tmp_path)
+    inputs = [*ratings, str(tmp_path / "missing.txt")], titles, str(tmp_path / "out")
+    run_etl(spark, *inputs, EtlOptions(cap=11))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_etl(spark, *inputs, EtlOptions(cap=12))
+
+
+def test_summaries_outlast_the_next_run_into_the_same_folder(spark, tmp_path):
+    inputs, output = raw_files(tmp_path), str(tmp_path / "out")
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    (exports, tables), _ = (
+        (run_etl(spark, *inputs, output, EtlOptions(cap=cap)), load_warehouse(spark, output, warehouse))
+        for cap in (None, 1)
+    )
+    assert [row.row_count for row in exports.collect()] == [11, 5, 5, 5, 9]
+    assert [row[1:] for row in tables.collect()] == [(5, 0), (5, 0), (5, 0), (7, 2)]
+
+
+def test_lines_are_shuffled_once_to_be_numbered_or_exported(spark, tmp_path):
+    lines = [f"{number}:" if number % 100 == 0 else f"{number % 7},3,2005-01-01" for number in range(5000)]
+    ratings, titles = raw_files(tmp_path, lines, [])
+    with counting_rows(spark) as numbering:
+        numbered_records(read_lines(spark, ratings, LATIN_1)).collect()
+    with counting_rows(spark) as exporting:
+        run_etl(spark, ratings, titles, str(tmp_path / "out"))
+    assert 5000 <= numbering["shuffled"] < 5500 and 5000 <= exporting["shuffled"] < 5500
+
+
 def test_the_cap_applies_to_line_tables_too(spark, tmp_path):
     ratings, titles = (
         literal_table(spark, [(0, number, text) for number, text in enumerate(lines)], LINE_SCHEMA)
@@ -183,7 +215,9 @@ def test_any_title_survives_export_and_load(spark, tmp_path):
 def test_written_rating_files_hold_whole_blocks_and_parse_back(spread_spark, tmp_path):
     facts = [(customer, 1 if customer % 3 else customer, 20050101 + customer % 9, 4) for customer in range(90)]
     table = literal_table(spread_spark, [*facts, (1, 777, 20050230, 1)], FACT_RATING.schema)
-    paths = write_rating_files(table, str(tmp_path), files=2)
+    write_rating_files(table, str(tmp_path), files=2)
+    paths = list(map(str, visible_files(tmp_path)))
+    assert (tmp_path / "ratings_3.txt").read_text().count(":") == 1
     headers = [line for path in visible_files(tmp_path) for line in path.read_text().split() if ":" in line]
     assert sorted(headers) == sorted({f"{movie}:" for _, movie, *_ in facts})
     parsed = fact_rows(with_day(numbered_records(read_lines(spread_spark, paths, LATIN_1))))
@@ -192,14 +226,16 @@ def test_written_rating_files_hold_whole_blocks_and_parse_back(spread_spark, tmp
 
 def test_the_command_line_runs_each_step(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
-    ratings, titles = raw_files(tmp_path, second=["broken"])
+    ratings, titles = raw_files(tmp_path, second=["broken", "4:", "10,9,2005-01-01"])
     etl = ["etl", "--ratings", *ratings, "--titles", titles, "--output", f"{tmp_path}/out"]
     assert cli.main(etl) == 1
     assert "line 1 of ratings file 2" in capsys.readouterr().err
 
     assert cli.main([*etl, "--skip-malformed"]) == 0
     assert cli.main(["load", "--exports", f"{tmp_path}/out", "--warehouse", "catalog:from_cli"]) == 0
-    assert cli.main(["report", "--warehouse", "catalog:from_cli"]) == 0
+    assert re.search(r"\|fact_rating *\|1 *\|.*\|range", capsys.readouterr().out)
+    assert cli.main(["report", "--warehouse", "catalog:from_cli", "--output", f"{tmp_path}/reports"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/reports/top_movies").count() == 2
     assert cli.main(["list"]) == 0
     shown = capsys.readouterr().out
     assert "Commas, In, Title" in shown and "report_top_movies" in shown
