@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
+from reelstar.operators.tables import union_all
 from reelstar.scratch import checkpoint_measured, materialize
 
 # Two features count as collinear when their squared correlation is this close to 1.
@@ -32,6 +33,33 @@ def rmse(prediction: Column) -> Column:
     return F.sqrt(F.avg(F.pow(prediction - F.col("rating_value"), 2)))
 
 
+def prediction_error(predictions: DataFrame) -> DataFrame:
+    """One row: the number of `pairs`, and the `rmse` of their `predicted_rating`."""
+    return predictions.agg(F.count("*").alias("pairs"), rmse(F.col("predicted_rating")).alias("rmse"))
+
+
+def recommendation_quality(suggestions: DataFrame, held_out_likes: DataFrame) -> DataFrame:
+    """One row on how well ranked `suggestions` find the likes that were held out, over all customers who have any.
+
+    It has those `customers`, how many were `served` a movie, the `hits`, and the means of recall and reciprocal rank.
+    """
+    both = union_all([suggestions.select(*_PAIR, "place"), held_out_likes.selectExpr(*_PAIR, "true AS liked")])
+    pairs = both.groupBy(*_PAIR).agg(F.min("place").alias("place"), F.bool_or("liked").alias("liked"))
+    customers = pairs.groupBy("customer_id").agg(
+        F.count("liked").alias("likes"),
+        F.count("place").alias("suggested"),
+        F.expr("count(IF(liked, place, NULL)) AS hits"),
+        F.expr("min(IF(liked, place, NULL)) AS first_hit"),
+    )
+    return customers.where("likes > 0").selectExpr(
+        "count(*) AS customers",
+        "count_if(suggested > 0) AS served",
+        "coalesce(sum(hits), 0) AS hits",
+        "avg(hits / likes) AS mean_recall",
+        "avg(coalesce(1 / first_hit, 0)) AS mean_reciprocal_rank",
+    )
+
+
 def baseline_errors(split: Split) -> DataFrame:
     """The error of predicting the global, the movie's or the customer's training mean.
 

@@ -22,6 +22,9 @@ from reelstar.scratch import checkpoint, checkpoint_counted, materialize
 SHELF_MOVIES = 1024
 BUCKET_CUSTOMERS = 8192
 
+# Bounds are kept for racks of shelves that grow geometrically, so any catalogue has fewer than 256 of them.
+RACKS_PER_DOUBLING = 8
+
 # A movie's bias joins its vector divided by this, and customers' vectors start with it. Any value gives
 # the same scores; one near the length of a typical taste vector gives the tightest bounds.
 BIAS_SCALE = 0.3
@@ -44,10 +47,11 @@ def recommend(
 
     first = materialize(search(tastes.withColumn("shelf", F.lit(0)), shelved.where("shelf = 0")))
     bars = first.groupBy("customer_id").agg(F.expr(f"IF(count(*) = {k:d}, min(score), NULL) AS bar"))
-    reaches = shelves.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("reach"))
+    racks = shelves.where("shelf > 0").groupBy(F.floor(RACKS_PER_DOUBLING * F.log2("shelf")))
+    racks = racks.agg(F.struct(F.max("length").alias("reach"), F.max("shelf").alias("last")).alias("rack"))
     hopeful = tastes.join(bars, "customer_id", "left")
-    hopeful = hopeful.withColumn("reaches", reaches.agg(F.collect_list("reach")).scalar())
-    last_shelf = F.expr("size(filter(reaches, reach -> bar IS NULL OR reach * length >= bar - 1e-9))")
+    hopeful = hopeful.withColumn("racks", racks.agg(F.collect_list("rack")).scalar())
+    last_shelf = F.expr("array_max(filter(racks, rack -> bar IS NULL OR rack.reach * length >= bar - 1e-9).last)")
     visits = hopeful.withColumn("last_shelf", last_shelf).where("last_shelf > 0")
     later = search(visits.withColumn("shelf", F.expr("explode(sequence(1, last_shelf))")), shelved.where("shelf > 0"))
 

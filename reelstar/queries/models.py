@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.analytics import similarity
 from reelstar.models import effects, evaluation, factors, segments
 from reelstar.models.recommend import recommend
+from reelstar.operators.tables import union_labelled
 from reelstar.plans.staging import latest_ratings
 from reelstar.plans.star import customer_dimension
-from reelstar.scratch import checkpoint_measured, materialize, scratch_path
+from reelstar.scratch import materialize, output_path, write_and_read
 from reelstar.sources.block_files import probe_entries, qualifying_entries, write_prediction_files
 from reelstar.sources.dataset import Dataset
 
@@ -33,39 +35,48 @@ def probe_linear_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.linear_blend(_probe_split(Dataset(spark, data_dir)))
 
 
-def probe_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the taste model without the probe ratings and predict them. The error is logged."""
+def probe_factor_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the taste model without the probe ratings and predict them. Its error is written as a table of one row."""
     training, held_out = _probe_split(Dataset(spark, data_dir))
-    predictions, score = checkpoint_measured(
-        factors.fit(training).predict(held_out), rmse=evaluation.rmse(F.col("predicted_rating"))
-    )
-    log.info("Root mean squared error of the taste model on the probe ratings: %s", score["rmse"])
+    predictions = materialize(factors.fit(training).predict(held_out))
+    error = write_and_read(evaluation.prediction_error(predictions), output_path(spark, "probe_error", output))
+    log.info("Root mean squared error of the taste model on the probe ratings: %s", error.first().rmse)
     return predictions.selectExpr("movie_id", "customer_id", "int(rating_value) AS actual_rating", "predicted_rating")
 
 
-def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether personal recommendations beat the most-liked chart at finding the held-out likes."""
+    training, held_out = _probe_split(Dataset(spark, data_dir))
+    likes = held_out.where(similarity.LIKED)
+    judged = materialize(customer_dimension(likes))
+    suggestions = {
+        "popular": similarity.recommend_most_liked(training, judged),
+        "co_likes": similarity.recommend_from_co_likes(training, customers=judged),
+    }
+    scores = {name: evaluation.recommendation_quality(rows, likes) for name, rows in suggestions.items()}
+    return union_labelled("recommender", scores)
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare model sizes and penalties by their error on the probe ratings, and save the best model."""
-    folder = scratch_path(spark, "model")
-    trials = factors.tune(_probe_split(Dataset(spark, data_dir)), folder)
-    log.info("Saved the best taste model in %s", folder)
-    return trials
+    return factors.tune(_probe_split(Dataset(spark, data_dir)), output_path(spark, "model", output))
 
 
-def qualifying_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualifying_prediction_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every qualifying entry and write the prediction files in the qualifying files' own order."""
     data = Dataset(spark, data_dir)
     predicted = factors.fit(latest_ratings(data.staged_ratings)).predict(qualifying_entries(data.qualifying_lines))
     entries_only = F.when(F.isnotnull("customer_id"), F.round("predicted_rating", PREDICTION_PLACES))
     predictions = materialize(predicted.withColumn("predicted_rating", entries_only))
-    write_prediction_files(predictions, scratch_path(spark, "predictions"))
+    write_prediction_files(predictions, output_path(spark, "predictions", output))
     return predictions
 
 
 def recommend_from_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every customer, the ten listed movies they have not rated that the taste model scores highest."""
+    """For every staged customer, the ten listed movies they have not rated that the taste model scores highest."""
     data = Dataset(spark, data_dir)
     votes = materialize(latest_ratings(data.staged_ratings))
-    return recommend(factors.fit(votes), customer_dimension(votes), data.stored_movies, votes)
+    return recommend(factors.fit(votes), customer_dimension(data.staged_ratings), data.stored_movies, votes)
 
 
 def customer_rating_styles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import date
 from statistics import fmean
 
 import numpy as np
@@ -9,8 +10,10 @@ from reelstar.models import evaluation, factors, recommend
 from reelstar.models.factors import FactorModel, FactorSettings
 from reelstar.operators.tables import literal_table
 from reelstar.queries import models
+from reelstar.queries.etl import write_rating_blocks
+from reelstar.scratch import OUTPUT_SETTING, scratch_scope
 from reelstar.sources.block_files import write_prediction_files
-from tests.support import VOTE_SCHEMA, assert_same_rows, rows_of, select, visible_files
+from tests.support import VOTE_SCHEMA, assert_same_rows, rows_of, select, session_with, visible_files, write_dataset
 
 PROBE_FEATURES = """
     SELECT coalesce(movie_mean, global_mean), coalesce(customer_mean, global_mean), rating FROM probe_features"""
@@ -62,9 +65,10 @@ def test_a_blend_without_a_unique_minimum_is_null(spark, training, held_out):
     assert rows_of(evaluation.linear_blend(split)) == [(len(held_out), None, None, None, None)]
 
 
-def test_the_taste_model_beats_movie_means_on_the_probe(spark, medium_data):
+def test_the_taste_model_beats_movie_means_on_the_probe_and_writes_its_error(spark, medium_data, tmp_path):
     baseline = np.array(select(medium_data, PROBE_FEATURES))
-    actual, predicted = np.array(rows_of(models.probe_factor_model(spark, medium_data)))[:, 2:].T
+    actual, predicted = np.array(rows_of(models.probe_factor_model(spark, medium_data, str(tmp_path))))[:, 2:].T
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path))), [(len(actual), root_mean_square(predicted - actual))])
     assert sorted(actual) == sorted(baseline[:, 2])
     assert 1 <= predicted.min() and predicted.max() <= 5
     assert root_mean_square(predicted - actual) <= 0.9 * root_mean_square(baseline[:, 0] - baseline[:, 2])
@@ -133,13 +137,32 @@ def test_recommendations_equal_scoring_everything(unbroadcast_spark, monkeypatch
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_customer_without_a_valid_rating_is_served_too(spark, tmp_path):
+    ratings = [(1, 1, 5, "2005-01-01"), (2, 1, 2, "2005-01-01"), (1, 2, 9, "2005-01-01"), (1, None, 3, "2005-01-01")]
+    tables = {
+        "staged_ratings": [(seq, date(2005, 1, 3), *rating) for seq, rating in enumerate(ratings)],
+        "stored_movies": [(movie, "Title", 2000) for movie in range(1, 13)],
+    }
+    served = models.recommend_from_factor_model(spark, write_dataset(tmp_path, tables)).groupBy("customer_id").count()
+    assert rows_of(served) == [(1, 10), (2, 10)]
+
+
+def test_delivered_files_lie_outside_the_scratch_space(spark, awkward_data, tmp_path):
+    session = session_with(spark, {OUTPUT_SETTING: str(tmp_path)})
+    with scratch_scope(session):
+        for query in (models.tune_rating_model, models.qualifying_prediction_file, write_rating_blocks):
+            query(session, awkward_data)
+    assert FactorModel.load(spark, str(tmp_path / "model")).movies.count() > 0
+    assert visible_files(tmp_path / "predictions") and visible_files(tmp_path / "blocks")
+
+
 def test_every_customer_gets_ten_listed_unrated_movies(spark, small_data):
     rated = set(select(small_data, "SELECT customer_id, movie_id FROM votes"))
     listed = {movie for (movie,) in select(small_data, "SELECT movie_id FROM stored_movies")}
     picks = defaultdict(set)
     for customer, _, movie, *_ in rows_of(models.recommend_from_factor_model(spark, small_data)):
         picks[customer].add(movie)
-    for customer in {customer for customer, _ in rated}:
+    for (customer,) in select(small_data, "SELECT DISTINCT customer_id FROM staged_ratings WHERE customer_id NOT NULL"):
         open_movies = {movie for movie in listed if (customer, movie) not in rated}
         assert picks[customer] <= open_movies and len(picks[customer]) == min(10, len(open_movies))
 
