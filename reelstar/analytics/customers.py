@@ -14,12 +14,19 @@ SUBJECTS = {"customer": "customer_id", "movie": "movie_id"}
 
 
 def customer_stats(facts: DataFrame) -> DataFrame:
-    """How much, how kindly and over what period each customer rates, from facts with a `full_date`."""
-    return facts.groupBy("customer_id").agg(
-        F.count("*").alias("total_calificaciones"),
-        mean("sum(rating_value)", "count(*)").alias("rating_promedio"),
-        F.count_distinct("movie_id").alias("movies"),
-        F.count_distinct("full_date").alias("active_days"),
+    """How much, how kindly and over what period each customer rates, from facts with a `full_date`.
+
+    Two distinct counts in one aggregation would triple the facts before the shuffle. Instead each customer and
+    movie marks one of its facts, of which it has one per day at most, and the marks are added up by day.
+    """
+    is_first = F.row_number().over(Window.partitionBy("customer_id", "movie_id").orderBy("full_date")) == 1
+    days = facts.withColumn("is_first", is_first).groupBy("customer_id", "full_date")
+    days = days.agg(*map(F.expr, ["count(*) AS ratings", "sum(rating_value) AS stars", "count_if(is_first) AS new"]))
+    return days.groupBy("customer_id").agg(
+        F.sum("ratings").alias("total_calificaciones"),
+        mean("sum(stars)", "sum(ratings)").alias("rating_promedio"),
+        F.sum("new").alias("movies"),
+        F.count("*").alias("active_days"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
     )

@@ -1,4 +1,4 @@
-"""Every query with equivalent SQL must return the same rows, on ordinary, awkward and empty data."""
+"""Every query must have its declared columns and key, and equal its SQL on ordinary, awkward and empty data."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,21 +10,21 @@ from pyspark.sql import SparkSession
 
 from reelstar.queries.catalogue import named_queries
 from reelstar.queries.equivalent_sql import equivalent_sql, queries_with_sql
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_declared_shape, assert_same_rows, physical_plan, run_sql
 
 # The awkward data takes the paths meant for tables that are too large to broadcast.
 SESSIONS = {"small_data": "spark", "awkward_data": "unbroadcast_spark", "empty_data": "spark"}
 
 
 class Outcome(NamedTuple):
-    columns: list[str]
+    dtypes: list[tuple[str, str]]
     rows: list[tuple]
     plan: str
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
     result = named_queries()[name](spark, data_dir)
-    return Outcome(result.columns, [tuple(row) for row in result.collect()], physical_plan(result))
+    return Outcome(result.dtypes, [tuple(row) for row in result.collect()], physical_plan(result))
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,14 @@ def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], F
 def test_query_equals_its_sql(request, outcomes, name, data):
     columns, expected = run_sql(request.getfixturevalue(data), equivalent_sql(name))
     outcome = outcomes[name, data].result()
-    assert outcome.columns == columns
+    assert [column for column, _ in outcome.dtypes] == columns
+    assert_declared_shape(name, outcome.dtypes, outcome.rows)
     assert_same_rows(outcome.rows, expected)
     assert "CartesianProduct" not in outcome.plan and "NestedLoopJoin" not in outcome.plan
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - set(queries_with_sql())))
+@pytest.mark.parametrize("data", ["awkward_data"])
+def test_query_without_sql_has_its_declared_shape(outcomes, name, data):
+    outcome = outcomes[name, data].result()
+    assert_declared_shape(name, outcome.dtypes, outcome.rows)
