@@ -46,7 +46,7 @@ class Bounds:
     def links(self, overlaps: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
         """Which overlaps reach the bound of their pair, threshold / (1 + threshold) of both sizes together."""
         part, whole = self.threshold.as_integer_ratio()
-        return overlaps * (part + whole) >= np.add.outer(part * sizes_a, part * sizes_b)
+        return overlaps * (part + whole) >= part * sizes_a + part * sizes_b
 
 
 def set_ids(sets: Ragged) -> pa.Array:
@@ -99,6 +99,9 @@ def reduced_rows(rows: pa.Table, columns: Ragged, counts: np.ndarray, bounds: Bo
 
     A row whose whole prefix is its own can have no link, and is left out. The anchor is the MinHash of a row's
     commoner columns. Near copies mostly agree on it, so it brings them into one block.
+
+    Rows of one size that are left with the same columns have the same `twin_id`: they overlap every other row
+    alike. `twins_link` tells whether they link to each other.
     """
     owners, starts = columns.owners(), columns.bounds[:-1]
     rarest_first = np.lexsort((counts, owners))
@@ -106,11 +109,14 @@ def reduced_rows(rows: pa.Table, columns: Ragged, counts: np.ndarray, bounds: Bo
     prefix = prefix.where(counts[prefix.values] > 1)
     median = counts[rarest_first[starts + columns.lengths // 2]]
     draws = np.where(2 * counts > median[owners], scramble(columns.values.view(np.uint64)), np.iinfo(np.uint64).max)
+    shared = columns.where(counts > 1)
     reduced = {
         **{name: rows[name] for name in ("set_id", "copies", "size")},
+        "twin_id": set_ids(Ragged(np.insert(shared.values, shared.bounds[1:], columns.lengths), shared.lengths + 1)),
+        "twins_link": bounds.links(shared.lengths, columns.lengths, columns.lengths),
         "anchor": np.minimum.reduceat(draws, starts).view(np.int64),
         "prefix": Ragged(columns.values[prefix.values], prefix.lengths).to_arrow(),
-        "columns": columns.where(counts > 1).to_arrow(),
+        "columns": shared.to_arrow(),
     }
     return pa.table(reduced).filter(prefix.lengths > 0)
 
@@ -125,7 +131,8 @@ def tile_links(tile: pa.Table, bounds: Bounds) -> pa.Table:
     block, row_nos, sizes, copies = (tile[name].to_numpy() for name in ("block", "row_no", "size", "copies"))
     rows_a, rows_b = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("block_a", "block_b"))
     columns = Ragged.from_arrow(tile["columns"])
-    linked = bounds.links(overlap_counts(columns.take(rows_a), columns.take(rows_b)), sizes[rows_a], sizes[rows_b])
+    overlaps = overlap_counts(columns.take(rows_a), columns.take(rows_b))
+    linked = bounds.links(overlaps, sizes[rows_a, None], sizes[rows_b])
     if np.array_equal(rows_a, rows_b):
         linked = np.triu(linked, 1)
     a, b = np.nonzero(linked)

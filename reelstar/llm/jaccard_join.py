@@ -6,6 +6,7 @@ Bounds that follow from the set sizes (`incidence.Bounds`) tell which parts of i
 1. Documents with equal sets become one row.
 2. Column sums over a probe of each row, about a quarter of it, rule out the rows that share too little.
 3. Column sums over the remaining rows remove the columns of one row alone, and put each row's rarest first.
+   Rows that are now equal, as the pages of one template are, become one row again.
 4. Rows are dealt into blocks of bounded size. A row goes to the tile of two blocks only if its rarest
    columns occur among those of the other block, so boilerplate brings no rows together.
 5. Each tile accumulates its overlap counts and discards the pairs below their bound. What leaves it is a
@@ -49,7 +50,10 @@ TILE_BLOCK_ROWS = 768
 TILE_BLOCK_ENTRIES = 400_000
 
 _MESSAGE_SCHEMA = "block bigint, sender bigint, columns array<bigint>, sums array<bigint>"
-_ROW_SCHEMA = "set_id binary, copies bigint, size bigint, anchor bigint, prefix array<bigint>, columns array<bigint>"
+_ROW_SCHEMA = (
+    "set_id binary, copies bigint, size bigint, twin_id binary, twins_link boolean, "
+    "anchor bigint, prefix array<bigint>, columns array<bigint>"
+)
 
 
 def jaccard_groups(
@@ -110,7 +114,9 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
     reduced = _with_column_sums(whole, partial(reduced_rows, bounds=bounds), _ROW_SCHEMA)
     rows = materialize(reduced.withColumn("row_no", F.monotonically_increasing_id()))
 
-    return lookup(members, _groups(sets, rows, materialize(_multiply(rows, bounds))), ["set_id"], "left")
+    twins = materialize(rows.groupBy("twin_id").agg(F.min("row_no").alias("row_no"), F.sum("copies").alias("copies")))
+    linked = materialize(_multiply(lookup(rows.drop("copies"), twins.drop("twin_id"), ["row_no"]), bounds))
+    return lookup(members, _groups(sets, _linked_sets(rows, twins, linked)), ["set_id"], "left")
 
 
 def _incidence_rows(
@@ -190,14 +196,24 @@ def _multiply(rows: DataFrame, bounds: Bounds) -> DataFrame:
     return tiles.groupBy("block_a", "block_b").applyInArrow(multiply, "row_no bigint, root bigint, links bigint")
 
 
-def _groups(sets: DataFrame, rows: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each set with copies or links: the `leader` of its component, and the `n_links` of each of its rows."""
+def _linked_sets(rows: DataFrame, twins: DataFrame, linked: DataFrame) -> DataFrame:
+    """The `component` of each set that may link to another, and the `n_links` of each of its documents."""
     components = connected_components(linked.selectExpr("row_no AS node_a", "root AS node_b"))
     links = linked.groupBy("row_no").agg(F.sum("links").alias("links"))
-    nodes = rows.select("row_no", "set_id").join(links, "row_no").join(components.toDF("row_no", "component"), "row_no")
-    nodes = materialize(nodes.join(sets, "set_id"))
+    found = links.join(components.toDF("row_no", "component"), "row_no")
+    outcomes = twins.join(found, "row_no", "left").selectExpr(
+        "twin_id", "copies AS twins", "coalesce(links, 0) AS links", "coalesce(component, row_no) AS component"
+    )
+    spread = lookup(rows.select("set_id", "copies", "twin_id", "twins_link"), outcomes, ["twin_id"])
+    n_links = "IF(twins_link, twins, copies) - 1 + links AS n_links"
+    return spread.where("twins_link OR links > 0").selectExpr("set_id", "component", n_links)
+
+
+def _groups(sets: DataFrame, linked_sets: DataFrame) -> DataFrame:
+    """For each set with copies or links: the `leader` of its component, and the `n_links` of each of its documents."""
+    nodes = materialize(linked_sets.join(sets, "set_id"))
     led = lookup(nodes, nodes.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
     only_copies = sets.where("copies > 1").join(nodes, "set_id", "left_anti")
-    return led.selectExpr("set_id", "leader", "copies - 1 + links AS n_links").unionByName(
+    return led.select("set_id", "leader", "n_links").unionByName(
         only_copies.selectExpr("set_id", "first AS leader", "copies - 1 AS n_links")
     )

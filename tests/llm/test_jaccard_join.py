@@ -91,6 +91,19 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(None, prose(2)), (3, near), (7, ""), (8, ""), (10, prose(3))]
 
 
+def test_the_pages_of_one_template_cost_no_quadratic_work(spark):
+    pages = spark.range(100_000).selectExpr("id AS doc_id", f"'{prose(1, 15)} visit ' || id AS text")
+    assert rows_of(jaccard_groups(pages).groupBy("component_id", "n_links").count()) == [(0, 99_999, 100_000)]
+
+
+def test_twins_that_do_not_link_are_joined_only_by_a_common_neighbour(spark):
+    rows = [(n, f"{prose(n // 3, 14)} own{n} words{n}") for n in range(6)] + [(6, prose(1, 14))]
+    assert [row[2:] for row in rows_of(jaccard_groups(documents(spark, rows)))] == [
+        *[(0, 0), (1, 0), (2, 0)],
+        *[(3, 1), (3, 1), (3, 1), (3, 3)],
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
 
