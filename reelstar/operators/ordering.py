@@ -13,7 +13,7 @@ from reelstar.operators.joins import fits_broadcast, measured
 from reelstar.scratch import materialize
 
 LINE_CHUNK_BITS = 16
-SECTION_CHUNK_BITS = 12
+SECTION_CHUNKS = 4096
 
 _LINE_CHUNK = ["file_no", "_chunk"]
 CHUNKED_POSITION = (*_LINE_CHUNK, "line_no")
@@ -97,6 +97,16 @@ def with_offsets(chunks: DataFrame, order: Sequence[Column | str], group: Sequen
     return chunks.withColumn("_offset", F.sum("_rows").over(so_far) - F.col("_rows"))
 
 
+def offsets_in_sections(chunks: DataFrame, order: Sequence[str], size: int, group: Sequence[str] = ()) -> DataFrame:
+    """`with_offsets` for more chunks than one task should get. A section is `size` values of the last of `order`."""
+    section = [*order[:-1], "_section"]
+    key = [*group, *section]
+    sectioned = chunks.withColumn("_section", F.expr(f"{order[-1]} div {size:d}"))
+    starts = with_offsets(sectioned.groupBy(*key).agg(F.sum("_rows").alias("_rows")), section, group)
+    both = with_offsets(sectioned, order[-1:], key).join(starts.selectExpr(*key, "_offset AS _start"), key)
+    return both.select(*chunks.columns, F.expr("_start + _offset AS _offset"))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, chunk: Sequence[str]) -> DataFrame:
     """Attach a chunk summary to its rows. Chunks are bounded, so the fallback shuffle has no hot key."""
     summary, size = measured(summary)
@@ -104,10 +114,5 @@ def join_summary(rows: DataFrame, summary: DataFrame, chunk: Sequence[str]) -> D
 
 
 def _line_chunk_offsets(lines: DataFrame) -> DataFrame:
-    """Even the chunks of a huge input are too many for one task, so their offsets are added up in sections."""
-    section = ["file_no", "_section"]
     chunks = with_line_chunks(lines).groupBy(*_LINE_CHUNK).agg(F.count("*").alias("_rows"))
-    chunks = chunks.withColumn("_section", F.shiftright("_chunk", SECTION_CHUNK_BITS))
-    starts = with_offsets(chunks.groupBy(*section).agg(F.sum("_rows").alias("_rows")), section)
-    both = with_offsets(chunks, ["_chunk"], section).join(starts.selectExpr(*section, "_offset AS _start"), section)
-    return both.selectExpr(*_LINE_CHUNK, "_start + _offset AS _offset")
+    return offsets_in_sections(chunks, _LINE_CHUNK, SECTION_CHUNKS)

@@ -95,7 +95,7 @@ def test_measuring_counts_nested_text(spark):
 def lines(monkeypatch):
     """Lines of three files, with gaps, cut into chunks of eight line numbers and sections of four chunks."""
     monkeypatch.setattr(ordering, "LINE_CHUNK_BITS", 3)
-    monkeypatch.setattr(ordering, "SECTION_CHUNK_BITS", 2)
+    monkeypatch.setattr(ordering, "SECTION_CHUNKS", 4)
     chance = random.Random(0)
     positions = sorted({(chance.choice([-1, 4, 9]), chance.randrange(-100, 300)) for _ in range(600)})
     return [(*position, chance.random() < 0.06, chance.choice([None, 1, 2, 3])) for position in positions]
