@@ -52,7 +52,13 @@ def read_export_lines(spark: SparkSession, folder: str, table: Table, with_text:
     """
     path = export_path(folder, table)
     parsed = _parse_lines(scan(spark, [path], UTF_8), table)
-    lines = number_folder_lines(parsed if with_text else parsed.drop("line_text"), path)
+    if with_text:
+        # Nearly every line is just its values with commas between, and then its text need not be stored.
+        plain = F.concat_ws(",", *table.export_columns)
+        stored = number_folder_lines(parsed.withColumn("line_text", F.nullif("line_text", plain)), path)
+        lines = stored.withColumn("line_text", F.coalesce("line_text", plain))
+    else:
+        lines = number_folder_lines(parsed.drop("line_text"), path)
     row_no = F.expr("lines_in_earlier_files + line_no - file_no")
     return lines.where("line_no > 1").withColumn("row_no", row_no).drop("lines_in_earlier_files")
 
