@@ -3,9 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its result is
 written as Parquet and read again, so a lost executor costs part of one stage at most.
 
-The stages take null ids, sources and texts, repeated rows, further columns and empty tables, as their operators
-describe. In a whole run, a text that is null or empty is gone after the first stage, and a repeated row after
-the second.
+Every stage reads texts whole, however long, takes nulls in any column, and gives an empty table for an empty
+one. All but the last return the input's columns, whatever their names. In a whole run, a text that is null or
+empty is gone after the first stage, and a repeated row after the second.
 """
 
 import argparse
@@ -23,29 +23,41 @@ from reelstar.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is no prose: null, empty and very short texts, and those full of symbols or repetition."""
+    """Drop what is no prose: null, empty and very short texts, and those full of symbols or repetition.
+
+    A value on a threshold passes. Each row is judged alone, so repeated rows share their fate.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the one row with the smallest id. Texts without words stay."""
+    """Of each group of exact and near copies, keep the one row with the smallest id.
+
+    Null ids come last, ties go by a hash of the text, and of repeated rows one stays. Texts without words all stay.
+    """
     return keep_one_per_group(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the corpus's benchmark. Texts without words stay."""
+    """Drop the documents that contain an item of the corpus's benchmark.
+
+    Exactly four fifths of an item is enough. Texts without words stay, and repeated rows share their fate.
+    """
     return drop_leaking_documents(docs, Corpus(spark, sf_dir).benchmark)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, a null one included, and leave out what the large ones have beyond their weight."""
+    """Interleave the sources, a null one included, and leave out what the large ones have beyond their weight.
+
+    Equal deadlines go to the source that sorts first. Rows without a text, and repeated rows, count like any other.
+    """
     return mix_sources(docs, damped_weights(docs), MIX_BLOCK_DOCUMENTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's tokens in the stored order, which is that of the mix, and return their checksums.
 
-    A null or empty text gives just the end id.
+    A null or empty text gives just the end id, and a repeated row is written each time.
     """
     folder = output_path(spark, "tokens")
     write_token_files(docs, folder, TRAINING_TOKENIZER, END_ID, stored_order())
