@@ -6,7 +6,6 @@ folder must be on a store that PyArrow can open from every executor: a shared mo
 """
 
 import math
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -21,13 +20,14 @@ from reelstar.llm.batches import SLICE_BYTES, Ragged, once_per_worker, text_slic
 from reelstar.llm.columns import id_key
 from reelstar.llm.pretokens import PieceEncoder, read_tokenizer
 from reelstar.llm.token_shards import Frame, read_shard, write_shard
-from reelstar.operators.ordering import with_offsets
+from reelstar.operators.ordering import offsets_in_sections
 from reelstar.scratch import materialize
 from reelstar.sources import filesystem
 
 TASK_BYTES = 48 * 1024**2
 SHARD_TOKENS = 1 << 25
 
+_NUMBERS_PER_1000_TASKS = 10**8
 _SHARD_SCHEMA = "shard string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 
 
@@ -51,7 +51,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} exists already; token files need a new folder")
     encoder = once_per_worker(spark, PieceEncoder, read_tokenizer(tokenizer_file))
     filesystem.make_folder(spark, f"{folder}/shards")
-    location = _arrow_uri(spark, f"{folder}/shards")
+    location = filesystem.arrow_uri(spark, f"{folder}/shards")
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[Frame]:
         for batch in batches:
@@ -67,7 +67,8 @@ def write_token_files(
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text", *(key.alias(name) for name, key in keys.items()))
     ordered = keyed.repartitionByRange(_task_count(docs), *keys).sortWithinPartitions(*keys)
     shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, _SHARD_SCHEMA))
-    placed = with_offsets(shards.withColumn("_rows", F.col("n_tokens")), ["shard"])
+    numbered = shards.selectExpr("*", "n_tokens AS _rows", "bigint(regexp_replace(shard, '[^0-9]', '')) AS number")
+    placed = offsets_in_sections(numbered, ["number"], _NUMBERS_PER_1000_TASKS)
     placed.select(*shards.columns, F.col("_offset").alias("start")).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -82,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` holds little-endian unsigned 32-bit integers, as `numpy.frombuffer(ids, "<u4")` takes them.
     """
-    manifest, location = read_manifest(spark, folder), _arrow_uri(spark, f"{folder}/shards")
+    manifest, location = read_manifest(spark, folder), filesystem.arrow_uri(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(location)
@@ -117,10 +118,6 @@ def _task_count(docs: DataFrame) -> int:
     return min(math.ceil(size / SLICE_BYTES), cores * math.ceil(size / TASK_BYTES / cores))
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub("^s3a:", "s3:", filesystem.uri(spark, path))
-
-
 def _ended(tokens: Ragged, end_id: int) -> Ragged:
     wide_enough = tokens.values.astype(np.promote_types(tokens.values.dtype, np.min_scalar_type(end_id)), copy=False)
     return Ragged(np.insert(wide_enough, tokens.bounds[1:], end_id), tokens.lengths + 1)
