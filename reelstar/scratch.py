@@ -32,14 +32,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
-def output_path(spark: SparkSession, label: str, chosen: str | None = None) -> str:
+def output_path(spark: SparkSession, label: str, folder: str | None = None) -> str:
     """Where a named query leaves the files that it delivers.
 
-    That is the `chosen` path, or else `label` under `spark.reelstar.outputDir`; both outlive the session.
+    That is `label` inside `folder`, or else inside `spark.reelstar.outputDir`; both outlive the session.
     With neither, the caller wants only the query's rows, and the files go to a scratch path.
     """
-    folder = spark.conf.get(OUTPUT_SETTING, None)
-    return chosen or (f"{folder.rstrip('/')}/{label}" if folder else scratch_path(spark, label))
+    folder = folder or spark.conf.get(OUTPUT_SETTING, None)
+    return f"{folder.rstrip('/')}/{label}" if folder else scratch_path(spark, label)
 
 
 @contextmanager

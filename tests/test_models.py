@@ -68,7 +68,8 @@ def test_a_blend_without_a_unique_minimum_is_null(spark, training, held_out):
 def test_the_taste_model_beats_movie_means_on_the_probe_and_writes_its_error(spark, medium_data, tmp_path):
     baseline = np.array(select(medium_data, PROBE_FEATURES))
     actual, predicted = np.array(rows_of(models.probe_factor_model(spark, medium_data, str(tmp_path))))[:, 2:].T
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path))), [(len(actual), root_mean_square(predicted - actual))])
+    written = rows_of(spark.read.parquet(str(tmp_path / "probe_error")))
+    assert_same_rows(written, [(len(actual), root_mean_square(predicted - actual))])
     assert sorted(actual) == sorted(baseline[:, 2])
     assert 1 <= predicted.min() and predicted.max() <= 5
     assert root_mean_square(predicted - actual) <= 0.9 * root_mean_square(baseline[:, 0] - baseline[:, 2])
