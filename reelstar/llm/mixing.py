@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from reelstar.llm.columns import bind, whole_row
 from reelstar.llm.sampling import uniform
-from reelstar.operators.ordering import join_summary, with_offsets
+from reelstar.operators.ordering import join_summary, offsets_in_sections
 from reelstar.operators.tables import literal_table
+from reelstar.scratch import checkpoint
 
 MAX_SOURCES = 1_000
 MAX_PERIOD = 10_000
@@ -86,14 +87,14 @@ def one_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
 
         def serve(winner: Column) -> Column:
             served = F.transform(state["served"], lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["lanes"], winner).alias("lanes"))
+            return F.struct(served.alias("served"), F.concat_ws(" ", state["lanes"], winner).alias("lanes"))
 
         return bind(F.array_min(F.transform(state["served"], offer))["lane"], serve)
 
-    nothing_served = F.array_repeat(F.lit(0), len(quotas)).cast("array<int>")
-    start = F.struct(nothing_served.alias("served"), F.array().cast("array<int>").alias("lanes"))
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    lanes = F.aggregate(slots, start, next_slot, lambda state: state["lanes"])
+    # The winners are gathered as text, which Spark extends far faster than an array.
+    start = F.struct(F.array_repeat(F.lit(0), len(quotas)).alias("served"), F.lit("").alias("lanes"))
+    winners = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, next_slot)["lanes"]
+    lanes = F.regexp_extract_all(winners, F.lit("[0-9]+"), 0).cast("array<int>")
     turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
     return spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("offset", "lane")).withColumn("turn", turn)
 
@@ -123,7 +124,7 @@ def _schedule(
     wanted = [weights.get(name, 0) if lane in sizes else 0 for lane, name in enumerate([*names, Sources.OTHERS])]
     quotas, binding = _quotas(wanted)
     period, quota = sum(quotas), F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
-    turns = F.broadcast(one_period(spark, quotas))
+    turns = F.broadcast(checkpoint(one_period(spark, quotas)))
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         placed = blocks.withColumn("turn", F.col("block") % quota).join(turns, ["lane", "turn"], "left")
@@ -162,5 +163,7 @@ def _numbered_in_lanes(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
     chunked = rows.withColumn("chunk", F.floor(F.col("draw") * chunks[F.col("lane")]))
     counts = chunked.groupBy("lane", "chunk").agg(F.count("*").alias("_rows"))
     within = F.row_number().over(Window.partitionBy("lane", "chunk").orderBy("draw", "tie")) - 1
-    placed = join_summary(chunked, with_offsets(counts, ["chunk"], ["lane"]), ["lane", "chunk"])
+    section_chunks = math.isqrt(max(sizes.values(), default=0) // chunk_rows) + 1
+    offsets = offsets_in_sections(counts, ["chunk"], section_chunks, ["lane"])
+    placed = join_summary(chunked, offsets, ["lane", "chunk"])
     return placed.withColumn("place", F.col("_offset") + within)
