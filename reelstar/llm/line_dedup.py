@@ -10,7 +10,7 @@ common blocks are deleted from the later document. Only hashes are shuffled unti
 import string
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -30,59 +30,79 @@ def remove_repeated_blocks(
 ) -> DataFrame:
     """One row per row: `doc_id`, the cleaned `text`, `n_lines`, `n_removed_lines` and the deleted `blocks`.
 
-    Lines end at a line feed, and white space around them is ignored. A line is rare if `rare_line_holders`
-    documents or fewer have it. A common block is deleted if it has `min_block_chars` characters or more, so a
-    line of that length always stays in its first document alone. Earlier means a smaller id. A block has its
-    `first_line` (from 0), `n_lines` and the `source_id` of the earlier document.
+    Lines end at a line feed. White space around them, and blank lines between them, are ignored. A line is rare
+    if `rare_line_holders` documents or fewer have it. A common block is deleted if it has `min_block_chars`
+    characters or more, so a line of that length always stays in its first document alone. Earlier means a smaller
+    id. A block has its `first_line` (from 0), `n_lines` and the `source_id` of the earlier document.
 
     A null text stays null and an empty one empty, with no lines. Texts are compared whole, however long. Rows
     with the same id, repeated rows among them, tie and lose nothing to each other. Rows with a null id come
     last. An empty table gives an empty result. Other columns are ignored.
     """
     keyed = docs.select("doc_id", *row_key(), "text")
-    hashed = materialize(keyed.select(*ROW_KEY, F.transform(F.split("text", "\n"), _fingerprint).alias("lines")))
-    pairs = materialize(_overlapping_pairs(hashed, min_block_chars, rare_line_holders))
-    blocks = _aligned_blocks(hashed, pairs, min_block_chars)
+    lines = F.filter(F.transform(F.split("text", "\n"), _fingerprint), lambda line: line["chars"] > 0)
+    hashed = materialize(keyed.select(*ROW_KEY, lines.alias("lines")))
+    overlaps = materialize(_overlaps(hashed, min_block_chars, rare_line_holders))
+    blocks = _aligned_blocks(hashed, overlaps, min_block_chars)
     marked = lookup(keyed, blocks, ROW_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
     return marked.select("doc_id", fields_of(_without(F.col("text"), F.col("blocks"))), "blocks")
 
 
-def _fingerprint(line: Column) -> Column:
-    """A line's `hash`, and a `check` and its length in `chars`, which tell lines with the same hash apart."""
+def _fingerprint(line: Column, line_no: Column) -> Column:
+    """A line's number, its `hash`, and a `check` and its length in `chars`, which tell lines of one hash apart."""
 
     def digest(bare: Column) -> Column:
-        return F.struct(F.xxhash64(bare).alias("hash"), F.hash(bare).alias("check"), F.length(bare).alias("chars"))
+        identity = F.xxhash64(bare).alias("hash"), F.hash(bare).alias("check"), F.length(bare).alias("chars")
+        return F.struct(line_no.alias("line_no"), *identity)
 
     return bind(F.btrim(line, F.lit(string.whitespace)), digest)
 
 
-def _overlapping_pairs(hashed: DataFrame, min_block_chars: int, rare_line_holders: int) -> DataFrame:
-    """The `ROW_KEY` of a later document and the `source_id` of an earlier one, for each pair that is to be aligned."""
-    postings = hashed.select(*ROW_KEY, F.inline(F.array_distinct("lines"))).where("chars > 0").drop("check")
-    held = postings.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id_key").alias("source_id"))
-    repeats = lookup(postings, held.where("holders > 1"), ["hash"]).where("source_id < id_key")
-    is_evidence = (F.min("holders") <= rare_line_holders) | (F.sum("chars") >= min_block_chars)
-    return repeats.groupBy(*ROW_KEY, "source_id").agg(is_evidence.alias("overlap")).where("overlap").drop("overlap")
+def _overlaps(hashed: DataFrame, min_block_chars: int, rare_line_holders: int) -> DataFrame:
+    """Each run of `lines` that a document repeats from earlier ones, with the `source_ids` to align it with.
 
-
-def _aligned_blocks(hashed: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    A line that no earlier document has can match nothing. So only these runs take part, if they could hold a block.
+    """
+    postings = hashed.select(*ROW_KEY, F.posexplode("lines").alias("place", "line")).select("*", "line.hash")
+    holdings = hashed.select("id_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    held = holdings.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id_key").alias("source_id"))
+    repeats = lookup(postings, held.where("holders > 1"), ["hash"]).where("source_id < id_key").distinct()
+
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("place"))
+    chars_from_source = F.sum("line.chars").over(Window.partitionBy(*ROW_KEY, "run", "source_id"))
+    is_evidence = (F.col("holders") <= rare_line_holders) | (chars_from_source >= min_block_chars)
+    named = repeats.withColumn("run", run).withColumn("partner", F.when(is_evidence, F.col("source_id")))
+    runs = named.groupBy(*ROW_KEY, "run").agg(
+        F.sort_array(F.collect_list("line")).alias("lines"),
+        F.collect_set("partner").alias("source_ids"),
+        F.sum("line.chars").alias("chars"),
+    )
+    return runs.where(F.col("chars") >= min_block_chars).drop("run", "chars")
+
+
+def _aligned_blocks(hashed: DataFrame, overlaps: DataFrame, min_block_chars: int) -> DataFrame:
     """For each document that has any, the `blocks` that it shares with its earlier partners."""
 
-    def as_lines(document: pa.ListScalar) -> list[tuple[int, int, int]]:
-        return list(zip(*(field.to_numpy().tolist() for field in document.values.flatten()), strict=True))
+    def unpacked(lines: pa.ListScalar) -> tuple[list[int], list[tuple[int, int, int]]]:
+        line_nos, *identity = (field.to_numpy().tolist() for field in lines.values.flatten())
+        return line_nos, list(zip(*identity, strict=True))
 
-    def long_blocks(earlier: list[tuple], later: list[tuple]) -> list[tuple[int, int]]:
-        found = [(start, length) for start, _, length in common_blocks(earlier, later)]
-        return [(at, n) for at, n in found if sum(chars for _, _, chars in later[at : at + n]) >= min_block_chars]
+    def long_blocks(source: pa.ListScalar, run: pa.ListScalar) -> list[tuple[int, int]]:
+        (_, earlier), (line_nos, later) = unpacked(source), unpacked(run)
+        return [
+            (line_nos[start], line_nos[start + length - 1] - line_nos[start] + 1)
+            for start, _, length in common_blocks(earlier, later)
+            if sum(chars for _, _, chars in later[start : start + length]) >= min_block_chars
+        ]
 
     @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def aligned(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        return pa.array(map(long_blocks, map(as_lines, earlier), map(as_lines, later)), _BLOCKS)
+    def aligned(sources: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array(map(long_blocks, sources, runs), _BLOCKS)
 
-    involved = pairs.select(F.explode(F.array("id_key", "source_id")).alias("id_key")).distinct()
-    documents = materialize(hashed.join(involved, "id_key", "left_semi").dropDuplicates(list(ROW_KEY)))
-    sources = documents.selectExpr("id_key AS source_id", "lines AS source_lines")
-    both = lookup(pairs.join(documents, list(ROW_KEY)), sources.join(pairs, "source_id", "left_semi"), ["source_id"])
+    pairs = overlaps.select(*ROW_KEY, "lines", F.explode("source_ids").alias("source_id"))
+    documents = hashed.selectExpr("id_key AS source_id", "lines AS source_lines")
+    sources = lookup(documents, pairs.select("source_id").distinct(), ["source_id"], "left_semi").distinct()
+    both = lookup(pairs, sources, ["source_id"])
     blocks = both.select(*ROW_KEY, F.inline(aligned("source_lines", "lines")), "source_id")
     listed = F.sort_array(F.collect_set(F.struct("first_line", "n_lines", "source_id")))
     return blocks.groupBy(*ROW_KEY).agg(listed.alias("blocks"))

@@ -54,6 +54,11 @@ def test_a_block_of_exactly_the_least_size_goes(spark):
     assert cleaned(spark, ["abc\nde\nx\nfg\nhi", "abc\nde\ny\nfg\nhi"], min_block_chars=5)[1] == "y\nfg\nhi"
 
 
+def test_blank_lines_do_not_hide_a_block(spark):
+    passage = prose(1, 40, 5)
+    assert cleaned(spark, [passage, "own\n\n" + passage.replace("\n", "\r\n\r\n") + "\nend"])[1] == "own\n\nend"
+
+
 def test_odd_rows_stay_as_they_are_and_rows_without_an_id_come_last(spark):
     rows = odd_rows()
     result = remove_repeated_blocks(documents(spark, [*rows, (None, prose(100, 30_000)), (500, prose(103))]))
