@@ -1,4 +1,4 @@
-"""The file format for token ids. It needs only NumPy, so a training loop can read it without Spark.
+"""The file format for token ids. NumPy alone decodes it, so a training loop needs no Spark session.
 
 Ids are replaced by their rank in frequency, which makes most of them fit one byte. Ranks are stored as
 in Stream VByte (Lemire, Kurz and Rupp, 2018): one to four data bytes each, and apart from those, one
