@@ -103,7 +103,10 @@ def offsets_in_sections(chunks: DataFrame, order: Sequence[str], size: int, grou
     key = [*group, *section]
     sectioned = chunks.withColumn("_section", F.expr(f"{order[-1]} div {size:d}"))
     starts = with_offsets(sectioned.groupBy(*key).agg(F.sum("_rows").alias("_rows")), section, group)
-    both = with_offsets(sectioned, order[-1:], key).join(starts.selectExpr(*key, "_offset AS _start"), key)
+    # A struct is never null. So the join adds no null filter to one side, and both share the work behind `chunks`.
+    packed = F.struct(*key).alias("_key")
+    within = with_offsets(sectioned, order[-1:], key).select("*", packed)
+    both = within.join(starts.select(packed, F.col("_offset").alias("_start")), "_key")
     return both.select(*chunks.columns, F.expr("_start + _offset AS _offset"))
 
 
