@@ -39,31 +39,34 @@ def _stop_words(parts: _Parts) -> Column:
 
 
 def _repeat_words(parts: _Parts) -> Column:
-    """The words inside windows that occur twice or more. Hashes spare most texts the sorting of their windows."""
+    """The words inside windows that occur twice or more. Only windows with equal hashes are spelled out to compare."""
     words = parts.words
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, REPEAT_WINDOW)
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.hash(*(words[start + step] for step in range(REPEAT_WINDOW))).cast("bigint"), 32) + start
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
-
-    def repeated(ordered: Column) -> Column:
-        def has_twin(this: Column, index: Column) -> Column:
-            return this["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
     def covered(ascending: Column) -> Column:
         # Each window adds the words beyond the one before it. The first has none, and `least` skips that null.
         added = F.transform(ascending, lambda start, i: F.least(start - F.get(ascending, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    n_distinct = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    exact = bind(bind(F.sort_array(F.transform(starts, spelled)), repeated), covered)
-    return F.when(n_windows < 2, 0).when(n_distinct == n_windows, 0).otherwise(exact)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = _with_twin(hashed, lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda window: window["words"])
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key`, by which they sort, is also that of another."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return bind(F.sort_array(items), twins)
 
 
 COUNTS: dict[str, Callable[[_Parts], Column]] = {
