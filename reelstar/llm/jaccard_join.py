@@ -15,7 +15,6 @@ Bounds that follow from the set sizes (`incidence.Bounds`) tell which parts of i
 No link is lost on the way. Shingles are compared by 64-bit hashes.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -105,13 +104,14 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
 
     probed = materialize(_incidence_rows(keyed, shingle_words, bounds.probe))
     members, probes = probed.drop("columns", "entries"), probed.drop("doc_id", *ROW_KEY)
-    screened = _with_column_sums(probes, partial(screened_rows, bounds=bounds), "set_id binary")
+    screen = partial(screened_rows, bounds=bounds)
+    screened = _with_column_sums(probes, _total(probed, "entries"), screen, "set_id binary")
 
     first = F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")
-    sets = materialize(members.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"), first))
-    wanted = sets.join(screened, "set_id").select("first.id_key", "first.text_key", "copies")
-    whole = materialize(_incidence_rows(lookup(keyed, wanted, ROW_KEY).select("copies", "text"), shingle_words))
-    reduced = _with_column_sums(whole, partial(reduced_rows, bounds=bounds), _ROW_SCHEMA)
+    sets = materialize(members.where("size > 0").groupBy("set_id", "size").agg(F.count("*").alias("copies"), first))
+    wanted = materialize(sets.join(screened, "set_id").select("first.id_key", "first.text_key", "copies", "size"))
+    whole = _incidence_rows(lookup(keyed, wanted.drop("size"), ROW_KEY).select("copies", "text"), shingle_words)
+    reduced = _with_column_sums(whole, _total(wanted, "size"), partial(reduced_rows, bounds=bounds), _ROW_SCHEMA)
     rows = materialize(reduced.withColumn("row_no", F.monotonically_increasing_id()))
 
     twins = materialize(rows.groupBy("twin_id").agg(F.min("row_no").alias("row_no"), F.sum("copies").alias("copies")))
@@ -119,6 +119,10 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
     return lookup(members, _groups(sets, _linked_sets(rows, twins, linked)), ["set_id"], "left")
 
 
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
 def _incidence_rows(
     texts: DataFrame, shingle_words: int, leading: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> DataFrame:
@@ -146,13 +150,14 @@ def _incidence_rows(
 
 
 def _with_column_sums(
-    rows: DataFrame, decide: Callable[[pa.Table, Ragged, np.ndarray], pa.Table], schema: str
+    rows: DataFrame, entries: int, decide: Callable[[pa.Table, Ragged, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """Apply `decide` to blocks of distinct rows, their columns, and the number of rows that have each of those.
 
-    Row blocks send their sums to column blocks, which answer with the totals. Both are of bounded size.
+    Row blocks send their sums to column blocks, which answer with the totals. Both are of bounded size, given
+    about how many `entries` the rows have.
     """
-    blocks = math.ceil((rows.agg(F.sum("entries")).first()[0] or 1) / SUM_BLOCK_ENTRIES)
+    blocks = entries // SUM_BLOCK_ENTRIES + 1
     blocked = rows.where("entries > 0").withColumn("block", F.pmod(F.xxhash64("set_id"), F.lit(blocks)))
 
     def ask(block: pa.Table) -> pa.Table:
