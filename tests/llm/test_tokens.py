@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -120,6 +121,17 @@ def test_a_task_starts_a_new_shard_when_one_is_full(spark, tmp_path):
     assert np.frombuffer(read_token_files(spark, folder).first().ids, "<u4")[-1] == 70_000
 
 
+def test_leftovers_of_a_lost_task_are_ignored_and_a_missing_shard_is_an_error(spark, tmp_path):
+    folder = tmp_path / "tokens"
+    manifest = write_token_files(documents(spark, [(1, "word")]), str(folder), TRAINING_TOKENIZER, END_ID)
+    shard = folder / "shards" / manifest.first().shard
+    shard.with_name("000000000-00001.tokens").write_bytes(shard.read_bytes()[:-1])
+    assert rows_of(read_token_files(spark, str(folder)).select("doc_id", "n_tokens")) == [(1, 2)]
+    shard.unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_token_files(spark, str(folder)).collect()
+
+
 def test_the_stored_order_of_a_table_can_be_kept(spread_spark, tmp_path):
     docs = documents(spread_spark, [(n, prose(n, 10)) for n in range(40)]).select("doc_id", "text")
     docs.orderBy(F.desc("doc_id")).write.parquet(str(tmp_path / "docs"))
