@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "3",
+            # A join without a condition then fails in any plan, also in those whose results are stored on the way.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to expose any dependence on the time zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

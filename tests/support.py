@@ -1,7 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
+import json
 import math
-import uuid
+import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from configparser import ConfigParser
@@ -91,20 +92,28 @@ def assert_declared_shape(query: str, dtypes: Sequence[tuple[str, str]], rows: S
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the block's jobs have `read`, `shuffled` and `written`, once it has ended."""
-    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setJobGroup(group, "counted")
-    try:
-        yield totals
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        # Stages that were skipped are the first that Spark forgets.
-        if tracker.getStageInfo(stage):
-            done = context._jsc.sc().statusStore().lastStageAttempt(stage)
-            totals.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+    """The rows that the block's jobs have `read`, `shuffled` and `written`, from an event log of just that block."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        location = spark._jvm.java.net.URI(Path(folder).as_uri())
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", spark._jvm.scala.Option.empty(), location, settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if task := event.get("Task Metrics"):
+                totals["read"] += task["Input Metrics"]["Records Read"]
+                totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["written"] += task["Output Metrics"]["Records Written"]
 
 
 def write_text(path: Path, lines: Iterable[str], encoding: str = "latin-1") -> str:
