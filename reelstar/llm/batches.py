@@ -1,6 +1,7 @@
 """NumPy views of the Arrow batches that Spark hands to a task."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -10,7 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 * SLICE_BYTES
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Built = TypeVar("Built")
@@ -120,6 +123,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs send Python `BATCH_BYTES` at a time, since an executor holds each batch several times."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
     """Broadcast plain `arguments` of bounded size, and return a function that gives `build(*arguments)`.
 

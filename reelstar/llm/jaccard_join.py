@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.batches import Ragged, text_slices
+from reelstar.llm.batches import Ragged, small_batches, text_slices
 from reelstar.llm.columns import ROW_KEY, row_key, whole_row
 from reelstar.llm.incidence import (
     Bounds,
@@ -102,7 +102,8 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
     bounds = Bounds(Fraction(min_similarity).limit_denominator())
     keyed = docs.select("doc_id", *row_key(), "text")
 
-    probed = materialize(_incidence_rows(keyed, shingle_words, bounds.probe))
+    with small_batches(docs.sparkSession):
+        probed = materialize(_incidence_rows(keyed, shingle_words, bounds.probe))
     members, probes = probed.drop("columns", "entries"), probed.drop("doc_id", *ROW_KEY)
     screen = partial(screened_rows, bounds=bounds)
     screened = _with_column_sums(probes, _total(probed, "entries"), screen, "set_id binary")
@@ -112,7 +113,8 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
     wanted = materialize(sets.join(screened, "set_id").select("first.id_key", "first.text_key", "copies", "size"))
     whole = _incidence_rows(lookup(keyed, wanted.drop("size"), ROW_KEY).select("copies", "text"), shingle_words)
     reduced = _with_column_sums(whole, _total(wanted, "size"), partial(reduced_rows, bounds=bounds), _ROW_SCHEMA)
-    rows = materialize(reduced.withColumn("row_no", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        rows = materialize(reduced.withColumn("row_no", F.monotonically_increasing_id()))
 
     twins = materialize(rows.groupBy("twin_id").agg(F.min("row_no").alias("row_no"), F.sum("copies").alias("copies")))
     linked = materialize(_multiply(lookup(rows.drop("copies"), twins.drop("twin_id"), ["row_no"]), bounds))

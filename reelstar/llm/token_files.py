@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm.batches import SLICE_BYTES, Ragged, once_per_worker, text_slices
+from reelstar.llm.batches import SLICE_BYTES, Ragged, once_per_worker, small_batches, text_slices
 from reelstar.llm.columns import id_key
 from reelstar.llm.pretokens import PieceEncoder, read_tokenizer
 from reelstar.llm.token_shards import Frame, read_shard, write_shard
@@ -66,7 +66,8 @@ def write_token_files(
     keys = {f"key_{place}": key for place, key in enumerate([*(order or [id_key()]), F.xxhash64("text")])}
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text", *(key.alias(name) for name, key in keys.items()))
     ordered = keyed.repartitionByRange(_task_count(docs), *keys).sortWithinPartitions(*keys)
-    shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, _SHARD_SCHEMA))
+    with small_batches(spark):
+        shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, _SHARD_SCHEMA))
     numbered = shards.selectExpr("*", "n_tokens AS _rows", "bigint(regexp_replace(shard, '[^0-9]', '')) AS number")
     placed = offsets_in_sections(numbered, ["number"], _NUMBERS_PER_1000_TASKS)
     placed.select(*shards.columns, F.col("_offset").alias("start")).write.parquet(f"{folder}/manifest")
