@@ -22,6 +22,9 @@ from reelstar.llm.shingles import as_sets, shingle_hashes, word_hashes
 FILTER_SLOTS_PER_ITEM = 256
 MAX_FILTER_SLOTS = 1 << 18
 
+# Items of one template may all be candidates for every document, so no more pairs than this are searched at once.
+MAX_PAIRS = 1 << 22
+
 
 def normal_words(texts: pa.Array) -> Ragged:
     """Words in lower case, with ASCII punctuation taken as space, so that quoting or shouting hides nothing."""
@@ -42,18 +45,20 @@ class ContainmentIndex:
 
     def search(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """The document, the item, the item's shingles and how many of them the document has, if it has enough."""
-        shingles = shingle_hashes(words, self._width)
-        documents, items = np.divmod(self._candidates(shingles), len(self._items))
-        suspects, place = np.unique(documents, return_inverse=True)
-        sets = as_sets(shingles.take(suspects))
-        for suspect, item in zip(place.tolist(), items.tolist(), strict=True):
-            held, wanted = sets[suspect], self._items[item]
-            shared = np.count_nonzero(held.take(np.searchsorted(held, wanted), mode="clip") == wanted)
-            if shared / len(wanted) >= self._min_containment:
-                yield int(suspects[suspect]), item, len(wanted), int(shared)
+        step = max(MAX_PAIRS // len(self._items), 1)
+        for first in range(0, len(words), step):
+            shingles = shingle_hashes(words.take(np.arange(len(words))[first : first + step]), self._width)
+            candidates = self._candidates(shingles)
+            for document in np.flatnonzero(candidates.any(axis=1)).tolist():
+                items = np.flatnonzero(candidates[document])
+                held, wanted = np.sort(shingles[document]), self._items.take(items)
+                shared = wanted.sums(held.take(np.searchsorted(held, wanted.values), mode="clip") == wanted.values)
+                verified = np.column_stack([items, wanted.lengths, shared])
+                for leak in verified[shared / wanted.lengths >= self._min_containment].tolist():
+                    yield first + document, *leak
 
     def _candidates(self, shingles: Ragged) -> np.ndarray:
-        """The pairs with an equal MinHash, ascending, each as `document * items + item`."""
+        """For each document and item, whether they have an equal MinHash."""
         # Windows double from one partition to the next, so their minima come from those of the one before.
         levels, finer, finer_window = [], shingles, 1
         for partition in self._partitions:
@@ -62,15 +67,14 @@ class ContainmentIndex:
             finer_window = partition.window
             levels.append((partition, finer.values, finer.owners()))
 
-        pairs = [np.empty(0, np.int64)]
+        candidates = np.zeros((len(shingles), len(self._items)), bool)
         for function in range(max(partition.functions for partition in self._partitions)):
             minima = _permuted(shingles.values, function)
             for partition, starts, documents in levels:
                 minima = np.minimum.reduceat(minima, starts)
                 if function < partition.functions:
-                    windows, items = partition.matches(function, minima)
-                    pairs.append(documents[windows] * len(self._items) + items)
-        return np.unique(np.concatenate(pairs))
+                    candidates[partition.matches(function, minima, documents)] = True
+        return candidates
 
 
 class _Partition:
@@ -91,12 +95,16 @@ class _Partition:
             occupied[minima & (self._slots - 1)] = True
             self._tables.append((occupied, minima[order], items[order]))
 
-    def matches(self, function: int, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and items whose minima under one function are equal. A bit filter turns most windows away."""
+    def matches(self, function: int, minima: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a document and an item with equal minima under one function, from those of its windows."""
         occupied, signatures, items = self._tables[function]
+        # A bit filter turns most windows away before the search.
         windows = np.flatnonzero(occupied.take(minima & (self._slots - 1)))
         first, beyond = (np.searchsorted(signatures, minima[windows], side) for side in ("left", "right"))
-        return np.repeat(windows, beyond - first), items[ranges(first, beyond - first)]
+        hits = np.flatnonzero(first < beyond)
+        hits = hits[np.unique(documents[windows[hits]] * len(items) + first[hits], return_index=True)[1]]
+        counts = beyond[hits] - first[hits]
+        return np.repeat(documents[windows[hits]], counts), items[ranges(first[hits], counts)]
 
 
 def _permuted(hashes: np.ndarray, function: int) -> np.ndarray:

@@ -56,6 +56,13 @@ def test_case_punctuation_short_items_and_the_threshold_itself(spark):
     assert rows_of(found) == [(0, 1, 5, 4, 0.8), (2, 2, 1, 1, 1.0)]
 
 
+def test_a_template_that_all_items_and_documents_share_is_no_leak(spark):
+    template = "read the passage below and answer the question"
+    benchmark = benchmark_of(spark, [(n, f"{template} {prose(10_000 + n, 8)}") for n in range(5000)])
+    rows = [(n, f"{template} " * 5) for n in range(2000)] + [(2000, f"{template} {prose(10_042, 8)}")]
+    assert rows_of(find_leaks(documents(spark, rows).coalesce(1), benchmark)) == [(2000, 42, 12, 12, 1.0)]
+
+
 def test_odd_documents_and_odd_items(spark):
     rows, tail = odd_rows(), " ".join(words_of(prose(100, 30_000))[-12:])
     items = [(1, None), (2, ""), (3, tail), (4, prose(101, 20)), (4, prose(101, 20)), (None, prose(106, 20))]
