@@ -41,7 +41,7 @@ from reelstar.llm.incidence import (
 from reelstar.llm.shingles import SHINGLE_WORDS, as_sets, shingle_hashes, word_hashes
 from reelstar.operators.components import connected_components
 from reelstar.operators.joins import lookup
-from reelstar.scratch import materialize
+from reelstar.scratch import materialize, scratch_path, scratch_scope, write_and_read
 
 MIN_SIMILARITY = 0.8
 SUM_BLOCK_ENTRIES = 500_000
@@ -101,12 +101,7 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
         raise ValueError("Expected a similarity in (0, 1] and shingles of a word or more")
     bounds = Bounds(Fraction(min_similarity).limit_denominator())
     keyed = docs.select("doc_id", *row_key(), "text")
-
-    with small_batches(docs.sparkSession):
-        probed = materialize(_incidence_rows(keyed, shingle_words, bounds.probe))
-    members, probes = probed.drop("columns", "entries"), probed.drop("doc_id", *ROW_KEY)
-    screen = partial(screened_rows, bounds=bounds)
-    screened = _with_column_sums(probes, _total(probed, "entries"), screen, "set_id binary")
+    members, screened = _screen(keyed, shingle_words, bounds)
 
     first = F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")
     sets = materialize(members.where("size > 0").groupBy("set_id", "size").agg(F.count("*").alias("copies"), first))
@@ -121,6 +116,17 @@ def _grouped_members(docs: DataFrame, min_similarity: float, shingle_words: int)
     return lookup(members, _groups(sets, _linked_sets(rows, twins, linked)), ["set_id"], "left")
 
 
+def _screen(keyed: DataFrame, shingle_words: int, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
+    """Every row's keys, `set_id` and `size`; and the sets whose probes share enough. The probes are then freed."""
+    spark = keyed.sparkSession
+    members_path, screened_path = scratch_path(spark, "members"), scratch_path(spark, "screened")
+    with scratch_scope(spark), small_batches(spark):
+        probed = materialize(_incidence_rows(keyed, shingle_words, bounds.probe))
+        probes, screen = probed.drop("doc_id", *ROW_KEY), partial(screened_rows, bounds=bounds)
+        screened = _with_column_sums(probes, _total(probed, "entries"), screen, "set_id binary")
+        return write_and_read(probed.drop("columns", "entries"), members_path), write_and_read(screened, screened_path)
+
+
 def _total(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(column)).first()[0] or 0
 
