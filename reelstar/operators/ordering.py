@@ -1,7 +1,7 @@
 """Order-dependent operators that never put a whole file or group in one task.
 
-Each works on two levels. Rows are handled in chunks of bounded size, and what a chunk needs to know
-about its predecessors comes from a summary table with one row per chunk.
+Rows are handled in chunks of bounded size, and what a chunk needs to know about its predecessors comes
+from a summary table with one row per chunk. The summary of a line table is in turn handled in sections.
 """
 
 from collections.abc import Sequence
@@ -31,18 +31,24 @@ def carry_forward(lines: DataFrame, mark: str, value: str, in_order: bool = Fals
     With `in_order`, the one shuffle also sorts the lines by their `CHUNKED_POSITION`.
     """
     chunked = with_line_chunks(lines)
-    last_mark, last_value = F.max(mark), F.max_by(value, mark)
-
-    chunk_ends = chunked.groupBy(*_LINE_CHUNK).agg(last_mark.alias(mark), last_value.alias(value))
-    earlier = Window.partitionBy("file_no").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = chunk_ends.withColumns({mark: last_mark.over(earlier), value: last_value.over(earlier)})
-
-    # What a chunk inherits joins it as a line without a number, which sorts first.
-    seeded = chunked.unionByName(inherited, allowMissingColumns=True)
+    last = {mark: F.max(mark), value: F.max_by(value, mark)}
+
+    def ends(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*group).agg(*(latest.alias(name) for name, latest in last.items()))
+
+    def carried(rows: DataFrame, group: Sequence[str], order: str, up_to: int) -> DataFrame:
+        above = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, up_to)
+        filled = rows.withColumns({name: latest.over(above) for name, latest in last.items()})
+        return filled.where(F.col(order).isNotNull())
+
+    # What a section or a chunk inherits joins it as a row without a number, which sorts first.
+    section = ["file_no", "_section"]
+    chunk_ends = ends(chunked, _LINE_CHUNK).withColumn("_section", F.expr(f"_chunk div {SECTION_CHUNKS}"))
+    section_starts = carried(ends(chunk_ends, section), ["file_no"], "_section", -1)
+    chunk_starts = carried(chunk_ends.unionByName(section_starts, allowMissingColumns=True), section, "_chunk", -1)
+    seeded = chunked.unionByName(chunk_starts.drop("_section"), allowMissingColumns=True)
     seeded = seeded.repartitionByRange(*_LINE_CHUNK) if in_order else seeded
-    above = Window.partitionBy(*_LINE_CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    carried = seeded.withColumns({mark: last_mark.over(above), value: last_value.over(above)})
-    return carried.where("line_no IS NOT NULL").select(*lines.columns)
+    return carried(seeded, _LINE_CHUNK, "line_no", 0).select(*lines.columns)
 
 
 def leading_lines(lines: DataFrame, at_least: int) -> DataFrame | None:
