@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.cooccurrence import Screen, both_directions, cooccurrences
-from reelstar.operators.joins import SHARD_ROWS, lookup, lookup_both, measured, task_count
+from reelstar.operators.joins import expanding_join, lookup, lookup_both, measured
 from reelstar.operators.keys import split_repeats
 from reelstar.operators.ordering import number_sorted
+from reelstar.operators.prefix_filter import PrefixFilter
 from reelstar.operators.ranking import top_per_group
-from reelstar.scratch import checkpoint, materialize, materialize_measured
+from reelstar.scratch import checkpoint, checkpoint_measured, materialize
 
 LIKED = "rating_value >= 4"
 
@@ -24,6 +25,7 @@ MIN_AGREEING_BANDS = 2
 MAX_MISSED_SHARE = 1 / 80
 USUAL_BANDS = 64
 WIDEST_BAND = 8
+CROWDED_BUCKET = 256
 
 # Tests inside tasks use floats. They let near misses pass, for the exact test that follows.
 _SLACK = 1 + 1e-9
@@ -151,34 +153,42 @@ def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> Da
     """The candidate pairs that reach `min_jaccard`, with both sizes and their `common_movies`."""
     threshold = f"{min_jaccard:.10f}BD"
     buckets = materialize(_minhash_buckets(sets, *minhash_bands(min_jaccard)))
-    alike = Screen(sizes, lambda _, a, b: _SLACK * np.minimum(a, b) >= min_jaccard * np.maximum(a, b))
-    agreeing = cooccurrences(buckets, "bucket", "customer_id", MIN_AGREEING_BANDS, screen=alike)
-    smaller_first = lookup_both(agreeing.drop("shared"), "member", sizes).selectExpr(
+    smaller_first = lookup_both(_proposed_pairs(buckets, sets, sizes, min_jaccard), "member", sizes).selectExpr(
         "IF(size_a <= size_b, member_a, member_b) AS member_a",
         "IF(size_a <= size_b, member_b, member_a) AS member_b",
         "least(size_a, size_b) AS size_a",
         "greatest(size_a, size_b) AS size_b",
     )
-    candidates = smaller_first.where(f"size_a >= {threshold} * size_b")
-    probes = _with_first_members_movies(candidates, sets.withColumnRenamed("customer_id", "member_a"))
+    candidates = materialize(smaller_first.where(f"size_a >= {threshold} * size_b"))
+    probes = expanding_join(candidates, sets.withColumnRenamed("customer_id", "member_a"), "member_a", "size_a")
     hits = probes.join(sets.withColumnRenamed("customer_id", "member_b"), ["member_b", "movie_id"], "left_semi")
     overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("common_movies"))
     return overlaps.where(f"common_movies >= {threshold} * (size_a + size_b - common_movies)")
 
 
-def _with_first_members_movies(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """An account's candidates times its movies may be very many rows, so it is salted by that product."""
-    candidates, totals = materialize_measured(candidates, probes=F.coalesce(F.sum("size_a"), F.lit(0)))
-    shards = F.expr(f"int(least(count(*), ceil(sum(size_a) / {SHARD_ROWS}))) AS shards")
-    hot, size = measured(candidates.groupBy("member_a").agg(shards).where("shards > 1"))
-    tasks, key = task_count(sets.sparkSession, totals["probes"]), ["member_a", "shard"]
+def _proposed_pairs(buckets: DataFrame, sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of accounts, each once, among which are all similar ones that share enough buckets.
 
-    def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        counted = lookup(rows, hot, ["member_a"], "left", size).fillna({"shards": 1})
-        return counted.withColumn("shard", F.expr(shard)).drop("shards")
+    Accounts that rated the same hits crowd many buckets without being alike. Where it is cheaper, all crowded
+    buckets are left out, and their accounts are paired by their rarest movies instead, which misses no similar pair.
+    """
+    alike = Screen(sizes, lambda _, a, b: _SLACK * np.minimum(a, b) >= min_jaccard * np.maximum(a, b))
 
-    dealt = sharded(candidates, "pmod(hash(member_b), shards)").repartition(tasks, *key)
-    return dealt.join(sharded(sets, "explode(sequence(0, shards - 1))").hint("merge"), key).drop("shard")
+    def agreeing(rows: DataFrame) -> DataFrame:
+        return cooccurrences(rows, "bucket", "customer_id", MIN_AGREEING_BANDS, screen=alike).drop("shared")
+
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+    crowded, totals = checkpoint_measured(crowded, meetings=F.sum(F.pow("count", 2) / 2))
+    if not totals["meetings"]:
+        return agreeing(buckets)
+    crowd = lookup(buckets, crowded, ["bucket"], "left_semi").select("customer_id").distinct()
+    histories = lookup(sets, crowd.join(sizes, "customer_id"), ["customer_id"])
+    prefixes = PrefixFilter(histories.selectExpr("customer_id AS member", "movie_id AS element", "size"), min_jaccard)
+    if prefixes.meetings >= totals["meetings"]:
+        return agreeing(buckets)
+    both = agreeing(materialize(lookup(buckets, crowded, ["bucket"], "left_anti"))).union(prefixes.candidates())
+    ends = "least(member_a, member_b) AS member_a", "greatest(member_a, member_b) AS member_b"
+    return both.selectExpr(*ends).distinct()
 
 
 def _with_copies(overlaps: DataFrame, copies: DataFrame) -> DataFrame:

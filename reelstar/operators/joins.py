@@ -60,6 +60,26 @@ def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
     return joined
 
 
+def expanding_join(rows: DataFrame, table: DataFrame, key: str, matches: str) -> DataFrame:
+    """An inner join in which each of the stored, distinct `rows` meets as many table rows as its `matches` says.
+
+    Few rows of a key may then give very many, so a key is salted by the size of its result.
+    """
+    keys = rows.groupBy(key).agg(F.count("*").alias("_rows"), F.sum(matches).alias("_results"))
+    keys, totals = checkpoint_measured(keys, results=F.sum("_results"))
+    shards = f"int(least(_rows, ceil(_results / {SHARD_ROWS}))) AS _shards"
+    hot, size = measured(keys.selectExpr(key, shards).where("_shards > 1"))
+    tasks, salted_key = task_count(rows.sparkSession, totals["results"] or 0), [key, "_shard"]
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        counted = lookup(side, hot, [key], "left", size).fillna({"_shards": 1})
+        return counted.withColumn("_shard", shard).drop("_shards")
+
+    dealt = sharded(rows, F.pmod(F.hash(*rows.columns), "_shards")).repartition(tasks, *salted_key)
+    copies = sharded(table, F.expr("explode(sequence(0, _shards - 1))"))
+    return dealt.join(copies.hint("merge"), salted_key).drop("_shard")
+
+
 def pruned_to(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     """Ahead of a join, let the scan of `stored` skip the values of an integer column that `incoming` lacks.
 

@@ -33,6 +33,16 @@ def test_salting_cuts_a_hot_key_down_to_size(skewed):
     assert salting.deal(skewed).groupBy(salting.join_key).count().agg(F.max("count")).first()[0] < 2000
 
 
+def test_a_join_that_multiplies_few_rows_is_spread_by_its_result(unbroadcast_spark, monkeypatch):
+    monkeypatch.setattr(joins, "SHARD_ROWS", 1000)
+    rows = unbroadcast_spark.range(201).selectExpr("id", "id div 200 AS key", "IF(id < 200, 300, 1) AS matches")
+    table = unbroadcast_spark.range(301).selectExpr("id div 300 AS key", "id AS fact")
+    joined = joins.expanding_join(rows, table, "key", "matches")
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 30_000
+
+
 def test_partitioned_rows_join_without_moving_again(skewed):
     layout = PartitionedRows(skewed, "key", 4)
     values = skewed.sparkSession.range(2000).selectExpr("id AS key", "-id AS value")

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelstar.analytics import similarity
 from reelstar.analytics.similarity import minhash_bands, recommend_from_co_likes, similar_customers, similar_movies
 from reelstar.operators import cooccurrence, tile_products
 from reelstar.operators.cooccurrence import both_directions, cooccurrences
+from reelstar.operators.prefix_filter import PrefixFilter
 from reelstar.operators.ranking import top_per_group
 from reelstar.operators.tables import literal_table
 from reelstar.queries.relations import approx_similar_customers
@@ -174,6 +176,32 @@ def test_exact_copies_pair_with_each_other_and_with_their_near_copies(unbroadcas
     assert len(found) == 35 * 34 / 2
 
 
+@pytest.mark.parametrize("tenths", [2, 6])
+def test_rare_prefixes_propose_every_similar_pair_once(spark, tenths):
+    chance = random.Random(tenths)
+    sets = [{int(chance.expovariate(0.2)) for _ in range(chance.randint(1, 25))} for _ in range(150)]
+    rows = [(member, element, len(own)) for member, own in enumerate(sets) for element in own]
+    prefixes = PrefixFilter(literal_table(spark, rows, "member bigint, element bigint, size bigint"), tenths / 10)
+    found = [tuple(sorted(pair)) for pair in prefixes.candidates().collect()]
+    pairs = list(combinations(range(len(sets)), 2))
+    similar = {(a, b) for a, b in pairs if 10 * len(sets[a] & sets[b]) >= tenths * len(sets[a] | sets[b])}
+    assert similar and similar <= set(found) and len(found) == len(set(found)) < len(pairs)
+
+
+def test_a_crowd_with_the_same_hits_is_not_paired_up_and_loses_no_similar_pair(spark, monkeypatch):
+    accounts, hits = 6000, range(-15, 0)
+    sets = {n: [*hits, *range(10 * n, 10 * n + 7)] for n in range(accounts)}
+    # Second accounts right at the threshold, and one account that is like everyone.
+    sets |= {accounts + n: [*sets[n][:18], *range(-10 * n - 28, -10 * n - 20)] for n in range(50)}
+    sets[-1] = hits
+    table = literal_table(spark, [(n, m) for n in sets for m in sets[n]], "customer_id bigint, movie_id bigint")
+    verify = Mock(wraps=similarity.expanding_join)
+    monkeypatch.setattr(similarity, "expanding_join", verify)
+    found = rows_of(similar_customers(table, min_movies=15))
+    assert found == [(-1, n, 15, 15 / 22) for n in range(accounts)] + [(n, accounts + n, 18, 0.6) for n in range(50)]
+    assert verify.call_args.args[0].count() < 2 * accounts
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_similar_customers_query(request, spark, data):
     data_dir = request.getfixturevalue(data)
