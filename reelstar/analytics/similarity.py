@@ -160,7 +160,7 @@ def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> Da
         "greatest(size_a, size_b) AS size_b",
     )
     candidates = materialize(smaller_first.where(f"size_a >= {threshold} * size_b"))
-    probes = expanding_join(candidates, sets.withColumnRenamed("customer_id", "member_a"), "member_a", "size_a")
+    probes = expanding_join(candidates, sets.withColumnRenamed("customer_id", "member_a"), "member_a", F.sum("size_a"))
     hits = probes.join(sets.withColumnRenamed("customer_id", "member_b"), ["member_b", "movie_id"], "left_semi")
     overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("common_movies"))
     return overlaps.where(f"common_movies >= {threshold} * (size_a + size_b - common_movies)")

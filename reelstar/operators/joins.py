@@ -60,19 +60,20 @@ def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
     return joined
 
 
-def expanding_join(rows: DataFrame, table: DataFrame, key: str, matches: str) -> DataFrame:
-    """An inner join in which each of the stored, distinct `rows` meets as many table rows as its `matches` says.
+def expanding_join(rows: DataFrame, table: DataFrame, key: str, results: Column) -> DataFrame:
+    """An inner join in which a few rows may give very many, so that a key is salted by the size of its result.
 
-    Few rows of a key may then give very many, so a key is salted by the size of its result.
+    `results` is an aggregate over a key's `rows` that gives that size. Pass stored, distinct rows.
     """
-    keys = rows.groupBy(key).agg(F.count("*").alias("_rows"), F.sum(matches).alias("_results"))
-    keys, totals = checkpoint_measured(keys, results=F.sum("_results"))
-    shards = f"int(least(_rows, ceil(_results / {SHARD_ROWS}))) AS _shards"
-    hot, size = measured(keys.selectExpr(key, shards).where("_shards > 1"))
+    keys = rows.groupBy(key).agg(F.count("*").alias("_rows"), results.alias("_results"))
+    keys = keys.withColumn("_shards", F.expr(f"int(least(_rows, ceil(_results / {SHARD_ROWS})))"))
+    # All keys that need no salt are summed up in one row, whose null key matches nothing.
+    hot = keys.groupBy(F.when(F.col("_shards") > 1, F.col(key)).alias(key), "_shards").sum("_results")
+    hot, totals = checkpoint_measured(hot, results=F.sum("sum(_results)"), size=size_in_bytes(hot))
     tasks, salted_key = task_count(rows.sparkSession, totals["results"] or 0), [key, "_shard"]
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        counted = lookup(side, hot, [key], "left", size).fillna({"_shards": 1})
+        counted = lookup(side, hot.select(key, "_shards"), [key], "left", totals["size"]).fillna({"_shards": 1})
         return counted.withColumn("_shard", shard).drop("_shards")
 
     dealt = sharded(rows, F.pmod(F.hash(*rows.columns), "_shards")).repartition(tasks, *salted_key)

@@ -37,7 +37,7 @@ class PrefixFilter:
     def candidates(self) -> DataFrame:
         """Pairs `member_a`, `member_b`, each once, among which are all that reach the threshold."""
         threshold = self._threshold
-        met = expanding_join(self._long, self._short, "element", "partners")
+        met = expanding_join(self._long, self._short, "element", F.sum("partners"))
         alike = met.where(f"IF(size_a = size_b, member_a < member_b, size_a BETWEEN {threshold} * size_b AND size_b)")
         pairs = alike.groupBy("member_a", "member_b", "size_a", "size_b").count()
         one_is_enough = f"{threshold} * (size_a + size_b - 1) <= 1"

@@ -37,7 +37,7 @@ def test_a_join_that_multiplies_few_rows_is_spread_by_its_result(unbroadcast_spa
     monkeypatch.setattr(joins, "SHARD_ROWS", 1000)
     rows = unbroadcast_spark.range(201).selectExpr("id", "id div 200 AS key", "IF(id < 200, 300, 1) AS matches")
     table = unbroadcast_spark.range(301).selectExpr("id div 300 AS key", "id AS fact")
-    joined = joins.expanding_join(rows, table, "key", "matches")
+    joined = joins.expanding_join(rows, table, "key", F.sum("matches"))
     assert rows_of(joined) == rows_of(rows.join(table, "key"))
     tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert tasks.agg(F.max("count")).first()[0] < 30_000
