@@ -3,8 +3,9 @@
 Line hashes tell which documents overlap. A document is paired with the first holder of each rare line that it
 shares. A frequent line is no evidence by itself, so it pairs two documents only where such lines add up to a
 whole block; that way mass copies and much-quoted passages are still found. Either way a line names one partner,
-so the pairs grow with the lines and not with their square. Each pair is aligned by patience diff, and the
-common blocks are deleted from the later document. Only hashes are shuffled until then, never text.
+so the pairs grow with the lines and not with their square. Each pair is cut down to the lines that both have
+and aligned by patience diff, and the common blocks are deleted from the later document. Only hashes are shuffled
+until then, never text.
 """
 
 import string
@@ -16,12 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from reelstar.llm.columns import ROW_KEY, bind, fields_of, row_key
 from reelstar.llm.patience import common_blocks
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, measured
 from reelstar.scratch import materialize
 
 MIN_BLOCK_CHARS = 100
 RARE_LINE_HOLDERS = 16
 
+_RUN = (*ROW_KEY, "run")
+_SOURCE = ("source_id", "source_key")
 _BLOCKS = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 
 
@@ -41,9 +44,10 @@ def remove_repeated_blocks(
     """
     keyed = docs.select("doc_id", *row_key(), "text")
     lines = F.filter(F.transform(F.split("text", "\n"), _fingerprint), lambda line: line["chars"] > 0)
-    hashed = materialize(keyed.select(*ROW_KEY, lines.alias("lines")))
+    placed = F.transform(lines, lambda line, place: line.withField("place", place))
+    hashed = materialize(keyed.select(*ROW_KEY, placed.alias("lines")))
     overlaps = materialize(_overlaps(hashed, min_block_chars, rare_line_holders))
-    blocks = _aligned_blocks(hashed, overlaps, min_block_chars)
+    blocks = _aligned_blocks(_common_lines(hashed, overlaps), min_block_chars)
     marked = lookup(keyed, blocks, ROW_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
     return marked.select("doc_id", fields_of(_without(F.col("text"), F.col("blocks"))), "blocks")
 
@@ -63,29 +67,64 @@ def _overlaps(hashed: DataFrame, min_block_chars: int, rare_line_holders: int) -
 
     A line that no earlier document has can match nothing. So only these runs take part, if they could hold a block.
     """
-    postings = hashed.select(*ROW_KEY, F.posexplode("lines").alias("place", "line")).select("*", "line.hash")
+    postings = hashed.select(*ROW_KEY, F.explode("lines").alias("line")).select("*", "line.place", "line.hash")
     holdings = hashed.select("id_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     held = holdings.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id_key").alias("source_id"))
     repeats = lookup(postings, held.where("holders > 1"), ["hash"]).where("source_id < id_key").distinct()
 
     run = F.col("place") - F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("place"))
-    chars_from_source = F.sum("line.chars").over(Window.partitionBy(*ROW_KEY, "run", "source_id"))
+    chars_from_source = F.sum("line.chars").over(Window.partitionBy(*_RUN, "source_id"))
     is_evidence = (F.col("holders") <= rare_line_holders) | (chars_from_source >= min_block_chars)
     named = repeats.withColumn("run", run).withColumn("partner", F.when(is_evidence, F.col("source_id")))
-    runs = named.groupBy(*ROW_KEY, "run").agg(
+    runs = named.groupBy(*_RUN).agg(
         F.sort_array(F.collect_list("line")).alias("lines"),
         F.collect_set("partner").alias("source_ids"),
         F.sum("line.chars").alias("chars"),
     )
-    return runs.where(F.col("chars") >= min_block_chars).drop("run", "chars")
+    return runs.where(F.col("chars") >= min_block_chars).drop("chars")
 
 
-def _aligned_blocks(hashed: DataFrame, overlaps: DataFrame, min_block_chars: int) -> DataFrame:
+def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """For each run and each of its sources, the `lines` and the `source_lines` whose hash the other side has too.
+
+    A long text may be quoted by countless others, or be made of countless quotations. So the lines of the shorter
+    side are looked up in the longer one, and a pair never costs more than that.
+    """
+
+    def by_hash(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
+        single = rows.select(*key, F.explode("lines").alias("line"))
+        return single.groupBy(*key, "line.hash").agg(F.collect_set("line").alias(name))
+
+    named = overlaps.select(*_RUN, F.size("lines").alias("run_size"), F.explode("source_ids").alias("source_id"))
+    sources = lookup(hashed.toDF(*_SOURCE, "lines"), named.select("source_id").distinct(), ["source_id"], "left_semi")
+    source_sizes = sources.select(*_SOURCE, F.size("lines").alias("source_size")).distinct()
+    pairs = lookup(named, source_sizes, ["source_id"])
+
+    run_lines = by_hash(overlaps, _RUN, "lines").hint("merge")
+    source_lines, size = measured(by_hash(sources, _SOURCE, "source_lines"))
+    short_runs = pairs.where("run_size <= source_size").join(run_lines, list(_RUN))
+    short_sources = lookup(pairs.where("run_size > source_size"), source_lines, _SOURCE, table_bytes=size)
+    common = lookup(short_runs, source_lines, [*_SOURCE, "hash"], table_bytes=size)
+    common = common.unionByName(short_sources.join(run_lines, [*_RUN, "hash"]))
+    sides = (F.sort_array(F.flatten(F.collect_list(side))).alias(side) for side in ("lines", "source_lines"))
+    return common.groupBy(*_RUN, *_SOURCE).agg(*sides)
+
+
+def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:
     """For each document that has any, the `blocks` that it shares with its earlier partners."""
 
-    def unpacked(lines: pa.ListScalar) -> tuple[list[int], list[tuple[int, int, int]]]:
-        line_nos, *identity = (field.to_numpy().tolist() for field in lines.values.flatten())
-        return line_nos, list(zip(*identity, strict=True))
+    def unpacked(lines: pa.ListScalar) -> tuple[list, list]:
+        """The lines' numbers and identities. Where lines were left out, one that equals no other stands in."""
+        line_nos, identities, next_place = [], [], 0
+        fields = (field.to_numpy().tolist() for field in lines.values.flatten())
+        for line_no, *identity, place in zip(*fields, strict=True):
+            if place > next_place:
+                line_nos.append(None)
+                identities.append(object())
+            line_nos.append(line_no)
+            identities.append(tuple(identity))
+            next_place = place + 1
+        return line_nos, identities
 
     def long_blocks(source: pa.ListScalar, run: pa.ListScalar) -> list[tuple[int, int]]:
         (_, earlier), (line_nos, later) = unpacked(source), unpacked(run)
@@ -99,11 +138,7 @@ def _aligned_blocks(hashed: DataFrame, overlaps: DataFrame, min_block_chars: int
     def aligned(sources: pa.Array, runs: pa.Array) -> pa.Array:
         return pa.array(map(long_blocks, sources, runs), _BLOCKS)
 
-    pairs = overlaps.select(*ROW_KEY, "lines", F.explode("source_ids").alias("source_id"))
-    documents = hashed.selectExpr("id_key AS source_id", "lines AS source_lines")
-    sources = lookup(documents, pairs.select("source_id").distinct(), ["source_id"], "left_semi").distinct()
-    both = lookup(pairs, sources, ["source_id"])
-    blocks = both.select(*ROW_KEY, F.inline(aligned("source_lines", "lines")), "source_id")
+    blocks = pairs.select(*ROW_KEY, F.inline(aligned("source_lines", "lines")), "source_id")
     listed = F.sort_array(F.collect_set(F.struct("first_line", "n_lines", "source_id")))
     return blocks.groupBy(*ROW_KEY).agg(listed.alias("blocks"))
 

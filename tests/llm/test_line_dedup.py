@@ -1,9 +1,10 @@
 from itertools import pairwise
+from unittest.mock import Mock
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelstar.llm import queries
+from reelstar.llm import line_dedup, queries
 from reelstar.llm.corpus import Corpus
 from reelstar.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
 from reelstar.llm.patience import Block, align, common_blocks
@@ -59,6 +60,21 @@ def test_blank_lines_do_not_hide_a_block(spark):
     assert cleaned(spark, [passage, "own\n\n" + passage.replace("\n", "\r\n\r\n") + "\nend"])[1] == "own\n\nend"
 
 
+def test_long_texts_with_thousands_of_partners_cost_no_quadratic_work(spark, monkeypatch):
+    quotes = [prose(n, 24, 24) for n in range(3000)]
+    book = [prose(n, 24, 24) for n in range(3000, 9000)]
+    edited = [line if n % 2 else f"{line} Edited." for n, line in enumerate(book)]
+    texts = [*quotes, "\n".join(book), "\n".join(edited), "\n".join(quotes), *book[:3000]]
+    align_pairs = Mock(wraps=line_dedup._aligned_blocks)
+    monkeypatch.setattr(line_dedup, "_aligned_blocks", align_pairs)
+    assert cleaned(spark, texts) == [*quotes, "\n".join(book), "\n".join(edited[::2]), *[""] * 3001]
+    assert align_pairs.call_args.args[0].selectExpr("sum(size(lines) + size(source_lines))").first()[0] == 18_000
+
+
+def test_lines_that_are_apart_in_the_earlier_document_make_no_block(spark):
+    assert cleaned(spark, ["abc\nx\nde", "abc\nde"], min_block_chars=5)[1] == "abc\nde"
+
+
 def test_odd_rows_stay_as_they_are_and_rows_without_an_id_come_last(spark):
     rows = odd_rows()
     result = remove_repeated_blocks(documents(spark, [*rows, (None, prose(100, 30_000)), (500, prose(103))]))
