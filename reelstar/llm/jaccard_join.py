@@ -40,7 +40,7 @@ from reelstar.llm.incidence import (
 )
 from reelstar.llm.shingles import SHINGLE_WORDS, as_sets, shingle_hashes, word_hashes
 from reelstar.operators.components import connected_components
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import expanding_join, lookup
 from reelstar.scratch import materialize, scratch_path, scratch_scope, write_and_read
 
 MIN_SIMILARITY = 0.8
@@ -189,13 +189,12 @@ def _multiply(rows: DataFrame, bounds: Bounds) -> DataFrame:
     blocked = lookup(rows, crowded, ["anchor"], "left").withColumn("block", block)
 
     prefixes = blocked.select("block", "row_no", "size", F.explode("prefix").alias("shingle"))
-    postings = prefixes.groupBy("shingle", "block").agg(
-        F.collect_list("row_no").alias("rows"), F.min("size").alias("low"), F.max("size").alias("high")
-    )
+    sizes = F.min("size").alias("low"), F.max("size").alias("high")
+    postings = materialize(prefixes.groupBy("shingle", "block").agg(F.collect_list("row_no").alias("rows"), *sizes))
     others = postings.selectExpr("shingle", "block AS partner", "low AS partner_low", "high AS partner_high")
     part, whole = bounds.threshold.as_integer_ratio()
     sizes_fit = f"{part} * low <= {whole} * partner_high AND {part} * partner_low <= {whole} * high"
-    meetings = postings.join(others, "shingle").where(f"block != partner AND {sizes_fit}")
+    meetings = expanding_join(postings, others, "shingle", F.count("*") ** 2).where(f"block != partner AND {sizes_fit}")
     visitors = meetings.groupBy("block", "partner").agg(F.expr("array_distinct(flatten(collect_list(rows))) AS rows"))
     visits = visitors.select(F.explode("rows").alias("row_no"), "partner")
 
