@@ -1,11 +1,10 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
-Line hashes tell which documents overlap. A document is paired with the first holder of each rare line that it
-shares. A frequent line is no evidence by itself, so it pairs two documents only where such lines add up to a
-whole block; that way mass copies and much-quoted passages are still found. Either way a line names one partner,
-so the pairs grow with the lines and not with their square. Each pair is cut down to the lines that both have
-and aligned by patience diff, and the common blocks are deleted from the later document. Only hashes are shuffled
-until then, never text.
+Line hashes tell which documents overlap. A document is paired with the first holders of its lines and of its
+passages. A passage is the fewest consecutive lines, from a line on or up to it, that are long enough for a block.
+Passages cover every block that any earlier document has, and there are at most two for a line, so the pairs grow
+with the lines and not with their square. Each pair is cut down to the lines that both have and aligned by patience
+diff, and the common blocks are deleted from the later document. Only hashes are shuffled until then, never text.
 """
 
 import string
@@ -46,7 +45,8 @@ def remove_repeated_blocks(
     lines = F.filter(F.transform(F.split("text", "\n"), _fingerprint), lambda line: line["chars"] > 0)
     placed = F.transform(lines, lambda line, place: line.withField("place", place))
     hashed = materialize(keyed.select(*ROW_KEY, placed.alias("lines")))
-    overlaps = materialize(_overlaps(hashed, min_block_chars, rare_line_holders))
+    shared = materialize(_with_passages(_shared_lines(hashed), min_block_chars))
+    overlaps = materialize(_overlaps(shared, min_block_chars, rare_line_holders))
     blocks = _aligned_blocks(_common_lines(hashed, overlaps), min_block_chars)
     marked = lookup(keyed, blocks, ROW_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
     return marked.select("doc_id", fields_of(_without(F.col("text"), F.col("blocks"))), "blocks")
@@ -62,30 +62,46 @@ def _fingerprint(line: Column, line_no: Column) -> Column:
     return bind(F.btrim(line, F.lit(string.whitespace)), digest)
 
 
-def _overlaps(hashed: DataFrame, min_block_chars: int, rare_line_holders: int) -> DataFrame:
-    """Each run of `lines` that a document repeats from earlier ones, with the `source_ids` to align it with.
-
-    A line that no earlier document has can match nothing. So only these runs take part, if they could hold a block.
-    """
+def _shared_lines(hashed: DataFrame) -> DataFrame:
+    """Each `line` that another document has too, with the `source_id` of its first holder. No other can match."""
     postings = hashed.select(*ROW_KEY, F.explode("lines").alias("line")).select("*", "line.place", "line.hash")
     holdings = hashed.select("id_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     held = holdings.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id_key").alias("source_id"))
-    repeats = lookup(postings, held.where("holders > 1"), ["hash"]).where("source_id < id_key").distinct()
-
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("place"))
-    chars_from_source = F.sum("line.chars").over(Window.partitionBy(*_RUN, "source_id"))
-    is_evidence = (F.col("holders") <= rare_line_holders) | (chars_from_source >= min_block_chars)
-    named = repeats.withColumn("run", run).withColumn("partner", F.when(is_evidence, F.col("source_id")))
-    runs = named.groupBy(*_RUN).agg(
+    return lookup(postings, held.where("holders > 1"), ["hash"]).distinct()
+
+
+def _with_passages(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """Add the hashes of the `passages` that start or end with each line, within its run of shared lines."""
+    in_order, in_run = Window.partitionBy(*ROW_KEY).orderBy("place"), Window.partitionBy(*_RUN)
+    chars = F.sum("line.chars")
+    runs = shared.withColumns({"run": F.col("place") - F.row_number().over(in_order), "end": chars.over(in_order)})
+    runs = runs.withColumn("start", F.col("end") - F.col("line.chars"))
+    ahead = in_run.orderBy("start").rangeBetween(0, max(min_block_chars - 1, 0))
+    behind = in_run.orderBy("end").rangeBetween(min(1 - min_block_chars, 0), 0)
+    passages = [
+        F.when(chars.over(reach) >= min_block_chars, F.xxhash64(F.collect_list("hash").over(reach)))
+        for reach in (ahead, behind)
+    ]
+    return runs.select(*shared.columns, F.array_distinct(F.array_compact(F.array(*passages))).alias("passages"))
+
+
+def _overlaps(shared: DataFrame, min_block_chars: int, rare_line_holders: int) -> DataFrame:
+    """The `lines` that each document repeats from earlier ones, with the `source_ids` to align it with."""
+    passages = shared.select(*ROW_KEY, F.explode("passages").alias("passage"))
+    held = passages.groupBy("passage").agg(F.min("id_key").alias("source_id"), F.max("id_key").alias("last_id"))
+    quoted = lookup(passages, held.where("source_id < last_id").drop("last_id"), ["passage"])
+    repeats = shared.unionByName(quoted, allowMissingColumns=True).where("source_id < id_key")
+    is_evidence = F.col("passage").isNotNull() | (F.col("holders") <= rare_line_holders)
+    overlaps = repeats.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_list("line")).alias("lines"),
-        F.collect_set("partner").alias("source_ids"),
+        F.collect_set(F.when(is_evidence, F.col("source_id"))).alias("source_ids"),
         F.sum("line.chars").alias("chars"),
     )
-    return runs.where(F.col("chars") >= min_block_chars).drop("chars")
+    return overlaps.where(F.col("chars") >= min_block_chars).drop("chars")
 
 
 def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """For each run and each of its sources, the `lines` and the `source_lines` whose hash the other side has too.
+    """For each document and each of its sources, the `lines` and the `source_lines` whose hash the other has too.
 
     A long text may be quoted by countless others, or be made of countless quotations. So the lines of the shorter
     side are looked up in the longer one, and a pair never costs more than that.
@@ -95,19 +111,20 @@ def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
         single = rows.select(*key, F.explode("lines").alias("line"))
         return single.groupBy(*key, "line.hash").agg(F.collect_set("line").alias(name))
 
-    named = overlaps.select(*_RUN, F.size("lines").alias("run_size"), F.explode("source_ids").alias("source_id"))
+    sized = overlaps.select(*ROW_KEY, F.size("lines").alias("size"), "source_ids")
+    named = sized.select(*ROW_KEY, "size", F.explode("source_ids").alias("source_id"))
     sources = lookup(hashed.toDF(*_SOURCE, "lines"), named.select("source_id").distinct(), ["source_id"], "left_semi")
     source_sizes = sources.select(*_SOURCE, F.size("lines").alias("source_size")).distinct()
     pairs = lookup(named, source_sizes, ["source_id"])
 
-    run_lines = by_hash(overlaps, _RUN, "lines").hint("merge")
+    own_lines = by_hash(overlaps, ROW_KEY, "lines").hint("merge")
     source_lines, size = measured(by_hash(sources, _SOURCE, "source_lines"))
-    short_runs = pairs.where("run_size <= source_size").join(run_lines, list(_RUN))
-    short_sources = lookup(pairs.where("run_size > source_size"), source_lines, _SOURCE, table_bytes=size)
-    common = lookup(short_runs, source_lines, [*_SOURCE, "hash"], table_bytes=size)
-    common = common.unionByName(short_sources.join(run_lines, [*_RUN, "hash"]))
+    short_repeats = pairs.where("size <= source_size").join(own_lines, list(ROW_KEY))
+    short_sources = lookup(pairs.where("size > source_size"), source_lines, _SOURCE, table_bytes=size)
+    common = lookup(short_repeats, source_lines, [*_SOURCE, "hash"], table_bytes=size)
+    common = common.unionByName(short_sources.join(own_lines, [*ROW_KEY, "hash"]))
     sides = (F.sort_array(F.flatten(F.collect_list(side))).alias(side) for side in ("lines", "source_lines"))
-    return common.groupBy(*_RUN, *_SOURCE).agg(*sides)
+    return common.groupBy(*ROW_KEY, *_SOURCE).agg(*sides)
 
 
 def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:

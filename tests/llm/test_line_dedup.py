@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 from unittest.mock import Mock
 
@@ -55,6 +56,24 @@ def test_a_block_of_exactly_the_least_size_goes(spark):
     assert cleaned(spark, ["abc\nde\nx\nfg\nhi", "abc\nde\ny\nfg\nhi"], min_block_chars=5)[1] == "y\nfg\nhi"
 
 
+def test_a_block_goes_though_its_lines_were_first_seen_apart(spark):
+    a, b, c = (letter * 60 for letter in "abc")
+    texts = [f"{a}\nx\n{b}\ny\n{c}", *[f"{a}\n{b}\n{c}"] * 3]
+    assert cleaned(spark, texts) == [*texts[:2], "", ""]
+
+
+def test_every_block_of_short_lines_that_brute_force_finds_goes(spread_spark):
+    chance, pool = random.Random(0), [letter * (1 + n % 5) for n, letter in enumerate("abcdefghijkl")]
+    docs = [chance.sample(pool, chance.randint(1, 9)) for _ in range(150)]
+    result = remove_repeated_blocks(documents(spread_spark, enumerate(map("\n".join, docs))), min_block_chars=7)
+    seen = set()
+    for lines, row in zip(docs, result.orderBy("doc_id").collect(), strict=True):
+        spans = {tuple(lines[start:end]) for end in range(len(lines) + 1) for start in range(end)}
+        in_blocks = {line for span in spans & seen if len("".join(span)) >= 7 for line in span}
+        assert in_blocks <= set(lines) - set(row.text.split()) <= {line for line in lines if (line,) in seen}
+        seen |= spans
+
+
 def test_blank_lines_do_not_hide_a_block(spark):
     passage = prose(1, 40, 5)
     assert cleaned(spark, [passage, "own\n\n" + passage.replace("\n", "\r\n\r\n") + "\nend"])[1] == "own\n\nend"
