@@ -20,20 +20,17 @@ from reelstar.operators.joins import lookup, measured
 from reelstar.scratch import materialize
 
 MIN_BLOCK_CHARS = 100
-RARE_LINE_HOLDERS = 16
 
 _RUN = (*ROW_KEY, "run")
 _SOURCE = ("source_id", "source_key")
 _BLOCKS = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 
 
-def remove_repeated_blocks(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_line_holders: int = RARE_LINE_HOLDERS
-) -> DataFrame:
+def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """One row per row: `doc_id`, the cleaned `text`, `n_lines`, `n_removed_lines` and the deleted `blocks`.
 
-    Lines end at a line feed. White space around them, and blank lines between them, are ignored. A line is rare
-    if `rare_line_holders` documents or fewer have it. A common block is deleted if it has `min_block_chars`
+    Lines end at a line feed. White space around them, and blank lines between them, are ignored. However many
+    documents have it, a common block is deleted if it has `min_block_chars`
     characters or more, so a line of that length always stays in its first document alone. Earlier means a smaller
     id. A block has its `first_line` (from 0), `n_lines` and the `source_id` of the earlier document.
 
@@ -46,7 +43,7 @@ def remove_repeated_blocks(
     placed = F.transform(lines, lambda line, place: line.withField("place", place))
     hashed = materialize(keyed.select(*ROW_KEY, placed.alias("lines")))
     shared = materialize(_with_passages(_shared_lines(hashed), min_block_chars))
-    overlaps = materialize(_overlaps(shared, min_block_chars, rare_line_holders))
+    overlaps = materialize(_overlaps(shared, min_block_chars))
     blocks = _aligned_blocks(_common_lines(hashed, overlaps), min_block_chars)
     marked = lookup(keyed, blocks, ROW_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
     return marked.select("doc_id", fields_of(_without(F.col("text"), F.col("blocks"))), "blocks")
@@ -85,16 +82,15 @@ def _with_passages(shared: DataFrame, min_block_chars: int) -> DataFrame:
     return runs.select(*shared.columns, F.array_distinct(F.array_compact(F.array(*passages))).alias("passages"))
 
 
-def _overlaps(shared: DataFrame, min_block_chars: int, rare_line_holders: int) -> DataFrame:
+def _overlaps(shared: DataFrame, min_block_chars: int) -> DataFrame:
     """The `lines` that each document repeats from earlier ones, with the `source_ids` to align it with."""
     passages = shared.select(*ROW_KEY, F.explode("passages").alias("passage"))
     held = passages.groupBy("passage").agg(F.min("id_key").alias("source_id"), F.max("id_key").alias("last_id"))
     quoted = lookup(passages, held.where("source_id < last_id").drop("last_id"), ["passage"])
     repeats = shared.unionByName(quoted, allowMissingColumns=True).where("source_id < id_key")
-    is_evidence = F.col("passage").isNotNull() | (F.col("holders") <= rare_line_holders)
     overlaps = repeats.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_list("line")).alias("lines"),
-        F.collect_set(F.when(is_evidence, F.col("source_id"))).alias("source_ids"),
+        F.collect_set("source_id").alias("source_ids"),
         F.sum("line.chars").alias("chars"),
     )
     return overlaps.where(F.col("chars") >= min_block_chars).drop("chars")

@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 from unittest.mock import Mock
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -74,6 +75,13 @@ def test_every_block_of_short_lines_that_brute_force_finds_goes(spread_spark):
         seen |= spans
 
 
+@pytest.mark.parametrize("holders", [16, 17, 3000])
+def test_a_block_goes_however_many_documents_have_it(spark, holders):
+    longer, shorter = "a" * 70, "b" * 53
+    texts = [shorter, *(f"own {n}\n{longer}\n{shorter}" for n in range(holders))]
+    assert cleaned(spark, texts) == [*texts[:2], *(f"own {n}" for n in range(1, holders))]
+
+
 def test_blank_lines_do_not_hide_a_block(spark):
     passage = prose(1, 40, 5)
     assert cleaned(spark, [passage, "own\n\n" + passage.replace("\n", "\r\n\r\n") + "\nend"])[1] == "own\n\nend"
