@@ -5,29 +5,34 @@ of a source with weight w is released at slot floor(k / w) and due before slot c
 goes to the released block with the earliest deadline. Then, after any number t of slots, each source has had
 w * t blocks, give or take less than one.
 
-With weights that are whole shares of a period, the schedule repeats. So it is worked out for one period only,
-and every document finds its slot from its place in its source, without a pass in sequence.
+The same schedule results if the blocks, most urgent first, each take the first free slot from their release on.
+Which slots the more urgent half takes depends only on how many of its blocks are waiting, and running sums tell
+that. So blocks and slots are halved together until each block has one slot, without a pass in sequence.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstar.llm.columns import bind, whole_row
+from reelstar.llm.columns import whole_row
 from reelstar.llm.sampling import uniform
-from reelstar.operators.ordering import join_summary, offsets_in_sections
+from reelstar.operators.joins import lookup, task_count
+from reelstar.operators.ordering import join_summary, number_sorted, offsets_in_sections, with_offsets
 from reelstar.operators.tables import literal_table
-from reelstar.scratch import checkpoint
+from reelstar.scratch import materialize, materialize_measured
 
 MAX_SOURCES = 1_000
-MAX_PERIOD = 10_000
+STRETCH_BITS = 14
 MAX_CHUNK_ROWS = 100_000
 CHUNKS_PER_PARTITION = 8
 
+_DECIMAL_DIGITS = 38
+# Lanes sort as their sources' names do. The null source follows, and then the others.
+_NAMED_LANE, _NULL_LANE, _OTHERS_LANE = "0", "1", "2"
+
 
 class Sources(Enum):
     """`Sources.OTHERS` is the key of a weight that all sources without their own share, as if they were one."""
@@ -58,8 +63,8 @@ def schedule_mix(docs: DataFrame, weights: Weights, block_documents: int = 1, se
     and `slot`, the row's `position`, and `in_mix`. The mix ends at the first slot whose source has run out, as the
     weights cannot be kept beyond it. Later rows have their slots too, but are not `in_mix`.
 
-    Weights are exact if they are whole shares of `MAX_PERIOD` slots or fewer, and else rounded down to such
-    shares. A source too light for even one gets one while it lasts, and does not end the mix.
+    Releases and deadlines follow from the weights in whole numbers of 38 digits, so the bound of one block holds
+    for the weights as given. A weight so light that positions would not fit 64 bits raises a ValueError.
 
     A null source has the key None. A source without a weight has null slots and is not in the mix, and a weight
     without documents is ignored. Of blocks with equal deadlines, the source that sorts first goes first. Rows with
@@ -76,94 +81,149 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = 1, see
     return scheduled.where("in_mix").orderBy("position").select("row.*")
 
 
-def one_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period, in which lane i has `quotas[i]` blocks: `lane`, `turn`, `offset`."""
-    period, quota = sum(quotas), F.lit(list(quotas))
-
-    def next_slot(state: Column, now: Column) -> Column:
-        def offer(block: Column, lane: Column) -> Column:
-            claim = F.struct(_deadline(block, quota[lane], period).alias("deadline"), lane.alias("lane"))
-            return F.when(block < quota[lane], F.when(_release(block, quota[lane], period) <= now, claim))
+def _schedule(
+    docs: DataFrame, carried: Sequence[Column | str], weights: Weights, block_documents: int, seed: int
+) -> DataFrame:
+    """Schedule rows in lanes: one for each source, except for those that share the weight of `Sources.OTHERS`."""
+    if block_documents < 1:
+        raise ValueError("Expected blocks of one document or more")
+    wanted = _lane_weights(docs.sparkSession, weights)
+    rows = docs.select(*carried, _lane(), uniform(F.lit(seed), "doc_id").alias("draw"), F.xxhash64("text").alias("tie"))
+    if Sources.OTHERS in weights:
+        own_or_shared = F.when(F.col("wanted").isNotNull(), F.col("lane")).otherwise(_OTHERS_LANE)
+        rows = lookup(rows, wanted, ["lane"], "left").withColumn("lane", own_or_shared).drop("wanted")
+
+    lanes, totals = materialize_measured(
+        rows.groupBy("lane").agg(F.count("*").alias("size")).join(wanted, "lane", "left"),
+        lanes=F.count("*"),
+        documents=F.coalesce(F.sum("size"), F.lit(0)),
+        largest=F.coalesce(F.max("size"), F.lit(0)),
+        heaviest=F.max("wanted"),
+    )
+    # The weights' sum, times any block number, has to fit a decimal.
+    spare_digits = _DECIMAL_DIGITS - 1 - len(str((totals["largest"] + 2) * totals["lanes"]))
+    units = _scaled(F.col("wanted"), spare_digits - math.ceil(math.log10(totals["heaviest"] or 1)))
+    n_blocks = F.expr(f"(size - 1) div {block_documents:d} + 1")
+    weighted = lanes.where("wanted > 0").select("lane", units.alias("units"), n_blocks.alias("blocks"))
+    slots = _block_slots(weighted, 2**62 // block_documents)
+
+    placed = _numbered_in_lanes(rows, lanes, totals["documents"], totals["largest"])
+    blocks = placed.withColumn("block", F.expr(f"place div {block_documents:d}"))
+    return lookup(blocks, slots, ["lane", "block"], "left").withColumns(
+        {
+            "weight": F.coalesce("weight", F.lit(0.0)),
+            "position": F.col("slot") * block_documents + F.col("place") % block_documents,
+            "in_mix": F.coalesce("in_mix", F.lit(False)),
+        }
+    )
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, lane: blocks + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.concat_ws(" ", state["lanes"], winner).alias("lanes"))
 
-        return bind(F.array_min(F.transform(state["served"], offer))["lane"], serve)
+def _lane() -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED_LANE), F.col("source").cast("string")), F.lit(_NULL_LANE)).alias("lane")
 
-    # The winners are gathered as text, which Spark extends far faster than an array.
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)).alias("served"), F.lit("").alias("lanes"))
-    winners = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, next_slot)["lanes"]
-    lanes = F.regexp_extract_all(winners, F.lit("[0-9]+"), 0).cast("array<int>")
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("offset", "lane")).withColumn("turn", turn)
 
+def _lane_weights(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weight that is `wanted` for each `lane`."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Expected finite weights, none negative")
+    unnamed = {None: _NULL_LANE, Sources.OTHERS: _OTHERS_LANE}
+    lanes = [(unnamed.get(name, f"{_NAMED_LANE}{name}"), float(weight)) for name, weight in weights.items()]
+    return literal_table(spark, lanes, "lane string, wanted double")
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", block * period, quota)
 
+def _scaled(weight: Column, digits: int) -> Column:
+    """`weight` times 10 ** `digits`, as a positive whole number. Done on its text, which keeps 0.3 at thrice 0.1."""
+    parts = F.split(weight.cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + digits
+    return F.greatest(F.concat_ws("E", parts[0], exponent).cast(f"decimal({_DECIMAL_DIGITS}, 0)"), F.lit(1))
 
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + quota - 1, quota)
 
+def _block_slots(lanes: DataFrame, slot_limit: int) -> DataFrame:
+    """The `weight`, `release`, `deadline`, `slot` and `in_mix` of each `block`, for lanes with `units` and `blocks`.
 
-def _schedule(
-    docs: DataFrame, carried: Sequence[Column | str], weights: Weights, block_documents: int, seed: int
-) -> DataFrame:
-    """Schedule rows in lanes: one for each named source, and a last one for all the others."""
-    spark = docs.sparkSession
-    names = sorted((name for name in weights if name is not Sources.OTHERS), key=lambda name: (name is None, name))
-    if len(names) > MAX_SOURCES or min(weights.values(), default=0) < 0 or block_documents < 1:
-        raise ValueError(f"Expected at most {MAX_SOURCES} weights, none negative, and blocks of one document or more")
-    named = literal_table(spark, [(name, lane) for lane, name in enumerate(names)], "name string, lane int")
-    keys = [F.col("source").cast("string").alias("origin"), uniform(F.lit(seed), "doc_id").alias("draw")]
-    rows = docs.select(*carried, *keys, F.xxhash64("text").alias("tie"))
-    rows = rows.join(F.broadcast(named), F.expr("origin <=> name"), "left").fillna({"lane": len(names)})
-
-    sizes = dict(rows.groupBy("lane").count().take(len(names) + 1))
-    wanted = [weights.get(name, 0) if lane in sizes else 0 for lane, name in enumerate([*names, Sources.OTHERS])]
-    quotas, binding = _quotas(wanted)
-    period, quota = sum(quotas), F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
-    turns = F.broadcast(checkpoint(one_period(spark, quotas)))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("turn", F.col("block") % quota).join(turns, ["lane", "turn"], "left")
-        return placed.withColumn("slot", F.call_function("div", F.col("block"), quota) * period + F.col("offset"))
-
-    missing = [(lane, math.ceil(sizes[lane] / block_documents)) for lane in binding]
-    end = with_slots(literal_table(spark, missing, "lane int, block bigint")).agg(F.min("slot")).first()[0] or 0
-
-    blocks = _numbered_in_lanes(rows, sizes).withColumn("block", F.expr(f"place div {block_documents:d}"))
-    return with_slots(blocks).withColumns(
-        {
-            "weight": F.coalesce(quota / max(period, 1), F.lit(0.0)),
-            "release": _release(F.col("block"), quota, period),
-            "deadline": _deadline(F.col("block"), quota, period),
-            "position": F.col("slot") * block_documents + F.col("place") % block_documents,
-            "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
-        }
+    Every lane is scheduled with one block more than it has. The mix ends at the first of these missing blocks.
+    """
+    lanes, totals = materialize_measured(
+        lanes, units=F.sum("units"), blocks=F.expr("sum(blocks + 1)"), reach=F.expr("max((blocks + 1) / double(units))")
     )
+    total, count = int(totals["units"] or 1), totals["blocks"] or 0
+    if total * (totals["reach"] or 0) > slot_limit:
+        raise ValueError("A weight is so light that the positions of its documents would not fit 64 bits")
+    stretch = 1 << STRETCH_BITS
+    firsts = lanes.withColumn("opening", F.expr(f"explode(sequence(0, blocks, {stretch}))"))
+    spread = firsts.repartition(task_count(lanes.sparkSession, count), "lane", "opening")
+    blocks = spread.withColumn("block", F.expr(f"explode(sequence(opening, least(opening + {stretch - 1}, blocks)))"))
+    timed = blocks.selectExpr(
+        "lane",
+        "block",
+        "block = blocks AS is_missing",
+        f"double(units) / {total}D AS weight",
+        f"(block * {total}BD) div units AS release",
+        f"((block + 1) * {total}BD - 1) div units + 1 AS deadline",
+    )
+    ranked = number_sorted(timed, [], ["deadline", "lane"], "rank").withColumn("rank", F.col("rank") - 1)
+    slotted, ends = materialize_measured(
+        ranked.join(_first_free_slots(ranked, count).hint("merge"), "rank"),
+        end=F.min(F.when(F.col("is_missing"), F.col("slot"))),
+    )
+    return slotted.withColumn("in_mix", F.col("slot") < (ends["end"] or 0)).drop("rank", "is_missing")
 
 
-def _quotas(weights: Sequence[float]) -> tuple[list[int], list[int]]:
-    """Each lane's blocks per period, and the lanes whose weight earns them at least one."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
-    shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    quotas = [max(math.floor(share * period), 1) if share else 0 for share in shares]
-    return quotas, [lane for lane, share in enumerate(shares) if share * period >= 1]
-
+def _first_free_slots(blocks: DataFrame, count: int) -> DataFrame:
+    """The `slot` of each `rank`, if `count` blocks, from rank 0 on, each take the first free one from their `release`.
 
-def _numbered_in_lanes(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    Releases and slots are events in time. A slot learns the rank of its block bit by bit, the highest bit first.
+    """
+    releases = blocks.select("rank", F.col("release").alias("time"), F.lit(False).alias("is_slot"))
+    # Which slots are taken at all is the same in any order, so also in that of the releases.
+    taken = _with_level(releases, F.lit(0), step=F.lit(1), floor=F.col("time"), in_stretches=count > 1 << STRETCH_BITS)
+    both = "inline(array(struct(rank, time, is_slot), struct(0L AS rank, level AS time, true AS is_slot)))"
+    events = taken.selectExpr(both)
+    for bit in reversed(range(max(count - 1, 0).bit_length())):
+        if bit == STRETCH_BITS - 1:
+            # From here on a group fits one task, so this shuffle serves all the remaining bits.
+            events = events.withColumn("part", F.shiftright("rank", STRETCH_BITS)).repartition("part")
+        arrivals = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
+        waiting = _with_level(events, F.shiftright("rank", bit + 1), arrivals, F.lit(0), bit >= STRETCH_BITS)
+        rank = F.expr(f"rank + if(is_slot AND level = 0, {1 << bit}, 0)")
+        events = waiting.withColumn("rank", rank).select(*events.columns)
+    return events.where("is_slot").select("rank", F.col("time").alias("slot"))
+
+
+def _with_level(events: DataFrame, group: Column, step: Column, floor: Column, in_stretches: bool) -> DataFrame:
+    """Add the `level` of its group's counter that each event meets: it lifts it to `floor`, reads it, and adds `step`.
+
+    With `in_stretches` a group may be of any size. Its stretches of time are then handled in parallel, and each
+    inherits its first level from a summary of those before it.
+    """
+    stepped = events.withColumns({"group": group, "step": step, "floor": floor})
+    key = [name for name in ("part", "group") if name in stepped.columns]
+    if in_stretches:
+        stepped, key = stepped.withColumn("stretch", F.shiftright("time", STRETCH_BITS)), [*key, "stretch"]
+    so_far = Window.partitionBy(*key).orderBy("time", "is_slot", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    summed = stepped.withColumn("steps", F.sum("step").over(so_far) - F.col("step"))
+    lifted = summed.withColumn("lift", F.max(F.col("floor") - F.col("steps")).over(so_far))
+    if in_stretches:
+        lifted = materialize(lifted)
+        stretches = lifted.groupBy(*key).agg(F.sum("step").alias("_rows"), F.max("lift").alias("lift"))
+        before = Window.partitionBy("group").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        inherited = F.max(F.col("lift") - F.col("_offset")).over(before) + F.col("_offset")
+        starts = with_offsets(stretches, ["stretch"], ["group"]).select(*key, inherited.alias("inherited"))
+        lifted = join_summary(lifted, starts, key).withColumn("lift", F.greatest("lift", "inherited"))
+    return lifted.select(*events.columns, F.expr("lift + steps AS level"))
+
+
+def _numbered_in_lanes(rows: DataFrame, lanes: DataFrame, documents: int, largest: int) -> DataFrame:
     """Add each row's `place` in its lane, by `draw`. A lane is numbered in chunks, so it may be of any size."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk_rows = min(sum(sizes.values()) // (CHUNKS_PER_PARTITION * partitions) + 1, MAX_CHUNK_ROWS)
-    chunks = F.lit([math.ceil(sizes.get(lane, 0) / chunk_rows) for lane in range(max(sizes, default=0) + 1)])
-    chunked = rows.withColumn("chunk", F.floor(F.col("draw") * chunks[F.col("lane")]))
+    chunk_rows = min(documents // (CHUNKS_PER_PARTITION * partitions) + 1, MAX_CHUNK_ROWS)
+    # However many lanes there are, those of several chunks are few.
+    cut = lanes.select("lane", F.ceil(F.col("size") / chunk_rows).alias("chunks")).where("chunks > 1")
+    chunk = F.floor(F.col("draw") * F.coalesce("chunks", F.lit(1)))
+    chunked = rows.join(F.broadcast(cut), "lane", "left").withColumn("chunk", chunk).drop("chunks")
     counts = chunked.groupBy("lane", "chunk").agg(F.count("*").alias("_rows"))
     within = F.row_number().over(Window.partitionBy("lane", "chunk").orderBy("draw", "tie")) - 1
-    section_chunks = math.isqrt(max(sizes.values(), default=0) // chunk_rows) + 1
+    section_chunks = math.isqrt(largest // chunk_rows) + 1
     offsets = offsets_in_sections(counts, ["chunk"], section_chunks, ["lane"])
     placed = join_summary(chunked, offsets, ["lane", "chunk"])
     return placed.withColumn("place", F.col("_offset") + within)

@@ -48,6 +48,21 @@ def test_slots_are_those_of_a_slot_by_slot_schedule(spread_spark, weights):
     assert_within_one_block(schedule)
 
 
+@pytest.mark.parametrize("stretch_bits", [7, 14])
+def test_weights_that_are_no_simple_fractions_are_kept_as_given(spark, monkeypatch, stretch_bits):
+    weights = {"a": 600_011, "b": 250_007, "c": 130_003, "d": 19_997, "e": 199}
+    sizes = {"a": 200, "b": 90, "c": 50, "d": 8, "e": 2}
+    monkeypatch.setattr(mixing, "STRETCH_BITS", stretch_bits)
+    schedule = schedule_mix(corpus_of(spark, sizes), weights).orderBy("slot").collect()
+    assert [row.source for row in schedule if row.in_mix] == slot_by_slot(weights, sizes)
+    assert len({row.slot for row in schedule}) == sum(sizes.values())
+    for row in schedule:
+        share = Fraction(weights[row.source], sum(weights.values()))
+        assert row.weight == pytest.approx(float(share), rel=1e-12)
+        assert math.floor(row.block / share) == row.release <= row.slot
+        assert math.ceil((row.block + 1) / share) == row.deadline > row.slot
+
+
 def test_blocks_stay_together_and_partitioning_changes_nothing(spark, monkeypatch):
     docs, weights = corpus_of(spark, {"a": 50, "b": 20}), {"a": 0.75, "b": 0.25}
     schedule = schedule_mix(docs, weights, block_documents=4).orderBy("position").collect()
@@ -68,8 +83,7 @@ def test_sources_without_weight_and_weights_without_source(spark):
     assert mix_sources(docs, {}).count() == 0
 
 
-def test_a_source_too_light_for_the_period_does_not_end_the_mix(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
+def test_a_source_that_is_very_light_does_not_end_the_mix(spark):
     docs = corpus_of(spark, {"a": 100, "tiny": 1})
     assert mix_sources(docs, {"a": 100, "tiny": 1}).count() == 101
 
