@@ -24,7 +24,6 @@ from reelstar.operators.ordering import join_summary, number_sorted, offsets_in_
 from reelstar.operators.tables import literal_table
 from reelstar.scratch import materialize, materialize_measured
 
-MAX_SOURCES = 1_000
 STRETCH_BITS = 14
 MAX_CHUNK_ROWS = 100_000
 CHUNKS_PER_PARTITION = 8
@@ -40,20 +39,20 @@ class Sources(Enum):
     OTHERS = "others"
 
 
-Weights = Mapping[str | None | Sources, float]
+Weights = Mapping[str | None | Sources, float] | DataFrame
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5) -> Weights:
+def damped_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights under which no source drowns the rest, and none has to be repeated.
 
     A source of at most the mean size weighs its size. One that is r times the mean weighs as if it were
-    r ** `exponent` times the mean. Beyond the `MAX_SOURCES` largest, the rest share one weight.
+    r ** `exponent` times the mean. The result has one row for each `source`, with its `weight`.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    sources, rows = sizes.agg(F.count("*"), F.sum("count")).first()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").take(MAX_SOURCES))
-    weights = {name: min(n, rows / sources * (n * sources / rows) ** exponent) for name, n in largest.items()}
-    return weights | {Sources.OTHERS: (rows or 0) - sum(largest.values())}
+    sizes, totals = materialize_measured(sizes, sources=F.count("*"), documents=F.sum("count"))
+    size, sources, documents = F.col("count").cast("double"), totals["sources"] or 1, totals["documents"] or 1
+    damped = documents / sources * (size * sources / documents) ** exponent
+    return sizes.select("source", F.least(size, damped).alias("weight"))
 
 
 def schedule_mix(docs: DataFrame, weights: Weights, block_documents: int = 1, seed: int = 0) -> DataFrame:
@@ -63,6 +62,7 @@ def schedule_mix(docs: DataFrame, weights: Weights, block_documents: int = 1, se
     and `slot`, the row's `position`, and `in_mix`. The mix ends at the first slot whose source has run out, as the
     weights cannot be kept beyond it. Later rows have their slots too, but are not `in_mix`.
 
+    `weights` is a mapping, or a table of `source` and `weight`, for any number of sources.
     Releases and deadlines follow from the weights in whole numbers of 38 digits, so the bound of one block holds
     for the weights as given. A weight so light that positions would not fit 64 bits raises a ValueError.
 
@@ -89,7 +89,7 @@ def _schedule(
         raise ValueError("Expected blocks of one document or more")
     wanted = _lane_weights(docs.sparkSession, weights)
     rows = docs.select(*carried, _lane(), uniform(F.lit(seed), "doc_id").alias("draw"), F.xxhash64("text").alias("tie"))
-    if Sources.OTHERS in weights:
+    if isinstance(weights, Mapping) and Sources.OTHERS in weights:
         own_or_shared = F.when(F.col("wanted").isNotNull(), F.col("lane")).otherwise(_OTHERS_LANE)
         rows = lookup(rows, wanted, ["lane"], "left").withColumn("lane", own_or_shared).drop("wanted")
 
@@ -124,6 +124,11 @@ def _lane() -> Column:
 
 def _lane_weights(spark: SparkSession, weights: Weights) -> DataFrame:
     """The weight that is `wanted` for each `lane`."""
+    if isinstance(weights, DataFrame):
+        wanted = weights.select(_lane(), F.col("weight").cast("double").alias("wanted"))
+        if not wanted.where((F.col("wanted") < 0) | (F.col("wanted") >= math.inf)).isEmpty():
+            raise ValueError("Expected finite weights, none negative")
+        return wanted.groupBy("lane").agg(F.sum("wanted").alias("wanted"))
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Expected finite weights, none negative")
     unnamed = {None: _NULL_LANE, Sources.OTHERS: _OTHERS_LANE}

@@ -88,11 +88,20 @@ def test_a_source_that_is_very_light_does_not_end_the_mix(spark):
     assert mix_sources(docs, {"a": 100, "tiny": 1}).count() == 101
 
 
-def test_only_sources_above_the_mean_are_damped(spark, monkeypatch):
+def test_only_sources_above_the_mean_are_damped(spark):
     docs = corpus_of(spark, {"hot": 80, "a": 10, "b": 5, "c": 3, None: 2})
-    assert damped_weights(docs) == {"hot": 40, "a": 10, "b": 5, "c": 3, None: 2, Sources.OTHERS: 0}
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    assert damped_weights(docs) == {"hot": 40, "a": 10, Sources.OTHERS: 10}
+    assert dict(damped_weights(docs).collect()) == {"hot": 40, "a": 10, "b": 5, "c": 3, None: 2}
+
+
+def test_each_of_very_many_sources_is_scheduled_by_its_own_weight(spark):
+    sizes = {f"site {n}": 1 + 200 // n for n in range(1, 1201)}
+    mean = sum(sizes.values()) / len(sizes)
+    wanted = {name: min(size, math.sqrt(size * mean)) for name, size in sizes.items()}
+    docs, total = corpus_of(spark, sizes), sum(wanted.values())
+    for weights in (damped_weights(docs), wanted):
+        schedule = schedule_mix(docs, weights).collect()
+        assert {row.source: row.weight * total for row in schedule if row.in_mix} == pytest.approx(wanted)
+        assert_within_one_block(schedule)
 
 
 def test_every_odd_row_gets_a_position_of_its_own(spark):
