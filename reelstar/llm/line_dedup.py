@@ -29,9 +29,10 @@ _BLOCKS = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()}))
 def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """One row per row: `doc_id`, the cleaned `text`, `n_lines`, `n_removed_lines` and the deleted `blocks`.
 
-    Lines end at a line feed. White space around them, and blank lines between them, are ignored. However many
-    documents have it, a common block is deleted if it has `min_block_chars`
-    characters or more, so a line of that length always stays in its first document alone. Earlier means a smaller
+    Lines end at a line feed. White space around them, and blank lines between them, are ignored. A block that any
+    earlier document has is deleted if it has `min_block_chars` characters or more, or is the whole document. Two
+    documents with such a block overlap. A document also loses every other line, however short, that it has in
+    common with an overlapping one in which one of its lines or passages was first seen. Earlier means a smaller
     id. A block has its `first_line` (from 0), `n_lines` and the `source_id` of the earlier document.
 
     A null text stays null and an empty one empty, with no lines. Texts are compared whole, however long. Rows
@@ -42,7 +43,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHA
     lines = F.filter(F.transform(F.split("text", "\n"), _fingerprint), lambda line: line["chars"] > 0)
     placed = F.transform(lines, lambda line, place: line.withField("place", place))
     hashed = materialize(keyed.select(*ROW_KEY, placed.alias("lines")))
-    shared = materialize(_with_passages(_shared_lines(hashed), min_block_chars))
+    shared = materialize(_with_passages(_shared_lines(hashed, min_block_chars), min_block_chars))
     overlaps = materialize(_overlaps(shared, min_block_chars))
     blocks = _aligned_blocks(_common_lines(hashed, overlaps), min_block_chars)
     marked = lookup(keyed, blocks, ROW_KEY, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
@@ -59,16 +60,30 @@ def _fingerprint(line: Column, line_no: Column) -> Column:
     return bind(F.btrim(line, F.lit(string.whitespace)), digest)
 
 
-def _shared_lines(hashed: DataFrame) -> DataFrame:
-    """Each `line` that another document has too, with the `source_id` of its first holder. No other can match."""
-    postings = hashed.select(*ROW_KEY, F.explode("lines").alias("line")).select("*", "line.place", "line.hash")
-    holdings = hashed.select("id_key", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    held = holdings.groupBy("hash").agg(F.count("*").alias("holders"), F.min("id_key").alias("source_id"))
+def _shared_lines(hashed: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each `line` that another document has too, with the `source_id` of its first holder. No other can match.
+
+    `size` counts the lines of its document, and `short_sizes` those of the documents that open with this line and
+    are too short for a passage.
+    """
+    chars = F.aggregate("lines", F.lit(0), lambda total, line: total + line["chars"])
+    sized = hashed.withColumns({"size": F.size("lines"), "is_short": chars < min_block_chars})
+    postings = sized.select(*ROW_KEY, "size", F.explode("lines").alias("line")).select("*", "line.place", "line.hash")
+    holdings = sized.select("*", F.posexplode(F.array_distinct("lines.hash")).alias("place", "hash"))
+    held = holdings.groupBy("hash").agg(
+        F.count("*").alias("holders"),
+        F.min("id_key").alias("source_id"),
+        F.collect_set(F.when(F.expr("is_short AND place = 0"), F.col("size"))).alias("short_sizes"),
+    )
     return lookup(postings, held.where("holders > 1"), ["hash"]).distinct()
 
 
 def _with_passages(shared: DataFrame, min_block_chars: int) -> DataFrame:
-    """Add the hashes of the `passages` that start or end with each line, within its run of shared lines."""
+    """Add the hashes of the `passages` that start or end with each line, within its run of shared lines.
+
+    A document that is too short for a passage is one itself. A longer one may hold it anywhere, so the `excerpts`
+    are the hashes of the lines, from this one on, that could be such a document.
+    """
     in_order, in_run = Window.partitionBy(*ROW_KEY).orderBy("place"), Window.partitionBy(*_RUN)
     chars = F.sum("line.chars")
     runs = shared.withColumns({"run": F.col("place") - F.row_number().over(in_order), "end": chars.over(in_order)})
@@ -79,21 +94,40 @@ def _with_passages(shared: DataFrame, min_block_chars: int) -> DataFrame:
         F.when(chars.over(reach) >= min_block_chars, F.xxhash64(F.collect_list("hash").over(reach)))
         for reach in (ahead, behind)
     ]
-    return runs.select(*shared.columns, F.array_distinct(F.array_compact(F.array(*passages))).alias("passages"))
+    runs = runs.withColumn("following", F.collect_list("hash").over(ahead))
+    whole = F.when(F.size("following") == F.col("size"), F.xxhash64("following"))
+    return runs.select(
+        *ROW_KEY,
+        "line",
+        "source_id",
+        F.array_distinct(F.array_compact(F.array(*passages, whole))).alias("passages"),
+        F.transform("short_sizes", lambda size: F.xxhash64(F.slice("following", 1, size))).alias("excerpts"),
+    )
 
 
 def _overlaps(shared: DataFrame, min_block_chars: int) -> DataFrame:
-    """The `lines` that each document repeats from earlier ones, with the `source_ids` to align it with."""
+    """The `lines` that each document repeats from earlier ones, with the `partners` to align it with.
+
+    The first holder of a passage `is_known` to overlap it. For that of a single line, the alignment has to tell.
+    """
     passages = shared.select(*ROW_KEY, F.explode("passages").alias("passage"))
-    held = passages.groupBy("passage").agg(F.min("id_key").alias("source_id"), F.max("id_key").alias("last_id"))
+    holdings = shared.select("id_key", F.explode(F.concat("passages", "excerpts")).alias("passage"))
+    held = holdings.groupBy("passage").agg(F.min("id_key").alias("source_id"), F.max("id_key").alias("last_id"))
     quoted = lookup(passages, held.where("source_id < last_id").drop("last_id"), ["passage"])
     repeats = shared.unionByName(quoted, allowMissingColumns=True).where("source_id < id_key")
     overlaps = repeats.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_list("line")).alias("lines"),
         F.collect_set("source_id").alias("source_ids"),
+        F.collect_set(F.when(F.col("passage").isNotNull(), F.col("source_id"))).alias("known_ids"),
         F.sum("line.chars").alias("chars"),
     )
-    return overlaps.where(F.col("chars") >= min_block_chars).drop("chars")
+
+    def marked(ids: Column, is_known: bool) -> Column:
+        return F.transform(ids, lambda one: F.struct(one.alias("source_id"), F.lit(is_known).alias("is_known")))
+
+    possible = F.when(F.col("chars") >= min_block_chars, F.array_except("source_ids", "known_ids")).otherwise(F.array())
+    partners = F.concat(marked(F.col("known_ids"), True), marked(possible, False))
+    return overlaps.select(*ROW_KEY, "lines", partners.alias("partners")).where("size(partners) > 0")
 
 
 def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -107,8 +141,8 @@ def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
         single = rows.select(*key, F.explode("lines").alias("line"))
         return single.groupBy(*key, "line.hash").agg(F.collect_set("line").alias(name))
 
-    sized = overlaps.select(*ROW_KEY, F.size("lines").alias("size"), "source_ids")
-    named = sized.select(*ROW_KEY, "size", F.explode("source_ids").alias("source_id"))
+    sized = overlaps.select(*ROW_KEY, F.size("lines").alias("size"), "partners")
+    named = sized.select(*ROW_KEY, "size", F.inline("partners"))
     sources = lookup(hashed.toDF(*_SOURCE, "lines"), named.select("source_id").distinct(), ["source_id"], "left_semi")
     source_sizes = sources.select(*_SOURCE, F.size("lines").alias("source_size")).distinct()
     pairs = lookup(named, source_sizes, ["source_id"])
@@ -120,11 +154,11 @@ def _common_lines(hashed: DataFrame, overlaps: DataFrame) -> DataFrame:
     common = lookup(short_repeats, source_lines, [*_SOURCE, "hash"], table_bytes=size)
     common = common.unionByName(short_sources.join(own_lines, [*ROW_KEY, "hash"]))
     sides = (F.sort_array(F.flatten(F.collect_list(side))).alias(side) for side in ("lines", "source_lines"))
-    return common.groupBy(*ROW_KEY, *_SOURCE).agg(*sides)
+    return common.groupBy(*ROW_KEY, *_SOURCE, "is_known").agg(*sides)
 
 
 def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    """For each document that has any, the `blocks` that it shares with its earlier partners."""
+    """For each document that has any, the `blocks` that it shares with the earlier partners that it overlaps."""
 
     def unpacked(lines: pa.ListScalar) -> tuple[list, list]:
         """The lines' numbers and identities. Where lines were left out, one that equals no other stands in."""
@@ -139,19 +173,19 @@ def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:
             next_place = place + 1
         return line_nos, identities
 
-    def long_blocks(source: pa.ListScalar, run: pa.ListScalar) -> list[tuple[int, int]]:
-        (_, earlier), (line_nos, later) = unpacked(source), unpacked(run)
-        return [
-            (line_nos[start], line_nos[start + length - 1] - line_nos[start] + 1)
-            for start, _, length in common_blocks(earlier, later)
-            if sum(chars for _, _, chars in later[start : start + length]) >= min_block_chars
-        ]
+    def repeated_blocks(source: pa.ListScalar, own: pa.ListScalar, is_known: bool) -> list[tuple[int, int]]:
+        (_, earlier), (line_nos, later) = unpacked(source), unpacked(own)
+        spans = [(start, start + length) for start, _, length in common_blocks(earlier, later)]
+        sizes = (sum(chars for _, _, chars in later[start:end]) for start, end in spans)
+        if not is_known and max(sizes, default=0) < min_block_chars:
+            return []
+        return [(line_nos[start], line_nos[end - 1] - line_nos[start] + 1) for start, end in spans]
 
     @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def aligned(sources: pa.Array, runs: pa.Array) -> pa.Array:
-        return pa.array(map(long_blocks, sources, runs), _BLOCKS)
+    def aligned(sources: pa.Array, lines: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(map(repeated_blocks, sources, lines, known.to_pylist()), _BLOCKS)
 
-    blocks = pairs.select(*ROW_KEY, F.inline(aligned("source_lines", "lines")), "source_id")
+    blocks = pairs.select(*ROW_KEY, F.inline(aligned("source_lines", "lines", "is_known")), "source_id")
     listed = F.sort_array(F.collect_set(F.struct("first_line", "n_lines", "source_id")))
     return blocks.groupBy(*ROW_KEY).agg(listed.alias("blocks"))
 

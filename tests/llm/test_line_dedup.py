@@ -47,14 +47,21 @@ def test_blocks_go_from_the_later_document_and_chance_matches_stay(spread_spark)
     assert (report.n_lines, report.n_removed_lines, report.blocks) == (17, 16, [(0, 8, 0), (9, 8, 0)])
 
 
-def test_a_passage_in_many_documents_stays_once_and_a_footer_everywhere(spark):
+def test_a_passage_in_many_documents_stays_once_and_a_footer_in_all_that_overlap_none(spark):
     passage = prose(0, 60, 6)
     texts = [f"{passage}\n{prose(n)}\nAll rights reserved." for n in range(1, 41)]
-    assert cleaned(spark, texts) == [texts[0], *(text.removeprefix(f"{passage}\n") for text in texts[1:])]
+    clean = [f"{prose(n)}\nAll rights reserved." for n in range(41, 81)]
+    assert cleaned(spark, [*texts, *clean]) == [texts[0], *map(prose, range(2, 41)), *clean]
 
 
-def test_a_block_of_exactly_the_least_size_goes(spark):
-    assert cleaned(spark, ["abc\nde\nx\nfg\nhi", "abc\nde\ny\nfg\nhi"], min_block_chars=5)[1] == "y\nfg\nhi"
+def test_a_block_of_exactly_the_least_size_takes_the_shorter_ones_of_its_pair_along(spark):
+    texts = ["abc\nde\nx\nfg\nhi", "abc\nde\ny\nfg\nhi", "abc\nz\nfg\nhi"]
+    assert cleaned(spark, texts, min_block_chars=5) == [texts[0], "y", texts[2]]
+
+
+def test_a_wholly_repeated_document_goes_however_short(spark):
+    texts = ["a\nx\nb", "a\nb", " a\n\nb", "p\nb\na\nq", "b\na", "x", "x\nown"]
+    assert cleaned(spark, texts) == [*texts[:2], "", texts[3], "", "", texts[6]]
 
 
 def test_a_block_goes_though_its_lines_were_first_seen_apart(spark):
