@@ -4,7 +4,7 @@ A self-join would put every pair of every group through a shuffle. Instead the c
 sparse matrix product. Members are hashed into blocks, each task multiplies one block by another (a
 tile), and only the pairs that the caller can use leave the task. Two kinds of skew get their own care:
 
-- The tiles of a very popular member are cut into shards by group, and their partial counts are added up.
+- A very popular member is a block by itself. Its tiles are cut into shards by group, whose counts are added up.
 - A giant group, whose pairs outweigh those of all smaller groups together, stays out of the product.
   It is counted afterwards, for just the pairs that the other groups bring within reach of the threshold.
 """
@@ -95,7 +95,7 @@ def cooccurrences(
         ordinary = lookup(ordinary, groups.select("group"), ["group"], "left_semi")
     if screen:
         members = members.join(screen.weights.toDF("member", "weight"), "member")
-    blocks = _blocks(members, block_count, reach=copies / block_count / max(work.entries, 1))
+    blocks = _blocks(members, block_count, work.entries, reach=copies / block_count / max(work.entries, 1))
     blocks, placed = checkpoint_measured(blocks, sharded=F.expr("any(block.shards > 1)"), size=size_in_bytes(blocks))
     baskets = _baskets_by_tile(lookup(ordinary, blocks, ["member"], table_bytes=placed["size"]))
     baskets = baskets.repartition(PARTITIONS_PER_TASK * task_count(rows.sparkSession, copies), *_TILE)
@@ -147,9 +147,15 @@ def _block_count(members: int, work: _Work) -> tuple[int, float]:
     return count, copies
 
 
-def _blocks(members: DataFrame, block_count: int, reach: float) -> DataFrame:
-    """Each member's `block`: its `number`, and the `shards` needed by a tile with the share `reach` of its entries."""
-    placed = members.withColumn("number", F.pmod(F.hash("member"), block_count))
+def _blocks(members: DataFrame, block_count: int, entries: int, reach: float) -> DataFrame:
+    """Each member's `block`: its `number`, and the `shards` needed by a tile with the share `reach` of its entries.
+
+    Every pair of a sharded tile leaves its task. So a member that could get a whole block sharded is set apart.
+    """
+    hashed = members.withColumn("number", F.pmod(F.hash("member"), block_count))
+    is_popular = (8 * reach * F.col("entries") > TASK_ENTRIES) & (2 * block_count * F.col("entries") > entries)
+    place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("entries"), "member"))
+    placed = hashed.withColumn("number", F.col("number") + F.when(is_popular, block_count * place).otherwise(0))
     shards = F.ceil(2 * reach * F.sum("entries").over(Window.partitionBy("number")) / TASK_ENTRIES).cast("int")
     return placed.withColumn("block", F.struct("number", shards.alias("shards"))).drop("number", "entries")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.dates import date_key, parse_date
+from reelstar.operators.grouping import in_bounded_tasks
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import first_per_key
 from reelstar.schema import FACT_RATING, MAX_RATING, MIN_RATING, Checked
@@ -57,7 +58,11 @@ def latest_ratings(staged: DataFrame) -> DataFrame:
     """Each customer's current `rating_value` of each movie: that of the fact with the latest day."""
     # Day and seq are packed into one decimal, since ordering by a struct would force a sort.
     newest = F.expr(f"max_by(rating_value, unix_date(full_date) * {2**64}BD - seq)")
-    return valid_rows(staged).groupBy("customer_id", "movie_id").agg(newest.alias("rating_value"))
+
+    def latest(valid: DataFrame) -> DataFrame:
+        return valid.groupBy("customer_id", "movie_id").agg(newest.alias("rating_value"))
+
+    return in_bounded_tasks(valid_rows(staged), "customer_id", latest, staged)
 
 
 def rated_pairs(staged: DataFrame) -> DataFrame:
