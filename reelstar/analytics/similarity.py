@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.cooccurrence import Screen, both_directions, cooccurrences
+from reelstar.operators.grouping import in_bounded_tasks
 from reelstar.operators.joins import expanding_join, lookup, lookup_both, measured
 from reelstar.operators.keys import split_repeats
 from reelstar.operators.ordering import number_sorted
@@ -120,7 +121,7 @@ def similar_customers(pairs: DataFrame, min_movies: int = 20, min_jaccard: float
     accounts = checkpoint(accounts.where(F.col("size") >= min_movies))
     originals, copies = split_repeats(accounts, accounts.columns[1:], ["customer_id"], ["customer_id", "size"])
 
-    sets = lookup(pairs, originals.select("customer_id"), ["customer_id"], "left_semi")
+    sets = materialize(lookup(pairs, originals.select("customer_id"), ["customer_id"], "left_semi"))
     overlaps = _with_copies(_close_overlaps(sets, originals, min_jaccard), copies)
     return overlaps.selectExpr(
         "least(member_a, member_b) AS customer_a",
@@ -152,7 +153,9 @@ def minhash_bands(min_jaccard: float) -> tuple[int, int]:
 def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
     """The candidate pairs that reach `min_jaccard`, with both sizes and their `common_movies`."""
     threshold = f"{min_jaccard:.10f}BD"
-    buckets = materialize(_minhash_buckets(sets, *minhash_bands(min_jaccard)))
+    bands, width = minhash_bands(min_jaccard)
+    # A signature is far larger than a rating, so an account's ratings are brought together before it is taken.
+    buckets = materialize(in_bounded_tasks(sets, "customer_id", lambda own: _minhash_buckets(own, bands, width), sets))
     smaller_first = lookup_both(_proposed_pairs(buckets, sets, sizes, min_jaccard), "member", sizes).selectExpr(
         "IF(size_a <= size_b, member_a, member_b) AS member_a",
         "IF(size_a <= size_b, member_b, member_a) AS member_b",
@@ -161,7 +164,9 @@ def _close_overlaps(sets: DataFrame, sizes: DataFrame, min_jaccard: float) -> Da
     )
     candidates = materialize(smaller_first.where(f"size_a >= {threshold} * size_b"))
     probes = expanding_join(candidates, sets.withColumnRenamed("customer_id", "member_a"), "member_a", F.sum("size_a"))
-    hits = probes.join(sets.withColumnRenamed("customer_id", "member_b"), ["member_b", "movie_id"], "left_semi")
+    # The sets compress so well that Spark would broadcast millions of their rows.
+    others = sets.withColumnRenamed("customer_id", "member_b").hint("merge")
+    hits = probes.join(others, ["member_b", "movie_id"], "left_semi")
     overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("common_movies"))
     return overlaps.where(f"common_movies >= {threshold} * (size_a + size_b - common_movies)")
 

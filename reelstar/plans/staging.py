@@ -67,7 +67,8 @@ def latest_ratings(staged: DataFrame) -> DataFrame:
 
 def rated_pairs(staged: DataFrame) -> DataFrame:
     """The distinct `customer_id`, `movie_id` pairs of the valid rows."""
-    return valid_rows(staged).select("customer_id", "movie_id").distinct()
+    pairs = valid_rows(staged).select("customer_id", "movie_id")
+    return in_bounded_tasks(pairs, "customer_id", lambda rows: rows.distinct(), staged)
 
 
 def split_staging(staged: DataFrame, folder: str) -> Checked:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from reelstar.analytics import similarity
 from reelstar.operators import cooccurrence, grouping
 from tests.support import counting_rows, physical_plan, rows_of
 
@@ -32,3 +33,10 @@ def test_a_hit_does_not_make_the_pairs_of_other_movies_leave_their_tasks(spark,
         found = cooccurrence.cooccurrences(votes, "customer_id", "movie_id", 10, "rating_value").count()
     assert found == votes.where("movie_id >= 0").groupBy("movie_id").count().where("count >= 10").count()
     assert 0 < rows["written"] < 10_000
+
+
+def test_similar_customers_shuffle_no_partial_signatures(spark):
+    pairs = scattered_votes(spark, 2000, 30, 5000).drop("rating_value")
+    with counting_rows(spark) as rows:
+        assert similarity.similar_customers(pairs).count() == 0
+    assert 0 < rows["shuffled_bytes"] < 150 * pairs.count()
