@@ -87,12 +87,23 @@ def recommend_from_co_likes(
     likes = votes.where(LIKED).selectExpr("customer_id", "movie_id AS liked_id")
     pairs = cooccurrences(likes, "customer_id", "liked_id", min_weight, top=neighbours)
     weights = both_directions(pairs, "liked_id", "movie_id")
-    nearest = top_per_group(weights, "liked_id", neighbours, [F.desc("shared"), "movie_id"]).drop("place")
+    nearest = top_per_group(weights, "liked_id", neighbours, [F.desc("shared"), "movie_id"])
+    lists = nearest.groupBy("liked_id").agg(F.collect_list(F.struct("movie_id", "shared")).alias("near"))
+    lists = lists.selectExpr("liked_id AS movie_id", "near.movie_id AS offered", "near.shared AS weights")
     if customers is not None:
-        likes = lookup(likes, customers, ["customer_id"], "left_semi")
-    suggested = lookup(likes, nearest, ["liked_id"]).groupBy("customer_id", "movie_id")
-    unrated = suggested.agg(F.sum("shared").alias("score")).join(votes, ["customer_id", "movie_id"], "left_anti")
-    return top_per_group(unrated, "customer_id", k, [F.desc("score"), "movie_id"])
+        votes = materialize(lookup(votes, customers, ["customer_id"], "left_semi"))
+    if_liked = [f"IF({LIKED}, {name}, NULL) AS {name}" for name in ("offered", "weights")]
+    offers = lookup(votes, lists, ["movie_id"], "left").selectExpr("customer_id", "movie_id", *if_liked)
+
+    def best(own: DataFrame) -> DataFrame:
+        # The rated movie comes last, where it gets no weight. That is what rules it out.
+        movies = "concat(coalesce(offered, array()), array(movie_id))"
+        terms = F.expr(f"inline(arrays_zip({movies}, coalesce(weights, array()))) AS (movie_id, weight)")
+        sums = own.select("customer_id", terms).groupBy("customer_id", "movie_id")
+        sums = sums.agg(F.sum("weight").alias("score"), F.bool_or(F.isnull("weight")).alias("rated"))
+        return top_per_group(sums.where("NOT rated").drop("rated"), "customer_id", k, [F.desc("score"), "movie_id"])
+
+    return in_bounded_tasks(offers, "customer_id", best, votes, growth=neighbours + 1)
 
 
 def recommend_most_liked(votes: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:

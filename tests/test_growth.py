@@ -40,3 +40,10 @@ def test_similar_customers_shuffle_no_partial_signatures(spark):
     with counting_rows(spark) as rows:
         assert similarity.similar_customers(pairs).count() == 0
     assert 0 < rows["shuffled_bytes"] < 150 * pairs.count()
+
+
+def test_co_likes_shuffle_votes_rather_than_every_suggestion(spark):
+    votes = scattered_votes(spark, 5000, 10, 400)
+    with counting_rows(spark) as rows:
+        assert len(similarity.recommend_from_co_likes(votes, neighbours=30).collect()) == 5 * 5000
+    assert 0 < rows["shuffled"] < 10 * votes.count()
