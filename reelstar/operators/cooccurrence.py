@@ -9,6 +9,7 @@ tile), and only the pairs that the caller can use leave the task. Two kinds of s
   It is counted afterwards, for just the pairs that the other groups bring within reach of the threshold.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,10 +20,19 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup, size_in_bytes, task_count
 from reelstar.operators.ranking import top_per_group
-from reelstar.operators.tile_products import PairTest, best_pairs, multiply_tile, output_columns
+from reelstar.operators.tile_products import (
+    TILE,
+    PairTest,
+    best_pairs,
+    multiply_tile,
+    output_columns,
+    pack_parcels,
+    unpack_parcels,
+)
 from reelstar.scratch import checkpoint_measured, materialize
 
 TASK_ENTRIES = 4_000_000
+PACKED_ENTRIES = 1_000_000
 TASK_PRODUCTS = 200_000_000
 BLOCK_COUNTS = [round(4 * 1.5**step) for step in range(30)]
 MIN_BLOCK_MEMBERS = 4096
@@ -35,8 +45,6 @@ GIANT_PASS_PRODUCTS = 4_000_000
 # Tiles are few and heavy. Spare partitions keep two of them from being hashed into the same one.
 PARTITIONS_PER_TASK = 4
 
-_TILE = ["row_block", "column_block", "shard"]
-
 
 class Screen(NamedTuple):
     """A `test` that every wanted pair passes, and a table of each member and the weight that it is given."""
@@ -97,12 +105,12 @@ def cooccurrences(
         members = members.join(screen.weights.toDF("member", "weight"), "member")
     blocks = _blocks(members, block_count, work.entries, reach=copies / block_count / max(work.entries, 1))
     blocks, placed = checkpoint_measured(blocks, sharded=F.expr("any(block.shards > 1)"), size=size_in_bytes(blocks))
-    baskets = _baskets_by_tile(lookup(ordinary, blocks, ["member"], table_bytes=placed["size"]))
-    baskets = baskets.repartition(PARTITIONS_PER_TASK * task_count(rows.sparkSession, copies), *_TILE)
+    parcels = _parcels_by_tile(lookup(ordinary, blocks, ["member"], table_bytes=placed["size"]), work.entries)
+    parcels = parcels.repartition(PARTITIONS_PER_TASK * task_count(rows.sparkSession, copies), *TILE)
 
     if not work.giants:
-        return _multiply(baskets, placed["sharded"], min_shared, top, screen.test if screen else None)
-    pairs = _multiply(baskets, placed["sharded"], max(1, min_shared - len(work.giants)))
+        return _multiply(parcels, placed["sharded"], min_shared, top, screen.test if screen else None)
+    pairs = _multiply(parcels, placed["sharded"], max(1, min_shared - len(work.giants)))
     if len(work.giants) >= min_shared:
         pairs = _with_stand_ins(pairs, entries.where(is_giant), min_shared, top)
     return _add_giants(pairs, entries.where(is_giant)).where(F.col("shared") >= min_shared)
@@ -160,30 +168,26 @@ def _blocks(members: DataFrame, block_count: int, entries: int, reach: float) ->
     return placed.withColumn("block", F.struct("number", shards.alias("shards"))).drop("number", "entries")
 
 
-def _baskets_by_tile(entries: DataFrame) -> DataFrame:
-    """Pack a group's entries of one block into a basket, and copy it to the tiles that the group reaches."""
-    contents = F.struct(*(name for name in entries.columns if name not in ("group", "block")))
-    baskets = entries.groupBy("group", "block").agg(F.sort_array(F.collect_list(contents)).alias("basket"))
-    # The window holds one row per block at most, however large the group is.
-    reaching = baskets.withColumn("blocks", F.collect_list("block").over(Window.partitionBy("group")))
-    copies = reaching.withColumn("other", F.explode("blocks")).where("other != block OR size(basket) > 1")
-    shards = "greatest(block.shards, other.shards)"
-    return copies.selectExpr(
-        "least(block.number, other.number) AS row_block",
-        "greatest(block.number, other.number) AS column_block",
-        f"IF({shards} > 1, pmod(xxhash64(group), {shards}), NULL) AS shard",
-        "group",
-        "block.number <= other.number AS is_row",
-        "basket",
-    )
+def _parcels_by_tile(entries: DataFrame, count: int) -> DataFrame:
+    """Bring each group's entries together, and pack all that a task has for one tile into one compressed row."""
+    contents = [name for name in entries.columns if name not in ("group", "block")]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if len(batch)]:
+            yield from pack_parcels(pa.Table.from_batches(held), contents)
+
+    tasks = max(task_count(entries.sparkSession, count), math.ceil(count / PACKED_ENTRIES))
+    grouped = entries.select("group", "block.*", *contents).repartition(tasks, "group")
+    schema = [*(f"{name} bigint" for name in TILE), *(f"{name} binary" for name in ("sizes", *contents))]
+    return grouped.withColumn("salt", F.xxhash64("group")).mapInArrow(pack, ", ".join(schema))
 
 
 def _multiply(
-    baskets: DataFrame, any_sharded: bool, min_shared: int, top: int | None = None, test: PairTest | None = None
+    parcels: DataFrame, any_sharded: bool, min_shared: int, top: int | None = None, test: PairTest | None = None
 ) -> DataFrame:
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_block, column_block, shard = (part.as_py() for part in key)
-        tile = pa.Table.from_batches(batches)
+        tile = unpack_parcels(pa.Table.from_batches(batches), row_block == column_block)
         if shard is None:
             strips = multiply_tile(tile, row_block == column_block, min_shared, test)
             strips = best_pairs(strips, top) if top else strips
@@ -193,9 +197,9 @@ def _multiply(
         for strip in strips:
             yield strip.append_column("is_partial", pa.repeat(shard is not None, len(strip)))
 
-    columns = output_columns("value" in baskets.schema["basket"].dataType.elementType.names)
+    columns = output_columns("value" in parcels.columns)
     schema = ", ".join([*(f"{name} bigint" for name in columns), "is_partial boolean"])
-    pairs = baskets.groupBy(*_TILE).applyInArrow(multiply, schema)
+    pairs = parcels.groupBy(*TILE).applyInArrow(multiply, schema)
     if not any_sharded:
         return pairs.select(columns)
     pairs = materialize(pairs)

@@ -1,4 +1,4 @@
-"""The work of one co-occurrence task: a sparse matrix product over one tile, in NumPy."""
+"""The work of co-occurrence tasks, in NumPy: packing entries for the tiles, and one tile's sparse matrix product."""
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRIP_PRODUCTS = 1 << 20
+TILE = ("row_block", "column_block", "shard")
 VALUE_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
 
 # From the shared groups and the two weights of pairs, to whether each pair is wanted.
@@ -21,6 +22,48 @@ def output_columns(with_values: bool) -> list[str]:
     return ["member_a", "member_b", "shared", *(VALUE_SUMS if with_values else ())]
 
 
+def pack_parcels(entries: pa.Table, contents: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each tile that these whole groups reach, with the `sizes` of its baskets and their `contents`.
+
+    A basket is a group's entries of one block. Entries have their block's `number` and `shards`, and their group's
+    `salt`. Off the diagonal each row basket is followed by its column basket, so groups need not be named.
+    """
+    entries = entries.sort_by([(name, "ascending") for name in ("group", "number", "member")])
+    groups, blocks = entries["group"].to_numpy(), entries["number"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]) | (blocks[1:] != blocks[:-1])])
+    sizes = np.diff(starts, append=len(entries)).astype(np.int32)
+    groups, blocks, shards, salts = (entries[name].to_numpy()[starts] for name in ("group", "number", "shards", "salt"))
+    group_ends = np.searchsorted(groups, groups, side="right")
+    values = [entries[name].to_numpy() for name in contents]
+    schema = pa.schema([(name, pa.int64()) for name in TILE] + [(name, pa.binary()) for name in ("sizes", *contents)])
+
+    for block in np.unique(blocks):
+        own = np.flatnonzero(blocks == block)
+        rows, columns = _expand(own, own + (sizes[own] == 1), group_ends[own])
+        if len(rows) == 0:
+            continue
+        counts = np.maximum(shards[rows], shards[columns])
+        others, shard = blocks[columns], np.where(counts > 1, salts[rows] % np.maximum(counts, 1), -1)
+        order, parcels = np.lexsort((shard, others)), []
+        for tile in np.split(order, np.flatnonzero(np.diff(others[order]) | np.diff(shard[order])) + 1):
+            other, part = int(others[tile[0]]), int(shard[tile[0]])
+            baskets = rows[tile] if other == block else np.column_stack([rows[tile], columns[tile]]).ravel()
+            _, taken = _expand(baskets, starts[baskets], starts[baskets] + sizes[baskets])
+            packed = [_compress(sizes[baskets]), *(_compress(column[taken]) for column in values)]
+            parcels.append((int(block), other, part if part >= 0 else None, *packed))
+        yield pa.record_batch([list(column) for column in zip(*parcels, strict=True)], schema=schema)
+
+
+def unpack_parcels(parcels: pa.Table, on_diagonal: bool) -> pa.Table:
+    """The baskets in one tile's parcels, as `multiply_tile` takes them."""
+    packed = parcels.drop_columns(list(TILE)).to_pydict()
+    contents = {name: np.concatenate([_decompress(part) for part in parts]) for name, parts in packed.items()}
+    offsets = np.r_[0, np.cumsum(contents.pop("sizes"))]
+    baskets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.record_batch(contents).to_struct_array())
+    groups, sides = np.divmod(np.arange(len(baskets)), 1 if on_diagonal else 2)
+    return pa.table({"group": groups, "is_row": sides == 0, "basket": baskets})
+
+
 def multiply_tile(
     baskets: pa.Table, on_diagonal: bool, min_shared: int, test: PairTest | None = None
 ) -> Iterator[pa.RecordBatch]:
@@ -108,3 +151,15 @@ def _expand(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     lengths = ends - starts
     shifts = starts - (np.cumsum(lengths) - lengths)
     return np.repeat(rows, lengths), np.repeat(shifts, lengths) + np.arange(lengths.sum())
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """The numbers' type, size and bytes. Bytes of equal significance go together, so that unused ones cost nothing."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return numbers.dtype.char.encode() + len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> np.ndarray:
+    kind = np.dtype(chr(packed[0]))
+    planes = np.frombuffer(pa.decompress(packed[9:], int.from_bytes(packed[1:9]), "zstd"), np.uint8)
+    return np.frombuffer(planes.reshape(kind.itemsize, -1).T.tobytes(), kind)

@@ -47,3 +47,14 @@ def test_co_likes_shuffle_votes_rather_than_every_suggestion(spark):
     with counting_rows(spark) as rows:
         assert len(similarity.recommend_from_co_likes(votes, neighbours=30).collect()) == 5 * 5000
     assert 0 < rows["shuffled"] < 10 * votes.count()
+
+
+def test_many_tiles_cost_few_shuffled_bytes(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TASK_PRODUCTS", 20_000)
+    votes = scattered_votes(spark, 2000, 40, 5000)
+    first, second = (votes.selectExpr("customer_id", f"movie_id AS {name}") for name in ("first", "second"))
+    expected = first.join(second, "customer_id").where("first != second").groupBy("first", "second").count()
+    with counting_rows(spark) as rows:
+        found = rows_of(similarity.also_liked(votes, min_support=4).drop("confidence", "lift"))
+    assert found and found == rows_of(expected.where("count >= 4"))
+    assert 0 < rows["shuffled_bytes"] < 150 * votes.count()
