@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 # Send this module along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCORED_CUSTOMERS = 128
+SCORED_PAIRS = 128 * 1024
 
 
 def solve_ridge(sums: pa.ListArray, penalties: list[float]) -> pa.ListArray:
@@ -24,27 +24,36 @@ def solve_ridge(sums: pa.ListArray, penalties: list[float]) -> pa.ListArray:
 
 
 def best_unseen(customers: pa.Table, movies: pa.Table, k: int) -> pa.Table:
-    """Each customer's `k` movies with the highest dot product of `vector`, apart from those `seen`.
+    """Each customer's `k` movies with the highest dot product of `vector`, apart from those `seen` or below a `bar`.
 
     Ties go to the lowest movie id. Customers are scored a few at a time, to stay within the CPU cache.
     """
     movies = movies.sort_by("movie_id")
-    movie_ids, traits, tastes = movies["movie_id"].to_numpy(), _matrix(movies), _matrix(customers)
-    seen = customers["seen"].combine_chunks()
-    picks, scores = np.empty((len(tastes), k), dtype=np.int64), np.empty((len(tastes), k))
+    movie_ids, tastes = movies["movie_id"].to_numpy(), _matrix(customers)
+    traits = np.ascontiguousarray(_matrix(movies).T)
+    bars = customers["bar"].fill_null(-np.inf).to_numpy() - 1e-9
+    picks, scores = np.zeros((len(tastes), k), dtype=np.int64), np.full((len(tastes), k), -np.inf)
 
-    for start in range(0, len(tastes), SCORED_CUSTOMERS):
-        part = slice(start, start + SCORED_CUSTOMERS)
-        grid = np.einsum("cf,fm->cm", tastes[part], np.ascontiguousarray(traits.T))
+    seen = customers["seen"].combine_chunks()
+    seen_ids = seen.flatten().to_numpy()
+    is_here = np.isin(seen_ids, movie_ids)
+    seen_rows = np.repeat(np.arange(len(tastes)), seen.value_lengths().fill_null(0).to_numpy())[is_here]
+    seen_columns = np.searchsorted(movie_ids, seen_ids[is_here])
+
+    step = max(1, SCORED_PAIRS // len(movie_ids))
+    for start in range(0, len(tastes), step):
+        part, own = slice(start, start + step), slice(*np.searchsorted(seen_rows, [start, start + step]))
+        grid = np.einsum("cf,fm->cm", tastes[part], traits)
         rows = np.arange(len(grid))
-        seen_rows = np.repeat(rows, seen[part].value_lengths().fill_null(0).to_numpy())
-        grid[seen_rows, np.searchsorted(movie_ids, seen[part].flatten().to_numpy())] = -np.inf
+        grid[seen_rows[own] - start, seen_columns[own]] = -np.inf
         for place in range(k):
             best = grid.argmax(axis=1)
             picks[part, place], scores[part, place] = best, grid[rows, best]
+            if (scores[part, place] < bars[part]).all():
+                break
             grid[rows, best] = -np.inf
 
-    found = np.isfinite(scores)
+    found = np.isfinite(scores) & (scores >= bars[:, None])
     customer_ids = np.repeat(customers["customer_id"].to_numpy(), found.sum(axis=1))
     return pa.table({"customer_id": customer_ids, "movie_id": movie_ids[picks[found]], "score": scores[found]})
 

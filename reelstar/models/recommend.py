@@ -6,22 +6,23 @@ only on the shelves whose longest vector could still beat their k-th best score.
 Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product" (2015).
 """
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.models.factors import FactorModel, on_scale
 from reelstar.models.kernels import best_unseen
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, task_count
 from reelstar.operators.ordering import number_sorted
 from reelstar.operators.ranking import top_per_group
-from reelstar.scratch import checkpoint, checkpoint_counted, materialize
+from reelstar.scratch import checkpoint, materialize, materialize_measured
 
 SHELF_MOVIES = 1024
 BUCKET_CUSTOMERS = 8192
 
+# The shelves after the first form aisles. A customer is sent once to an aisle, however many of its shelves they need.
+AISLE_SHELVES = 64
+
 # Bounds are kept for racks of shelves that grow geometrically, so any catalogue has fewer than 256 of them.
 RACKS_PER_DOUBLING = 8
 
@@ -37,15 +38,12 @@ def recommend(
 
     Customers and movies that the model has not seen count as average.
     """
-    tastes, customer_count = checkpoint_counted(_tastes(model, customers))
+    tastes, totals = materialize_measured(_tastes(model, customers), customers=F.count("*"))
     shelves = checkpoint(_shelves(model, movies))
     shelved = lookup(rated.select("customer_id", "movie_id"), shelves.select("movie_id", "shelf"), ["movie_id"])
-    buckets = max(1, math.ceil(customer_count / BUCKET_CUSTOMERS))
-
-    def search(visits: DataFrame, seen: DataFrame) -> DataFrame:
-        return _search_shelves(visits, seen, shelves, buckets, k)
 
-    first = materialize(search(tastes.withColumn("shelf", F.lit(0)), shelved.where("shelf = 0")))
+    everyone = tastes.selectExpr("customer_id", "vector", "double(NULL) AS bar", "0 AS first_shelf", "0 AS last_shelf")
+    first = materialize(_search_shelves(everyone, shelved.where("shelf = 0"), shelves, k))
     bars = first.groupBy("customer_id").agg(F.expr(f"IF(count(*) = {k:d}, min(score), NULL) AS bar"))
     racks = shelves.where("shelf > 0").groupBy(F.floor(RACKS_PER_DOUBLING * F.log2("shelf")))
     racks = racks.agg(F.struct(F.max("length").alias("reach"), F.max("shelf").alias("last")).alias("rack"))
@@ -53,7 +51,9 @@ def recommend(
     hopeful = hopeful.withColumn("racks", racks.agg(F.collect_list("rack")).scalar())
     last_shelf = F.expr("array_max(filter(racks, rack -> bar IS NULL OR rack.reach * length >= bar - 1e-9).last)")
     visits = hopeful.withColumn("last_shelf", last_shelf).where("last_shelf > 0")
-    later = search(visits.withColumn("shelf", F.expr("explode(sequence(1, last_shelf))")), shelved.where("shelf > 0"))
+    visits = visits.withColumn("first_shelf", F.expr(f"explode(sequence(1, last_shelf, {AISLE_SHELVES}))"))
+    visits = visits.withColumn("last_shelf", F.expr(f"least(last_shelf, first_shelf + {AISLE_SHELVES - 1})"))
+    later = _search_shelves(visits.select(everyone.columns), shelved.where("shelf > 0"), shelves, k)
 
     best = top_per_group(first.unionByName(later), "customer_id", k, [F.desc("score"), "movie_id"])
     score = F.col("score") + F.col("bias") + model.mean
@@ -81,18 +81,23 @@ def _length(parts: list[str]) -> str:
     return f"sqrt({' + '.join(f'power({part}, 2)' for part in parts)}) AS length"
 
 
-def _search_shelves(visits: DataFrame, seen: DataFrame, shelves: DataFrame, buckets: int, k: int) -> DataFrame:
-    """The `k` best unseen movies for each visit of a customer to a shelf, one bucket of customers per task."""
-    task = ["shelf", "bucket"]
-    seen_lists = seen.groupBy("customer_id", "shelf").agg(F.collect_list("movie_id").alias("seen"))
-    bucket = F.pmod(F.xxhash64("customer_id"), buckets).alias("bucket")
-    visits = visits.select("customer_id", "vector", "shelf", bucket).join(seen_lists, ["customer_id", "shelf"], "left")
-    visits = checkpoint(visits)
-    visited = visits.select(*task).distinct().withColumnRenamed("bucket", "for_bucket")
-    copies = shelves.select("shelf", "movie_id", "vector").join(visited, "shelf")
+def _search_shelves(visits: DataFrame, seen: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """For each visit of a customer to a run of shelves, the `k` best unseen movies there that reach their `bar`."""
+    run = ["first_shelf", "last_shelf"]
+    aisle = F.expr(f"IF(shelf = 0, 0, shelf - (shelf - 1) % {AISLE_SHELVES}) AS first_shelf")
+    seen_lists = seen.groupBy("customer_id", aisle).agg(F.collect_list("movie_id").alias("seen"))
+    visits, totals = materialize_measured(visits, visits=F.count("*"))
+    runs = checkpoint(visits.groupBy(*run).agg(F.ceil(F.count("*") / BUCKET_CUSTOMERS).alias("buckets")))
+    visits = lookup(visits, runs, run).withColumn("bucket", F.pmod(F.xxhash64("customer_id"), "buckets"))
+    visits = visits.drop("buckets").join(seen_lists, ["customer_id", "first_shelf"], "left")
+    wanted = runs.selectExpr("last_shelf AS for_run", "buckets", "explode(sequence(first_shelf, last_shelf)) AS shelf")
+    wanted = wanted.selectExpr("for_run", "shelf", "explode(sequence(0, buckets - 1)) AS for_bucket")
+    copies = shelves.select("shelf", "movie_id", "vector").join(wanted, "shelf").drop("shelf")
 
     def score(customers: pa.Table, movies: pa.Table) -> pa.Table:
         return best_unseen(customers, movies, k)
 
-    tasks = visits.groupBy(*task).cogroup(copies.groupBy("shelf", "for_bucket"))
+    count = task_count(shelves.sparkSession, k * totals["visits"])
+    buckets = visits.repartition(count, "last_shelf", "bucket").groupBy("last_shelf", "bucket")
+    tasks = buckets.cogroup(copies.repartition(count, "for_run", "for_bucket").groupBy("for_run", "for_bucket"))
     return tasks.applyInArrow(score, "customer_id bigint, movie_id bigint, score double")

@@ -1,8 +1,11 @@
 """What the jobs shuffle, and what one task holds, must stay in proportion to their input."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reelstar.analytics import similarity
+from reelstar.models import recommend
+from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
 from tests.support import counting_rows, physical_plan, rows_of
 
@@ -58,3 +61,19 @@ def test_many_tiles_cost_few_shuffled_bytes(spark, monkeypatch):
         found = rows_of(similarity.also_liked(votes, min_support=4).drop("confidence", "lift"))
     assert found and found == rows_of(expected.where("count >= 4"))
     assert 0 < rows["shuffled_bytes"] < 150 * votes.count()
+
+
+def test_a_customer_who_needs_every_shelf_is_not_sent_to_each_of_them(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SHELF_MOVIES", 4)
+    # All vectors have the same length, so no shelf can be ruled out.
+    customers, movies = (
+        spark.range(size).selectExpr(f"id AS {key}", "0D AS bias", f"cos({at}) AS factor_1", f"sin({at}) AS factor_2")
+        for key, size, at in [("customer_id", 1000, "sqrt(id + 0.3)"), ("movie_id", 400, "id")]
+    )
+    rated = spark.range(1000).selectExpr("id AS customer_id", "id % 400 AS movie_id")
+    with counting_rows(spark) as rows:
+        found = rows_of(recommend.recommend(FactorModel(3.0, customers, movies), customers, movies, rated, k=3))
+    scores = np.cos(np.sqrt(np.arange(1000) + 0.3)[:, None] - np.arange(400))
+    scores[np.arange(1000), np.arange(1000) % 400] = -np.inf
+    assert [row[2] for row in found] == np.argsort(-scores)[:, :3].ravel().tolist()
+    assert 0 < rows["shuffled"] < 40 * 1000
