@@ -113,9 +113,10 @@ def recommend_most_liked(votes: DataFrame, customers: DataFrame, k: int = 5) ->
     """
     scores = votes.where(LIKED).groupBy("movie_id").agg(F.count("*").alias("score"))
     chart = number_sorted(scores, [], [F.desc("score"), "movie_id"], "rank")
-    rated = customers.join(votes.groupBy("customer_id").count(), "customer_id", "left")
+    own = materialize(lookup(votes.select("customer_id", "movie_id"), customers, ["customer_id"], "left_semi"))
+    rated = customers.join(own.groupBy("customer_id").count(), "customer_id", "left")
     ranks = rated.selectExpr("customer_id", f"explode(sequence(1, coalesce(count, 0) + {k:d})) AS rank")
-    unrated = lookup(ranks, chart, ["rank"]).join(votes, ["customer_id", "movie_id"], "left_anti")
+    unrated = lookup(ranks, chart, ["rank"]).join(own.hint("merge"), ["customer_id", "movie_id"], "left_anti")
     return top_per_group(unrated, "customer_id", k, ["rank"]).drop("rank")
 
 

@@ -7,7 +7,7 @@ from reelstar.analytics import similarity
 from reelstar.models import recommend
 from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
-from tests.support import counting_rows, physical_plan, rows_of
+from tests.support import counting_rows, physical_plan, rows_of, session_with
 
 
 def scattered_votes(spark, customers, each, movies):
@@ -77,3 +77,11 @@ def test_a_customer_who_needs_every_shelf_is_not_sent_to_each_of_them(spark, mon
     scores[np.arange(1000), np.arange(1000) % 400] = -np.inf
     assert [row[2] for row in found] == np.argsort(-scores)[:, :3].ravel().tolist()
     assert 0 < rows["shuffled"] < 40 * 1000
+
+
+def test_the_most_liked_chart_shuffles_only_the_votes_of_those_it_serves(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    votes, customers = scattered_votes(session, 5000, 10, 100), session.range(20).toDF("customer_id")
+    with counting_rows(spark) as rows:
+        assert len(similarity.recommend_most_liked(votes, customers).collect()) == 5 * 20
+    assert 0 < rows["shuffled"] < votes.count() / 10
