@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelstar.analytics.reports import CHART_SIZE, avg_rating, rating_totals, summed_totals
 from reelstar.functions.ratios import mean
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, pruned_to
 from reelstar.operators.ranking import top, top_per_group
 from reelstar.plans.staging import valid_rows
-from reelstar.scratch import checkpoint_counted, materialize
+from reelstar.scratch import checkpoint, checkpoint_counted, materialize
 from reelstar.streaming.changelog import append, merge, read_current, read_keys
 from reelstar.streaming.runner import StreamJob
 from reelstar.warehouse.versions import Draft
@@ -95,6 +95,7 @@ def trending_movies_job(staged: DataFrame, k: int = 5, weeks: int = 4) -> Stream
 
     The changelog table `weekly_counts` has one count per movie and week, from which a batch adds up the windows
     that it touches. Counts only grow, so a window's new leaders are among its old ones and those of the batch.
+    A leader has at least its even share of the k-th count in one of the window's weeks; no other movie is added up.
     """
     # Weeks are the day numbers of their Mondays. The bounds of `F.window` are instants, and shift with the time zone.
     key, span = ["week", "movie_id"], 7 * (weeks - 1)
@@ -103,22 +104,38 @@ def trending_movies_job(staged: DataFrame, k: int = 5, weeks: int = 4) -> Stream
     def summed(counts: DataFrame, period: str = "week") -> DataFrame:
         return counts.groupBy(period, "movie_id").agg(F.sum("total_ratings").alias("total_ratings"))
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, "window_start", k, [F.desc("total_ratings"), "movie_id"])
+    def leaders(counts: DataFrame, period: str = "window_start") -> DataFrame:
+        return top_per_group(counts, period, k, [F.desc("total_ratings"), "movie_id"])
+
+    def charted(weekly: DataFrame, chart: DataFrame | None) -> DataFrame:
+        # Some windows are counted only in part. A count that is too low cannot displace a true leader.
+        counts = summed(weekly.withColumn("first_week", windows), "first_week")
+        counts = counts.selectExpr("date_from_unix_date(first_week) AS window_start", "movie_id", "total_ratings")
+        if chart is not None:
+            both = counts.unionByName(chart.drop("place")).groupBy("window_start", "movie_id")
+            counts = both.agg(F.max("total_ratings").alias("total_ratings"))
+        return leaders(counts)
+
+    def bars(touched: DataFrame, chart: DataFrame) -> DataFrame:
+        last = chart.where(F.col("place") == k).selectExpr("unix_date(window_start) AS first_week", "total_ratings")
+        opened = touched.select(windows.alias("first_week")).distinct().join(last, "first_week", "left")
+        held = opened.withColumn("week", F.expr(f"explode(sequence(first_week, first_week + {span:d}, 7))"))
+        return checkpoint(held.groupBy("week").agg(F.expr("min(coalesce(total_ratings, 0)) AS bar")))
 
     def update(batch: DataFrame, draft: Draft) -> None:
         week = "unix_date(trunc(full_date, 'week')) AS week"
         incoming = valid_rows(batch).selectExpr(week, "movie_id", "1L AS total_ratings")
         changed = merge(draft, WEEKLY_COUNTS, incoming, key, summed, "week")
-        around = changed.selectExpr(f"explode(sequence(week - {span:d}, week + {span:d}, 7)) AS week", "movie_id")
+        front = checkpoint(leaders(changed, "week"))
+        chart = checkpoint(charted(front, draft.read(TRENDING_MOVIES) if TRENDING_MOVIES in draft else None))
+        needed = bars(front, chart)
+        # There is one bar per week, so the calendar bounds this broadcast.
+        stored = pruned_to(draft.read(WEEKLY_COUNTS), needed, "week").join(F.broadcast(needed), "week")
+        busy = stored.where(F.col("total_ratings") * weeks >= F.col("bar"))
+        hopeful = lookup(busy, changed.select("movie_id").distinct(), ["movie_id"], "left_semi")
+        around = hopeful.selectExpr(f"explode(sequence(week - {span:d}, week + {span:d}, 7)) AS week", "movie_id")
         nearby = read_keys(draft, WEEKLY_COUNTS, materialize(around.distinct()), "week")
-        # Windows at the edges are counted only in part. A count that is too low cannot displace a true leader.
-        counts = summed(nearby.withColumn("first_week", windows), "first_week")
-        chart = leaders(counts.withColumn("window_start", F.date_from_unix_date("first_week")).drop("first_week"))
-        if TRENDING_MOVIES in draft:
-            contenders = chart.unionByName(draft.read(TRENDING_MOVIES)).groupBy("window_start", "movie_id")
-            chart = leaders(contenders.agg(F.max("total_ratings").alias("total_ratings")))
-        draft.replace(TRENDING_MOVIES, chart)
+        draft.replace(TRENDING_MOVIES, charted(nearby, chart))
 
     return StreamJob(staged, update)
 

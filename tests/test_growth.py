@@ -7,6 +7,8 @@ from reelstar.analytics import similarity
 from reelstar.models import recommend
 from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
+from reelstar.streaming import activity
+from reelstar.warehouse.versions import Snapshot
 from tests.support import counting_rows, physical_plan, rows_of, session_with
 
 
@@ -85,3 +87,32 @@ def test_the_most_liked_chart_shuffles_only_the_votes_of_those_it_serves(spark):
     with counting_rows(spark) as rows:
         assert len(similarity.recommend_most_liked(votes, customers).collect()) == 5 * 20
     assert 0 < rows["shuffled"] < votes.count() / 10
+
+
+def staged_rows(ids, customer, movie, day="0", rating="3"):
+    """Valid staged ratings, from expressions over `id`. Days count from a Monday."""
+    return ids.selectExpr(
+        "id AS seq",
+        "DATE '2006-01-02' AS delivered_on",
+        f"bigint({movie}) AS movie_id",
+        f"bigint({customer}) AS customer_id",
+        f"int({rating}) AS rating",
+        f"string(DATE '2005-01-03' + int({day})) AS rating_date",
+    )
+
+
+def test_trending_adds_up_only_contenders_and_finds_one_that_leads_no_week(spark, tmp_path):
+    long_tail = staged_rows(spark.range(20_000), "id", "id", "id % 4 * 7")
+    weekly_hits = staged_rows(spark.range(400), "id", "-1 - id % 4", "id % 4 * 7")
+    steady = staged_rows(spark.range(99), "id", "-9", "id % 3 * 7")
+    late = staged_rows(spark.range(5), "id", "IF(id < 2, -9, -8)", "21")
+    job, draft = activity.trending_movies_job(late, k=1), Snapshot.open(spark, str(tmp_path)).edit()
+
+    def leader():
+        return draft.read(activity.TRENDING_MOVIES).where("window_start = DATE '2005-01-03'").first()[2:]
+
+    with counting_rows(spark) as rows:
+        job.update(long_tail.union(weekly_hits).union(steady), draft)
+    assert leader() == (-4, 100) and 0 < rows["shuffled"] < 5 * 20_000
+    job.update(late, draft)
+    assert leader() == (-9, 101)
