@@ -50,7 +50,8 @@ def valid_rows(staged: DataFrame) -> DataFrame:
 def facts(staged: DataFrame) -> DataFrame:
     """The first valid row for each customer, movie and day."""
     key = ["customer_id", "movie_id", "full_date"]
-    firsts = first_per_key(valid_rows(staged).select(*key, "rating_value", "seq", "delivered_on"), key, ["seq"])
+    valid = valid_rows(staged).select(*key, "rating_value", "seq", "delivered_on")
+    firsts = in_bounded_tasks(valid, "customer_id", lambda rows: first_per_key(rows, key, ["seq"]), staged)
     return firsts.drop("copies").withColumn("date_key", date_key("full_date"))
 
 

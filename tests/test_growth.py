@@ -4,9 +4,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelstar.analytics import similarity
+from reelstar.analytics.customers import latest_opinions
 from reelstar.models import recommend
 from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
+from reelstar.plans import staging
+from reelstar.scratch import materialize
 from reelstar.streaming import activity
 from reelstar.warehouse.versions import Snapshot
 from tests.support import counting_rows, physical_plan, rows_of, session_with
@@ -116,3 +119,19 @@ def test_trending_adds_up_only_contenders_and_finds_one_that_leads_no_week(spark
     assert leader() == (-4, 100) and 0 < rows["shuffled"] < 5 * 20_000
     job.update(late, draft)
     assert leader() == (-9, 101)
+
+
+def task_memory(spark, job, size):
+    """The result's rows and the memory of the largest task, when one split holds `size` ratings and one repeat."""
+    staged = staged_rows(spark.range(size + 1, numPartitions=1), f"id % {size} div 5", "id % 5", rating="1 + sign(id)")
+    with counting_rows(spark) as rows:
+        found = materialize(job(materialize(staged))).count()
+    return found, rows["task_memory"]
+
+
+def test_current_ratings_need_no_larger_tasks_for_a_larger_file(spark):
+    def job(staged):
+        return latest_opinions(staging.facts(staged))
+
+    (_, small), (found, large) = (task_memory(spark, job, size) for size in (200_000, 2_000_000))
+    assert found == 2_000_000 and large < small + 64 * 1024**2
