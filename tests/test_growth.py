@@ -8,7 +8,7 @@ from reelstar.analytics.customers import latest_opinions
 from reelstar.models import recommend
 from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
-from reelstar.plans import staging
+from reelstar.plans import audits, staging
 from reelstar.scratch import materialize
 from reelstar.streaming import activity
 from reelstar.warehouse.versions import Snapshot
@@ -135,3 +135,8 @@ def test_current_ratings_need_no_larger_tasks_for_a_larger_file(spark):
 
     (_, small), (found, large) = (task_memory(spark, job, size) for size in (200_000, 2_000_000))
     assert found == 2_000_000 and large < small + 64 * 1024**2
+
+
+def test_key_conflicts_need_no_larger_tasks_for_a_larger_file(spark):
+    (_, small), (found, large) = (task_memory(spark, audits.key_conflicts, size) for size in (200_000, 2_000_000))
+    assert found == 1 and large < small + 64 * 1024**2
