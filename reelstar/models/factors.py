@@ -2,24 +2,22 @@
 
 It is fitted by alternating least squares. MLlib's version has no biases, needs 32-bit ids and keeps all
 ratings of a movie in one task. Here each member's normal equations are plain sums, so the most popular
-movie is combined on the map side like any other, and only the tiny solves run in Python.
+movie is combined on the map side like any other. While they are fitted, weights move only by shuffles.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.models.block_kernels import Regression
 from reelstar.models.effects import overall_mean
 from reelstar.models.evaluation import Split, rmse
-from reelstar.models.kernels import solve_ridge
-from reelstar.operators.joins import lookup
-from reelstar.operators.rating_matrix import RatingMatrix
+from reelstar.models.vote_blocks import VoteBlocks
+from reelstar.operators.joins import Salting, lookup
 from reelstar.operators.tables import literal_table
-from reelstar.parallel import concurrently
+from reelstar.parallel import MAX_CONCURRENT_JOBS, concurrently
 from reelstar.schema import MAX_RATING, MIN_RATING
 from reelstar.scratch import checkpoint
 
@@ -61,12 +59,16 @@ class FactorModel:
     def factors(self) -> list[str]:
         return self.movies.columns[2:]
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add a `predicted_rating` on the scale of stars. An unknown customer or movie counts as average."""
+    def predict(self, pairs: DataFrame, broadcast: bool = True) -> DataFrame:
+        """Add a `predicted_rating` on the scale of stars. An unknown customer or movie counts as average.
+
+        Without `broadcast` even small weights are shuffled, and `pairs` should be a stored table.
+        """
         rows = pairs
         for side, name in ((self.customers, "taste"), (self.movies, "traits")):
             key, *weights = side.columns
-            rows = lookup(rows, side.select(key, F.struct(*weights).alias(name)), [key], "left")
+            table = side.select(key, F.struct(*weights).alias(name))
+            rows = lookup(rows, table, [key], "left") if broadcast else Salting(pairs, [key]).join(rows, table, "left")
         match = " + ".join(f"taste.{factor} * traits.{factor}" for factor in self.factors)
         score = F.expr(f"coalesce(taste.bias, 0) + coalesce(traits.bias, 0) + coalesce({match}, 0)") + self.mean
         return rows.select(*pairs.columns, on_scale(score).alias("predicted_rating"))
@@ -89,22 +91,24 @@ def on_scale(score: Column) -> Column:
 
 def fit(votes: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Learn a model from one `rating_value` per customer and movie."""
-    with RatingMatrix(votes) as matrix:
-        return _fit(matrix, overall_mean(matrix.links), settings)
+    with VoteBlocks(votes) as blocks:
+        return _fit(blocks, overall_mean(blocks.votes), settings)
 
 
 def tune(split: Split, folder: str, grid: Sequence[FactorSettings] = DEFAULT_GRID) -> DataFrame:
     """Fit every setting on the training votes and save the one with the lowest held-out error in `folder`.
 
-    Returns one row per setting. The fits run side by side on one cached copy of the votes.
+    Returns one row per setting. The fits run side by side on one cached copy of the votes. No weights are
+    broadcast, since those of all settings would add up.
     """
     spark = split.training.sparkSession
-    with RatingMatrix(split.training) as matrix:
-        mean = overall_mean(matrix.links)
+    with VoteBlocks(split.training, min(len(grid), MAX_CONCURRENT_JOBS)) as blocks:
+        mean = overall_mean(blocks.votes)
 
         def try_out(settings: FactorSettings) -> tuple[FactorModel, int, float | None]:
-            model = _fit(matrix, mean, settings)
-            return model, *model.predict(split.held_out).agg(F.count("*"), rmse(F.col("predicted_rating"))).first()
+            model = _fit(blocks, mean, settings)
+            predictions = model.predict(split.held_out, broadcast=False)
+            return model, *predictions.agg(F.count("*"), rmse(F.col("predicted_rating"))).first()
 
         models, pairs, errors = zip(*concurrently(spark, try_out, grid), strict=True)
     # Without held-out votes there are no errors to compare, and the first setting stands.
@@ -114,37 +118,15 @@ def tune(split: Split, folder: str, grid: Sequence[FactorSettings] = DEFAULT_GRI
     return literal_table(spark, rows, "rank int, penalty double, pairs bigint, rmse double, is_best boolean")
 
 
-def _fit(matrix: RatingMatrix, mean: float, settings: FactorSettings) -> FactorModel:
+def _fit(blocks: VoteBlocks, mean: float, settings: FactorSettings) -> FactorModel:
     factors = [f"factor_{number}" for number in range(1, settings.rank + 1)]
-    sums = _normal_equations(mean, factors, settings.penalty_per_vote)
-    solved = _solver([settings.bias_penalty] + [settings.penalty] * settings.rank)
-    weights = [f"weights[{index}] AS {name}" for index, name in enumerate(["bias", *factors])]
-
-    def solve(equations: DataFrame) -> DataFrame:
-        key = equations.columns[0]
-        return equations.select(key, solved).selectExpr(key, *weights)
+    penalties = {"bias": settings.bias_penalty} | dict.fromkeys(factors, settings.penalty)
+    regression = Regression(mean, penalties, settings.penalty_per_vote)
 
     # Hashes rather than random numbers, so that a retried task starts from the same point.
     scale = INITIAL_SPREAD / 2**63
     start = [f"xxhash64({settings.seed}, '{name}', movie_id) * {scale!r}D AS {name}" for name in factors]
-    movies = matrix.movies.selectExpr("movie_id", "0D AS bias", *start)
+    movies = blocks.movies.selectExpr("*", "0D AS bias", *start)
     for _ in range(settings.sweeps):
-        movies = checkpoint(solve(matrix.per_movie(solve(matrix.per_customer(movies, sums)), sums)))
-    return FactorModel(mean, checkpoint(solve(matrix.per_customer(movies, sums))), movies)
-
-
-def _normal_equations(mean: float, factors: list[str], penalty_per_vote: float) -> Column:
-    """The sums that regress a member's ratings, less the other side's bias, on the other side's factors."""
-    inputs = ["1D", *factors]
-    ridge = {(factor, factor): f" + {penalty_per_vote!r}D" for factor in factors}
-    gram = [f"sum({a} * {b}{ridge.get((a, b), '')})" for a, b in combinations_with_replacement(inputs, 2)]
-    right_side = [f"sum({a} * (rating_value - {mean!r}D - bias))" for a in inputs]
-    return F.expr(f"array({', '.join(gram + right_side)}) AS sums")
-
-
-def _solver(penalties: list[float]) -> Column:
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        return solve_ridge(sums, penalties)
-
-    return solve("sums").alias("weights")
+        movies = checkpoint(blocks.sweep(movies, regression))
+    return FactorModel(mean, checkpoint(blocks.customers(movies, regression)), movies.drop("blocks"))

@@ -12,17 +12,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORED_PAIRS = 128 * 1024
 
 
-def solve_ridge(sums: pa.ListArray, penalties: list[float]) -> pa.ListArray:
-    """Solve one ridge regression per row, given its Gram matrix's upper triangle and then its right side."""
-    size = len(penalties)
-    upper = np.triu_indices(size)
-    values = sums.flatten().to_numpy().reshape(len(sums), len(upper[0]) + size)
-    gram = np.empty((len(sums), size, size))
-    gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = values[:, :-size]
-    weights = np.linalg.solve(gram + np.diag(penalties), values[:, -size:, None])
-    return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * size, weights.ravel())
-
-
 def best_unseen(customers: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     """Each customer's `k` movies with the highest dot product of `vector`, apart from those `seen` or below a `bar`.
 

@@ -94,7 +94,7 @@ def assert_declared_shape(query: str, dtypes: Sequence[tuple[str, str]], rows: S
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     """The rows that the block's jobs have `read`, `shuffled` and `written`, from an event log of just that block.
 
-    It also has their `shuffled_bytes`, and the `task_memory` of the task that needed most.
+    It also has their `shuffled_bytes`, their tasks' `result_bytes`, and the `task_memory` of the task that needed most.
     """
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -118,6 +118,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 totals["written"] += task["Output Metrics"]["Records Written"]
                 totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals["result_bytes"] += task["Result Size"]
                 totals["task_memory"] = max(totals["task_memory"], task["Peak Execution Memory"])
 
 

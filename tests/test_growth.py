@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstar.analytics import similarity
 from reelstar.analytics.customers import latest_opinions
-from reelstar.models import recommend
+from reelstar.models import evaluation, factors, recommend
 from reelstar.models.factors import FactorModel
 from reelstar.operators import cooccurrence, grouping
 from reelstar.plans import audits, staging
@@ -84,6 +84,28 @@ def test_a_customer_who_needs_every_shelf_is_not_sent_to_each_of_them(spark, mon
     assert 0 < rows["shuffled"] < 40 * 1000
 
 
+def test_tuning_gathers_no_more_for_a_larger_catalogue(spark, tmp_path):
+    def gathered(members):
+        votes = scattered_votes(spark, members, 60_000 // members, members)
+        split = evaluation.hold_out(votes, votes.where("customer_id < 5"))
+        with counting_rows(spark) as rows:
+            factors.tune(split, str(tmp_path), [factors.FactorSettings(rank, sweeps=2) for rank in (2, 4)])
+        return rows["result_bytes"]
+
+    assert 0 < gathered(30_000) < gathered(300) + 500_000
+
+
+def test_sweeps_of_the_taste_model_do_not_shuffle_the_votes_again(spark, unbroadcast_spark):
+    votes = scattered_votes(unbroadcast_spark, 10_000, 20, 200)
+
+    def shuffled(sweeps):
+        with counting_rows(spark) as rows:
+            factors.fit(votes, factors.FactorSettings(sweeps=sweeps))
+        return rows["shuffled_bytes"]
+
+    assert 0 < shuffled(2) - shuffled(1) < 2 * votes.count()
+
+
 def test_the_most_liked_chart_shuffles_only_the_votes_of_those_it_serves(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     votes, customers = scattered_votes(session, 5000, 10, 100), session.range(20).toDF("customer_id")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstar.models import evaluation, factors, recommend
+from reelstar.models import block_kernels, evaluation, factors, recommend, vote_blocks
 from reelstar.models.factors import FactorModel, FactorSettings
 from reelstar.operators.tables import literal_table
 from reelstar.queries import models
@@ -88,6 +88,33 @@ def test_fitted_customers_solve_their_ridge_regressions(unbroadcast_spark, awkwa
         assert weights == pytest.approx(np.linalg.solve(design.T @ design + penalties, design.T @ target))
 
 
+@pytest.mark.parametrize("block, giant", [(100, 1000), (20, 40), (100, 5)], ids=["no giant", "one", "many"])
+def test_a_sweep_over_many_blocks_equals_plain_least_squares(spark, monkeypatch, block, giant):
+    monkeypatch.setattr(vote_blocks, "BLOCK_VOTES", block)
+    monkeypatch.setattr(vote_blocks, "GIANT_VOTES", giant)
+    monkeypatch.setattr(vote_blocks, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(vote_blocks, "SOLVER_SHARES", 40)
+    monkeypatch.setattr(block_kernels, "SHEET_VOTES", 7)
+    chance = np.random.default_rng(0)
+    # Everyone rates one movie and one customer rates everything, so that both outgrow a sheet.
+    pairs = [(c, m) for c in range(80) for m in range(50) if c * m == 0 or chance.random() < 1 / m]
+    votes = [((c - 40) << 40, (m - 25) << 40, int(chance.integers(1, 6))) for c, m in pairs]
+    table = literal_table(spark, votes, VOTE_SCHEMA)
+    before, after = (factors.fit(table, FactorSettings(3, 2.0, 0.1, 0.5, sweeps)) for sweeps in (1, 2))
+
+    def solved(side, partners):
+        weights, found = {partner: own for partner, *own in rows_of(partners)}, []
+        for member in {vote[side] for vote in votes}:
+            own = np.array([(vote[2], *weights[vote[1 - side]]) for vote in votes if vote[side] == member])
+            design, target = np.column_stack([np.ones(len(own)), own[:, 2:]]), own[:, 0] - before.mean - own[:, 1]
+            penalties = np.diag([0.5] + [2 + 0.1 * len(own)] * 3)
+            found.append((member, *np.linalg.solve(design.T @ design + penalties, design.T @ target).tolist()))
+        return found
+
+    assert_same_rows(rows_of(before.customers), solved(0, before.movies))
+    assert_same_rows(rows_of(after.movies), solved(1, before.customers))
+
+
 def test_probe_votes_are_held_out_once(spark):
     votes = literal_table(spark, [(1, 1, 5), (1, 2, 4), (2, 1, 3)], VOTE_SCHEMA)
     probes = literal_table(spark, [(1, 2), (1, 2), (9, 9)], "customer_id bigint, movie_id bigint")
