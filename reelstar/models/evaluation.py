@@ -24,7 +24,8 @@ class Split(NamedTuple):
 def hold_out(votes: DataFrame, probe_pairs: DataFrame) -> Split:
     """Set aside the votes of the probe pairs, each once. Pairs without a vote are ignored."""
     probes = probe_pairs.select(*_PAIR).distinct().withColumn("is_probe", F.lit(True))
-    marked = materialize(votes.join(probes, _PAIR, "left"))
+    # The probe grows with the votes, but its files compress so well that Spark would gather it for a broadcast.
+    marked = materialize(votes.join(probes.hint("merge"), _PAIR, "left"))
     return Split(marked.where("is_probe IS NULL").drop("is_probe"), marked.where("is_probe").drop("is_probe"))
 
 

@@ -95,6 +95,19 @@ def test_tuning_gathers_no_more_for_a_larger_catalogue(spark, tmp_path):
     assert 0 < gathered(30_000) < gathered(300) + 500_000
 
 
+def test_holding_out_gathers_no_more_for_more_probe_pairs(spark):
+    votes = materialize(scattered_votes(spark, 20_000, 10, 50_000))
+
+    def gathered(customers):
+        probes = votes.where(f"customer_id < {customers}")
+        with counting_rows(spark) as rows:
+            training, held_out = evaluation.hold_out(votes, probes)
+        assert (training.count(), held_out.count()) == (votes.count() - probes.count(), probes.count())
+        return rows["result_bytes"]
+
+    assert 0 < gathered(15_000) < gathered(15) + 200_000
+
+
 def test_sweeps_of_the_taste_model_do_not_shuffle_the_votes_again(spark, unbroadcast_spark):
     votes = scattered_votes(unbroadcast_spark, 10_000, 20, 200)
 
