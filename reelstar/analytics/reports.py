@@ -9,19 +9,28 @@ from reelstar.functions.ratios import mean, percentage
 from reelstar.operators.joins import lookup
 from reelstar.operators.ranking import top
 from reelstar.operators.tables import union_all, union_labelled
+from reelstar.parallel import concurrently
 from reelstar.schema import STAR_TABLES, Star
+from reelstar.scratch import materialize
 
 CHART_SIZE = 10
 
 
 def standard_reports(star: Star) -> dict[str, DataFrame]:
-    """All five reports, by name."""
+    """All five reports, by name.
+
+    The facts are added up once by customer and once by movie. The four reports on ratings take those stored
+    `rating_totals` in place of the facts.
+    """
+    facts = facts_with_year(star, keep_undated=True)
+    totals = [rating_totals(facts, ["year", "customer_id"]), rating_totals(facts, ["year", "movie_id", "rating_value"])]
+    by_customer, by_movie = concurrently(facts.sparkSession, materialize, totals)
     return {
         "table_counts": table_counts(star),
-        "top_movies": top_movies(star.fact_rating, star.dim_pelicula),
-        "distribution": rating_distribution(star.fact_rating),
-        "yearly": yearly_trend(facts_with_year(star)),
-        "top_users": top_users(star.fact_rating),
+        "top_movies": top_movies(by_movie, star.dim_pelicula),
+        "distribution": rating_distribution(by_movie),
+        "yearly": yearly_trend(by_movie, by_customer).where("year IS NOT NULL"),
+        "top_users": top_users(by_customer),
     }
 
 
@@ -33,7 +42,7 @@ def table_counts(star: Star) -> DataFrame:
 
 def top_movies(facts: DataFrame, movies: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     """The listed movies with the best mean rating, however few ratings they have."""
-    return best_rated(rating_totals(facts, ["movie_id"]), movies, k)
+    return best_rated(_rolled_up(facts, "movie_id"), movies, k)
 
 
 def best_rated(totals: DataFrame, movies: DataFrame, k: int = CHART_SIZE) -> DataFrame:
@@ -44,7 +53,7 @@ def best_rated(totals: DataFrame, movies: DataFrame, k: int = CHART_SIZE) -> Dat
 
 def rating_distribution(facts: DataFrame) -> DataFrame:
     """The count (`cantidad`) and share (`porcentaje`) of each number of stars that occurs, ascending."""
-    histogram = facts.groupBy("rating_value").agg(F.count("*").alias("cantidad"))
+    histogram = _rolled_up(facts, "rating_value").selectExpr("rating_value", "total_ratings AS cantidad")
     shares = histogram.withColumn("total", histogram.agg(F.sum("cantidad")).scalar())
     report = shares.select("rating_value", "cantidad", percentage("cantidad", "total").alias("porcentaje"))
     return report.orderBy("rating_value")
@@ -56,16 +65,20 @@ def facts_with_year(star: Star, keep_undated: bool = False) -> DataFrame:
     return lookup(star.fact_rating, years, ["date_key"], "left" if keep_undated else "inner")
 
 
-def yearly_trend(facts: DataFrame) -> DataFrame:
-    """Per `year` of the facts, ascending: ratings, their mean, and the distinct customers and movies."""
-    customers = rating_totals(facts, ["year", "customer_id"])
+def yearly_trend(facts: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Per `year` of the facts, ascending: ratings, their mean, and the distinct customers and movies.
+
+    Given `customers`, the `rating_totals` per year and customer, `facts` need only name each year's movies.
+    """
+    if customers is None:
+        customers = rating_totals(facts, ["year", "customer_id"])
     movies = facts.select("year", "movie_id").distinct()
     return audience_measures(customers, movies, ["year"]).orderBy("year")
 
 
 def top_users(facts: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     """The customers with the most ratings (`total_calificaciones`), with their mean (`rating_promedio`)."""
-    chart = top(rating_totals(facts, ["customer_id"]), k, [F.desc("total_ratings"), "customer_id"])
+    chart = top(_rolled_up(facts, "customer_id"), k, [F.desc("total_ratings"), "customer_id"])
     count = F.col("total_ratings").alias("total_calificaciones")
     return chart.select("place", "customer_id", count, avg_rating().alias("rating_promedio"))
 
@@ -97,3 +110,10 @@ def audience_measures(customers: DataFrame, movies: DataFrame, keys: Sequence[st
         F.count("movie_id").alias("peliculas_calificadas"),
     )
     return totals.select(*keys, "total_ratings", avg_rating(), "usuarios_activos", "peliculas_calificadas")
+
+
+def _rolled_up(rows: DataFrame, key: str) -> DataFrame:
+    """`rating_totals` per `key`, from facts or from finer totals."""
+    if {"total_ratings", "rating_sum"} <= set(rows.columns):
+        return rows.groupBy(key).agg(*summed_totals())
+    return rating_totals(rows, [key])

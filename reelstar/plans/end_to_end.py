@@ -6,7 +6,7 @@ from reelstar.analytics.reports import standard_reports
 from reelstar.parallel import concurrently
 from reelstar.plans.etl import EtlOptions, run_etl
 from reelstar.plans.load import load_warehouse
-from reelstar.scratch import write_and_read
+from reelstar.scratch import scratch_scope, write_and_read
 from reelstar.sources.text_files import Paths
 from reelstar.warehouse.base import Warehouse
 
@@ -26,10 +26,12 @@ def run_end_to_end(
     `output` gets the exports, the malformed and rejected lines, and `reports/`.
     """
     run_etl(spark, rating_paths, title_path, output, options)
-    load_warehouse(spark, output, warehouse)
-    reports = standard_reports(warehouse.read())
+    # The loaded tables are counted by the first report.
+    load_warehouse(spark, output, warehouse, counted=False)
 
     def deliver(name: str) -> tuple[str, DataFrame]:
         return name, write_and_read(reports[name], f"{output}/{REPORTS}/{name}")
 
-    return dict(concurrently(spark, deliver, list(reports)))
+    with scratch_scope(spark):
+        reports = standard_reports(warehouse.read())
+        return dict(concurrently(spark, deliver, list(reports)))

@@ -60,15 +60,21 @@ def parse_blocks(lines: DataFrame, in_order: bool = False, **fields: Column) ->
     return carry_forward(described.drop("_text", "_fields"), "header_line_no", "movie_id", in_order)
 
 
-def parse_rating_lines(lines: DataFrame, in_order: bool = False) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, in_order: bool = False, to_store: bool = False) -> DataFrame:
     """Classify the lines of rating files, whose records read `customer_id,rating,date`.
 
     `kind` is `blank`, `header`, `record` or `malformed`, and malformed lines get a `reason`. Bad dates,
     ratings out of range and a missing header are left for later steps, so those lines are records.
+
+    Pass `to_store` if the result is stored unfiltered. Its text has to be shuffled anyway, so the fields are then
+    parsed after the shuffle. Otherwise they are parsed before it, where a later filter cannot repeat the parsing.
     """
-    parsed = parse_blocks(
-        lines, in_order, customer_id=parse_integer(_field(0)), rating=parse_integer(_field(1)), rating_date=_field(2)
-    )
+    fields = {"customer_id": parse_integer(_field(0)), "rating": parse_integer(_field(1)), "rating_date": _field(2)}
+    if to_store:
+        cut = parse_blocks(lines, in_order).withColumn("_fields", F.split(strip("line_text"), ","))
+        parsed = cut.withColumns({"field_count": F.size("_fields"), **fields})
+    else:
+        parsed = parse_blocks(lines, in_order, **fields)
     classified = parsed.withColumn("reason", F.expr(_MALFORMED_REASON)).withColumn("kind", F.expr(_LINE_KIND))
     return classified.select(*lines.columns, "kind", "reason", "header_line_no", *RECORD_FIELDS)
 
