@@ -11,7 +11,7 @@ from reelstar.plans import staging
 from reelstar.plans.load import check_lines
 from reelstar.plans.star import customer_dimension, date_dimension, days_of_facts
 from reelstar.schema import DIM_FECHA, DIM_PELICULA, DIM_USUARIO, FACT_RATING
-from reelstar.scratch import materialize, scratch_scope
+from reelstar.scratch import checkpoint, materialize, scratch_scope
 from reelstar.sources.block_files import (
     RECORD_FIELDS,
     malformed_lines,
@@ -49,14 +49,15 @@ def load_delivery(warehouse: ParquetWarehouse, rating_paths: Paths, title_path:
     spark = draft.spark
 
     def load_ratings() -> None:
-        parsed = without_parsed_text(parse_rating_lines(read_lines(spark, rating_paths, LATIN_1)))
+        parsed = without_parsed_text(parse_rating_lines(read_lines(spark, rating_paths, LATIN_1), to_store=True))
         lines = materialize(staging.with_day(parsed))
         offered = records(lines, "full_date")
-        _add_members(draft, customer_dimension(offered), date_dimension(offered))
+        days = checkpoint(date_dimension(offered))
+        _add_members(draft, customer_dimension(offered), days)
         evidence = *POSITION, F.struct(*RECORD_FIELDS).alias("record"), F.lit(True).alias("readable")
         keyed = offered.withColumns({"date_key": date_key("full_date"), "rating_value": F.col("rating")})
         facts, rejected = check_lines(keyed.select(*evidence, *FACT_RATING.columns), FACT_RATING)
-        draft.append(FACT_RATING.name, laid_out(FACT_RATING, _unknown_facts(draft, facts)), RATING_YEAR)
+        draft.append(FACT_RATING.name, laid_out(FACT_RATING, _unknown_facts(draft, facts, days)), RATING_YEAR)
         draft.replace(REJECTED_RATINGS, rejected)
         draft.replace(MALFORMED_LINES, malformed_lines(lines))
 
@@ -76,7 +77,8 @@ def merge_ratings(warehouse: ParquetWarehouse, staged: DataFrame) -> Snapshot:
     """
     draft = warehouse.snapshot().edit()
     with scratch_scope(staged.sparkSession):
-        _add_facts(draft, _unknown_facts(draft, materialize(FACT_RATING.typed(staging.facts(staged)))))
+        facts = materialize(FACT_RATING.typed(staging.facts(staged)))
+        _add_facts(draft, _unknown_facts(draft, facts, days=facts))
     draft.replace(INVALID_RATINGS, staging.invalid_rows(staged))
     return draft.commit()
 
@@ -114,10 +116,13 @@ def _upsert_movies(draft: Draft, title_lines: DataFrame) -> None:
     draft.replace(REJECTED_TITLES, rejected)
 
 
-def _unknown_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
-    """Those of the stored table `incoming` whose key the fact table lacks."""
-    years = incoming.agg(F.collect_set(rating_year())).first()[0]
-    stored = pruned_to(draft.read(FACT_RATING.name, years), incoming, "date_key")
+def _unknown_facts(draft: Draft, incoming: DataFrame, days: DataFrame) -> DataFrame:
+    """Those of `incoming` whose key the fact table lacks.
+
+    `days` is a stored table with at least every `date_key` of `incoming`. It only narrows which facts are read.
+    """
+    years = days.agg(F.collect_set(rating_year())).first()[0]
+    stored = pruned_to(draft.read(FACT_RATING.name, years), days, "date_key")
     return incoming.join(stored, list(FACT_RATING.key), "left_anti")
 
 

@@ -16,7 +16,7 @@ from reelstar.warehouse.connection import Connection, embedded_database
 from reelstar.warehouse.jdbc import JdbcWarehouse
 from reelstar.warehouse.parquet import ParquetWarehouse
 from reelstar.warehouse.versions import Snapshot
-from tests.support import physical_plan, rows_of, write_text
+from tests.support import counting_rows, physical_plan, rows_of, write_text
 
 MOVIES = [(1, "", None), (2, "Spaces  ", 1800), (2**40, "\U0001f3ac" * 255, 2005)]
 FACTS = [(-(2**63), 1, 20030101, 5), (1, 2, 20040230, 1), (2**63 - 1, 99, 20040101, 3), (3, 1, -7, 2)]
@@ -132,6 +132,19 @@ def test_a_delivery_extends_all_four_tables_in_one_commit_and_only_once(spark, f
     assert rows_of(loaded.read(maintenance.MALFORMED_LINES).select("line_text")) == [("oops",)]
 
 
+def test_a_delivery_finds_its_days_in_one_pass(spark, filled, tmp_path):
+    # Made up for the test: a day that gives no fact, a stored key, a repeat, no real day and a blank line.
+    ratings = ["8,3,1999-01-02", "99:", f"{2**63 - 1},1,2004-01-01", "0,5,2006-01-01", "8,3,2004-02-30", ""]
+    ratings += [f"{customer},3,2006-01-01" for customer in range(10_000)]
+    files = [write_text(tmp_path / "ratings.txt", ratings)], write_text(tmp_path / "titles.csv", [])
+    with counting_rows(spark) as rows:
+        loaded = maintenance.load_delivery(filled, *files)
+    new = [(customer, 99, 20060101, 3 if customer else 5) for customer in range(10_000)]
+    assert rows_of(loaded.read(FACT_RATING.name)) == sorted([*FACTS, *new])
+    assert [row[0] for row in rows_of(loaded.read("dim_fecha"))] == [19990102, 20030101, 20040101, 20060101]
+    assert rows["read"] < 12.5 * len(ratings)
+
+
 def test_expired_folders_are_those_that_no_kept_version_or_open_draft_needs(spark, tmp_path):
     def draft_with_new_numbers():
         draft = Snapshot.open(spark, str(tmp_path)).edit()
