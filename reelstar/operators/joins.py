stream_fact_load: rely on a combined batch having one row per key

Symptom: Every batch after the first shuffled its keys once more, and a large batch scanned the stored facts twice.
Evidence: A distinct over already combined keys took in and gave out the same 160,862 rows and was then checkpointed. Beyond the broadcast limit the join also sampled the stored table for hot keys, though a key has at most two rows per folder.
Fix: The fact job tells the merge that keys are unique. Their size is measured while the batch is stored, and the distinct, its checkpoint and the search for hot keys are left out. Other jobs keep all three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 706 s, shuffle 6.47 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.84 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5770 -> 3022 s, shuffle 39.69 -> 37.14 GB, spill 0.96 -> 1.17 GB, read 27.12 -> 24.21 GB, longest task 87 -> 24 s, peak JVM execution memory of a task 1275 -> 973 MB; with hot keys, at 1 GB of input CPU 1024 -> 946 s, shuffle 5.97 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.62 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,19 +30,25 @@ PRUNING_RANGES = 64
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, as an inner, left, semi or anti join.
 
     `table` is computed once and measured, unless `table_bytes` from an earlier `measured` call is given.
     If it is too large to broadcast, `rows` are read one more time, to find their hot keys. Rows of one
-    key must differ in some column, or they cannot be dealt apart.
+    key must differ in some column, or they cannot be dealt apart. Turn `may_be_hot` off to spare that pass,
+    but only where the rows of a key are few by construction.
     """
     if table_bytes is None:
         table, table_bytes = measured(table)
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), list(key), how)
-    return Salting(rows, key).join(rows, table, how)
+    return Salting(rows, key, may_be_hot).join(rows, table, how)
 
 
 def lookup_both(pairs: DataFrame, end: str, table: DataFrame) -> DataFrame:
@@ -129,8 +135,11 @@ class Salting:
     the rows, so that these fill `MOST_SHARDS` at most. A hot key fills more than one, which bounds their number.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], may_be_hot: bool = True):
         self._key = list(key)
+        if not may_be_hot:
+            self._hot_count, self.join_key = 0, self._key
+            return
         sampled = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*key)
         frequent = sampled.agg((F.count("*") / HOT_KEY_SAMPLE).alias("_rows")).where(F.col("_rows") > SHARD_ROWS)
         frequent, totals = checkpoint_measured(frequent, keys=F.count("*"), rows_seen=F.sum("_rows"))

@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import lookup, pruned_to
+from reelstar.operators.joins import lookup, pruned_to, size_in_bytes
 from reelstar.operators.tables import union_labelled
-from reelstar.scratch import materialize
+from reelstar.scratch import materialize, materialize_measured
 from reelstar.warehouse.versions import Draft, Snapshot
 
 ADDED, RETIRED = 1, -1
@@ -32,10 +32,20 @@ def read_current(snapshot: Snapshot, name: str) -> DataFrame:
     return added.join(retired, added.columns, "left_anti")
 
 
-def read_keys(snapshot: Snapshot, name: str, keys: DataFrame, cluster_by: str) -> DataFrame:
-    """The present rows with one of the stored `keys`. Other rows are skipped or dropped before any shuffle."""
+def read_keys(
+    snapshot: Snapshot, name: str, keys: DataFrame, cluster_by: str, unique_key_bytes: int | None = None
+) -> DataFrame:
+    """The present rows with one of the stored `keys`. Other rows are skipped or dropped before any shuffle.
+
+    If `keys` are distinct and the table has one present row per key, pass their size as `unique_key_bytes`.
+    """
     near = pruned_to(snapshot.read(name), keys, cluster_by)
-    return _net(lookup(near, keys.distinct(), keys.columns, "left_semi")).drop("change")
+    if unique_key_bytes is None:
+        found = lookup(near, keys.distinct(), keys.columns, "left_semi")
+    else:
+        # A folder then holds at most one added and one retired row of a key, and there are few folders.
+        found = lookup(near, keys, keys.columns, "left_semi", unique_key_bytes, may_be_hot=False)
+    return _net(found).drop("change")
 
 
 def merge(
@@ -45,11 +55,13 @@ def merge(
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     cluster_by: str,
+    one_per_key: bool = False,
 ) -> DataFrame:
     """Replace the stored rows of the incoming keys with `combine` of them and the incoming rows, and return those.
 
     `combine` keeps the columns, none of which is null, and may be applied to its own results. Files hold
     ranges of `cluster_by`, an integer key column, so that a batch reads only near its own values.
+    `one_per_key` says that `combine` leaves one row of each key, so that no key can be repeated or hot.
     """
 
     def clustered(changes: DataFrame) -> DataFrame:
@@ -58,8 +70,11 @@ def merge(
     if name not in draft:
         return draft.append(name, clustered(combine(incoming).withColumn("change", F.lit(ADDED)))).drop("change")
 
-    incoming = materialize(combine(incoming))
-    before = materialize(read_keys(draft, name, incoming.select(*key), cluster_by))
+    if one_per_key:
+        incoming, measures = materialize_measured(combine(incoming), key_bytes=size_in_bytes(incoming.select(*key)))
+    else:
+        incoming, measures = materialize(combine(incoming)), {}
+    before = materialize(read_keys(draft, name, incoming.select(*key), cluster_by, measures.get("key_bytes")))
     after = combine(before.unionByName(incoming))
     draft.append(name, clustered(_net(union_labelled("change", {ADDED: after, RETIRED: before}))))
     draft.compact(name, MAX_FOLDERS, lambda changes: clustered(_net(changes)))

@@ -58,7 +58,7 @@ def fact_load_job(staged: DataFrame) -> StreamJob:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         valid = staging.valid_rows(batch).select(*FACT_RATING.columns, "seq")
-        merge(draft, FACT_RATING.name, valid, FACT_RATING.key, first_of_each_key, cluster_by="date_key")
+        merge(draft, FACT_RATING.name, valid, FACT_RATING.key, first_of_each_key, "date_key", one_per_key=True)
         append(draft, INVALID_RATINGS, staging.invalid_rows(batch))
 
     return StreamJob(staged, update)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstar.operators.tables import literal_table, union_labelled
 from reelstar.queries.equivalent_sql import equivalent_sql
 from reelstar.schema import STAGED_SCHEMA
+from reelstar.scratch import materialize
 from reelstar.sources.dataset import Dataset
 from reelstar.streaming import activity, changelog, ingest
 from reelstar.streaming.changelog import read_current
@@ -110,6 +111,29 @@ def test_small_batches_neither_rewrite_nor_shuffle_a_large_base(spark, tmp_path)
     assert rows_of(read_current(draft, "counts").groupBy("n").count()) == [(1, 99_959), (2, 2), (3, 39)]
 
 
+@pytest.mark.parametrize("session", ["spark", "unbroadcast_spark"])
+def test_a_batch_of_facts_reads_the_stored_ones_once(request, session, tmp_path):
+    spark, size, delivered = request.getfixturevalue(session), 5000, date(2006, 1, 1)
+    draft = Snapshot.open(spark, str(tmp_path)).edit()
+
+    def load(ratings):
+        staged = [(seq, delivered, 1, customer, stars, "2005-01-01") for seq, customer, stars in ratings]
+        batch = materialize(literal_table(spark, staged, STAGED_SCHEMA))
+        with counting_rows(spark) as rows:
+            ingest.fact_load_job(batch).update(batch, draft)
+        return rows["read"]
+
+    load((n, n, 3) for n in range(size))
+    # An earlier row, a later one, a copy of a stored row, a row that comes twice and one without a customer.
+    odd = [(-1, 0, 5), (3 * size, 1, 1), (2, 2, 3), (size, size, 3), (-2, None, 3)]
+    read = load([*odd, *((n, n, 3) for n in range(size, 2 * size))])
+    load([])
+    facts = [(0, 1, 20050101, 5, -1), *((n, 1, 20050101, 3, n) for n in range(1, 2 * size))]
+    assert rows_of(read_current(draft, "fact_rating")) == facts
+    assert rows_of(draft.read(ingest.INVALID_RATINGS).select("seq", "reason")) == [(-2, "missing_value")]
+    assert read < 6.5 * size
+
+
 def test_a_table_that_only_grows_keeps_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changelog, "MAX_FOLDERS", 3)
     draft = Snapshot.open(spark, str(tmp_path)).edit()
